@@ -103,9 +103,12 @@ class PointGrid:
     def pairs(self, locations: DataFrame, owner: str) -> DataFrame:
         """One row per location and point strictly within the radius, with the rounded ``distance``."""
         located = _with_cell(locations.select(owner, "lon", "lat"), self.radius, self.metric)
+        # From a bare comparison Spark would infer a null check on the projected coordinates and push it down
+        # to the scan, where it would project every listing instead of every distinct location.
+        in_range = f"coalesce({self.metric.separation}, double('inf')) < {self.radius}D"
         return (
             attach(located, self.cells, _CELL, how="inner", spread_by=[owner, "lon", "lat"])
-            .where(F.expr(self.metric.separation) < self.radius)
+            .where(in_range)
             .withColumn("distance", F.expr(f"bigint(rint({self.metric.distance}))"))
             .drop("here", "there", *_CELL)
         )

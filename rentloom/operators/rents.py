@@ -32,19 +32,20 @@ def correct_rents(listings: DataFrame, rules: DataFrame, ceiling: int = RENT_CEI
 
     A rule names a building, a kind of fix and optionally a rent to equal and a rent to exceed. Each kind
     acts at most once on a row, and sees the rent as the earlier kinds left it.
+
+    The rules are worked out once per distinct rent of a ruled building, so that the listings themselves
+    pass through a single join. A stream, whose rents are not known beforehand, meets the rules row by row.
     """
     kept = plausible_rents(listings, ceiling).withColumn("raw_money_room", F.col("money_room"))
     triggers = measured(_triggers(rules))
-    if is_small(triggers) or listings.isStreaming:
-        corrected = _apply_fixes(kept, triggers, attach)
-    else:
-        # Work the fixes out once per distinct rent of a ruled building, so the listings move only once.
-        keys = ["building_id", "raw_money_room"]
-        rents = kept.select(*keys, "money_room").distinct().join(triggers, "building_id", "semi")
-        fixes = _apply_fixes(rents, triggers, join_null_safe).where("NOT money_room <=> raw_money_room")
-        fixed = attach(kept, materialize(fixes.select(*keys, F.struct("money_room").alias("_fix"))), keys)
-        corrected = fixed.withColumn("money_room", F.expr("nvl2(_fix, _fix.money_room, money_room)"))
-    return corrected.drop("_fix").where("money_room IS NOT NULL")
+    if listings.isStreaming:
+        return _apply_fixes(kept, triggers, attach).where("money_room IS NOT NULL")
+    keys = ["building_id", "raw_money_room"]
+    rents = kept.select(*keys, "money_room").distinct().join(triggers, "building_id", "semi")
+    fixes = _apply_fixes(rents, triggers, join_null_safe).where("NOT money_room <=> raw_money_room")
+    fixes = materialize(fixes.selectExpr(*keys, "money_room AS _fixed", "money_room IS NULL AS _dropped"))
+    fixed = attach(kept, fixes, keys).where("_dropped IS NOT TRUE")
+    return fixed.withColumn("money_room", F.coalesce("_fixed", "money_room")).drop("_fixed", "_dropped")
 
 
 def _triggers(rules: DataFrame) -> DataFrame:

@@ -1,12 +1,18 @@
-"""Amenity tags: three packed text columns per listing, explained by the tag master."""
+"""Amenity tags: three packed text columns per listing, explained by the tag master.
 
-from collections.abc import Sequence
+A listing carries a tag if the tag's id occurs anywhere in the column of its scope. The separators in the
+feed are too unreliable to split on.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.functions.sql import text_literal
+from rentloom.functions.substrings import substring_finder
 
 # The master's scope notes for "belongs to the building" and "belongs to the flat", with the listing column
 # that holds such tags. Every other tag is a status.
@@ -25,20 +31,14 @@ class Tag(NamedTuple):
     tag_name_id: str
     source_column: str
 
-    @property
-    def flag_sql(self) -> str:
-        """1 if the id occurs anywhere in the column's text, else 0. Separators are too unreliable to split on."""
-        return f"if(contains({self.source_column}, {text_literal(self.tag_id)}), 1, 0)"
-
 
 def tag_dictionary(master: DataFrame) -> DataFrame:
     """Give each tag its feature name, which ends in the id because names repeat, and its source column."""
     source = F.lit(STATUS_COLUMN)
     for note, name in SCOPE_COLUMNS.items():
         source = F.when(F.col("scope_note") == note, name).otherwise(source)
-    return master.select(
-        "tag_id", F.concat("tag_name", "tag_id").alias("tag_name_id"), "scope_note", source.alias("source_column")
-    )
+    feature = F.concat("tag_name", "tag_id")
+    return master.select("tag_id", feature.alias("tag_name_id"), "scope_note", source.alias("source_column"))
 
 
 def collect_tags(dictionary: DataFrame) -> list[Tag]:
@@ -49,29 +49,58 @@ def collect_tags(dictionary: DataFrame) -> list[Tag]:
     return sorted(Tag(*row) for row in rows)
 
 
-def tag_flags(tags: Sequence[Tag]) -> Column:
-    """The listing's flags as one array, in the order of ``tags``."""
-    return F.expr(f"CAST(array({', '.join(tag.flag_sql for tag in tags)}) AS ARRAY<INT>)")
-
+def expand_tags(listings: DataFrame, tags: Sequence[Tag], count: bool = False) -> DataFrame:
+    """Replace the three packed columns by one 0/1 column per tag, and on request their sum ``n_tags``."""
+    flags = {
+        tag.tag_name_id: F.expr(f"int(bit_get(_words[{place // 64}], {63 - place % 64}))")
+        for place, tag in enumerate(tags)
+    }
+    expanded = _with_words(listings, tags).withColumns(flags).drop("_words")
+    return expanded if count else expanded.drop("n_tags")
 
-def count_flags(flags: Column) -> Column:
-    """The number of ones in an array of flags."""
-    return F.size(F.array_remove(flags, 0))
 
-
-def expand_tags(listings: DataFrame, tags: Sequence[Tag]) -> DataFrame:
-    """Replace the three packed columns by one 0/1 column per tag."""
-    return listings.withColumns({tag.tag_name_id: F.expr(tag.flag_sql) for tag in tags}).drop(*PACKED_COLUMNS)
+def summarize_tags(listings: DataFrame, tags: Sequence[Tag]) -> DataFrame:
+    """Replace the three packed columns by ``n_tags`` and by ``tag_flags``, one digit 0 or 1 per tag."""
+    digits = F.expr(f"left(array_join(transform(_words, word -> lpad(bin(word), 64, '0')), ''), {len(tags)})")
+    return _with_words(listings, tags).withColumn("tag_flags", digits).drop("_words")
 
 
 def tag_counts(listings: DataFrame, tags: Sequence[Tag], name: str = "n_listings") -> DataFrame:
     """One row per ``tag_id`` that occurs, with the number of listings that carry it."""
-    ids = F.expr(f"CAST(array({', '.join(text_literal(tag.tag_id) for tag in tags)}) AS ARRAY<STRING>)")
-    flags = listings.select(F.posexplode(tag_flags(tags)).alias("place", "flag")).where("flag = 1")
-    return flags.groupBy("place").count().select(ids[F.col("place")].alias("tag_id"), F.col("count").alias(name))
+    find, ids = _finder(tags), pa.array([tag.tag_id for tag in tags], pa.string())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum((find(*batch.columns).sum(axis=0) for batch in batches), np.zeros(len(ids), np.int64))
+        yield pa.record_batch({"tag_id": ids, "n": totals})
+
+    per_task = listings.select(*PACKED_COLUMNS).mapInArrow(count, "tag_id string, n bigint")
+    return per_task.where("n > 0").groupBy("tag_id").agg(F.sum("n").alias(name))
 
 
 def carried_tags(listings: DataFrame, tags: Sequence[Tag]) -> list[Tag]:
     """Those of the tags that at least one listing carries. The others could teach a model nothing."""
     carried = {row.tag_id for row in tag_counts(listings, tags).collect()}
     return [tag for tag in tags if tag.tag_id in carried]
+
+
+def _finder(tags: Sequence[Tag]) -> Callable[..., np.ndarray]:
+    """A function from batches of the packed columns to a boolean matrix of listings by tags."""
+    places = [[n for n, tag in enumerate(tags) if tag.source_column == name] for name in PACKED_COLUMNS]
+    finders = [substring_finder([tags[n].tag_id for n in numbers]) for numbers in places]
+    order = np.argsort([n for numbers in places for n in numbers])
+    return lambda *packed: np.hstack([find(texts) for find, texts in zip(finders, packed)])[:, order]
+
+
+def _with_words(listings: DataFrame, tags: Sequence[Tag]) -> DataFrame:
+    """Replace the packed columns by ``n_tags`` and ``_words``: the flags as bits, the highest bit first."""
+    find, n_words = _finder(tags), len(tags) // 64 + 1
+
+    @F.arrow_udf("array<bigint>")
+    def tag_words(building: pa.Array, unit: pa.Array, status: pa.Array) -> pa.Array:
+        flags = find(building, unit, status)
+        bits = np.pad(flags, ((0, 0), (0, 64 * n_words - flags.shape[1])))
+        words = np.packbits(bits).view(">i8").astype(np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(flags) + 1, dtype=np.int32) * n_words, words)
+
+    n_tags = F.expr(" + ".join(f"bit_count(_words[{n}])" for n in range(n_words)))
+    return listings.withColumn("_words", tag_words(*PACKED_COLUMNS)).withColumn("n_tags", n_tags).drop(*PACKED_COLUMNS)

@@ -1,8 +1,9 @@
 """What the exact profiling jobs compute, as DuckDB SQL."""
 
 _NULLS_TEMPLATE = """
-SELECT column_name, (SELECT count(*) FROM {0}) AS n_rows, n_rows - n_values AS n_nulls
-FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {0}) ON COLUMNS(*) INTO NAME column_name VALUE n_values)
+SELECT column_name, n_rows, n_rows - n_values AS n_nulls
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {0}) ON COLUMNS(*) INTO NAME column_name VALUE n_values),
+     (SELECT count(*) AS n_rows FROM {0})
 """
 
 NULL_PROFILE = f"""

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from rentloom.operators.tags import (
     PACKED_COLUMNS,
     collect_tags,
-    count_flags,
     expand_tags,
+    summarize_tags,
     tag_counts,
     tag_dictionary,
-    tag_flags,
 )
 from rentloom.plans.inputs import read_train
 from rentloom.sources.tables import read_listings, read_table
@@ -25,9 +24,7 @@ def tag_multi_hot(spark: SparkSession, data_dir: str, output_dir: str | None = N
     tags = collect_tags(tag_dictionary(read_table(spark, data_dir, "tag_master")))
     listings = read_train(spark, data_dir).select("listing_id", *PACKED_COLUMNS)
     Outputs.of(spark, data_dir, output_dir).write("tags/all", expand_tags(listings, tags))
-    return listings.withColumn("flags", tag_flags(tags)).select(
-        "listing_id", F.array_join("flags", "").alias("tag_flags"), count_flags(F.col("flags")).alias("n_tags")
-    )
+    return summarize_tags(listings, tags).select("listing_id", "tag_flags", "n_tags")
 
 
 def drop_zero_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Creating a Spark session and sharing it between independent actions."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,24 @@ def create_session(name: str = "rentloom", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Plan for rows of many columns within the block, unless the deployment has made its own choice.
+
+    Spark fuses operators into one method for rows of up to 100 fields. For a whole listing that method is
+    too large for the JVM to optimise, and runs several times slower than the separate operators.
+    """
+    key = "spark.sql.codegen.maxFields"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, "60")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], parallelism: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentloom.operators.ordering import number_rows
 from rentloom.sources.tables import read_table
+from rentloom.storage.scratch import materialize
 
 # The property that holds the price per m² in each land survey.
 PRICE_PROPERTIES = {"national": "L01_006", "prefectural": "L02_006"}
@@ -41,5 +42,7 @@ def read_land_points(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_land_features(read_table(spark, data_dir, f"land_{name}"), price).withColumn("survey", F.lit(name))
         for name, price in PRICE_PROPERTIES.items()
     ]
-    points = number_rows(reduce(DataFrame.unionByName, surveys), ["survey", "feature_no"], "land_id")
+    # Numbering reads its input twice, and parsing is the costly part.
+    parsed = materialize(reduce(DataFrame.unionByName, surveys))
+    points = number_rows(parsed, ["survey", "feature_no"], "land_id")
     return points.select("land_id", "survey", "feature_no", "price", "lon", "lat")
