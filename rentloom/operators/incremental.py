@@ -6,6 +6,8 @@ Every stored row names the first and the last delivery that touched it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentloom.functions.geometry import has_location
+from rentloom.functions.hexagons import cell_column, with_hex_cells
 from rentloom.operators.joins import join_null_safe
 from rentloom.operators.land_prices import with_nearest_land_prices
 from rentloom.operators.neighbours import PointGrid
@@ -14,18 +16,25 @@ from rentloom.settings import LABEL
 from rentloom.storage.keyed_table import KeyedTable
 from rentloom.storage.scratch import materialize
 
+ENCODED_CELL = cell_column(7)
 
-def merge_labels(table: KeyedTable, labelled: DataFrame, delivery: str) -> None:
-    """Add a delivery's labels to a target encoding table that is keyed by its category.
+
+def cell_labels(labelled: DataFrame) -> DataFrame:
+    """``n_labels`` and ``label_sum`` per ``ENCODED_CELL``. A cell is worked out once per location."""
+    located = labelled.where(has_location() & F.col(LABEL).isNotNull())
+    locations = located.groupBy("lon", "lat").agg(F.count("*").alias("n_labels"), F.sum(LABEL).alias("label_sum"))
+    cells = with_hex_cells(locations, [7]).groupBy(ENCODED_CELL)
+    return cells.agg(F.sum("n_labels").alias("n_labels"), F.sum("label_sum").alias("label_sum"))
+
+
+def merge_labels(table: KeyedTable, totals: DataFrame, delivery: str) -> None:
+    """Add a delivery's ``n_labels`` and ``label_sum`` per category to a stored target encoding.
 
     Adding is not repeatable, so a delivery that the table already holds is skipped.
     """
-    if delivery in table.deliveries():
-        return
-    totals = labelled.where(F.col(LABEL).isNotNull()).groupBy(table.keys)
-    merged = totals.agg(F.count("*").alias("n_labels"), F.sum(LABEL).alias("label_sum"))
-    merged = _with_stored(table, merged, delivery, add=["n_labels", "label_sum"])
-    table.upsert(merged.withColumn("target_encoding", F.expr("label_sum / n_labels")), delivery)
+    if delivery not in table.deliveries():
+        merged = _with_stored(table, totals, delivery, add=["n_labels", "label_sum"])
+        table.upsert(merged.withColumn("target_encoding", F.expr("label_sum / n_labels")), delivery)
 
 
 def upsert_buildings(table: KeyedTable, features: DataFrame, delivery: str) -> None:

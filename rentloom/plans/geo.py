@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentloom.functions.hexagons import with_hex_cells
 from rentloom.functions.projection import with_utm, with_web_mercator
 from rentloom.operators import stations
+from rentloom.operators.global_cells import with_global_cells
 from rentloom.operators.land_prices import with_nearest_land_prices
 from rentloom.operators.neighbours import building_locations, ranked_columns
 from rentloom.plans.inputs import read_land, read_stations, read_train
@@ -57,3 +58,9 @@ def nearest_land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def hex_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each listing with its hexagonal map cell at three sizes."""
     return with_hex_cells(read_train(spark, data_dir).select("listing_id", "lon", "lat")).drop("lon", "lat")
+
+
+def global_hex_cell_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each listing with its H3 cell at resolutions 5, 6 and 7, for exchange with other tools."""
+    listings = read_train(spark, data_dir).select("listing_id", "lon", "lat")
+    return with_global_cells(listings).drop("lon", "lat")

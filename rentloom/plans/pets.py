@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.causal import balance, matching, overlap, weighting
+from rentloom.causal.design import study_table
 from rentloom.causal.propensity import with_propensity
 from rentloom.causal.study import Study
 from rentloom.functions.sql import column
+from rentloom.operators.tags import collect_tags, tag_dictionary
 from rentloom.settings import LABEL, RENT
 from rentloom.sources.schemas import STUDY_TABLE
-from rentloom.sources.tables import read_as_stored
+from rentloom.sources.tables import read_as_stored, read_table, table_path
+from rentloom.storage.feature_tables import FeatureTables
 from rentloom.storage.outputs import Outputs
 from rentloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The usual name of the tag for "pets allowed".
+PETS_ALLOWED = "ペット可"
+
 
 @dataclass(frozen=True)
 class StudyColumns:
@@ -39,11 +45,28 @@ class StudyColumns:
         return Study.from_table(table, self.key, self.treatment, self.outcome, self.excluded)
 
 
+def pet_study_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pet_tag: str = PETS_ALLOWED
+) -> DataFrame:
+    """Derive a study table from the training features of the flats without renovation.
+
+    ``pet_tag`` is the id or the name of the tag that marks the treatment. The table is stored in the
+    subfolder ``study``, which the other jobs here accept as their data folder.
+    """
+    tags = collect_tags(tag_dictionary(read_table(spark, data_dir, "tag_master")))
+    named = [tag for tag in tags if pet_tag in (tag.tag_id, tag.tag_name_id.removesuffix(tag.tag_id))]
+    if len(named) != 1:
+        raise ValueError(f"{pet_tag!r} names {len(named)} tags of the master instead of one")
+    outputs = Outputs.of(spark, data_dir, output_dir)
+    study = study_table(FeatureTables(data_dir, outputs).current("train"), tags, named[0])
+    return outputs.write(table_path("study", STUDY_TABLE), study)
+
+
 def propensity_scores(
-    spark: SparkSession, data_dir: str, columns: StudyColumns = StudyColumns(), balanced: bool = True
+    spark: SparkSession, data_dir: str, roles: StudyColumns = StudyColumns(), balanced: bool = True
 ) -> DataFrame:
     """Estimate each flat's propensity to allow pets by logistic regression."""
-    scored = with_propensity(columns.read(spark, data_dir), balanced)
+    scored = with_propensity(roles.read(spark, data_dir), balanced)
     return scored.units.select(column(scored.key), column(scored.treatment), "score")
 
 
@@ -51,11 +74,11 @@ def pet_effect_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    columns: StudyColumns = StudyColumns(),
+    roles: StudyColumns = StudyColumns(),
     balanced: bool = True,
 ) -> DataFrame:
     """Estimate the treatment's average effect by matching, weighting and clipped weighting, from one fit."""
-    scored = with_propensity(columns.read(spark, data_dir), balanced)
+    scored = with_propensity(roles.read(spark, data_dir), balanced)
     matched = matching.with_times_used(matching.with_matches(scored))
     weights = weighting.weightings(matched)
     means = {
@@ -77,10 +100,10 @@ def pet_effect_job(
 
 
 def pet_matching_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: StudyColumns = StudyColumns()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, roles: StudyColumns = StudyColumns()
 ) -> DataFrame:
     """Match every flat to the one in the other arm with the nearest fitted score."""
-    matched = matching.with_times_used(matching.with_matches(with_propensity(columns.read(spark, data_dir))))
+    matched = matching.with_times_used(matching.with_matches(with_propensity(roles.read(spark, data_dir))))
     outputs = Outputs.of(spark, data_dir, output_dir)
     stored = outputs.write_all(
         "pets/matching",
@@ -100,10 +123,10 @@ def pet_matching_study(
 
 
 def pet_weighting_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: StudyColumns = StudyColumns()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, roles: StudyColumns = StudyColumns()
 ) -> DataFrame:
     """Weight by the inverse of the fitted score, plain and clipped, and check each covariate's balance."""
-    scored = with_propensity(columns.read(spark, data_dir))
+    scored = with_propensity(roles.read(spark, data_dir))
     stored = Outputs.of(spark, data_dir, output_dir).write_all(
         "pets/weighting",
         effects=weighting.weighting_effects(scored, weighting.weightings(scored)),

@@ -1,5 +1,7 @@
 """Creating a Spark session and sharing it between independent actions."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +12,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Spark fuses a stage's operators into one Java method. For whole listings, or long chains of geometry, that
+# method is too large for the JVM to compile, and runs several times slower than the separate operators.
+CODEGEN_LIMITS = {"spark.sql.codegen.maxFields": "60", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
+_limits_lock = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_borrowed: dict[SparkSession, list[str]] = {}
+
 
 def create_session(name: str = "rentloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and ``spark.checkpoint.dir`` come from the deployment."""
@@ -18,26 +28,32 @@ def create_session(name: str = "rentloom", settings: Mapping[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every expression slows the planning of wide tables.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **CODEGEN_LIMITS,
     }
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
-def wide_rows(spark: SparkSession) -> Iterator[None]:
-    """Plan for rows of many columns within the block, unless the deployment has made its own choice.
+def small_methods(spark: SparkSession) -> Iterator[None]:
+    """Apply ``CODEGEN_LIMITS`` within the block, to a session that has no values of its own for them.
 
-    Spark fuses operators into one method for rows of up to 100 fields. For a whole listing that method is
-    too large for the JVM to optimise, and runs several times slower than the separate operators.
+    Blocks may overlap in several threads; the session is restored when the last of them ends.
     """
-    key = "spark.sql.codegen.maxFields"
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, "60")
+    with _limits_lock:
+        if not _open_blocks[spark]:
+            _borrowed[spark] = [key for key in CODEGEN_LIMITS if spark.conf.get(key, None) is None]
+            for key in _borrowed[spark]:
+                spark.conf.set(key, CODEGEN_LIMITS[key])
+        _open_blocks[spark] += 1
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        with _limits_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                for key in _borrowed.pop(spark):
+                    spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], parallelism: int = 8) -> list[T]:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentloom.session import concurrently, wide_rows
+from rentloom.session import concurrently, small_methods
 from rentloom.sources.tables import fingerprint
 from rentloom.storage import files
 from rentloom.storage.scratch import shared_folder
@@ -37,7 +37,7 @@ class Outputs:
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Store a table as Parquet, replacing an earlier one of that name, and return the stored copy."""
-        with wide_rows(self.spark):
+        with small_methods(self.spark):
             table.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
@@ -50,5 +50,4 @@ class Outputs:
     def write_all(self, group: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
         """Store independent tables side by side under one subfolder, and return the stored copies."""
         writes = [partial(self.write, f"{group}/{name}", table) for name, table in tables.items()]
-        with wide_rows(self.spark):
-            return dict(zip(tables, concurrently(self.spark, writes)))
+        return dict(zip(tables, concurrently(self.spark, writes)))

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentloom.session import small_methods
 from rentloom.storage import files
 
 
@@ -32,7 +33,8 @@ def materialize(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, path)
-    table.write.mode("append").parquet(path)
+    with small_methods(spark):
+        table.write.mode("append").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rentloom.session import wide_rows
+from rentloom.session import small_methods
 from rentloom.storage.keyed_table import KeyedTable
 
 
@@ -24,7 +24,7 @@ def _drain(writer: DataStreamWriter, folder: str) -> None:
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:
     """Append a stateless stream to a Parquet table. Spark's file log hides the files of failed batches."""
     table = f"{folder}/table"
-    with wide_rows(stream.sparkSession):
+    with small_methods(stream.sparkSession):
         _drain(stream.writeStream.format("parquet").option("path", table), folder)
     return stream.sparkSession.read.schema(stream.schema).parquet(table)
 
