@@ -146,11 +146,11 @@ NEAREST_LAND_PRICES = land_features("train_listings")
 HEX_CELL_INDEX = hex_cells("train_listings")
 
 NEAREST_STATIONS_GREAT_CIRCLE = f"""
-WITH arcs AS (
+WITH l AS MATERIALIZED ({PROJECT_COORDINATES}), s AS MATERIALIZED ({GROUP_CENTROID}), arcs AS (
     SELECT building_id, station_group,
            min(2 * 6371008.8e0 * asin(sqrt(sin(radians(l.lat - s.lat) / 2) ** 2
                + cos(radians(l.lat)) * cos(radians(s.lat)) * sin(radians(l.lon - s.lon) / 2) ** 2))) AS arc
-    FROM ({PROJECT_COORDINATES}) l, ({GROUP_CENTROID}) s GROUP BY ALL HAVING arc < 2400
+    FROM l, s GROUP BY ALL HAVING arc < 2400
 )
 SELECT building_id,
        row_number() OVER (PARTITION BY building_id ORDER BY round_even(arc, 0), station_group)::INT AS distance_rank,

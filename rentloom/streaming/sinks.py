@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rentloom.functions.sql import constant_rows
 from rentloom.session import small_methods
+from rentloom.storage import files
 from rentloom.storage.keyed_table import KeyedTable
 
 
@@ -21,6 +23,10 @@ def _drain(writer: DataStreamWriter, folder: str) -> None:
         query.stop()
 
 
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return constant_rows(stream.sparkSession, [], stream.schema.toDDL())
+
+
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:
     """Append a stateless stream to a Parquet table. Spark's file log hides the files of failed batches."""
     table = f"{folder}/table"
@@ -40,6 +46,8 @@ def append_batches(stream: DataFrame, enrich: Callable[[DataFrame], DataFrame],
         enrich(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     _drain(stream.writeStream.foreachBatch(write), folder)
+    if not files.exists(stream.sparkSession, table):
+        return enrich(_no_rows(stream))
     return stream.sparkSession.read.parquet(table).drop("batch_id")
 
 
@@ -50,4 +58,4 @@ def upsert_totals(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFr
     """
     table = KeyedTable(totals.sparkSession, f"{folder}/table", keys)
     _drain(totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed)), folder)
-    return table.read()
+    return table.read() if table.exists() else _no_rows(totals)

@@ -62,10 +62,6 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward_on_cluster"])
+@pytest.fixture(params=["sample", "awkward"])
 def data_dir(request) -> str:
-    """The sample tables as they run on one machine, then made-up awkward ones as they would on a cluster."""
-    if request.param == "sample":
-        return request.getfixturevalue("sample_dir")
-    request.getfixturevalue("as_on_cluster")
-    return request.getfixturevalue("awkward_dir")
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,6 +1,8 @@
 """Every job whose result SQL can state gives the same rows as that SQL does in DuckDB."""
 
 import importlib
+import importlib.util
+import shutil
 
 import pytest
 
@@ -25,6 +27,23 @@ def test_job_matches_its_sql(spark, name, data_dir):
     assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "hex_cell_rent_map",
+        "prior_blend",
+        "radius_join",
+        "stream_building_means",
+        "stream_clean_listings",
+        "train_feature_table",
+    ],
+)
+def test_job_matches_its_sql_with_nothing_broadcast(spark, name, awkward_dir, as_on_cluster, tmp_path):
+    # A copy, so that the streams start afresh.
+    data_dir = str(shutil.copytree(awkward_dir, tmp_path / "data"))
+    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [
