@@ -9,6 +9,7 @@ from rentloom.causal.matching import appearances
 from rentloom.causal.study import ARMS, Study
 from rentloom.functions import moments
 from rentloom.functions.sql import column, constant_rows, quoted, text_literal
+from rentloom.operators.wide import over_all_cores
 
 IMBALANCE_THRESHOLD = 0.1
 
@@ -29,7 +30,7 @@ def arm_moments(study: Study, weights: Mapping[str, Column]) -> DataFrame:
     ``unweighted_variance``.
     """
     numbers = ", ".join(f"double({quoted(name)})" for name in study.covariates)
-    values = study.units.select(
+    values = over_all_cores(study.units, study.key).select(
         column(study.treatment).cast("int").alias("arm"),
         *[weight.cast("double").alias(f"weight_{name}") for name, weight in weights.items()],
         F.expr(f"array({numbers}) AS numbers"),

@@ -7,7 +7,7 @@ from rentloom.causal.study import ARMS, Study
 from rentloom.functions.sql import column, quoted
 from rentloom.operators.joins import attach
 from rentloom.operators.ordering import SLICE, sorted_slices
-from rentloom.storage.scratch import materialize
+from rentloom.storage.scratch import materialize, measured
 
 
 def with_matches(study: Study, on: str = "score") -> Study:
@@ -106,14 +106,14 @@ def matching_effect(matched: Study) -> DataFrame:
 
 def matched_sample(matched: Study) -> DataFrame:
     """Two rows per unit, 'self' and 'match', each with the described unit's arm, outcome, score and covariates."""
-    key = quoted(matched.key)
-    members = matched.units.selectExpr(
+    key, units = quoted(matched.key), measured(matched.units)
+    members = units.selectExpr(
         f"{key} AS member_id",
         f"{quoted(matched.treatment)} AS treatment",
         f"{quoted(matched.outcome)} AS outcome",
         "score AS propensity_score",
         *map(quoted, matched.covariates),
     )
-    pairs = matched.units.where("match_id IS NOT NULL").selectExpr(key, "'match' AS member_role", "match_id AS member_id")
+    pairs = units.where("match_id IS NOT NULL").selectExpr(key, "'match' AS member_role", "match_id AS member_id")
     selves = members.selectExpr(f"member_id AS {key}", "'self' AS member_role", "*")
     return selves.unionByName(attach(pairs, members, ["member_id"], spread_by=[key]))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rentloom.causal.study import Study
 from rentloom.functions.sql import quoted
+from rentloom.operators.wide import over_all_cores
 
 MAX_PASSES = 100
 # Newton's steps shrink quadratically, so the step after one that gains this little per unit is only rounding.
@@ -84,26 +85,39 @@ def _minimise(objective: _Objective, n_units: int) -> np.ndarray:
     raise RuntimeError(f"the propensity model did not converge in {MAX_PASSES} passes")
 
 
+def _fit(rows: DataFrame, balanced: bool, penalty: float) -> tuple[float, np.ndarray, np.ndarray] | None:
+    """Intercept, slopes and the centre they are taken from, for rows of treatment and covariates."""
+    treatment, *covariates = rows.columns
+    n, n_treated, centre, scale = rows.selectExpr(
+        "count(*)",
+        f"count_if({treatment} = 1)",
+        f"array({', '.join(f'avg({name})' for name in covariates)})",
+        f"array({', '.join(f'greatest(max({name}) - min({name}), 1)' for name in covariates)})",
+    ).first()
+    if n_treated in (0, n):
+        return None
+    arm_weights = n / (2 * np.array([n - n_treated, n_treated])) if balanced else np.ones(2)
+    objective = _Objective(rows, np.array(centre), np.array(scale), arm_weights, penalty)
+    beta = _minimise(objective, n)
+    return beta[0], beta[1:] / objective.scale, objective.centre
+
+
 def with_propensity(study: Study, balanced: bool = True, penalty: float = 1.0) -> Study:
     """Add ``score``, each unit's modelled probability of treatment; null for all if an arm is empty.
 
     The model minimises the summed log loss plus ``penalty`` times half the squared coefficients. If
     ``balanced``, both arms weigh the same in total, so the scores are those of equally large arms.
     """
-    values = [f"double({quoted(name)})" for name in study.covariates]
-    names = [f"x{place}" for place in range(len(values))]
-    rows = study.units.selectExpr(f"double({quoted(study.treatment)})", *values).toDF("treated", *names)
-    n, n_treated, centre, scale = rows.selectExpr(
-        "count(*)",
-        "count_if(treated = 1)",
-        f"array({', '.join(f'avg({name})' for name in names)})",
-        f"array({', '.join(f'greatest(max({name}) - min({name}), 1)' for name in names)})",
-    ).first()
-    if n_treated in (0, n):
+    treatment, *values = [f"double({quoted(name)})" for name in (study.treatment, *study.covariates)]
+    numbered = [f"{value} AS x{place}" for place, value in enumerate([treatment, *values])]
+    rows = over_all_cores(study.units, study.key).selectExpr(numbered).persist()
+    try:
+        model = _fit(rows, balanced, penalty)
+    finally:
+        rows.unpersist()
+    if model is None:
         return study.with_units(study.units.withColumn("score", F.lit(None).cast("double")))
-
-    arm_weights = n / (2 * np.array([n - n_treated, n_treated])) if balanced else np.ones(2)
-    intercept, *slopes = _minimise(_Objective(rows, np.array(centre), np.array(scale), arm_weights, penalty), n)
-    terms = [f"{b / s}D * ({value} - {c}D)" for value, b, c, s in zip(values, slopes, centre, scale)]
-    score = F.expr(f"1 / (1 + exp(-({' + '.join([f'{intercept}D', *terms])})))")
-    return study.with_units(study.units.withColumn("score", score))
+    intercept, slopes, centre = model
+    terms = [f"{slope}D * ({value} - {middle}D)" for value, slope, middle in zip(values, slopes, centre)]
+    margin = " + ".join([f"{intercept}D", *terms])
+    return study.with_units(study.units.withColumn("score", F.expr(f"1 / (1 + exp(-({margin})))")))

@@ -25,18 +25,20 @@ def edge_metres(resolution: int) -> float:
 def nearest_centre(x: str, y: str, edge: float) -> Column:
     """The cell (q, r) whose centre is nearest to the point in the named columns; ties go to the lowest.
 
-    Centres lie at x = sqrt(3) * edge * (q + r / 2), y = 1.5 * edge * r. The nearest is in the row just
-    below or just above the point, and within a row it is found by rounding.
+    Centres lie at x = sqrt(3) * edge * (q + r / 2), y = 1.5 * edge * r. The nearest is in the row below
+    the point, unless the point lies beyond the zigzag border to the row above. Within a row it is found
+    by rounding.
     """
-    width, height = f"{math.sqrt(3) * edge}D", f"{1.5 * edge}D"
+    across, up = f"({x} / {math.sqrt(3) * edge}D)", f"({y} / {1.5 * edge}D)"
 
-    def best_in_row(r: str) -> str:
-        q = f"ceil({x} / {width} - {r} / 2 - 0.5D)"
-        gap = f"pow({x} - {width} * ({q} + {r} / 2), 2) + pow({y} - {height} * {r}, 2)"
-        return f"struct({gap} AS gap, {q} AS q, {r} AS r)"
+    def place_in(row: str) -> str:
+        return f"ceil({across} - 0.5D * {row} - 0.5D)"
 
-    below = f"floor({y} / {height})"
-    return F.expr(f"least({best_in_row(below)}, {best_in_row(f'({below} + 1)')})")
+    below = f"floor({up})"
+    aside = f"({across} - 0.5D * {below} - {place_in(below)})"
+    reach = f"abs({aside}) + 1.5D * ({up} - {below})"
+    row = f"({below} + int({reach} > 1 OR ({reach} = 1 AND {aside} <= 0)))"
+    return F.expr(f"struct({place_in(row)} AS q, {row} AS r)")
 
 
 def with_hex_cells(points: DataFrame, resolutions: Sequence[int] = RESOLUTIONS) -> DataFrame:

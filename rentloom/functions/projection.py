@@ -14,8 +14,8 @@ UTM_SCALE = 0.9996
 UTM_FALSE_EASTING = 500_000.0
 UTM_ZONE = 54
 
-# Krüger's series to sixth order in the third flattening; see Karney (2011), "Transverse Mercator with
-# an accuracy of a few nanometers", equations 14 and 35.
+# The first four terms of Krüger's series in the third flattening; see Karney (2011), "Transverse Mercator
+# with an accuracy of a few nanometers", equations 14 and 35.
 _N = FLATTENING / (2 - FLATTENING)
 _ECCENTRICITY = math.sqrt(FLATTENING * (2 - FLATTENING))
 _RECTIFYING_RADIUS = EQUATORIAL_RADIUS / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64 + _N**6 / 256)
@@ -24,7 +24,6 @@ _ALPHA_POLYNOMIALS = (
     (13 / 48, -3 / 5, 557 / 1440, 281 / 630, -1983433 / 1935360),
     (61 / 240, -103 / 140, 15061 / 26880, 167603 / 181440),
     (49561 / 161280, -179 / 168, 6601661 / 7257600),
-    (34729 / 80640, -3418889 / 1995840),
 )
 _ALPHA = {
     order: sum(factor * _N**power for power, factor in enumerate(factors, start=order))

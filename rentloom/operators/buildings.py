@@ -38,8 +38,9 @@ def mean_of_all(listings: DataFrame) -> DataFrame:
 def with_building_means(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add ``BUILDING_MEAN``: leave-one-out for training rows, the plain training mean for test rows."""
     totals = building_totals(train)
+    sizes = totals.withColumnRenamed("n_rents", "n_rows")
     return (
-        mean_of_others(attach(train, totals, ["building_id"])),
+        mean_of_others(attach(train, totals, ["building_id"], key_sizes=sizes)),
         mean_of_all(attach(test, totals, ["building_id"])),
     )
 

@@ -1,6 +1,7 @@
 """Cleaning rules for listings. A value that cannot be trusted becomes null; no rule here drops a row."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from rentloom.functions.months import month_start
 from rentloom.functions.numeric import divided, finite, floor_divided, truncated
 from rentloom.operators.joins import attach
 from rentloom.operators.quantiles import exact_quantiles
-from rentloom.operators.rents import correct_rents
+from rentloom.operators.rents import apply_rent_fixes, rent_fixes
 from rentloom.settings import LABEL, RENT
 
 CAPITAL_PREFECTURE = 13
@@ -38,6 +39,28 @@ RENOVATION_DETAILS = (
     "renovation_etc",
 )
 
+# The stored columns that the rules read.
+CLEANING_INPUTS = (
+    "listing_id",
+    "building_id",
+    "money_room",
+    "unit_area",
+    "house_area",
+    "floor_plan_code",
+    "money_kyoueki",
+    "floor_count",
+    "basement_floor_count",
+    "addr1_1",
+    "unit_count",
+    "management_association_flg",
+    "house_kanrinin",
+    "usable_status",
+    "bukken_type",
+    "free_rent_duration",
+    "target_ym",
+    "year_built",
+)
+
 AUDITED_COLUMNS = (
     "money_room",
     "money_kyoueki",
@@ -161,15 +184,44 @@ def clean_listings(listings: DataFrame, medians: DataFrame | None = None) -> Dat
     )
 
 
+@dataclass(frozen=True)
+class TrainingCleaner:
+    """What cleaning must know about all training listings before it can clean any of them.
+
+    Fitting reads only four columns. The methods then take the same listings, with any further columns.
+    """
+
+    fixes: DataFrame
+    medians: DataFrame
+
+    @classmethod
+    def fit(cls, listings: DataFrame, rules: DataFrame) -> "TrainingCleaner":
+        """Work out the rent fixes, and the floor plan medians of the listings that they leave."""
+        narrow = listings.select("listing_id", "building_id", RENT, "floor_plan_code", "unit_area")
+        fixes = rent_fixes(narrow, rules)
+        return cls(fixes, floor_plan_medians(apply_rent_fixes(narrow, fixes)))
+
+    def correct(self, listings: DataFrame) -> DataFrame:
+        """Drop the listings with an implausible rent and correct the rents of the others."""
+        return apply_rent_fixes(listings, self.fixes).drop("raw_money_room")
+
+    def label(self, listings: DataFrame) -> DataFrame:
+        """Correct the rents and add ``room_area`` and the label, leaving all other columns as stored."""
+        return with_unit_price(with_room_area(self.correct(listings), self.medians)).drop("unit_area_median")
+
+    def clean(self, listings: DataFrame) -> DataFrame:
+        """Correct the rents, apply every cleaning rule and add the label."""
+        return with_unit_price(clean_listings(self.correct(listings), self.medians))
+
+
 def label_listings(listings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Correct the rents and add ``room_area`` and the label, leaving all other columns as stored."""
-    labelled = with_unit_price(with_room_area(correct_rents(listings, rules)))
-    return labelled.drop("raw_money_room", "unit_area_median")
+    """Fit a ``TrainingCleaner`` and label the listings with it."""
+    return TrainingCleaner.fit(listings, rules).label(listings)
 
 
 def clean_training_listings(listings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Correct the rents, clean the listings that are left and add the label."""
-    return with_unit_price(clean_listings(correct_rents(listings, rules).drop("raw_money_room")))
+    """Fit a ``TrainingCleaner`` and clean the listings with it."""
+    return TrainingCleaner.fit(listings, rules).clean(listings)
 
 
 def audit_cleaning(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rentloom.storage.scratch import is_small
 
-# A key is split into one slice per this many rows.
+# A key is split into one slice per this many rows, up to four slices per shuffle partition.
 ROWS_PER_SLICE = 1_000
-# So many of the largest keys are split. Any other key has less than this fraction of the rows.
+# So many of the largest keys are split. Any other key has less than one row in this many.
 HOT_KEYS = 20_000
 # The keys of a stream cannot be counted beforehand, so all of them are split into this many slices.
 STREAM_SLICES = 16
@@ -29,50 +29,51 @@ def attach(
     *,
     how: str = "left",
     spread_by: Sequence[str] = ("listing_id",),
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of ``lookup`` to ``rows``, matching null keys too.
 
-    A lookup that passes the size check is broadcast, and the rows do not move. Any other is joined by
-    a shuffle in which the rows of large keys are spread over many tasks by the columns ``spread_by``,
-    which must tell rows apart. Pass aggregates through ``measured`` first, so that their size is known.
+    A lookup that passes the size check is broadcast, and the rows do not move; pass aggregates through
+    ``measured`` first, so that their size is known. Any other lookup is joined by a salted shuffle: the
+    rows of a large key are spread over many tasks by the columns ``spread_by``, which must tell rows
+    apart, and only that key's lookup rows are copied.
+
+    Large keys are found by a pass over the key columns of ``rows``. A table ``key_sizes`` with the keys
+    and their ``n_rows`` saves that pass. Wrong sizes cost time but never change the result.
     """
-    return attach_all(rows, [(lookup, keys)], how=how, spread_by=spread_by)
+    if is_small(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    sizes = _row_by_row(rows) if key_sizes is None else key_sizes
+    salted = _with_slices(rows, keys, sizes).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_slices"))
+    copies = _with_slices(lookup, keys, sizes).withColumn("_salt", F.expr("explode(sequence(0L, _slices - 1))"))
+    return join_null_safe(salted.drop("_slices"), copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 
 
-def attach_all(
-    rows: DataFrame,
-    lookups: Iterable[tuple[DataFrame, Sequence[str]]],
-    *,
-    how: str = "left",
-    spread_by: Sequence[str] = ("listing_id",),
-) -> DataFrame:
-    """``attach`` several (lookup, keys) pairs, counting key sizes before any of the joins."""
-    joined = rows
+def attach_all(rows: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """``attach`` several (lookup, keys) pairs. Large keys are looked for before any of the joins."""
+    sizes = _row_by_row(rows)
     for lookup, keys in lookups:
-        if is_small(lookup):
-            joined = join_null_safe(joined, F.broadcast(lookup), keys, how)
-            continue
-        salt = F.pmod(F.xxhash64(*spread_by), "_slices")
-        every_salt = F.explode(F.expr("sequence(0L, _slices - 1)"))
-        salted = _with_slices(joined, rows, keys).withColumn("_salt", salt).drop("_slices")
-        copies = _with_slices(lookup, rows, keys).withColumn("_salt", every_salt).drop("_slices")
-        joined = join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
-    return joined
-
-
-def _with_slices(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_slices`` to a table: into how many parts its key is split, going by the key's size in ``rows``."""
-    if rows.isStreaming:
+        rows = attach(rows, lookup, keys, key_sizes=sizes)
+    return rows
+
+
+def _row_by_row(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("n_rows", F.lit(1))
+
+
+def _with_slices(table: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """Add ``_slices``: into how many parts the row's key is split."""
+    if sizes.isStreaming:
         return table.withColumn("_slices", F.lit(STREAM_SLICES))
-    most = F.lit(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Keys travel as hashes, so that the broadcast is bounded in bytes as well as in rows.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    key_hash = F.xxhash64(*[F.col(key).try_cast(sizes.schema[key].dataType) for key in keys])
     hot = (
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
+        sizes.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.ceil(F.sum("n_rows") / ROWS_PER_SLICE).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), "_key_hash")
         .limit(HOT_KEYS)
     )
+    most = 4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marked = table.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left").drop("_key_hash")
-    return marked.withColumn("_slices", F.least(F.coalesce("_slices", F.lit(1)), most))
+    return marked.withColumn("_slices", F.expr(f"least(coalesce(_slices, 1), {most})"))

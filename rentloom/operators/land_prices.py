@@ -20,16 +20,22 @@ def land_grid(points: DataFrame, radius: float = LAND_RADIUS) -> PointGrid:
     return PointGrid.build(merge_copies(points.select("land_id", "price", "lon", "lat"), "land_id"), radius)
 
 
-def with_nearest_land_prices(
-    listings: DataFrame, land: PointGrid, located_by: DataFrame | None = None
-) -> DataFrame:
-    """Add id, distance and price of the points nearest the listing's building, and ``n_in_range``.
+def building_land_prices(listings: DataFrame, land: PointGrid) -> DataFrame:
+    """One stored row per building with a point in range of any of the locations that the listings give it."""
+    pairs = land.pairs(building_locations(listings), "building_id")
+    ranked = nearest(pairs, "building_id", "land_id").withColumnRenamed("distance", "distance_price_point")
+    return one_row_per_owner(ranked, "building_id", ["land_id", "distance_price_point", "price"])
+
+
+def attach_land_prices(listings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add id, distance and price of the nearest points, and ``n_in_range``, from ``building_land_prices``.
 
     ``count_landprice_point`` is the same count but 1 where it is 0, as existing models were trained on.
-    A building's locations are those that it has in ``located_by``, by default the listings themselves.
     """
-    pairs = land.pairs(building_locations(listings if located_by is None else located_by), "building_id")
-    ranked = nearest(pairs, "building_id", "land_id").withColumnRenamed("distance", "distance_price_point")
-    features = one_row_per_owner(ranked, "building_id", ["land_id", "distance_price_point", "price"])
-    enriched = attach_nearest(listings, features, "building_id")
+    enriched = attach_nearest(listings, prices, "building_id")
     return enriched.withColumn("count_landprice_point", F.expr("if(n_in_range = 0, 1, n_in_range)"))
+
+
+def with_nearest_land_prices(listings: DataFrame, land: PointGrid) -> DataFrame:
+    """Find the land prices of the listings' own buildings and add them."""
+    return attach_land_prices(listings, building_land_prices(listings, land))

@@ -1,4 +1,4 @@
-"""Radius joins and nearest points, as equi-joins on a grid whose cells are as wide as the radius."""
+"""Radius joins and nearest points, as equi-joins on the cells of a square grid."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -15,7 +15,7 @@ from rentloom.storage.scratch import materialize
 N_NEAREST = 3
 MEAN_EARTH_RADIUS = 6_371_008.8
 
-_CELL = ("_cell_x", "_cell_y")
+_CELL = {"_cell_x": "x", "_cell_y": "y"}
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,8 @@ def merge_copies(points: DataFrame, point_id: str, k: int = N_NEAREST) -> DataFr
 class PointGrid:
     """Map points prepared for radius searches, reusable for any number of location tables.
 
-    Each point is stored under its own cell and the eight around it. A location then needs to look only in
-    its own cell, and meets every point in range exactly once.
+    The cells are as wide as the search circle, and each point is stored under the four that its circle
+    touches. A location then looks only in its own cell, and meets every point in range exactly once.
     """
 
     cells: DataFrame
@@ -95,30 +95,27 @@ class PointGrid:
     @classmethod
     def build(cls, points: DataFrame, radius: float, metric: Metric = MAP_METRIC) -> "PointGrid":
         """Prepare the points that have a usable ``lon`` and ``lat``. Their other columns are carried."""
-        cells = _with_cell(points, radius, metric).withColumnRenamed("here", "there").drop("lon", "lat")
-        for axis in _CELL:
-            cells = cells.withColumn(axis, F.expr(f"explode(array({axis} - 1, {axis}, {axis} + 1))"))
+        cells = metric.locate(points.where(has_location())).withColumnRenamed("here", "there").drop("lon", "lat")
+        for name, axis in _CELL.items():
+            first, last = (f"floor((there.{axis} + {reach}D) / {2 * radius}D)" for reach in (-radius, radius))
+            cells = cells.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
         return cls(materialize(cells), radius, metric)
 
     def pairs(self, locations: DataFrame, owner: str) -> DataFrame:
         """One row per location and point strictly within the radius, with the rounded ``distance``."""
-        located = _with_cell(locations.select(owner, "lon", "lat"), self.radius, self.metric)
+        cell = {name: F.expr(f"floor(here.{axis} / {2 * self.radius}D)") for name, axis in _CELL.items()}
+        located = self.metric.locate(locations.select(owner, "lon", "lat").where(has_location())).withColumns(cell)
         # From a bare comparison Spark would infer a null check on the projected coordinates and push it down
         # to the scan, where it would project every listing instead of every distinct location.
         in_range = f"coalesce({self.metric.separation}, double('inf')) < {self.radius}D"
         return (
-            attach(located, self.cells, _CELL, how="inner", spread_by=[owner, "lon", "lat"])
+            attach(located, self.cells, list(_CELL), how="inner", spread_by=[owner, "lon", "lat"])
             .where(in_range)
             .withColumn("distance", F.expr(f"bigint(rint({self.metric.distance}))"))
             .drop("here", "there", *_CELL)
         )
 
 
-def _with_cell(points: DataFrame, radius: float, metric: Metric) -> DataFrame:
-    cell = {name: F.expr(f"floor(here.{axis} / {radius}D)") for name, axis in zip(_CELL, "xy")}
-    return metric.locate(points.where(has_location())).withColumns(cell)
-
-
 def nearest(pairs: DataFrame, owner: str, point_id: str, k: int = N_NEAREST) -> DataFrame:
     """Each owner's ``k`` nearest pairs with their ``distance_rank``, and its number of pairs ``n_in_range``.
 
@@ -138,16 +135,16 @@ def ranked_columns(*patterns: str, k: int = N_NEAREST) -> list[str]:
 
 
 def one_row_per_owner(ranked: DataFrame, owner: str, columns: Sequence[str], k: int = N_NEAREST) -> DataFrame:
-    """Pivot the result of ``nearest`` to ``<column>_1`` .. ``<column>_<k>`` and ``n_in_range``."""
+    """Pivot the result of ``nearest`` to ``<column>_1`` .. ``<column>_<k>`` and ``n_in_range``, and store it."""
     by_rank = [
         F.expr(f"max(if(distance_rank = {rank}, {name}, NULL)) AS {name}_{rank}")
         for rank in range(1, k + 1)
         for name in columns
     ]
-    return ranked.groupBy(owner).agg(*by_rank, F.max("n_in_range").alias("n_in_range"))
+    return materialize(ranked.groupBy(owner).agg(*by_rank, F.max("n_in_range").alias("n_in_range")))
 
 
 def attach_nearest(listings: DataFrame, features: DataFrame, owner: str) -> DataFrame:
     """Add per-owner features to listings. ``n_in_range`` is 0 with nothing near, null without an owner."""
-    enriched = attach(listings, materialize(features), [owner])
+    enriched = attach(listings, features, [owner])
     return enriched.withColumn("n_in_range", F.expr(f"if({owner} IS NULL, NULL, coalesce(n_in_range, 0))"))

@@ -43,8 +43,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFram
 def number_within(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
     """Like ``row_number`` over a partitioned window, but a large group is shared among many tasks."""
     numbered = number_rows(rows, [*keys, *order_by], name)
-    starts = measured(numbered.groupBy(*keys).agg(F.min(name).alias("_start")))
-    joined = attach(numbered, starts, keys, spread_by=[name])
+    groups = measured(numbered.groupBy(*keys).agg(F.min(name).alias("_start"), F.count("*").alias("n_rows")))
+    joined = attach(numbered, groups.drop("n_rows"), keys, spread_by=[name], key_sizes=groups)
     return joined.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.operators.joins import attach, join_null_safe
-from rentloom.storage.scratch import is_small, materialize, measured
+from rentloom.storage.scratch import materialize, measured
 
 RENT_CEILING = 3_500_000
 
@@ -20,34 +20,40 @@ FIXES = {
 }
 
 _ANY_RENT = -(2**63)
+_FIX_KEYS = ("building_id", "raw_money_room")
 
 
-def plausible_rents(listings: DataFrame, ceiling: int = RENT_CEILING) -> DataFrame:
-    """Keep the listings that have a building and a rent below the ceiling."""
-    return listings.where(F.col("building_id").isNotNull() & (F.col("money_room") < ceiling))
-
-
-def correct_rents(listings: DataFrame, rules: DataFrame, ceiling: int = RENT_CEILING) -> DataFrame:
+def correct_rents(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """Keep the plausible rents and apply the rules to them; ``raw_money_room`` keeps the stored rent.
 
     A rule names a building, a kind of fix and optionally a rent to equal and a rent to exceed. Each kind
     acts at most once on a row, and sees the rent as the earlier kinds left it.
-
-    The rules are worked out once per distinct rent of a ruled building, so that the listings themselves
-    pass through a single join. A stream, whose rents are not known beforehand, meets the rules row by row.
     """
-    kept = plausible_rents(listings, ceiling).withColumn("raw_money_room", F.col("money_room"))
+    if not listings.isStreaming:
+        return apply_rent_fixes(listings, rent_fixes(listings, rules))
+    # The rents of a stream are not known beforehand, so its rows meet the rules themselves.
+    return _run_rules(_kept(listings), measured(_triggers(rules)), attach).where("money_room IS NOT NULL")
+
+
+def rent_fixes(listings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Work the rules out once per distinct rent of a ruled building, and store the rents that they change."""
     triggers = measured(_triggers(rules))
-    if listings.isStreaming:
-        return _apply_fixes(kept, triggers, attach).where("money_room IS NOT NULL")
-    keys = ["building_id", "raw_money_room"]
-    rents = kept.select(*keys, "money_room").distinct().join(triggers, "building_id", "semi")
-    fixes = _apply_fixes(rents, triggers, join_null_safe).where("NOT money_room <=> raw_money_room")
-    fixes = materialize(fixes.selectExpr(*keys, "money_room AS _fixed", "money_room IS NULL AS _dropped"))
-    fixed = attach(kept, fixes, keys).where("_dropped IS NOT TRUE")
+    rents = _kept(listings.select("building_id", "money_room").distinct()).join(triggers, "building_id", "semi")
+    changed = _run_rules(rents, triggers, join_null_safe).where("NOT money_room <=> raw_money_room")
+    return materialize(changed.selectExpr(*_FIX_KEYS, "money_room AS _fixed", "money_room IS NULL AS _dropped"))
+
+
+def apply_rent_fixes(listings: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Correct listings by their ``rent_fixes``, in a single join."""
+    fixed = attach(_kept(listings), fixes, _FIX_KEYS).where("_dropped IS NOT TRUE")
     return fixed.withColumn("money_room", F.coalesce("_fixed", "money_room")).drop("_fixed", "_dropped")
 
 
+def _kept(listings: DataFrame) -> DataFrame:
+    plausible = listings.where(f"building_id IS NOT NULL AND money_room < {RENT_CEILING}")
+    return plausible.selectExpr("*", "money_room AS raw_money_room")
+
+
 def _triggers(rules: DataFrame) -> DataFrame:
     """Merge repeated and overlapping rules: per building and named rent, where each kind starts to act."""
     lowest_rent = f"if(rent_above IS NULL, {_ANY_RENT}L, try_add(rent_above, 1))"
@@ -55,7 +61,7 @@ def _triggers(rules: DataFrame) -> DataFrame:
     return rules.groupBy("building_id", "rent_equals").agg(F.expr(f"array({per_kind})").alias("acts_from"))
 
 
-def _apply_fixes(rents: DataFrame, triggers: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def _run_rules(rents: DataFrame, triggers: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Run the kinds in order. Every join matches at most one row, however many rules a building has."""
     general = triggers.where("rent_equals IS NULL").selectExpr("building_id", "acts_from AS _general")
     exact = triggers.where("rent_equals IS NOT NULL").toDF("building_id", "money_room", "_exact")
@@ -75,16 +81,16 @@ def typo_candidates(rents: DataFrame, factor: float = 5, min_others: int = 2) ->
 
     The comparison is made in whole numbers, so a rent right on the bound is listed.
     """
-    totals = rents.groupBy("building_id").agg(
-        F.expr("count(*) - 1 AS n_others"), F.expr("sum(CAST(money_room AS DECIMAL(19, 0))) AS rent_sum")
-    )
+    sums = [F.expr("count(*) - 1 AS n_others"), F.expr("sum(CAST(money_room AS DECIMAL(19, 0))) AS rent_sum")]
+    totals = measured(rents.groupBy("building_id").agg(*sums).where(F.col("n_others") >= min_others))
+    sizes = totals.withColumnRenamed("n_others", "n_rows")
     ratio = Fraction(str(factor))
     own = F.expr("CAST(money_room AS DECIMAL(19, 0)) * n_others")
     others = F.expr("rent_sum - money_room")
     is_high = own * ratio.denominator >= others * ratio.numerator
     is_low = own * ratio.numerator <= others * ratio.denominator
     return (
-        attach(rents, measured(totals.where(F.col("n_others") >= min_others)), ["building_id"], how="inner")
+        attach(rents, totals, ["building_id"], how="inner", key_sizes=sizes)
         .where((others > 0) & (is_high | is_low))
         .select(
             "listing_id",

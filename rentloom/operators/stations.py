@@ -77,29 +77,34 @@ def ranked_station_pairs(listings: DataFrame, stations: PointGrid) -> DataFrame:
     return ranked.withColumn("distance_rank", F.col("distance_rank").cast("int"))
 
 
-def with_nearest_stations(
-    listings: DataFrame, stations: PointGrid, located_by: DataFrame | None = None
-) -> DataFrame:
-    """Add group, name, distance and riders of the nearest stations, and ``num_of_stations_available``.
+def building_stations(listings: DataFrame, stations: PointGrid) -> DataFrame:
+    """One stored row per building with a station in range of any of the locations that the listings give it.
 
-    All listings of a building get the same values, found from all the locations that the building has in
-    ``located_by``, by default the listings themselves. With two locations it can meet a station twice.
+    A building with two locations can meet a station twice.
     """
-    locations = building_locations(listings if located_by is None else located_by)
-    return _with_stations_of(listings, "building_id", stations.pairs(locations, "building_id"))
+    return _nearest_stations(stations.pairs(building_locations(listings), "building_id"), "building_id")
 
 
-def with_own_nearest_stations(listings: DataFrame, stations: PointGrid) -> DataFrame:
-    """Like ``with_nearest_stations``, but every listing stands alone at its own location."""
-    return _with_stations_of(listings, "listing_id", stations.pairs(listings, "listing_id"))
+def _nearest_stations(pairs: DataFrame, owner: str) -> DataFrame:
+    ranked = nearest(pairs, owner, "station_group").withColumnRenamed("distance", "distance_from_station")
+    table = one_row_per_owner(ranked, owner, ["station_group", "station_name", "distance_from_station", "count2022"])
+    return table.withColumnsRenamed(dict(zip(ranked_columns("count2022_{}"), ranked_columns("sg{}_count2022"))))
 
 
-def _with_stations_of(listings: DataFrame, owner: str, pairs: DataFrame) -> DataFrame:
-    ranked = nearest(pairs, owner, "station_group").withColumnRenamed("distance", "distance_from_station")
-    columns = ["station_group", "station_name", "distance_from_station", "count2022"]
-    names = dict(zip(ranked_columns("count2022_{}"), ranked_columns("sg{}_count2022")))
-    enriched = attach_nearest(listings, one_row_per_owner(ranked, owner, columns), owner)
-    return enriched.withColumnsRenamed({**names, "n_in_range": "num_of_stations_available"})
+def attach_stations(listings: DataFrame, found: DataFrame, owner: str = "building_id") -> DataFrame:
+    """Add group, name, distance and riders of the nearest stations, and ``num_of_stations_available``."""
+    return attach_nearest(listings, found, owner).withColumnRenamed("n_in_range", "num_of_stations_available")
+
+
+def with_nearest_stations(listings: DataFrame, stations: PointGrid) -> DataFrame:
+    """Find the stations of the listings' buildings and add them; all listings of a building get the same."""
+    return attach_stations(listings, building_stations(listings, stations))
+
+
+def with_own_nearest_stations(listings: DataFrame, stations: PointGrid) -> DataFrame:
+    """Like ``with_nearest_stations``, but every listing stands alone at its own location."""
+    found = _nearest_stations(stations.pairs(listings, "listing_id"), "listing_id")
+    return attach_stations(listings, found, "listing_id")
 
 
 def with_access_score(listings: DataFrame, decay: WalkDecay = WalkDecay()) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.operators import cleaning
 from rentloom.operators.rents import correct_rents, typo_candidates
+from rentloom.operators.wide import transform_wide
 from rentloom.plans.inputs import read_test, read_train, read_train_and_rules
 from rentloom.settings import LABEL, RENT
 from rentloom.storage.outputs import Outputs
@@ -20,7 +21,8 @@ def clean_train_listings(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The whole table is stored as ``clean/train``; the columns that cleaning touches are returned.
     """
-    cleaned = cleaning.clean_training_listings(*read_train_and_rules(spark, data_dir))
+    listings, rules = read_train_and_rules(spark, data_dir)
+    cleaned = transform_wide(listings, cleaning.CLEANING_INPUTS, cleaning.TrainingCleaner.fit(listings, rules).clean)
     stored = Outputs.of(spark, data_dir, output_dir).write("clean/train", cleaned)
     return stored.select("listing_id", "building_id", RENT, LABEL, *CLEANED_COLUMNS)
 
@@ -30,7 +32,9 @@ def clean_test_listings(spark: SparkSession, data_dir: str, output_dir: str | No
 
     The whole table is stored as ``clean/test``; the columns that cleaning touches are returned.
     """
-    cleaned = cleaning.clean_listings(read_test(spark, data_dir))
+    listings = read_test(spark, data_dir)
+    medians = cleaning.floor_plan_medians(listings)
+    cleaned = transform_wide(listings, cleaning.CLEANING_INPUTS, lambda rows: cleaning.clean_listings(rows, medians))
     stored = Outputs.of(spark, data_dir, output_dir).write("clean/test", cleaned)
     return stored.select("listing_id", "building_id", *CLEANED_COLUMNS)
 

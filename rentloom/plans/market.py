@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentloom.operators.land_prices import with_nearest_land_prices
+from rentloom.operators.land_prices import attach_land_prices, building_land_prices
 from rentloom.operators.market import rents_against_land, rents_by_cell, rents_by_walk
-from rentloom.operators.stations import with_nearest_stations
+from rentloom.operators.stations import attach_stations, building_stations
 from rentloom.plans.inputs import read_labelled, read_land, read_stations, read_train
 
 
@@ -15,11 +15,11 @@ def hex_cell_rent_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_catchment_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each station how rent per m² changes with the walk, among the listings nearest to it."""
-    labelled, stations = read_labelled(spark, data_dir), read_stations(spark, data_dir)
-    return rents_by_walk(with_nearest_stations(labelled, stations, located_by=read_train(spark, data_dir)))
+    stations = building_stations(read_train(spark, data_dir), read_stations(spark, data_dir))
+    return rents_by_walk(attach_stations(read_labelled(spark, data_dir), stations))
 
 
 def rent_land_price_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per prefecture how many listings have a land price nearby, and how closely rent follows it."""
-    labelled, land = read_labelled(spark, data_dir), read_land(spark, data_dir)
-    return rents_against_land(with_nearest_land_prices(labelled, land, located_by=read_train(spark, data_dir)))
+    prices = building_land_prices(read_train(spark, data_dir), read_land(spark, data_dir))
+    return rents_against_land(attach_land_prices(read_labelled(spark, data_dir), prices))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rentloom.models.blending import total_rent
 from rentloom.models.boosting import CATEGORICAL, TRIAL, Budget, with_predictions
 from rentloom.models.compact import HELD_OUT_FOLD, compact_store, compact_trainer
-from rentloom.operators.cleaning import clean_listings, floor_plan_medians
+from rentloom.operators.cleaning import CLEANING_INPUTS, clean_listings, floor_plan_medians
 from rentloom.operators.rents import correct_rents
 from rentloom.operators.stations import with_access_score, with_own_nearest_stations
+from rentloom.operators.wide import transform_wide
 from rentloom.plans.cleaning import CODE_COLUMNS, FLOOR_COLUMNS
 from rentloom.plans.inputs import read_stations, read_train, read_train_and_rules
 from rentloom.sources.tables import read_table
@@ -29,7 +30,8 @@ def _home(spark: SparkSession, data_dir: str, output_dir: str | None, name: str)
 
 def _cleaned_feed(spark: SparkSession, data_dir: str, home: Outputs) -> DataFrame:
     medians = home.write_once("medians", lambda: floor_plan_medians(read_train(spark, data_dir)))
-    return clean_listings(read_feed(spark, data_dir, "test_listings"), medians)
+    feed = read_feed(spark, data_dir, "test_listings")
+    return transform_wide(feed, CLEANING_INPUTS, lambda rows: clean_listings(rows, medians))
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from rentloom.operators.tags import (
     tag_counts,
     tag_dictionary,
 )
+from rentloom.operators.wide import over_all_cores
 from rentloom.plans.inputs import read_train
 from rentloom.sources.tables import read_listings, read_table
 from rentloom.storage.outputs import Outputs
@@ -22,7 +23,7 @@ def tag_multi_hot(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Returns the same flags in a form that does not depend on the master: one digit per tag, by rising id.
     """
     tags = collect_tags(tag_dictionary(read_table(spark, data_dir, "tag_master")))
-    listings = read_train(spark, data_dir).select("listing_id", *PACKED_COLUMNS)
+    listings = over_all_cores(read_train(spark, data_dir)).select("listing_id", *PACKED_COLUMNS)
     Outputs.of(spark, data_dir, output_dir).write("tags/all", expand_tags(listings, tags))
     return summarize_tags(listings, tags).select("listing_id", "tag_flags", "n_tags")
 
@@ -36,7 +37,7 @@ def drop_zero_tags(spark: SparkSession, data_dir: str, output_dir: str | None =
     dictionary = tag_dictionary(read_table(spark, data_dir, "tag_master"))
     tags = collect_tags(dictionary)
     listings = {
-        source: table.select("listing_id", *PACKED_COLUMNS)
+        source: over_all_cores(table).select("listing_id", *PACKED_COLUMNS)
         for source, table in read_listings(spark, data_dir).items()
     }
     usage = dictionary.select("tag_id", "tag_name_id")

@@ -38,10 +38,14 @@ def materialize(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def planned_bytes(table: DataFrame) -> int:
+    """The size that the planner assumes: that of the files for a scan, a cautious estimate for the rest."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether the planner's size of a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether a table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:
