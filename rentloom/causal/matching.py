@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentloom.causal.study import ARMS, Study
-from rentloom.functions.sql import column, quoted
+from rentloom.functions.sql import column, constant_rows, quoted
 from rentloom.operators.joins import attach
 from rentloom.operators.ordering import SLICE, sorted_slices
 from rentloom.storage.scratch import materialize, measured
@@ -45,15 +45,14 @@ def with_matches(study: Study, on: str = "score") -> Study:
 def _beyond_each_slice(sliced: DataFrame) -> DataFrame:
     """One row per slice: each arm's last candidate in the slices before it, and first in those after it."""
     ends = sliced.groupBy(SLICE).agg(
-        *[F.min(arm).alias(f"{arm}_first") for arm in ARMS], *[F.max(arm).alias(f"{arm}_last") for arm in ARMS]
-    )
-    before = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    return ends.select(
-        SLICE,
-        *[F.max(f"{arm}_last").over(before).alias(f"{arm}_before") for arm in ARMS],
-        *[F.min(f"{arm}_first").over(after).alias(f"{arm}_after") for arm in ARMS],
+        *[F.max(arm).alias(f"{arm}_before") for arm in ARMS], *[F.min(arm).alias(f"{arm}_after") for arm in ARMS]
     )
+    rows = [row.asDict(recursive=True) for row in sorted(ends.collect())]
+    for name in ends.columns[1:]:
+        carried = None
+        for row in rows if name.endswith("_before") else reversed(rows):
+            row[name], carried = carried, row[name] or carried
+    return constant_rows(sliced.sparkSession, [list(row.values()) for row in rows], ends.schema)
 
 
 def _nearest_in(arm: str) -> Column:

@@ -86,7 +86,7 @@ def weight_histogram(study: Study, scores: Mapping[str, Column], n_bins: int = 2
         .where("p IS NOT NULL")
         .withColumn("bin_no", F.expr(f"least(int(floor(p * {n_bins})), {n_bins - 1})"))
     )
-    bands = combinations(study.units.sparkSession, weighting=list(scores), arm=list(ARMS.values()), bin_no=range(n_bins))
+    bands = combinations(units.sparkSession, weighting=list(scores), arm=list(ARMS.values()), bin_no=range(n_bins))
     return (
         units.unionByName(bands, allowMissingColumns=True)
         .groupBy("weighting", F.col("arm").alias(study.treatment), "bin_no")

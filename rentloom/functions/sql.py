@@ -32,8 +32,8 @@ def combinations(spark: SparkSession, **values: Sequence) -> DataFrame:
     return table.drop("id")
 
 
-def constant_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def constant_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows that the application holds, such as a model's parameters, as a table of known size."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

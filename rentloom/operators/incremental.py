@@ -1,55 +1,67 @@
-"""Feature tables that are kept up to date delivery by delivery, without going back to the history.
+"""Tables that are kept up to date delivery by delivery, without going back to the history.
 
-Every stored row names the first and the last delivery that touched it.
+A delivery that a table already holds is skipped. Every stored row names the first and the last delivery
+that touched it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.geometry import has_location
 from rentloom.functions.hexagons import cell_column, with_hex_cells
 from rentloom.operators.joins import join_null_safe
-from rentloom.operators.land_prices import with_nearest_land_prices
+from rentloom.operators.land_prices import attach_land_prices, building_land_prices
 from rentloom.operators.neighbours import PointGrid
-from rentloom.operators.stations import with_access_score, with_nearest_stations
+from rentloom.operators.stations import attach_stations, building_stations, with_access_score
+from rentloom.session import concurrently
 from rentloom.settings import LABEL
 from rentloom.storage.keyed_table import KeyedTable
 from rentloom.storage.scratch import materialize
 
 ENCODED_CELL = cell_column(7)
+DELIVERY_COLUMNS = ("first_delivery", "last_delivery")
 
 
-def cell_labels(labelled: DataFrame) -> DataFrame:
-    """``n_labels`` and ``label_sum`` per ``ENCODED_CELL``. A cell is worked out once per location."""
-    located = labelled.where(has_location() & F.col(LABEL).isNotNull())
-    locations = located.groupBy("lon", "lat").agg(F.count("*").alias("n_labels"), F.sum(LABEL).alias("label_sum"))
-    cells = with_hex_cells(locations, [7]).groupBy(ENCODED_CELL)
-    return cells.agg(F.sum("n_labels").alias("n_labels"), F.sum("label_sum").alias("label_sum"))
-
+def add_totals(table: KeyedTable, totals: DataFrame, derived: Mapping[str, Column], delivery: str) -> None:
+    """Add a delivery's counts and sums per key to the stored ones, and work the ``derived`` columns out anew."""
+    if delivery not in table.deliveries():
+        amounts = [name for name in totals.columns if name not in table.keys]
+        table.upsert(_with_stored(table, totals, delivery, amounts).withColumns(derived), delivery)
 
-def merge_labels(table: KeyedTable, totals: DataFrame, delivery: str) -> None:
-    """Add a delivery's ``n_labels`` and ``label_sum`` per category to a stored target encoding.
 
-    Adding is not repeatable, so a delivery that the table already holds is skipped.
-    """
-    if delivery not in table.deliveries():
-        merged = _with_stored(table, totals, delivery, add=["n_labels", "label_sum"])
-        table.upsert(merged.withColumn("target_encoding", F.expr("label_sum / n_labels")), delivery)
+def merge_labels(table: KeyedTable, labelled: DataFrame, delivery: str) -> None:
+    """Add labelled listings to a target encoding of ``ENCODED_CELL``. A cell is worked out once per location."""
+    locations = labelled.where(has_location() & F.col(LABEL).isNotNull()).groupBy("lon", "lat")
+    cells = with_hex_cells(locations.agg(F.count("*").alias("n"), F.sum(LABEL).alias("total")), [7])
+    totals = cells.groupBy(ENCODED_CELL).agg(F.sum("n").alias("n_labels"), F.sum("total").alias("label_sum"))
+    add_totals(table, totals, {"target_encoding": F.expr("label_sum / n_labels")}, delivery)
 
 
-def upsert_buildings(table: KeyedTable, features: DataFrame, delivery: str) -> None:
-    """Replace the rows of the delivered buildings whole, and add the new ones. Repeating it is harmless."""
-    if delivery not in table.deliveries():
-        table.upsert(_with_stored(table, features, delivery, add=[]), delivery)
+def upsert_buildings(
+    table: KeyedTable, listings: DataFrame, stations: PointGrid, land: PointGrid, delivery: str
+) -> None:
+    """Store the station and land features of the listings' buildings, replacing a known building's row whole."""
+    if delivery in table.deliveries():
+        return
+    sites = listings.where("building_id IS NOT NULL").groupBy("building_id", "lon", "lat")
+    sites = materialize(sites.agg(F.min("listing_id").alias("listing_id")))
+    near_stations, near_prices = concurrently(
+        table.spark, [lambda: building_stations(sites, stations), lambda: building_land_prices(sites, land)]
+    )
+    buildings = sites.groupBy("building_id").agg(F.min("listing_id").alias("listing_id"))
+    features = attach_land_prices(with_access_score(attach_stations(buildings, near_stations)), near_prices)
+    table.upsert(_with_stored(table, features.drop("listing_id"), delivery), delivery)
 
 
-def _with_stored(table: KeyedTable, rows: DataFrame, delivery: str, add: list[str]) -> DataFrame:
-    """Stamp new rows with their deliveries, and add the stored values of the columns ``add`` to theirs."""
-    stamped = rows.withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
+def _with_stored(table: KeyedTable, rows: DataFrame, delivery: str, amounts: Sequence[str] = ()) -> DataFrame:
+    """Stamp new rows with their deliveries, and add the stored ``amounts`` to theirs."""
+    stamped = rows.withColumns(dict.fromkeys(DELIVERY_COLUMNS, F.lit(delivery)))
     if not table.exists():
         return stamped
-    stored = table.read().select(*table.keys, F.struct("first_delivery", *add).alias("_stored"))
-    carried = {name: F.expr(f"{name} + coalesce(_stored.{name}, 0)") for name in add}
+    stored = table.read().select(*table.keys, F.struct("first_delivery", *amounts).alias("_stored"))
+    carried = {name: F.expr(f"{name} + coalesce(_stored.{name}, 0)") for name in amounts}
     carried["first_delivery"] = F.coalesce("_stored.first_delivery", "first_delivery")
     return join_null_safe(stamped, stored, table.keys, "left").withColumns(carried).drop("_stored")
 
@@ -61,12 +73,4 @@ def with_merge_result(stored: DataFrame, delivery: str, changed: str = "updated"
         .when(F.col("last_delivery") == delivery, changed)
         .otherwise("unchanged")
     )
-    return stored.withColumn("merge_result", result).drop("first_delivery", "last_delivery")
-
-
-def building_features(listings: DataFrame, stations: PointGrid, land: PointGrid) -> DataFrame:
-    """One row per building of the listings with its station and land features, located or not."""
-    sites = listings.where("building_id IS NOT NULL").groupBy("building_id", "lon", "lat")
-    sites = materialize(sites.agg(F.min("listing_id").alias("listing_id")))
-    enriched = with_nearest_land_prices(with_access_score(with_nearest_stations(sites, stations)), land)
-    return enriched.drop("listing_id", "lon", "lat").distinct()
+    return stored.withColumn("merge_result", result).drop(*DELIVERY_COLUMNS)

@@ -1,12 +1,11 @@
 """Removing implausible rents and repairing mistyped ones from a hand-kept table of rules."""
 
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.operators.joins import attach, join_null_safe
+from rentloom.operators.joins import attach
 from rentloom.storage.scratch import materialize, measured
 
 RENT_CEILING = 3_500_000
@@ -29,17 +28,14 @@ def correct_rents(listings: DataFrame, rules: DataFrame) -> DataFrame:
     A rule names a building, a kind of fix and optionally a rent to equal and a rent to exceed. Each kind
     acts at most once on a row, and sees the rent as the earlier kinds left it.
     """
-    if not listings.isStreaming:
-        return apply_rent_fixes(listings, rent_fixes(listings, rules))
-    # The rents of a stream are not known beforehand, so its rows meet the rules themselves.
-    return _run_rules(_kept(listings), measured(_triggers(rules)), attach).where("money_room IS NOT NULL")
+    return apply_rent_fixes(listings, rent_fixes(listings, rules))
 
 
 def rent_fixes(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """Work the rules out once per distinct rent of a ruled building, and store the rents that they change."""
     triggers = measured(_triggers(rules))
     rents = _kept(listings.select("building_id", "money_room").distinct()).join(triggers, "building_id", "semi")
-    changed = _run_rules(rents, triggers, join_null_safe).where("NOT money_room <=> raw_money_room")
+    changed = _run_rules(rents, triggers).where("NOT money_room <=> raw_money_room")
     return materialize(changed.selectExpr(*_FIX_KEYS, "money_room AS _fixed", "money_room IS NULL AS _dropped"))
 
 
@@ -61,15 +57,15 @@ def _triggers(rules: DataFrame) -> DataFrame:
     return rules.groupBy("building_id", "rent_equals").agg(F.expr(f"array({per_kind})").alias("acts_from"))
 
 
-def _run_rules(rents: DataFrame, triggers: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def _run_rules(rents: DataFrame, triggers: DataFrame) -> DataFrame:
     """Run the kinds in order. Every join matches at most one row, however many rules a building has."""
     general = triggers.where("rent_equals IS NULL").selectExpr("building_id", "acts_from AS _general")
     exact = triggers.where("rent_equals IS NOT NULL").toDF("building_id", "money_room", "_exact")
-    fixed = join(rents, general, ["building_id"], how="left")
+    fixed = rents.join(general, "building_id", "left")
     for stage, fix in enumerate(FIXES.values()):
         acts = f"money_room >= least(_general[{stage}], _exact[{stage}])"
         fixed = (
-            join(fixed, exact, ["building_id", "money_room"], how="left")
+            fixed.join(exact, ["building_id", "money_room"], "left")
             .withColumn("money_room", F.expr(f"if({acts}, {fix}, money_room)"))
             .drop("_exact")
         )

@@ -1,7 +1,6 @@
 """Cross-validating, scoring and blending the group-mean models that trained models are measured against."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from rentloom.operators.buildings import with_price_level
 from rentloom.operators.cleaning import with_room_area
 from rentloom.operators.folds import with_fold
 from rentloom.plans.inputs import read_labelled, read_test
-from rentloom.session import concurrently
 from rentloom.settings import EXPERIMENT, LABEL, RENT, Experiment
 from rentloom.storage.outputs import Outputs
 from rentloom.storage.scratch import materialize
@@ -47,10 +45,8 @@ def oof_align_join(
 ) -> DataFrame:
     """Write each baseline's out-of-fold file under ``oof``, and line the files up with the listings."""
     rows, models = _fit(spark, data_dir, experiment)
-    predicted = materialize(models.out_of_fold(rows))
     oof = OofFiles(Outputs.of(spark, data_dir, output_dir), experiment)
-    per_method = {name: predicted.withColumnRenamed(prediction_column(name), "prediction") for name in METHOD_NAMES}
-    concurrently(spark, [partial(oof.write, name, table) for name, table in per_method.items()])
+    oof.write(models.out_of_fold(rows), METHOD_NAMES)
     totals = {f"{name}_pred_money_room": F.col(prediction_column(name)) * F.col("room_area") for name in METHOD_NAMES}
     return oof.align(rows, METHOD_NAMES).withColumns(totals)
 

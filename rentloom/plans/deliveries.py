@@ -1,22 +1,53 @@
-"""Keeping stored feature tables up to date. Each run takes the data folder of one named delivery."""
+"""Keeping stored feature tables up to date, delivery by delivery.
+
+The first run with an ``output_dir`` stores the history; later runs read only their delivery. A table records
+the deliveries that it holds, so running a job again changes nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentloom.operators import incremental
-from rentloom.plans.inputs import read_labelled, read_land, read_stations, read_test
+from rentloom.plans.inputs import read_labelled, read_land, read_stations, read_test, read_train
+from rentloom.session import concurrently
+from rentloom.sources.tables import fingerprint
 from rentloom.storage.keyed_table import KeyedTable
+from rentloom.storage.outputs import Outputs
+
+MAIN_BUILDING_FEATURES = (
+    "station_group_1",
+    "distance_from_station_1",
+    "num_of_stations_available",
+    "price_1",
+    "distance_price_point_1",
+)
 
 
-def merge_cell_encodings(spark: SparkSession, data_dir: str, output_dir: str, delivery: str) -> DataFrame:
-    """Add a delivery's training listings to the stored target encoding of the finest map cells."""
-    table = KeyedTable(spark, f"{output_dir}/incremental/cell_encodings", [incremental.ENCODED_CELL])
-    incremental.merge_labels(table, incremental.cell_labels(read_labelled(spark, data_dir)), delivery)
+def encoding_table_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_from: int = 202201
+) -> DataFrame:
+    """Merge the listings from a month on into the stored target encoding of the finest map cells.
+
+    Earlier and undated listings are the history. A later delivery must start after the months merged so far.
+    """
+    folder = Outputs.of(spark, data_dir, output_dir).path("incremental/cell_encodings")
+    table, delivery = KeyedTable(spark, folder, [incremental.ENCODED_CELL]), f"from_{delivery_from}"
+    labelled = read_labelled(spark, data_dir)
+    is_new = (F.col("target_ym") >= delivery_from).eqNullSafe(True)
+    incremental.merge_labels(table, labelled.where(~is_new), "history")
+    incremental.merge_labels(table, labelled.where(is_new), delivery)
     return incremental.with_merge_result(table.read(), delivery)
 
 
-def upsert_building_features(spark: SparkSession, data_dir: str, output_dir: str, delivery: str) -> DataFrame:
-    """Store the station and land features of the buildings among a delivery's new listings."""
-    table = KeyedTable(spark, f"{output_dir}/incremental/building_features", ["building_id"])
-    layers = read_stations(spark, data_dir), read_land(spark, data_dir)
-    incremental.upsert_buildings(table, incremental.building_features(read_test(spark, data_dir), *layers), delivery)
-    return incremental.with_merge_result(table.read(), delivery, changed="replaced")
+def building_feature_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert the buildings of the new listings into the stored table of station and land features.
+
+    The training listings are the history, and each state of the new listings' files is one delivery.
+    """
+    folder = Outputs.of(spark, data_dir, output_dir).path("incremental/building_features")
+    table, delivery = KeyedTable(spark, folder, ["building_id"]), fingerprint(spark, data_dir, ["test_listings"])
+    stations, land = concurrently(spark, [lambda: read_stations(spark, data_dir), lambda: read_land(spark, data_dir)])
+    incremental.upsert_buildings(table, read_train(spark, data_dir), stations, land, "history")
+    incremental.upsert_buildings(table, read_test(spark, data_dir), stations, land, delivery)
+    stored = incremental.with_merge_result(table.read(), delivery, changed="replaced")
+    return stored.select("building_id", *MAIN_BUILDING_FEATURES, "merge_result")

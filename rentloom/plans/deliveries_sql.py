@@ -1,4 +1,4 @@
-"""DuckDB SQL for what the incremental tables hold after the delivery."""
+"""What the incremental tables hold after the delivery, as DuckDB SQL over the whole tables."""
 
 from rentloom.plans.features_sql import LABELLED_LISTINGS
 from rentloom.plans.geo_sql import HEX_CELL_INDEX, land_features, station_features

@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentloom.features.builder import ENCODINGS, FeatureBuilder
+from rentloom.features.tables import FeatureTables
 from rentloom.functions.hexagons import RESOLUTIONS, cell_column
 from rentloom.operators.buildings import BUILDING_MEAN, with_building_means, with_price_level
 from rentloom.operators.cleaning import label_listings
 from rentloom.operators.encoding import last_fold
-from rentloom.operators.features import ENCODINGS, FeatureBuilder
 from rentloom.operators.folds import balanced_folds, describe_splits, with_fold
 from rentloom.operators.neighbours import ranked_columns
 from rentloom.operators.rents import correct_rents
 from rentloom.plans.inputs import read_labelled, read_test, read_train, read_train_and_rules
 from rentloom.settings import EXPERIMENT, LABEL, RENT, Experiment
 from rentloom.sources.tables import stack_sources
-from rentloom.storage.feature_tables import FeatureTables
 from rentloom.storage.outputs import Outputs
 
 MAIN_FEATURES = (

@@ -15,12 +15,12 @@ from rentloom.causal import balance, matching, overlap, weighting
 from rentloom.causal.design import study_table
 from rentloom.causal.propensity import with_propensity
 from rentloom.causal.study import Study
+from rentloom.features.tables import FeatureTables
 from rentloom.functions.sql import column
 from rentloom.operators.tags import collect_tags, tag_dictionary
 from rentloom.settings import LABEL, RENT
 from rentloom.sources.schemas import STUDY_TABLE
 from rentloom.sources.tables import read_as_stored, read_table, table_path
-from rentloom.storage.feature_tables import FeatureTables
 from rentloom.storage.outputs import Outputs
 from rentloom.storage.scratch import materialize
 

@@ -10,7 +10,6 @@ from rentloom.models.blending import total_rent
 from rentloom.models.boosting import CATEGORICAL, TRIAL, Budget, with_predictions
 from rentloom.models.compact import HELD_OUT_FOLD, compact_store, compact_trainer
 from rentloom.operators.cleaning import CLEANING_INPUTS, clean_listings, floor_plan_medians
-from rentloom.operators.rents import correct_rents
 from rentloom.operators.stations import with_access_score, with_own_nearest_stations
 from rentloom.operators.wide import transform_wide
 from rentloom.plans.cleaning import CODE_COLUMNS, FLOOR_COLUMNS
@@ -54,15 +53,14 @@ def stream_station_features(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_building_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each building's mean corrected rent up to date while training listings arrive."""
-    rents = correct_rents(read_feed(spark, data_dir, "train_listings"), read_table(spark, data_dir, "rent_corrections"))
-    home = _home(spark, data_dir, output_dir, "building_means")
-    return sinks.upsert_totals(totals.building_means(rents), ["building_id"], home.folder)
+    feed, rules = read_feed(spark, data_dir, "train_listings"), read_table(spark, data_dir, "rent_corrections")
+    return totals.track_building_means(feed, rules, _home(spark, data_dir, output_dir, "building_means").folder)
 
 
 def stream_monthly_rents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track listings and rents per month and prefecture, revising a month whenever late rows arrive."""
-    months = totals.monthly_rents(read_feed(spark, data_dir, "train_listings"))
-    return sinks.upsert_totals(months, totals.MONTH_KEYS, _home(spark, data_dir, output_dir, "monthly_rents").folder)
+    feed = read_feed(spark, data_dir, "train_listings")
+    return totals.track_monthly_rents(feed, _home(spark, data_dir, output_dir, "monthly_rents").folder)
 
 
 def stream_rent_scoring(
@@ -75,9 +73,8 @@ def stream_rent_scoring(
     home = _home(spark, data_dir, output_dir, "rent_scoring")
     store = compact_store(home)
     if not store.has(CATEGORICAL.name, HELD_OUT_FOLD):
-        with compact_trainer(*read_train_and_rules(spark, data_dir), budget) as trainer:
-            store.save(CATEGORICAL.name, HELD_OUT_FOLD, trainer.fit(CATEGORICAL, HELD_OUT_FOLD))
+        trainer = compact_trainer(*read_train_and_rules(spark, data_dir), budget)
+        store.save(CATEGORICAL.name, HELD_OUT_FOLD, trainer.fit(CATEGORICAL, HELD_OUT_FOLD))
     model = store.load(CATEGORICAL.name, HELD_OUT_FOLD)
-    scored = with_predictions(_cleaned_feed(spark, data_dir, home), {"pred": model})
-    rents = scored.select("listing_id", "room_area", "pred", total_rent("pred").alias("pred_room_money"))
-    return sinks.append_rows(rents, home.folder)
+    scored = with_predictions(_cleaned_feed(spark, data_dir, home), {"pred": model}, ["listing_id", "room_area"])
+    return sinks.append_rows(scored.withColumn("pred_room_money", total_rent("pred")), home.folder)

@@ -15,13 +15,18 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may do without the setting; it gets a temporary folder of its own.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not folder and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rentloom-"))
-        folder = context.getCheckpointDir()
-    return f"{folder.rstrip('/')}/rentloom"
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="rentloom-"))
+    return f"{(folder or context.getCheckpointDir()).rstrip('/')}/rentloom"
+
+
+def checkpointed(table: DataFrame) -> DataFrame:
+    """A checkpoint in the shared folder. Unlike ``materialize`` it keeps the partitions and their order."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
 
 
 def materialize(table: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ Progress is kept in ``<folder>/checkpoint`` and the result in ``<folder>/table``
 the unfinished batch again, so every sink here is safe to repeat.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rentloom.functions.sql import constant_rows
+from rentloom.operators.incremental import DELIVERY_COLUMNS, add_totals
 from rentloom.session import small_methods
 from rentloom.storage import files
 from rentloom.storage.keyed_table import KeyedTable
@@ -24,7 +25,7 @@ def _drain(writer: DataStreamWriter, folder: str) -> None:
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:
-    return constant_rows(stream.sparkSession, [], stream.schema.toDDL())
+    return constant_rows(stream.sparkSession, [], stream.schema)
 
 
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:
@@ -51,6 +52,26 @@ def append_batches(stream: DataFrame, enrich: Callable[[DataFrame], DataFrame],
     return stream.sparkSession.read.parquet(table).drop("batch_id")
 
 
+def add_batches(
+    stream: DataFrame,
+    totals: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    derived: Mapping[str, Column],
+    folder: str,
+) -> DataFrame:
+    """Add each batch's ``totals`` per key to a stored table, for totals that need batch operators.
+
+    The batch's id is committed together with its rows, so a repeated batch is recognised and skipped.
+    """
+    table = KeyedTable(stream.sparkSession, f"{folder}/table", keys)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_totals(table, totals(batch), derived, f"batch_{batch_id}")
+
+    _drain(stream.writeStream.foreachBatch(add), folder)
+    return table.read().drop(*DELIVERY_COLUMNS) if table.exists() else totals(_no_rows(stream)).withColumns(derived)
+
+
 def upsert_totals(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Keep a stored table equal to a streaming aggregate, writing only the groups that a batch changed.
 

@@ -1,7 +1,7 @@
 """Running rent statistics. They set no watermark: listings come up to a year late, and all must count.
 
-State is one small row per group, and rows are combined before the shuffle, so a large group costs no more
-than a small one. The same functions work on batch tables.
+What is kept is one small row per group, and rows are combined before the shuffle, so a large group costs no
+more than a small one.
 """
 
 from pyspark.sql import DataFrame
@@ -9,24 +9,29 @@ from pyspark.sql import functions as F
 
 from rentloom.functions.months import is_month
 from rentloom.operators.buildings import BUILDING_MEAN
-from rentloom.operators.rents import RENT_CEILING
+from rentloom.operators.rents import RENT_CEILING, correct_rents
 from rentloom.settings import RENT
+from rentloom.streaming import sinks
 
 MONTH_KEYS = ("target_ym", "addr1_1")
 
 
-def building_means(rents: DataFrame) -> DataFrame:
-    """Count, sum and mean of the rents per building."""
-    return rents.groupBy("building_id").agg(
-        F.count("*").alias("n_listings"), F.try_sum(RENT).alias("money_room_sum"), F.avg(RENT).alias(BUILDING_MEAN)
-    )
+def track_building_means(feed: DataFrame, rules: DataFrame, folder: str) -> DataFrame:
+    """Keep count, sum and mean of the corrected rents per building in a stored table."""
+
+    def totals(listings: DataFrame) -> DataFrame:
+        buildings = correct_rents(listings, rules).groupBy("building_id")
+        return buildings.agg(F.count("*").alias("n_listings"), F.sum(RENT).alias("money_room_sum"))
+
+    mean = {BUILDING_MEAN: F.expr("money_room_sum / n_listings")}
+    return sinks.add_batches(feed.select("listing_id", "building_id", RENT), totals, ["building_id"], mean, folder)
 
 
-def monthly_rents(listings: DataFrame) -> DataFrame:
-    """Listings and plausible stored rents per valid listing month and prefecture."""
+def track_monthly_rents(feed: DataFrame, folder: str) -> DataFrame:
+    """Keep listings and plausible stored rents per valid listing month and prefecture in a stored table."""
     rent = F.when(F.col(RENT) < RENT_CEILING, F.col(RENT))
-    return (
-        listings.where(is_month(F.col("target_ym")))
+    months = (
+        feed.where(is_month(F.col("target_ym")))
         .groupBy(*MONTH_KEYS)
         .agg(
             F.count("*").alias("n_listings"),
@@ -36,3 +41,4 @@ def monthly_rents(listings: DataFrame) -> DataFrame:
             F.max(rent).alias("max_rent"),
         )
     )
+    return sinks.upsert_totals(months, MONTH_KEYS, folder)

@@ -26,7 +26,7 @@ def units_of(data_dir):
 def test_effects_of_a_hand_worked_study(spark):
     study = scored_study(spark, [(0.3, 10), (0.8, 20)], [(0.25, 7), (0.6, 12), (0.9, 15)])
     assert tuple(matching.matching_effect(matching.with_matches(study)).first()) == pytest.approx((5, 16, 11.2, 4.8))
-    effects = {row.weighting: row.ate for row in weighting.weighting_effects(study, weighting.weightings(study)).collect()}
+    effects = dict(weighting.weighting_effects(study, weighting.weightings(study)).select("weighting", "ate").collect())
     assert effects == pytest.approx({"none": 15 - 34 / 3, "plain": -0.9595, "clipped": -0.9595}, abs=1e-4)
 
 

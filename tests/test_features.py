@@ -3,11 +3,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rentloom.features.tables import FeatureTables
 from rentloom.operators.buildings import BUILDING_MEAN, with_building_means
 from rentloom.operators.encoding import TargetEncoder, last_fold
 from rentloom.operators.folds import balanced_folds
 from rentloom.settings import Experiment
-from rentloom.storage.feature_tables import FeatureTables
 from rentloom.storage.outputs import Outputs
 from tests.datasets import listings, values, write_awkward_tables
 

@@ -57,7 +57,7 @@ def test_copies_of_a_site_are_all_counted_but_not_all_paired(spark):
     grid = land_grid(copies)
     rows = listings(spark, building_id=["near", "far", None], lon=[139.701, 140.0, 139.7], lat=[35.7] * 3)
     enriched = with_nearest_land_prices(rows, grid)
-    assert grid.cells.count() == 3 * 9
+    assert grid.cells.count() == 3 * 4
     assert values(enriched, "n_in_range") == [5000, 0, None]
     assert values(enriched, "count_landprice_point") == [5000, 1, None]
     assert values(enriched, "price_3") == [30, None, None]

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
-from rentloom.operators.incremental import merge_labels, with_merge_result
-from rentloom.plans import deliveries, geo_sql, market_sql
+from rentloom.operators.incremental import add_totals, with_merge_result
+from rentloom.plans import deliveries, deliveries_sql
 from rentloom.storage import files
 from rentloom.storage.keyed_table import KeyedTable
 from tests.comparison import assert_matches_sql
@@ -49,9 +50,10 @@ def test_a_delivery_is_added_only_once(spark, tmp_path):
         return spark.createDataFrame(list(content), "cell string, n_labels bigint, label_sum bigint")
 
     table = KeyedTable(spark, str(tmp_path), ["cell"])
-    merge_labels(table, totals(("old", 1, 10), ("both", 1, 10)), "history")
+    mean = {"mean": F.expr("label_sum / n_labels")}
+    add_totals(table, totals(("old", 1, 10), ("both", 1, 10)), mean, "history")
     for _ in range(2):
-        merge_labels(table, totals(("both", 2, 50), ("new", 1, 7)), "january")
+        add_totals(table, totals(("both", 2, 50), ("new", 1, 7)), mean, "january")
     assert set(with_merge_result(table.read(), "january").collect()) == {
         ("old", 1, 10, 10.0, "unchanged"),
         ("both", 3, 60, 20.0, "updated"),
@@ -59,14 +61,10 @@ def test_a_delivery_is_added_only_once(spark, tmp_path):
     }
 
 
-def test_first_deliveries_give_the_batch_features(spark, awkward_dir, tmp_path):
-    cells = deliveries.merge_cell_encodings(spark, awkward_dir, str(tmp_path), "first")
-    means = f"SELECT hex_cell, mean_per_m2 FROM ({market_sql.HEX_CELL_RENT_MAP}) WHERE resolution = 7"
-    assert_matches_sql(cells.selectExpr("hex_cell_res7 AS hex_cell", "target_encoding AS mean_per_m2"), means, awkward_dir)
-
-    buildings = deliveries.upsert_building_features(spark, awkward_dir, str(tmp_path), "first")
-    prices = f"""
-        WITH land AS MATERIALIZED ({geo_sql.land_features("test_listings")})
-        SELECT DISTINCT building_id, price_2 FROM test_listings JOIN land USING (listing_id)
-        WHERE building_id IS NOT NULL"""
-    assert_matches_sql(buildings.select("building_id", "price_2"), prices, awkward_dir)
+@pytest.mark.parametrize("name", ["encoding_table_merge", "building_feature_upsert"])
+def test_merging_a_delivery_again_changes_nothing(spark, awkward_dir, tmp_path, name):
+    job = getattr(deliveries, name)
+    job(spark, awkward_dir, str(tmp_path))
+    stored = set(tmp_path.rglob("*"))
+    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), getattr(deliveries_sql, name.upper()), awkward_dir)
+    assert set(tmp_path.rglob("*")) == stored

@@ -33,8 +33,8 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def model(rows):
-    with Trainer(rows, ["size.m²", "kind"], Budget(max_rounds=7, stage_rounds=3)) as trainer:
-        return trainer.fit(STUMPS, 0)
+    trainer = Trainer(rows, ["size.m²", "kind"], Budget(max_rounds=7, stage_rounds=3))
+    return trainer.fit(STUMPS, 0)
 
 
 @pytest.mark.parametrize(
@@ -46,7 +46,7 @@ def test_boosting_ends_when_patience_or_budget_runs_out(errors, last):
 
 
 def test_stages_add_up_to_one_model_that_learns_categories_and_missing_values(rows, model):
-    scored = with_predictions(rows.where("fold = 0"), {"p": model}).toPandas()
+    scored = with_predictions(rows.where("fold = 0"), {"p": model}, ["money_per_1m2"]).toPandas()
     assert model.trees.getNumTrees == 7
     assert (scored.p - scored.money_per_1m2).std() < 0.25 * scored.money_per_1m2.std()
     assert sum(model.gain_shares().values()) == pytest.approx(1)
@@ -57,12 +57,12 @@ def test_boosting_stops_early_and_keeps_the_best_round(rows):
     label = F.expr("listing_id % 2 * 10000 + if(fold = 0, 50, kind div 3 * 100)")
     halves = rows.withColumns({"money_per_1m2": label, "odd": F.expr("listing_id % 2")})
     method = Method("one split", learning_rate=0.1, max_depth=1)
-    with Trainer(halves, ["odd", "kind"], Budget(max_rounds=50, patience=2, stage_rounds=6)) as trainer:
-        curve, kept = trainer.curve(method, 0).collect(), trainer.fit(method, 0)
+    trainer = Trainer(halves, ["odd", "kind"], Budget(max_rounds=50, patience=2, stage_rounds=6))
+    curve, kept = trainer.curve(method, 0).collect(), trainer.fit(method, 0)
     (best,) = [row for row in curve if row.is_best]
     assert len(curve) == best.round_no + 2 < 50
     assert kept.trees.getNumTrees == best.round_no
-    scored = with_predictions(halves.where("fold = 0"), {"p": kept}).toPandas()
+    scored = with_predictions(halves.where("fold = 0"), {"p": kept}, ["money_per_1m2"]).toPandas()
     assert math.sqrt(((scored.p - scored.money_per_1m2) ** 2).mean()) == pytest.approx(best.valid_rmse)
 
 
@@ -72,7 +72,7 @@ def test_a_saved_model_scores_odd_rows_like_the_fitted_one(spark, model, tmp_pat
     for target in (older, store, store):
         target.save("stumps", 0, model)
     odd = spark.createDataFrame([(math.nan, 99), (None, None), (math.inf, 1), (3.0, 1)], "`size.m²` double, kind int")
-    scored = with_predictions(odd, {"fitted": model, "loaded": store.load("stumps", 0)}).collect()
+    scored = with_predictions(odd, {"fitted": model, "loaded": store.load("stumps", 0)}, []).collect()
     assert all(math.isfinite(row.fitted) and row.fitted == row.loaded for row in scored)
     assert older.has("stumps", 0) and not store.has("stumps", 1)
 
@@ -85,13 +85,13 @@ def test_a_saved_model_scores_odd_rows_like_the_fitted_one(spark, model, tmp_pat
 
 def test_scoring_fails_without_a_training_feature(rows, model):
     with pytest.raises(ValueError, match="kind"):
-        with_predictions(rows.drop("kind"), {"p": model})
+        with_predictions(rows.drop("kind"), {"p": model}, [])
 
 
 def test_a_fold_without_training_rows_predicts_zero(rows):
     one_fold = rows.where("fold = 0")
-    with Trainer(one_fold, ["size.m²", "kind"], Budget(max_rounds=2)) as trainer:
-        scored = with_predictions(one_fold, {"p": trainer.fit(STUMPS, 0)})
+    trainer = Trainer(one_fold, ["size.m²", "kind"], Budget(max_rounds=2))
+    scored = with_predictions(one_fold, {"p": trainer.fit(STUMPS, 0)}, [])
     assert {row.p for row in scored.collect()} == {0}
 
 
@@ -161,7 +161,7 @@ def test_out_of_fold_files_must_hold_each_listing_once(spark, tmp_path, ids):
         return spark.createDataFrame([(n,) for n in numbers], "listing_id bigint").selectExpr(*columns)
 
     oof = OofFiles(Outputs(spark, str(tmp_path)))
-    oof.write("m", with_ids(ids).selectExpr("*", "0.1D AS prediction", "0 AS fold"))
+    oof.write(with_ids(ids).selectExpr("*", "0.1D AS m_predictions", "0 AS fold"), ["m"])
     with pytest.raises(ValueError, match="exactly once"):
         oof.align(with_ids([0, 1, 2]), ["m"])
 
@@ -173,7 +173,8 @@ def test_the_submission_is_ordered_across_files_and_replaced(spark, tmp_path, as
         lines = write_submission(template, predictions, Outputs(spark, str(tmp_path)))
     parts = sorted(tmp_path.glob("submissions/seed435_ver56_submission/*.csv"))
     assert len(parts) > 1
-    assert "".join(part.read_text() for part in parts).split() == [f"{n},{2 if n >= 0 else ''}" for n in range(-50, 250)]
+    written = "".join(part.read_text() for part in parts).split()
+    assert written == [f"{n},{2 if n >= 0 else ''}" for n in range(-50, 250)]
     assert all(row.line_no == row.listing_id + 51 for row in lines.collect())
     report = files.read_json(spark, f"{tmp_path}/submissions/seed435_ver56_submission_report.json")
     assert report == {"n_lines": 300, "n_null_predictions": 50}

@@ -73,7 +73,6 @@ def test_scoring_keeps_its_model_and_medians_when_the_training_data_changes(spar
 
     model = compact_store(Outputs(spark, f"{feed.output}/streams/rent_scoring")).load("categorical", 0)
     cleaned = clean_listings(read_test(spark, awkward_dir), floor_plan_medians(read_train(spark, awkward_dir)))
-    batch = with_predictions(cleaned, {"pred": model}).selectExpr(
-        "listing_id", "room_area", "pred", "bigint(pred * room_area) AS pred_room_money"
-    )
+    batch = with_predictions(cleaned, {"pred": model}, ["listing_id", "room_area"])
+    batch = batch.selectExpr("*", "bigint(pred * room_area) AS pred_room_money")
     assert_same_rows(streamed.toArrow(), batch.toArrow())
