@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentloom.causal.matching import appearances
 from rentloom.causal.study import ARMS, Study
 from rentloom.functions import moments
+from rentloom.functions.numeric import without_noise
 from rentloom.functions.sql import column, constant_rows, quoted, text_literal
 from rentloom.operators.wide import over_all_cores
 
@@ -64,7 +65,11 @@ def arm_moments(study: Study, weights: Mapping[str, Column]) -> DataFrame:
 
 def _absolute_smd(variance: str) -> Column:
     pooled = f"sqrt(({variance}_treated + {variance}_untreated) / 2)"
-    return F.expr(f"try_divide(abs(mean_treated - mean_untreated), {pooled}) AS absolute_smd")
+    return without_noise(F.expr(f"try_divide(abs(mean_treated - mean_untreated), {pooled})")).alias("absolute_smd")
+
+
+def _variance_ratio(variance: str) -> Column:
+    return without_noise(F.try_divide(f"{variance}_treated", f"{variance}_untreated")).alias("variance_ratio")
 
 
 def _rank(by: str) -> Column:
@@ -89,13 +94,9 @@ def variance_ratios(statistics: DataFrame, weighted_centre: bool = False) -> Dat
     Deviations are taken from an arm's unweighted mean, unless ``weighted_centre`` is set.
     """
     spread = "centred_spread" if weighted_centre else "spread"
-    return statistics.selectExpr(
-        "covariate",
-        "weighting",
-        f"{spread}_treated AS variance_treated",
-        f"{spread}_untreated AS variance_untreated",
-        f"try_divide({spread}_treated, {spread}_untreated) AS variance_ratio",
-    ).withColumn("ratio_rank", _rank("variance_ratio"))
+    variances = [F.col(f"{spread}_{arm}").alias(f"variance_{arm}") for arm in ARMS]
+    ratios = statistics.select("covariate", "weighting", *variances, _variance_ratio(spread))
+    return ratios.withColumn("ratio_rank", _rank("variance_ratio"))
 
 
 def matched_balance(matched: Study) -> DataFrame:
@@ -110,7 +111,7 @@ def matched_balance(matched: Study) -> DataFrame:
             "weighting",
             *[f"{kind}_{arm}" for kind in ("mean", "variance") for arm in ARMS],
             _absolute_smd("variance"),
-            F.try_divide("variance_treated", "variance_untreated").alias("variance_ratio"),
+            _variance_ratio("variance"),
         )
         .withColumns({"smd_rank": _rank("absolute_smd"), "ratio_rank": _rank("variance_ratio")})
         .drop("weighting")

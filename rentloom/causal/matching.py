@@ -32,9 +32,8 @@ def with_matches(study: Study, on: str = "score") -> Study:
         SLICE,
         *[f"nvl2({arm}_id, struct(value, {arm}_id AS id, {arm}_outcome AS outcome), NULL) AS {arm}" for arm in ARMS],
     )
-    nearest = sliced.join(F.broadcast(_beyond_each_slice(sliced)), SLICE).select(
-        F.col("value").alias(on), *[_nearest_in(arm).alias(f"_{arm}") for arm in ARMS]
-    )
+    in_each_arm = [_nearest_in(arm).alias(f"_{arm}") for arm in ARMS]
+    nearest = _with_outside_candidates(sliced).select(F.col("value").alias(on), *in_each_arm)
     match = F.when(study.is_treated, F.col("_untreated")).otherwise(F.col("_treated"))
     matched = attach(study.units, materialize(nearest), [on], spread_by=[quoted(study.key)]).withColumns(
         {"match_id": match["id"], f"match_{on}": match["value"], "match_outcome": match["outcome"]}
@@ -42,8 +41,11 @@ def with_matches(study: Study, on: str = "score") -> Study:
     return study.with_units(matched.drop("_treated", "_untreated"))
 
 
-def _beyond_each_slice(sliced: DataFrame) -> DataFrame:
-    """One row per slice: each arm's last candidate in the slices before it, and first in those after it."""
+def _with_outside_candidates(sliced: DataFrame) -> DataFrame:
+    """Add each arm's last candidate in the earlier slices and first in the later ones; one task per slice.
+
+    All that is collected and broadcast for this is one row per slice.
+    """
     ends = sliced.groupBy(SLICE).agg(
         *[F.max(arm).alias(f"{arm}_before") for arm in ARMS], *[F.min(arm).alias(f"{arm}_after") for arm in ARMS]
     )
@@ -52,7 +54,8 @@ def _beyond_each_slice(sliced: DataFrame) -> DataFrame:
         carried = None
         for row in rows if name.endswith("_before") else reversed(rows):
             row[name], carried = carried, row[name] or carried
-    return constant_rows(sliced.sparkSession, [list(row.values()) for row in rows], ends.schema)
+    outside = constant_rows(sliced.sparkSession, [list(row.values()) for row in rows], ends.schema)
+    return sliced.repartitionById(max(len(rows), 1), SLICE).join(F.broadcast(outside), SLICE)
 
 
 def _nearest_in(arm: str) -> Column:

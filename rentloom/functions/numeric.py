@@ -34,3 +34,8 @@ def floor_divided(value: Column, divisor: int) -> Column:
 def clipped(value: Column, low: float, high: float) -> Column:
     """The value limited to ``low..high``. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def without_noise(value: Column) -> Column:
+    """The value to twelve significant digits, so that results which are equal on paper compare as equal."""
+    return F.format_string("%.11e", value).try_cast("double")
