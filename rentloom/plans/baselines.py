@@ -10,7 +10,7 @@ from rentloom.models.blending import blend_summary, final_rent, total_rent, with
 from rentloom.models.evaluation import one_row_per_method, scores_by_fold, worst_buildings
 from rentloom.models.oof import OofFiles, prediction_column
 from rentloom.operators.buildings import with_price_level
-from rentloom.operators.cleaning import with_room_area
+from rentloom.operators.cleaning import floor_plan_medians, with_room_area
 from rentloom.operators.folds import with_fold
 from rentloom.plans.inputs import read_labelled, read_test
 from rentloom.settings import EXPERIMENT, LABEL, RENT, Experiment
@@ -83,8 +83,9 @@ def weighted_ensemble(
 def prior_blend(spark: SparkSession, data_dir: str, experiment: Experiment = EXPERIMENT) -> DataFrame:
     """Turn the baselines' predictions into rents, alone and mixed evenly with the building's price level."""
     rows, models = _fit(spark, data_dir, experiment)
-    predicted = with_ensemble(models.fold_average(with_room_area(read_test(spark, data_dir))), BASELINE_WEIGHTS)
-    return with_price_level(predicted, rows).select(
+    listings = read_test(spark, data_dir)
+    priced = with_room_area(with_price_level(listings, rows), floor_plan_medians(listings))
+    return with_ensemble(models.fold_average(priced), BASELINE_WEIGHTS).select(
         "listing_id",
         total_rent("pred").alias("pred_room_money"),
         total_rent("money_per_1m2_mean_building").alias("room_money_from_building_mean1m2"),

@@ -62,6 +62,6 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

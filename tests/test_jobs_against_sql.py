@@ -1,6 +1,7 @@
 """Every job whose result SQL can state gives the same rows as that SQL does in DuckDB."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -26,7 +27,7 @@ from rentloom.plans import (
     tags,
     tags_sql,
 )
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 STATEMENTS = {
     loading.tag_dictionary_load: loading_sql.TAG_DICTIONARY_LOAD,
@@ -89,9 +90,18 @@ def for_each(*jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The results of the selected jobs. Small jobs mostly wait for the scheduler, so they run side by side."""
+    tests = [item for item in request.session.items if item.function is test_job_matches_its_sql]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
+
+
 @for_each(*STATEMENTS)
-def test_job_matches_its_sql(spark, job, data_dir):
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+def test_job_matches_its_sql(results, job, data_dir):
+    assert_same_rows(results[job].result(), run_sql(STATEMENTS[job], data_dir))
 
 
 @for_each(
