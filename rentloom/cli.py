@@ -31,7 +31,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         module = importlib.import_module(f"{plans.__name__}.{entry.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_data and not name.startswith(("_", "read_")):
+            if takes_data and function.__module__ == module.__name__ and not name.startswith(("_", "read_")):
                 jobs[name] = function
     return dict(sorted(jobs.items()))
 
