@@ -6,14 +6,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's objects for a path's file system and for the path itself."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -24,7 +25,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies in a folder; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -32,7 +33,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write one JSON object, replacing an earlier one."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(content, ensure_ascii=False, indent=1).encode())
@@ -46,7 +47,7 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     An object only parses once its last byte is there, so such a file can mark a commit without
     relying on an atomic rename, which object stores lack.
     """
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -60,7 +61,7 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
