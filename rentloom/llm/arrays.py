@@ -1,6 +1,6 @@
 """Small numpy idioms for runs, ranges, spans and 64-bit hashes."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -28,6 +28,19 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def pooled(arrays: Iterable[np.ndarray], length: int) -> Iterator[np.ndarray]:
+    """Join successive arrays along their last axis until they are at least so long."""
+    pool, pool_length = [], 0
+    for array in arrays:
+        pool.append(array)
+        pool_length += array.shape[-1]
+        if pool_length >= length:
+            joined, pool, pool_length = np.concatenate(pool, axis=-1), [], 0
+            yield joined
+    if pool:
+        yield np.concatenate(pool, axis=-1)
+
+
 def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unite the spans of each owner that overlap or touch. The result is ordered by owner, then start."""
     if not len(owners):

@@ -99,7 +99,9 @@ def _struct(columns: Columns, kind: pa.StructType) -> pa.StructArray:
     return pa.StructArray.from_arrays(arrays, fields=list(kind))
 
 
-def chunk_udf(prepare: Callable[[], Callable[[pa.Array], Columns]], schema: str) -> Callable[[Column], Column]:
+def chunk_udf(
+    prepare: Callable[[], Callable[[pa.Array], Columns]], schema: str, limit: int = CHUNK_BYTES
+) -> Callable[[Column], Column]:
     """A function from a column to a struct. ``prepare`` runs once per task and gives the work for one chunk.
 
     It is declared non-deterministic only because Spark would otherwise run it again for a filter on its result.
@@ -109,7 +111,7 @@ def chunk_udf(prepare: Callable[[], Callable[[pa.Array], Columns]], schema: str)
 
     def on_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = prepare()
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, limit):
             yield _struct(work(chunk), kind)
 
     return F.arrow_udf(on_chunks, fields).asNondeterministic()

@@ -15,9 +15,10 @@ ROW = "row"
 FILTER_WORDS = 1 << 18
 
 
-def text_of(name: str) -> Column:
+def text_of(text: str | Column) -> Column:
     """A text column in which null is empty and broken UTF-8 is replaced by U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
+    value = column(text) if isinstance(text, str) else text
+    return F.coalesce(F.make_valid_utf8(value.cast("string")), F.lit(""))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

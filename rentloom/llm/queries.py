@@ -3,16 +3,37 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentloom.llm import decontamination, licenses, quality, sharding
-from rentloom.llm.inputs import read_benchmark, read_documents
+from rentloom.llm import decontamination, html_extraction, jaccard, kneser_ney, licenses, passages, pii, quality, sharding
+from rentloom.llm.inputs import read_benchmark, read_documents, read_pages
 from rentloom.llm.piece_digests import with_round_trip
 from rentloom.llm.pieces import Tokenizer
+from rentloom.llm.pii_examples import starter_examples
 
 
 def _listing(labels: Column | str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
 
+def _span_listing(spans: Column | str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the pattern matches, and all ``spans``."""
+    tagged = pii.with_personal_data(read_documents(spark, data_dir), pii.train_tagger(starter_examples(spark)))
+    matches = F.filter("pii_spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return tagged.select(
+        "doc_id",
+        *map(count, pii.PATTERN_KINDS),
+        F.sha2(_span_listing(matches), 256).alias("base_sha256"),
+        _span_listing("pii_spans").alias("spans"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece tokens, with digests of its ids and of their decoding."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
@@ -37,6 +58,11 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles and a similarity of at least 0.8."""
+    return jaccard.similar_groups(read_documents(spark, data_dir))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names by phrase (``base_labels``), and those with its notices (``labels``)."""
     return licenses.scan_licenses(read_documents(spark, data_dir)).select(
@@ -51,11 +77,49 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages of 50 words or more that the corpus has twice, and what is left without the later."""
+    cut = passages.with_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        (F.col("n_repeated_words") > 0).alias("has_repeat"),
+        "n_words",
+        "n_repeated_words",
+        "n_removed_words",
+        "repeated_spans",
+        "removed_spans",
+        F.sha2("deduplicated", 256).alias("deduplicated_sha256"),
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from its language and whether it is kept."""
     return quality.with_quality(read_documents(spark, data_dir)).select("doc_id", *quality.RESULTS)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of nine tenths of them. The other tenth is ``held_out``."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
+    docs = read_documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(0))
+    model = kneser_ney.train(docs.where("NOT held_out"))
+    return kneser_ney.with_perplexity(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    extracted = html_extraction.with_main_text(read_pages(spark, data_dir))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, with the number and a digest of the items found in it."""
     found = decontamination.with_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
