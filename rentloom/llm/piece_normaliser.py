@@ -58,8 +58,8 @@ class CharacterMap:
             starts, bases = starts[more], bases[more]
         return lengths, targets
 
-    def apply(self, text: Aligned) -> Aligned:
-        """Rewrite from left to right, always by the longest rule."""
+    def apply(self, text: Aligned) -> tuple[Aligned, np.ndarray]:
+        """Rewrite from left to right, always by the longest rule. Also tells which source bytes became a space."""
         lengths, targets = self._longest_rules(text)
         applied, free_from = [], 0
         for start, length in zip(np.flatnonzero(lengths).tolist(), lengths[lengths > 0].tolist()):
@@ -74,7 +74,10 @@ class CharacterMap:
         times[starts] = sizes
         result = text.repeated(times)
         result.data[ranges(offsets_of(times)[starts], sizes)] = self.replacements[ranges(targets, sizes)]
-        return result
+        spaces = text.data == _SPACE
+        gives_space = (sizes == 1) & (self.replacements[targets] == _SPACE)
+        spaces[ranges(starts, lengths[starts])] = np.repeat(gives_space, lengths[starts])
+        return result, spaces
 
 
 @dataclass(frozen=True)
@@ -92,12 +95,13 @@ class Normaliser:
         places = np.arange(len(data), dtype=np.int32)
         places[data & 0xC0 == 0x80] = 0
         text = Aligned(data, np.maximum.accumulate(places) - np.repeat(offsets[:-1].astype(np.int32), ends), offsets)
-        if self.character_map:
-            text = self.character_map.apply(text)
+        text, spaces = self.character_map.apply(text) if self.character_map else (text, data == _SPACE)
+        skipped = np.zeros_like(ends)
         if self.remove_extra_spaces:
-            text = _without_repeated_spaces(text)
+            others = np.flatnonzero(np.append(~spaces, True))
+            text, skipped = _without_repeated_spaces(text), others[np.searchsorted(others, offsets[:-1])] - offsets[:-1]
         if self.add_dummy_prefix:
-            text = _with_leading_space(text, np.diff(text.offsets) > 0 if self.remove_extra_spaces else ends > 0)
+            text = _with_leading_space(text, skipped < ends, skipped)
         text = _with_space_marks(text)
         return _without_trailing_marks(text, ends) if self.remove_extra_spaces else (text, ends)
 
@@ -109,9 +113,8 @@ def _without_repeated_spaces(text: Aligned) -> Aligned:
     return text.repeated(~(spaces & after_space[:-1]))
 
 
-def _with_leading_space(text: Aligned, wanted: np.ndarray) -> Aligned:
-    at = text.offsets[:-1][wanted]
-    origins = np.where(at < text.offsets[1:][wanted], np.append(text.origins, np.int32(0))[at], 0)
+def _with_leading_space(text: Aligned, wanted: np.ndarray, origins: np.ndarray) -> Aligned:
+    at, origins = text.offsets[:-1][wanted], origins[wanted]
     return Aligned(
         np.insert(text.data, at, _SPACE), np.insert(text.origins, at, origins), text.offsets + offsets_of(wanted)
     )
