@@ -10,38 +10,45 @@ from rentloom.operators.joins import attach
 from rentloom.settings import LABEL, RENT
 from rentloom.storage.scratch import measured
 
-BUILDING_MEAN = "money_room_mean_building_id"
 TOTALS = ("n_rents", "rent_sum")
 
 
-def rent_totals() -> list[Column]:
+def mean_column(target: str) -> str:
+    """The name of the column that holds a building's mean of a target."""
+    return f"{target}_mean_building_id"
+
+
+BUILDING_MEAN = mean_column(RENT)
+
+
+def rent_totals(target: str = RENT) -> list[Column]:
     """The aggregates ``TOTALS``. The sum is a double, which is exact up to 9e15 and cannot overflow."""
-    return [F.count(RENT).alias("n_rents"), F.sum(F.col(RENT).cast("double")).alias("rent_sum")]
+    return [F.count(target).alias("n_rents"), F.sum(F.col(target).cast("double")).alias("rent_sum")]
 
 
-def building_totals(rents: DataFrame) -> DataFrame:
+def building_totals(rents: DataFrame, target: str = RENT) -> DataFrame:
     """``TOTALS`` per building."""
-    return measured(rents.where("building_id IS NOT NULL").groupBy("building_id").agg(*rent_totals()))
+    return measured(rents.where("building_id IS NOT NULL").groupBy("building_id").agg(*rent_totals(target)))
 
 
-def mean_of_others(listings: DataFrame) -> DataFrame:
-    """Turn attached ``TOTALS``, which include the row itself, into the mean rent of the other listings."""
-    mean = F.expr(f"try_divide(rent_sum - {RENT}, n_rents - 1)")
-    return listings.withColumn(BUILDING_MEAN, mean).drop(*TOTALS)
+def mean_of_others(listings: DataFrame, target: str = RENT) -> DataFrame:
+    """Turn attached ``TOTALS``, which include the row itself, into the mean of the other listings."""
+    mean = F.expr(f"try_divide(rent_sum - coalesce({target}, 0), n_rents - int({target} IS NOT NULL))")
+    return listings.withColumn(mean_column(target), mean).drop(*TOTALS)
 
 
-def mean_of_all(listings: DataFrame) -> DataFrame:
-    """Turn attached ``TOTALS`` into the building's plain mean rent, for listings that have no part in it."""
-    return listings.withColumn(BUILDING_MEAN, F.try_divide("rent_sum", "n_rents")).drop(*TOTALS)
+def mean_of_all(listings: DataFrame, target: str = RENT) -> DataFrame:
+    """Turn attached ``TOTALS`` into the building's plain mean, for listings that have no part in it."""
+    return listings.withColumn(mean_column(target), F.try_divide("rent_sum", "n_rents")).drop(*TOTALS)
 
 
-def with_building_means(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add ``BUILDING_MEAN``: leave-one-out for training rows, the plain training mean for test rows."""
-    totals = building_totals(train)
+def with_building_means(train: DataFrame, test: DataFrame, target: str = RENT) -> tuple[DataFrame, DataFrame]:
+    """Add the building's mean of a target: leave-one-out for training rows, the plain training mean for test rows."""
+    totals = building_totals(train, target)
     sizes = totals.withColumnRenamed("n_rents", "n_rows")
     return (
-        mean_of_others(attach(train, totals, ["building_id"], key_sizes=sizes)),
-        mean_of_all(attach(test, totals, ["building_id"])),
+        mean_of_others(attach(train, totals, ["building_id"], key_sizes=sizes), target),
+        mean_of_all(attach(test, totals, ["building_id"]), target),
     )
 
 

@@ -87,18 +87,15 @@ def with_room_area(
 
     Of the two advertised areas it takes the one nearer the floor plan's median, and ``unit_area`` when
     that does not decide. An area too large for a flat is taken for a slipped decimal point. The medians
-    are those of the listings themselves unless frozen ones are given.
+    are those of the listings themselves, unless frozen ones are given or the rows already carry theirs.
     """
-    medians = floor_plan_medians(listings) if medians is None else medians
+    if "unit_area_median" not in listings.columns:
+        listings = attach(listings, floor_plan_medians(listings) if medians is None else medians, ["floor_plan_code"])
     unit, house, median = finite("unit_area"), finite("house_area"), F.col("unit_area_median")
     chosen = F.when(F.abs(house - median) < F.abs(unit - median), house).otherwise(F.coalesce(unit, house))
     area = F.col("room_area")
     slip = F.when(area > hundredfold_above, 100).when(area > tenfold_above, 10).otherwise(1)
-    return (
-        attach(listings, medians, ["floor_plan_code"])
-        .withColumn("room_area", chosen)
-        .withColumn("room_area", F.round(area / slip * 10) / 10)
-    )
+    return listings.withColumn("room_area", chosen).withColumn("room_area", F.round(area / slip * 10) / 10)
 
 
 def with_unit_price(listings: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ def last_fold(n_folds: int) -> SourceFolds:
     return [others[-1:] for others in other_folds(n_folds)]
 
 
-def label_totals() -> list[Column]:
+def label_totals(target: str = LABEL) -> list[Column]:
     """The aggregates ``n_labels`` and ``label_sum``, from which ``FoldMeans`` are fitted."""
-    return [F.count(LABEL).alias("n_labels"), F.sum(F.col(LABEL).cast("double")).alias("label_sum")]
+    return [F.count(target).alias("n_labels"), F.sum(F.col(target).cast("double")).alias("label_sum")]
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.moments import spread_about_weighted_mean
+from rentloom.functions.months import is_month
 from rentloom.functions.sql import combinations
 from rentloom.operators.ordering import number_rows
 from rentloom.settings import EXPERIMENT, LABEL, Experiment
@@ -33,6 +34,12 @@ def split_fold(rows: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     return rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
 
 
+def split_months(listings: DataFrame, holdout_from: int) -> tuple[DataFrame, DataFrame]:
+    """The listings before a month, and those from it on. Listings without a valid month are in neither."""
+    dated = listings.where(is_month(F.col("target_ym")))
+    return dated.where(F.col("target_ym") < holdout_from), dated.where(F.col("target_ym") >= holdout_from)
+
+
 def describe_splits(labelled: DataFrame, experiment: Experiment = EXPERIMENT) -> DataFrame:
     """Size and label balance of both sides of every split.
 

@@ -13,6 +13,8 @@ ROWS_PER_SLICE = 1_000
 HOT_KEYS = 20_000
 # The keys of a stream cannot be counted beforehand, so all of them are split into this many slices.
 STREAM_SLICES = 16
+# The bit set of a sieve has at most this many 64-bit words, whatever the number of keys.
+SIEVE_WORDS = 1 << 18
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,6 +59,20 @@ def attach_all(rows: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str]
     return rows
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without moving them, into those whose key may be in ``wanted`` and those whose key is not.
+
+    The test is a broadcast bit set of bounded size. The more keys it holds, the more rows pass it needlessly.
+    """
+    slot = F.xxhash64(*[F.col(key).try_cast(wanted.schema[key].dataType) for key in keys])
+    word = F.pmod(F.shiftright(slot, 6), SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    bit_set = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bit_set), word == F.col("_word"), "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
+
+
 def _row_by_row(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_rows", F.lit(1))
 

@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.operators.joins import attach
-from rentloom.storage.scratch import materialize, measured
+from rentloom.operators.joins import attach, sieve
+from rentloom.storage.scratch import is_small, materialize, measured
 
 RENT_CEILING = 3_500_000
 
@@ -34,15 +34,25 @@ def correct_rents(listings: DataFrame, rules: DataFrame) -> DataFrame:
 def rent_fixes(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """Work the rules out once per distinct rent of a ruled building, and store the rents that they change."""
     triggers = measured(_triggers(rules))
-    rents = _kept(listings.select("building_id", "money_room").distinct()).join(triggers, "building_id", "semi")
+    counted = listings.groupBy("building_id", "money_room").agg(F.count("*").alias("n_rows"))
+    rents = _kept(counted).join(triggers, "building_id", "semi")
     changed = _run_rules(rents, triggers).where("NOT money_room <=> raw_money_room")
-    return materialize(changed.selectExpr(*_FIX_KEYS, "money_room AS _fixed", "money_room IS NULL AS _dropped"))
+    return materialize(changed.selectExpr(*_FIX_KEYS, "money_room AS _fixed", "money_room IS NULL AS _dropped", "n_rows"))
 
 
 def apply_rent_fixes(listings: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Correct listings by their ``rent_fixes``, in a single join."""
-    fixed = attach(_kept(listings), fixes, _FIX_KEYS).where("_dropped IS NOT TRUE")
-    return fixed.withColumn("money_room", F.coalesce("_fixed", "money_room")).drop("_fixed", "_dropped")
+    """Correct listings by their ``rent_fixes``. If these are many, only the listings they may concern are shuffled."""
+
+    def with_fix(rows: DataFrame) -> DataFrame:
+        return attach(rows, fixes.drop("n_rows"), _FIX_KEYS, key_sizes=fixes)
+
+    if is_small(fixes):
+        marked = with_fix(_kept(listings))
+    else:
+        concerned, others = sieve(_kept(listings), fixes, _FIX_KEYS)
+        marked = with_fix(concerned).unionByName(others, allowMissingColumns=True)
+    fixed = marked.where("_dropped IS NOT TRUE").withColumn("money_room", F.coalesce("_fixed", "money_room"))
+    return fixed.drop("_fixed", "_dropped")
 
 
 def _kept(listings: DataFrame) -> DataFrame:

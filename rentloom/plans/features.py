@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentloom.features.builder import ENCODINGS, FeatureBuilder
 from rentloom.features.tables import FeatureTables
 from rentloom.functions.hexagons import RESOLUTIONS, cell_column
-from rentloom.operators.buildings import BUILDING_MEAN, with_building_means, with_price_level
+from rentloom.operators.buildings import BUILDING_MEAN, mean_column, with_building_means, with_price_level
 from rentloom.operators.cleaning import label_listings
 from rentloom.operators.encoding import last_fold
 from rentloom.operators.folds import balanced_folds, describe_splits, with_fold
@@ -55,11 +55,11 @@ def test_feature_table(
     return tables.build("test").select("listing_id", "building_id", *MAIN_FEATURES)
 
 
-def leave_one_out_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each listing its building's mean training rent, without the listing's own."""
-    rents = correct_rents(*read_train_and_rules(spark, data_dir))
-    train, test = with_building_means(rents, read_test(spark, data_dir))
-    columns = ["listing_id", "building_id", BUILDING_MEAN]
+def leave_one_out_mean(spark: SparkSession, data_dir: str, target: str = RENT) -> DataFrame:
+    """Give each listing its building's mean training rent, or that of another target, without the listing's own."""
+    prepare = correct_rents if target == RENT else label_listings
+    train, test = with_building_means(prepare(*read_train_and_rules(spark, data_dir)), read_test(spark, data_dir), target)
+    columns = ["listing_id", "building_id", mean_column(target)]
     return stack_sources(train=train.select(columns), test=test.select(columns))
 
 

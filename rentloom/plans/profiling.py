@@ -1,9 +1,9 @@
 """Looking at the listing columns before deciding what to do with them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentloom.functions.numeric import finite
 from rentloom.operators.profiling import describe, distinct_estimates, null_counts
@@ -44,7 +44,7 @@ def select_features(spark: SparkSession, data_dir: str, rules: FeatureRules = Fe
         "column_no",
         "n_nulls",
         rules.verdict(listings.schema).alias("verdict"),
-        rules.verdict(listings.schema, null_limit=F.col("n_rows") / 2).alias("verdict_half"),
+        replace(rules, null_share=0.5).verdict(listings.schema).alias("verdict_half"),
     )
 
 

@@ -7,8 +7,9 @@ whole stored result. A stopped run is simply started again.
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.models.blending import total_rent
-from rentloom.models.boosting import CATEGORICAL, TRIAL, Budget, with_predictions
+from rentloom.models.boosting import CATEGORICAL, Budget, with_predictions
 from rentloom.models.compact import HELD_OUT_FOLD, compact_store, compact_trainer
+from rentloom.models.training import recipe
 from rentloom.operators.cleaning import CLEANING_INPUTS, clean_listings, floor_plan_medians
 from rentloom.operators.stations import with_access_score, with_own_nearest_stations
 from rentloom.operators.wide import transform_wide
@@ -64,7 +65,7 @@ def stream_monthly_rents(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_rent_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = TRIAL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = Budget()
 ) -> DataFrame:
     """Predict the rent of each arriving listing with the compact model.
 
@@ -74,7 +75,8 @@ def stream_rent_scoring(
     store = compact_store(home)
     if not store.has(CATEGORICAL.name, HELD_OUT_FOLD):
         trainer = compact_trainer(*read_train_and_rules(spark, data_dir), budget)
-        store.save(CATEGORICAL.name, HELD_OUT_FOLD, trainer.fit(CATEGORICAL, HELD_OUT_FOLD))
+        fitted = trainer.fit(CATEGORICAL, HELD_OUT_FOLD)
+        store.save(CATEGORICAL.name, HELD_OUT_FOLD, fitted, recipe(CATEGORICAL, budget))
     model = store.load(CATEGORICAL.name, HELD_OUT_FOLD)
     scored = with_predictions(_cleaned_feed(spark, data_dir, home), {"pred": model}, ["listing_id", "room_area"])
     return sinks.append_rows(scored.withColumn("pred_room_money", total_rent("pred")), home.folder)

@@ -26,6 +26,7 @@ def create_session(name: str = "rentloom", settings: Mapping[str, str] | None =
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every expression slows the planning of wide tables.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **CODEGEN_LIMITS,

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 RENT = "money_room"
 LABEL = "money_per_1m2"
+# The columns that a model can be trained to predict.
+TARGETS = (LABEL, RENT)
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,20 @@
 """The ensemble jobs in the order in which they run, sharing one output folder."""
 
 import json
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from rentloom.models.boosting import Budget
+from rentloom.models.boosting import Budget, method_named
+from rentloom.models.store import StaleModelError
+from rentloom.operators.selection import FeatureRules
 from rentloom.plans import ensemble, pets
 from rentloom.storage import files
 
 METHODS = ["categorical", "subsampled", "deep"]
+SHORT = Budget(max_rounds=2, partitions=2)
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +24,7 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def run(spark, sample_dir, folder):
-    return lambda job: job(spark, sample_dir, str(folder), budget=Budget(max_rounds=2)).toPandas()
+    return lambda job: job(spark, sample_dir, str(folder), budget=SHORT).toPandas()
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -50,11 +54,29 @@ def test_a_second_run_fits_only_the_missing_model(spark, run, folder, prediction
         return {model.name: set(model.glob("trees/data/*.parquet")) for model in folder.glob("models/*_fold*")}
 
     before = tree_files()
+    run(ensemble.ensemble_evaluation_job)
     files.write_json(spark, f"{folder}/models/deep_fold3_seed435_ver56/model.json", {})
     again = run(ensemble.multi_model_train)
     assert len(before) == 15
     assert [name for name, parts in tree_files().items() if parts != before[name]] == ["deep_fold3_seed435_ver56"]
     assert again.prediction.sum() == pytest.approx(predictions.prediction.sum())
+    assert files.read_json(spark, f"{folder}/models/weights_seed435_ver56.json") == {}
+
+
+@pytest.mark.parametrize(
+    ("part", "options"),
+    [
+        ("budget", {"budget": Budget(max_rounds=30, partitions=2)}),
+        ("method", {"methods": [method_named("deep", max_depth=3)]}),
+        ("rules", {"rules": FeatureRules(null_share=0.5)}),
+        ("inputs", {}),
+    ],
+)
+def test_models_of_other_settings_or_data_are_refused(spark, sample_dir, folder, tmp_path, part, options):
+    data_dir = shutil.copytree(sample_dir, tmp_path / "other") if part == "inputs" else sample_dir
+    for job in (ensemble.multi_model_train, ensemble.ensemble_evaluation_job):
+        with pytest.raises(StaleModelError, match=f"other {part};"):
+            job(spark, str(data_dir), str(folder), **{"budget": SHORT, **options})
 
 
 def test_the_blend_is_no_worse_than_any_method_and_agrees_with_the_files(run, predictions, folder):
@@ -75,13 +97,15 @@ def test_important_features_are_ranked_and_never_leak_the_label(run, features):
     assert list(top.loc[:, "min_gain":"max_gain"].mean(axis=1)) == pytest.approx(list(top.mean_gain))
 
 
-def test_scores_become_the_submitted_rents(run):
+def test_scores_become_the_submitted_rents(run, folder):
     scored = run(ensemble.batch_rent_scoring).set_index("listing_id").sort_index()
     assert len(scored) == 2000 and np.isfinite(scored.pred).all()
     blended = sum(scored[f"{method}_pred"] * scored[f"{method}_weight"] for method in METHODS)
     np.testing.assert_allclose(scored.pred, blended)
     lines = run(ensemble.rent_submission_job).sort_values("line_no")
     np.testing.assert_array_equal(lines.submit_pred, np.trunc(scored.pred * scored.room_area))
+    written = "".join(part.read_text() for part in folder.glob("submissions/*/*.csv"))
+    assert len(written.split()) == 2000 and set(written) <= set("0123456789,-\n")
 
 
 def test_the_derived_study_can_be_analysed(spark, sample_dir, folder, features):
@@ -95,4 +119,11 @@ def test_the_derived_study_can_be_analysed(spark, sample_dir, folder, features):
     assert np.isfinite(study.to_numpy(float)).all() and f"tag_{name[-6:]}" not in study
     assert pets.propensity_scores(spark, f"{folder}/study").where("score BETWEEN 0 AND 1").count() == len(study)
     with pytest.raises(ValueError, match="names 0 tags"):
-        pets.pet_study_build(spark, sample_dir, str(folder))
+        pets.pet_study_build(spark, sample_dir, str(folder), pet_tag="no such tag")
+
+
+def test_without_a_pet_tag_the_letting_terms_give_the_treatment(spark, sample_dir, folder):
+    study = pets.pet_study_build(spark, sample_dir, str(folder)).toPandas().set_index("study_id")
+    terms = pd.read_parquet(f"{sample_dir}/letting_terms.parquet").set_index("listing_id").term_tag_id
+    assert list(study.pet_allowed) == ["910101" in (text or "") for text in terms[study.index]]
+    assert 0.1 < study.pet_allowed.mean() < 0.4 and np.isfinite(study.to_numpy(float)).all()

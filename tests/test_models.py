@@ -1,15 +1,18 @@
+import logging
 import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from rentloom.models import inputs
 from rentloom.models.blending import best_weights, blend_summary, final_rent
 from rentloom.models.boosting import CATEGORICAL, Budget, Method, with_predictions
 from rentloom.models.oof import OofFiles
 from rentloom.models.store import ModelStore
 from rentloom.models.submission import write_submission
-from rentloom.models.training import Trainer
+from rentloom.models.training import Trainer, out_of_fold_predictions
 from rentloom.plans import baselines, baselines_sql, compact_model
 from rentloom.settings import Experiment
 from rentloom.storage import files
@@ -17,6 +20,7 @@ from rentloom.storage.outputs import Outputs
 from tests.comparison import run_sql
 
 STUMPS = Method("stumps", learning_rate=0.1, max_depth=2, categorical=("kind",))
+SHORT = Budget(max_rounds=10, patience=4, partitions=2)
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +37,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def model(rows):
-    trainer = Trainer(rows, ["size.m²", "kind"], Budget(max_rounds=7, stage_rounds=3))
+    trainer = Trainer(rows, ["size.m²", "kind"], Budget(max_rounds=20, partitions=2, report_every=10))
     return trainer.fit(STUMPS, 0)
 
 
@@ -45,19 +49,66 @@ def test_boosting_ends_when_patience_or_budget_runs_out(errors, last):
     assert Budget(max_rounds=6, patience=2).last_round(errors) == last
 
 
-def test_stages_add_up_to_one_model_that_learns_categories_and_missing_values(rows, model):
+def test_a_model_learns_categories_and_missing_values(rows, model):
     scored = with_predictions(rows.where("fold = 0"), {"p": model}, ["money_per_1m2"]).toPandas()
-    assert model.trees.getNumTrees == 7
+    assert model.trees.getNumTrees == 20
     assert (scored.p - scored.money_per_1m2).std() < 0.25 * scored.money_per_1m2.std()
     assert sum(model.gain_shares().values()) == pytest.approx(1)
 
 
+def test_every_tree_after_the_first_removes_the_learning_rate_and_progress_is_logged(spark, caplog):
+    # The first stump explains the large step. Each later one sees the whole of the small step, 50 to either side.
+    steps = spark.range(200).selectExpr(
+        "id AS listing_id", "int(id % 5) AS fold", "id % 2 AS large", "id div 2 % 2 AS small", "large * 1000 + small * 100 AS money_per_1m2"
+    )
+    trainer = Trainer(steps, ["large", "small"], Budget(max_rounds=7, partitions=2, report_every=2))
+    with caplog.at_level(logging.INFO, "rentloom"):
+        fitted = trainer.fit(Method("stump", learning_rate=0.05, max_depth=1), 0)
+    assert fitted.trees.treeWeights == [1.0, *[0.025] * 6]
+    reports = [record.args[1:] for record in caplog.records if "training error" in record.msg]
+    assert reports == [pytest.approx((n, 50 * 0.95 ** (n - 1), 50 * 0.95 ** (n - 1))) for n in (2, 4, 6)]
+
+
+def test_fifty_categories_all_keep_a_code(spark, monkeypatch):
+    kinds = spark.range(1000).selectExpr(
+        "id AS listing_id", "int(id div 50 % 5) AS fold", "id % 50 AS kind", "kind % 2 * 100 AS money_per_1m2"
+    )
+    fitted = Trainer(kinds, ["kind"], Budget(max_rounds=1, partitions=2)).fit(STUMPS, 0)
+    assert all(row.p == row.money_per_1m2 for row in with_predictions(kinds, {"p": fitted}, ["money_per_1m2"]).collect())
+    assert Trainer(kinds.where("listing_id < 60"), ["kind"], Budget(max_rounds=1, partitions=2)).fit(STUMPS, 0)
+    monkeypatch.setattr(inputs, "MAX_CATEGORIES", 49)
+    with pytest.raises(ValueError, match="over 49 values"):
+        inputs.FeatureEncoder.fit(kinds, ["kind"], ["kind"])
+
+
+def test_the_number_of_cores_does_not_change_a_model(spark, monkeypatch):
+    def fitted_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        table = spark.range(30_000, numPartitions=cores).selectExpr(
+            "id AS listing_id", "int(id % 5) AS fold", "sin(id) AS size", "bigint(1000 * size * size) AS money_per_1m2"
+        )
+        fitted = Trainer(table, ["size"], Budget(max_rounds=2, partitions=3)).fit(STUMPS, 0)
+        return sorted(row.p for row in with_predictions(table.where("listing_id < 300"), {"p": fitted}, []).collect())
+
+    assert fitted_on(1) == pytest.approx(fitted_on(7))
+
+
+def test_a_row_is_predicted_by_the_model_that_never_saw_its_fold(spark):
+    # The label gives the fold away, so any model that saw a fold predicts it exactly.
+    table = spark.range(300).selectExpr("id AS listing_id", "int(id % 3) AS fold", "fold AS size", "1000L * fold AS money_per_1m2")
+    trainer = Trainer(table, ["size"], Budget(max_rounds=1, partitions=2))
+    models = [trainer.fit(STUMPS, fold) for fold in range(3)]
+    scored = out_of_fold_predictions(table, {"own": models, "leaking": models[1:] + models[:1]}).toPandas()
+    assert ((scored.own_predictions - scored.money_per_1m2).abs() == 1000).all()
+    assert (scored.leaking_predictions == scored.money_per_1m2).all()
+
+
 def test_boosting_stops_early_and_keeps_the_best_round(rows):
     # The kind matters in the training folds only, so the trees that learn it soon hurt the held-out fold.
     label = F.expr("listing_id % 2 * 10000 + if(fold = 0, 50, kind div 3 * 100)")
     halves = rows.withColumns({"money_per_1m2": label, "odd": F.expr("listing_id % 2")})
     method = Method("one split", learning_rate=0.1, max_depth=1)
-    trainer = Trainer(halves, ["odd", "kind"], Budget(max_rounds=50, patience=2, stage_rounds=6))
+    trainer = Trainer(halves, ["odd", "kind"], Budget(max_rounds=50, patience=2, partitions=2, report_every=6))
     curve, kept = trainer.curve(method, 0).collect(), trainer.fit(method, 0)
     (best,) = [row for row in curve if row.is_best]
     assert len(curve) == best.round_no + 2 < 50
@@ -98,21 +149,21 @@ def test_a_fold_without_training_rows_predicts_zero(rows):
 @pytest.mark.parametrize("name", ["gbt_fit_categorical", "gbt_fit_subsampled", "gbt_fit_deep"])
 def test_compact_models_beat_the_training_mean(spark, sample_dir, name):
     labels = run_sql(baselines_sql.OOF_ALIGN_JOIN, sample_dir).to_pandas()
-    held_out = getattr(compact_model, name)(spark, sample_dir).toPandas()
+    held_out = getattr(compact_model, name)(spark, sample_dir, SHORT).toPandas()
     mean = labels[labels.fold != 0].money_per_1m2.mean()
     assert sorted(held_out.listing_id) == sorted(labels[labels.fold == 0].listing_id)
     assert ((held_out.prediction - held_out.money_per_1m2) ** 2).sum() < ((mean - held_out.money_per_1m2) ** 2).sum()
 
 
 def test_training_error_never_rises(spark, sample_dir):
-    curve = compact_model.early_stopping_curve(spark, sample_dir).toPandas()
+    curve = compact_model.early_stopping_curve(spark, sample_dir, SHORT).toPandas()
     assert list(curve.round_no) == list(range(1, len(curve) + 1))
     assert curve.train_rmse.is_monotonic_decreasing
     assert list(curve[curve.is_best].index) == [curve.valid_rmse.idxmin()]
 
 
 def test_the_compact_model_survives_saving(spark, awkward_dir):
-    scored = compact_model.model_save_load(spark, awkward_dir).toPandas()
+    scored = compact_model.model_save_load(spark, awkward_dir, budget=SHORT).toPandas()
     assert len(scored) == 200 and set(scored.model_name) == {f"{CATEGORICAL.name}_fold1_seed435_ver56"}
     assert np.isfinite(scored.pred_fitted).all() and scored.pred_fitted.equals(scored.pred_loaded)
 

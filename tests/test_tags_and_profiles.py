@@ -58,7 +58,14 @@ def test_wide_tag_tables_keep_special_characters_in_names(spark, awkward_dir, tm
 
 def test_feature_rules_leave_out_ids_labels_text_and_sparse_columns(spark):
     rows = listings(spark, money_room=[1, 2], lon=[1.0, 2.0], unit_count=[1, None], building_name=["a", "b"])
-    assert FeatureRules(null_limit=2).features(rows) == ["unit_count"]
+
+    def features(rules, table):
+        return [row.column_name for row in rules.verdicts(table).where("verdict = 'feature'").collect()]
+
+    assert features(FeatureRules(null_limit=2), rows) == ["unit_count"]
+    by_share, tripled = FeatureRules(null_share=2 / rows.count()), rows.union(rows).union(rows)
+    assert features(by_share, rows) == features(by_share, tripled) == ["unit_count"]
+    assert features(FeatureRules(null_limit=2), tripled) == []
 
 
 def test_estimated_quartiles_are_within_half_a_percent_in_rank(spark, data_dir):
