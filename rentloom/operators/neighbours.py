@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from rentloom.functions.geometry import LAT_RANGE, has_location
 from rentloom.functions.projection import with_utm, with_web_mercator
 from rentloom.operators.joins import attach
-from rentloom.storage.scratch import materialize
+from rentloom.storage.scratch import is_small, materialize
 
 N_NEAREST = 3
 MEAN_EARTH_RADIUS = 6_371_008.8
@@ -105,6 +106,9 @@ class PointGrid:
         """One row per location and point strictly within the radius, with the rounded ``distance``."""
         cell = {name: F.expr(f"floor(here.{axis} / {2 * self.radius}D)") for name, axis in _CELL.items()}
         located = self.metric.locate(locations.select(owner, "lon", "lat").where(has_location())).withColumns(cell)
+        if not is_small(self.cells):
+            # A salted join reads the locations again to find the crowded cells.
+            located = materialize(located)
         # From a bare comparison Spark would infer a null check on the projected coordinates and push it down
         # to the scan, where it would project every listing instead of every distinct location.
         in_range = f"coalesce({self.metric.separation}, double('inf')) < {self.radius}D"
@@ -119,14 +123,19 @@ class PointGrid:
 def nearest(pairs: DataFrame, owner: str, point_id: str, k: int = N_NEAREST) -> DataFrame:
     """Each owner's ``k`` nearest pairs with their ``distance_rank``, and its number of pairs ``n_in_range``.
 
-    Ties go to the lower point id. Ranking and counting are kept apart because Spark can then do the
-    bulk of both before the shuffle: each task passes on only k pairs and one count per owner.
+    Ties go to the lower point id. One aggregation keeps a heap and a count, so the pairs are made only once,
+    and each task passes on only k of them per owner.
     """
-    rank = F.row_number().over(Window.partitionBy(owner).orderBy("distance", point_id))
+    order = ["distance", point_id]
+    carried = [name for name in pairs.columns if name not in (owner, *order, "lon", "lat", "n_points")]
+    leading = F.sort_array(InternalFunction.collect_top_k(F.struct(*order, *carried), k, reverse=True))
     count = F.sum("n_points") if "n_points" in pairs.columns else F.count("*")
-    leading = pairs.withColumn("distance_rank", rank).where(F.col("distance_rank") <= k)
-    counts = pairs.groupBy(owner).agg(count.alias("n_in_range"))
-    return leading.join(counts, owner)
+    return (
+        pairs.groupBy(owner)
+        .agg(leading.alias("leading"), count.alias("n_in_range"))
+        .select(owner, "n_in_range", F.posexplode("leading").alias("place", "pair"))
+        .selectExpr(owner, "pair.*", "place + 1 AS distance_rank", "n_in_range")
+    )
 
 
 def ranked_columns(*patterns: str, k: int = N_NEAREST) -> list[str]:

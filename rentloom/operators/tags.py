@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentloom.functions.sql import quoted
 from rentloom.functions.substrings import substring_finder
 
 # The master's scope notes for "belongs to the building" and "belongs to the flat", with the listing column
@@ -59,10 +60,12 @@ def expand_tags(listings: DataFrame, tags: Sequence[Tag], count: bool = False) -
     return expanded if count else expanded.drop("n_tags")
 
 
-def summarize_tags(listings: DataFrame, tags: Sequence[Tag]) -> DataFrame:
-    """Replace the three packed columns by ``n_tags`` and by ``tag_flags``, one digit 0 or 1 per tag."""
-    digits = F.expr(f"left(array_join(transform(_words, word -> lpad(bin(word), 64, '0')), ''), {len(tags)})")
-    return _with_words(listings, tags).withColumn("tag_flags", digits).drop("_words")
+def summarize_tags(expanded: DataFrame, tags: Sequence[Tag]) -> DataFrame:
+    """Replace the columns of ``expand_tags`` by ``tag_flags``, one digit 0 or 1 per tag, and by ``n_tags``."""
+    names = [tag.tag_name_id for tag in tags]
+    digits = F.expr(f"array_join(CAST(array({', '.join(map(quoted, names))}) AS ARRAY<STRING>), '')")
+    summary = expanded.withColumn("tag_flags", digits).drop(*names)
+    return summary.withColumn("n_tags", F.expr("length(replace(tag_flags, '0'))"))
 
 
 def tag_counts(listings: DataFrame, tags: Sequence[Tag], name: str = "n_listings") -> DataFrame:

@@ -24,8 +24,8 @@ def tag_multi_hot(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     tags = collect_tags(tag_dictionary(read_table(spark, data_dir, "tag_master")))
     listings = over_all_cores(read_train(spark, data_dir)).select("listing_id", *PACKED_COLUMNS)
-    Outputs.of(spark, data_dir, output_dir).write("tags/all", expand_tags(listings, tags))
-    return summarize_tags(listings, tags).select("listing_id", "tag_flags", "n_tags")
+    stored = Outputs.of(spark, data_dir, output_dir).write("tags/all", expand_tags(listings, tags))
+    return summarize_tags(stored, tags)
 
 
 def drop_zero_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

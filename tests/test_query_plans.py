@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rentloom.features.builder import FeatureBuilder
 from rentloom.functions.hexagons import with_hex_cells
 from rentloom.operators.cleaning import floor_plan_medians
 from rentloom.operators.neighbours import building_locations, nearest
@@ -31,10 +32,16 @@ def test_the_radius_search_is_an_equi_join_that_trims_pairs_before_the_shuffle(s
     pairs = read_stations(spark, sample_dir).pairs(building_locations(read_train(spark, sample_dir)), "building_id")
     text = plan(nearest(pairs, "building_id", "station_group"))
     assert "NestedLoop" not in text and "Cartesian" not in text
-    assert re.search(r"row_number\(\), 3, Partial", text)
+    assert re.search(r"partial_collect_top_k\(.*, 3, true", text)
+    assert len(re.findall(r"Left keys .*coalesce\(_cell_x", text)) == 1
     assert not re.search(r"Condition : .*ATANH", text), "the projection was pushed into a filter"
 
 
+def test_whole_listings_move_once_when_no_lookup_can_be_broadcast(spark, awkward_dir, as_on_cluster, plan):
+    text = plan(FeatureBuilder(spark, awkward_dir).training_table())
+    assert len(re.findall(r"\) Exchange\nInput .*_carried", text)) == 1
+
+
 def test_building_means_use_no_window(spark, sample_dir, as_on_cluster, plan):
     assert "Window" not in plan(features.leave_one_out_mean(spark, sample_dir))
 
