@@ -5,6 +5,7 @@ that touched it.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,47 @@ ENCODED_CELL = cell_column(7)
 DELIVERY_COLUMNS = ("first_delivery", "last_delivery")
 
 
+class Months(NamedTuple):
+    """The stored months from ``first`` to ``last``. A range without a first month also holds undated listings."""
+
+    first: int | None
+    last: int | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> "Months":
+        """Read '202201..202206', in which either month may be left out."""
+        return cls(*[int(month) if month else None for month in text.split("..")])
+
+    def __str__(self) -> str:
+        return "..".join("" if month is None else str(month) for month in self)
+
+    def holds(self) -> Column:
+        """Whether a listing belongs to this range, which must have a last month."""
+        month = F.col("target_ym")
+        return month.isNull() | (month <= self.last) if self.first is None else month.between(self.first, self.last)
+
+    def overlaps(self, other: "Months") -> bool:
+        """Whether two ranges with a last month share a month."""
+        return all(one.first is None or one.first <= two.last for one, two in ((self, other), (other, self)))
+
+
+def delivery_name(table: KeyedTable, listings: DataFrame, months: Months) -> str:
+    """The name under which these months of the listings are merged: their range and a digest of their rows.
+
+    Sums cannot be taken apart again. It is therefore an error if the range overlaps another that is merged, or if
+    the listings have other rows in a merged range than they had then. They need not have those ranges at all.
+    """
+    merged = {Months.parse(name.split()[0]): name for name in table.deliveries()}
+    if clashes := [str(other) for other in merged if other != months and other.overlaps(months)]:
+        raise ValueError(f"the months {months} overlap the merged months {', '.join(clashes)}")
+    ranges = list(dict.fromkeys([*merged, months]))
+    digests = listings.agg(*[F.hex(F.bit_xor(F.when(own.holds(), F.xxhash64(*listings.columns)))) for own in ranges]).first()
+    names = {own: f"{own} {digest}" for own, digest in zip(ranges, digests) if digest}
+    if changed := [str(own) for own, name in names.items() if merged.get(own, name) != name]:
+        raise ValueError(f"the listings of {', '.join(changed)} have changed since they were merged; build a new table")
+    return merged.get(months) or names.get(months, f"{months} empty")
+
+
 def add_totals(table: KeyedTable, totals: DataFrame, derived: Mapping[str, Column], delivery: str) -> None:
     """Add a delivery's counts and sums per key to the stored ones, and work the ``derived`` columns out anew."""
     if delivery not in table.deliveries():
@@ -60,7 +102,8 @@ def _with_stored(table: KeyedTable, rows: DataFrame, delivery: str, amounts: Seq
     stamped = rows.withColumns(dict.fromkeys(DELIVERY_COLUMNS, F.lit(delivery)))
     if not table.exists():
         return stamped
-    stored = table.read().select(*table.keys, F.struct("first_delivery", *amounts).alias("_stored"))
+    stamped = materialize(stamped)
+    stored = table.read(stamped).select(*table.keys, F.struct("first_delivery", *amounts).alias("_stored"))
     carried = {name: F.expr(f"{name} + coalesce(_stored.{name}, 0)") for name in amounts}
     carried["first_delivery"] = F.coalesce("_stored.first_delivery", "first_delivery")
     return join_null_safe(stamped, stored, table.keys, "left").withColumns(carried).drop("_stored")

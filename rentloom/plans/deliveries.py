@@ -4,10 +4,13 @@ The first run with an ``output_dir`` stores the history; later runs read only th
 the deliveries that it holds, so running a job again changes nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.operators import incremental
+from rentloom.operators.incremental import Months
 from rentloom.plans.inputs import read_labelled, read_land, read_stations, read_test, read_train
 from rentloom.session import concurrently
 from rentloom.sources.tables import fingerprint
@@ -21,22 +24,31 @@ MAIN_BUILDING_FEATURES = (
     "price_1",
     "distance_price_point_1",
 )
+# The stored columns that decide a listing's label and its cell.
+_LABEL_INPUTS = ("listing_id", "target_ym", "building_id", "money_room", "unit_area", "house_area", "floor_plan_code", "lon", "lat")
 
 
 def encoding_table_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_from: int = 202201
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[Months] = (Months(202201),)
 ) -> DataFrame:
-    """Merge the listings from a month on into the stored target encoding of the finest map cells.
+    """Merge deliveries, each a range of months, into the stored target encoding of the finest map cells.
 
-    Earlier and undated listings are the history. A later delivery must start after the months merged so far.
+    A range without an end runs to the latest month of the listings. On the first run, the earlier and the undated
+    listings are stored as the history. A delivery that comes again is skipped, but overlapping months, and rows
+    that were added to merged months or changed, are refused. ``merge_result`` is about the last delivery.
     """
+    if not months or any(delivery.first is None for delivery in months):
+        raise ValueError("there must be at least one delivery, and each needs a first month")
     folder = Outputs.of(spark, data_dir, output_dir).path("incremental/cell_encodings")
-    table, delivery = KeyedTable(spark, folder, [incremental.ENCODED_CELL]), f"from_{delivery_from}"
-    labelled = read_labelled(spark, data_dir)
-    is_new = (F.col("target_ym") >= delivery_from).eqNullSafe(True)
-    incremental.merge_labels(table, labelled.where(~is_new), "history")
-    incremental.merge_labels(table, labelled.where(is_new), delivery)
-    return incremental.with_merge_result(table.read(), delivery)
+    table = KeyedTable(spark, folder, [incremental.ENCODED_CELL])
+    listings, labelled = read_train(spark, data_dir).select(*_LABEL_INPUTS), read_labelled(spark, data_dir)
+    latest = listings.agg(F.max("target_ym")).first()[0] or 0
+    history = [] if table.exists() else [Months(None, min(delivery.first for delivery in months) - 1)]
+    for first, last in (*history, *months):
+        closed = Months(first, max(first, latest) if last is None else last)
+        name = incremental.delivery_name(table, listings, closed)
+        incremental.merge_labels(table, labelled.where(closed.holds()), name)
+    return incremental.with_merge_result(table.read(), name)
 
 
 def building_feature_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small control files on whatever file system the session can reach: local, HDFS or an object store."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -59,10 +60,16 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that is removed when the application ends, or earlier by calling the result."""
     file_system, location = locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove

@@ -4,20 +4,25 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rentloom.operators.joins import join_null_safe
+from rentloom.operators.joins import join_null_safe, sieve
 from rentloom.storage import files
+from rentloom.storage.scratch import planned_bytes
+
+# Files are sorted by this many buckets of the key's hash, so that Parquet can skip the rows of other buckets.
+BUCKETS = 4096
 
 
 class KeyedTable:
     """Parquet folders that never change, and numbered commit files that say which of them are current.
 
     A change first writes its rows and then one commit file, so a stop at any point leaves the old table
-    or the new one. An upsert writes only its own rows; every ``max_parts`` upserts the table is written
-    out whole again. Superseded folders stay for readers that still hold them. One writer at a time.
+    or the new one. An upsert writes only its own rows; at ``max_parts`` folders the newest are merged, and
+    a large one only once as much has come after it. Superseded folders stay for readers that still hold them.
+    One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_parts: int = 8):
@@ -35,17 +40,19 @@ class KeyedTable:
         commit = self._latest()
         return commit["deliveries"] if commit else []
 
-    def read(self) -> DataFrame:
-        """The table as of its latest commit. Later changes do not affect the returned DataFrame."""
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The table as of its latest commit. Later changes do not affect the returned DataFrame.
+
+        Given a stored table of ``wanted`` keys, nearly all other rows are left out before anything is shuffled.
+        """
         commit = self._latest()
         if commit is None:
             raise FileNotFoundError(f"no table has been stored in {self.folder}")
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        base, *changes = [reader.parquet(f"{self.folder}/{part}") for part in commit["parts"]]
-        if not changes:
-            return base
-        changed = self._newest_rows(changes)
-        return join_null_safe(base, changed.select(self.keys), self.keys, "anti").unionByName(changed)
+        parts = self._parts(commit)
+        if wanted is not None:
+            buckets = ", ".join(str(row[0]) for row in wanted.select(self._bucket()).distinct().collect())
+            parts = [sieve(part.where(f"_bucket IN ({buckets or 'NULL'})"), wanted, self.keys)[0] for part in parts]
+        return self._merged(parts)
 
     def replace(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Start the table anew with these rows."""
@@ -60,9 +67,29 @@ class KeyedTable:
         schema = StructType.fromJson(commit["schema"])
         if rows.schema.simpleString() != schema.simpleString():
             raise ValueError(f"expected rows of {schema.simpleString()}, got {rows.schema.simpleString()}")
-        parts = commit["parts"] if len(commit["parts"]) < self.max_parts else [self._write(self.read())]
+        parts = commit["parts"] if len(commit["parts"]) < self.max_parts else self._compacted(commit)
         self._commit(schema, [*parts, self._write(rows)], commit["deliveries"] + ([delivery] if delivery else []))
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.keys), BUCKETS)
+
+    def _parts(self, commit: dict) -> list[DataFrame]:
+        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]).add("_bucket", "integer"))
+        return [reader.parquet(f"{self.folder}/{part}") for part in commit["parts"]]
+
+    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
+        base, *changes = [part.drop("_bucket") for part in parts]
+        if not changes:
+            return base
+        changed = self._newest_rows(changes)
+        return join_null_safe(base, changed.select(self.keys), self.keys, "anti").unionByName(changed)
+
+    def _compacted(self, commit: dict) -> list[str]:
+        parts = self._parts(commit)
+        sizes = list(map(planned_bytes, parts))
+        kept = next(n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]) or n >= len(sizes) - 2)
+        return [*commit["parts"][:kept], self._write(self._merged(parts[kept:]))]
+
     def _newest_rows(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:
             return changes[0]
@@ -72,7 +99,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         part = f"parts/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
+        rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket").write.parquet(f"{self.folder}/{part}")
         return part
 
     def _commit(self, schema: StructType, parts: list[str], deliveries: list[str]) -> None:

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.session import small_methods
 from rentloom.storage import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach, from ``spark.checkpoint.dir``.
@@ -29,15 +34,25 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that this thread materializes within the block when the block ends."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into the shared folder, and read it from there.
 
     Unlike a cache, the copy outlives lost executors, cuts the lineage, lets each reader prune its
-    columns and tells the planner its true size. It is removed when the application ends.
+    columns and tells the planner its true size. It is removed when the application or a ``scratch_scope`` ends.
     """
     spark = table.sparkSession
     path = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
+    remove = files.make_temporary_folder(spark, path)
+    if removals := _scope.get():
+        removals.callback(remove)
     with small_methods(spark):
         table.write.mode("append").parquet(path)
     return spark.read.schema(table.schema).parquet(path)

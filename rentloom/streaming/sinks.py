@@ -14,6 +14,7 @@ from rentloom.operators.incremental import DELIVERY_COLUMNS, add_totals
 from rentloom.session import small_methods
 from rentloom.storage import files
 from rentloom.storage.keyed_table import KeyedTable
+from rentloom.storage.scratch import scratch_scope
 
 
 def _drain(writer: DataStreamWriter, folder: str) -> None:
@@ -43,6 +44,7 @@ def append_batches(stream: DataFrame, enrich: Callable[[DataFrame], DataFrame],
     """
     table = f"{folder}/table"
 
+    @scratch_scope()
     def write(batch: DataFrame, batch_id: int) -> None:
         enrich(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
@@ -65,6 +67,7 @@ def add_batches(
     """
     table = KeyedTable(stream.sparkSession, f"{folder}/table", keys)
 
+    @scratch_scope()
     def add(batch: DataFrame, batch_id: int) -> None:
         add_totals(table, totals(batch), derived, f"batch_{batch_id}")
 

@@ -1,11 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rentloom.operators.incremental import add_totals, with_merge_result
+from rentloom.operators.incremental import Months, add_totals, with_merge_result
 from rentloom.plans import deliveries, deliveries_sql
 from rentloom.storage import files
 from rentloom.storage.keyed_table import KeyedTable
 from tests.comparison import assert_matches_sql
+from tests.datasets import write_tables
 
 
 def rows(spark, content):
@@ -68,3 +69,30 @@ def test_merging_a_delivery_again_changes_nothing(spark, awkward_dir, tmp_path,
     stored = set(tmp_path.rglob("*"))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), getattr(deliveries_sql, name.upper()), awkward_dir)
     assert set(tmp_path.rglob("*")) == stored
+
+
+def test_successive_months_count_once_and_overlaps_and_changes_are_refused(spark, tmp_path):
+    flat = {"building_id": "a", "money_room": 1000, "unit_area": 10.0, "lon": 139.7, "lat": 35.7}
+    listings = [{**flat, "listing_id": n, "target_ym": month} for n, month in enumerate([None, 202112, 202201, 202204, 202207])]
+
+    def merge(n_listings, *months):
+        data_dir = write_tables(tmp_path / "data", train_listings=listings[:n_listings])
+        return deliveries.encoding_table_merge(spark, data_dir, str(tmp_path / "out"), months).first().n_labels
+
+    assert merge(3, Months(202201), Months(202201)) == 3
+    assert merge(5, Months(202202, 202206), Months(202207)) == 5
+    with pytest.raises(ValueError, match="overlap the merged months 202202..202206"):
+        merge(5, Months(202204))
+    listings.append({**flat, "listing_id": 5, "target_ym": 202207})
+    for months in (Months(202207), Months(202208)):
+        with pytest.raises(ValueError, match="202207..202207 have changed"):
+            merge(6, months)
+
+
+def test_small_changes_neither_fetch_nor_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_parts=3)
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    for value in range(4):
+        table.upsert(rows(spark, {"7": value}))
+    assert table.read(rows(spark, {"7": 0, "8": 0, "new": 0})).orderBy("key").collect() == [("7", 3), ("8", 8)]
+    assert table.read().count() == 50_000 and spark.read.parquet(f"{tmp_path}/parts/*").count() < 50_010

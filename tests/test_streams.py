@@ -12,7 +12,9 @@ from rentloom.operators.cleaning import clean_listings, floor_plan_medians
 from rentloom.plans import streams, streams_sql
 from rentloom.plans.inputs import read_test, read_train
 from rentloom.sources.schemas import TABLES
+from rentloom.storage import files
 from rentloom.storage.outputs import Outputs
+from rentloom.storage.scratch import shared_folder
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -61,10 +63,18 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path,
     assert_matches_sql(feed.run(spark, job), getattr(streams_sql, name.upper()), awkward_dir)
 
 
+def test_a_batch_leaves_no_scratch_tables(spark, awkward_dir, tmp_path):
+    feed, scratch = Feed(awkward_dir, tmp_path, "train_listings"), f"{shared_folder(spark)}/scratch"
+    before = files.list_names(spark, scratch)
+    feed.deliver(0)
+    assert feed.run(spark, streams.stream_building_means).count() > 0
+    assert files.list_names(spark, scratch) == before
+
+
 def test_scoring_keeps_its_model_and_medians_when_the_training_data_changes(spark, awkward_dir, tmp_path):
     feed = Feed(awkward_dir, tmp_path, "test_listings")
     feed.deliver(0)
-    feed.run(spark, streams.stream_rent_scoring, budget=Budget(max_rounds=2))
+    feed.run(spark, streams.stream_rent_scoring, budget=Budget(max_rounds=2, partitions=2))
     feed.forget_first_batch()
     training = feed.data_dir / "train_listings.parquet"
     pq.write_table(pq.read_table(training).slice(0, 9), training)
