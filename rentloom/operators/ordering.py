@@ -48,6 +48,21 @@ def number_within(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     return joined.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
+def total_before(rows: DataFrame, value: Column, name: str, *, group: str, block: str, place: str) -> DataFrame:
+    """Add the sum of a value over the earlier rows of the group, in the order of ``block`` and then ``place``.
+
+    A task sorts only one block; of a whole group it sees just one total per block.
+    """
+
+    def earlier(amount: Column, keys: list[str], order: str) -> Column:
+        window = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(amount).over(window) - amount
+
+    blocks = rows.groupBy(group, block).agg(F.sum(value).alias(name))
+    offsets = blocks.withColumn(name, earlier(F.col(name), [group], block))
+    return rows.join(offsets, [group, block]).withColumn(name, F.col(name) + earlier(value, [group, block], place))
+
+
 def top_ranked(rows: DataFrame, order_by: Sequence[Column | str], n: int, name: str) -> DataFrame:
     """The first ``n`` rows of an order with their rank from 1. Only these rows meet in one task."""
     return rows.orderBy(*order_by).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order_by)))

@@ -1,46 +1,171 @@
 """Turning the published files into the Parquet tables that all other jobs read."""
 
-from functools import partial
+import logging
+from collections.abc import Mapping
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from rentloom.functions.sql import constant_rows
+from rentloom.functions.sql import constant_rows, quoted
 from rentloom.session import concurrently, small_methods
+from rentloom.settings import RENT
 from rentloom.sources import raw_files
+from rentloom.sources.land import PRICE_PROPERTIES, parse_land_features
+from rentloom.sources.records import geojson_features
+from rentloom.sources.schemas import SCHEMAS, STUDY_TABLE
 from rentloom.sources.tables import read_as_stored, table_path
 from rentloom.storage import files
+from rentloom.storage.outputs import Outputs
 
+log = logging.getLogger(__name__)
 
-def _read_stations(spark: SparkSession, path: str) -> DataFrame:
-    return raw_files.parse_station_features(raw_files.read_features(spark, path))
+# The files, or folders of files, that come from many senders, with their tables. Their faults are reported.
+FEEDS = {
+    "train.csv": "train_listings",
+    "test.csv": "test_listings",
+    "land_national.geojson": "land_national",
+    "land_prefectural.geojson": "land_prefectural",
+}
+# The files that one team keeps. A fault in these stops the import.
+KEPT_FILES = {
+    "rent_corrections.csv": "rent_corrections",
+    "tag_master.csv": "tag_master",
+    "letting_terms.csv": "letting_terms",
+    "submission_template.csv": "submission_template",
+    "stations.geojson": "station_lines",
+    "pet_study.csv": STUDY_TABLE,
+}
 
+_RECORDS = (
+    "file_no bigint, record_no bigint, yen bigint, building_id string, lon double, lat double, "
+    "empty_contents string, n_values int, n_bad int"
+)
+_BAD_VALUES = "file_no bigint, record_no bigint, column_name string, raw_text string"
+_HEADERS = "source string, file_name string, missing_columns array<string>"
+
+
+class _Imported(NamedTuple):
+    """What one feed adds to the result and to the reports."""
+
+    records: DataFrame
+    bad_values: DataFrame | None = None
+    headers: DataFrame | None = None
+
+
+def _file_numbers(spark: SparkSession, data_dir: str) -> dict[str, dict[str, int]]:
+    """For each entry of the folder, its files with their numbers: their own if all have one, else by name from 0."""
+
+    def visible(folder: str) -> list[str]:
+        return [name for name in files.list_names(spark, folder) if not name.startswith(("_", "."))]
+
+    found = [(source, name) for source in visible(data_dir) for name in visible(f"{data_dir}/{source}")]
+    numbers = [int(stem) for _, name in found if (stem := name.partition(".")[0]).removeprefix("-").isdecimal()]
+    numbered: dict[str, dict[str, int]] = {}
+    for (source, name), number in zip(found, numbers if len(set(numbers)) == len(found) else range(len(found))):
+        numbered.setdefault(source, {})[name] = number
+    return numbered
 
-# Each table with the file, or folder of files, that it comes from, and the reader for it.
-RAW_SOURCES = {
-    "train_listings": ("train.csv", partial(raw_files.read_csv_table, name="train_listings")),
-    "test_listings": ("test.csv", partial(raw_files.read_csv_table, name="test_listings")),
-    "submission_template": ("submission_template.csv", raw_files.read_template_csv),
-    "rent_corrections": ("rent_corrections.csv", partial(raw_files.read_csv_table, name="rent_corrections")),
-    "tag_master": ("tag_master.csv", partial(raw_files.read_csv_table, name="tag_master")),
-    "station_lines": ("stations.geojson", _read_stations),
-    "land_national": ("land_national.geojson", raw_files.read_features),
-    "land_prefectural": ("land_prefectural.geojson", raw_files.read_features),
-    "pet_study": ("pet_study.csv", raw_files.read_study_csv),
-}
 
+def _store(rows: DataFrame, output_dir: str, table: str) -> DataFrame:
+    rows.write.parquet(table_path(output_dir, table))
+    return read_as_stored(rows.sparkSession, output_dir, table)
 
-def import_raw_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Convert the CSV and GeoJSON files found in ``data_dir`` to tables, and count their rows.
 
-    A table that already exists in ``output_dir`` is an error; nothing is replaced.
+def _read_kept_file(spark: SparkSession, path: str, table: str, lossless: bool) -> DataFrame:
+    if table == "submission_template":
+        return raw_files.read_template_csv(spark, path)
+    if table == STUDY_TABLE:
+        return raw_files.read_study_csv(spark, path)
+    if table != "station_lines":
+        return raw_files.read_strict_csv(spark, path, SCHEMAS[table], lossless)
+    if (features := geojson_features(spark, path)).isEmpty():
+        raise ValueError(f"{path} has no features")
+    return raw_files.parse_station_features(features)
+
+
+def _import_listings(
+    spark: SparkSession, path: str, table: str, numbers: Mapping[str, int], output_dir: str, lossless: bool
+) -> _Imported:
+    """Test listings are known by their ``index``. Training listings without a ``listing_id`` are numbered."""
+    key = "index" if table == "test_listings" else "listing_id"
+    schema = StructType([StructField(key, LongType()), *SCHEMAS[table][1:]])
+    rows, headers = raw_files.read_csv_table(spark, path, schema, optional=["listing_id"], lossless=lossless)
+    listing_id = F.col(key) if key == "index" else F.coalesce(key, "row_no")
+    imported = [name for name in schema.names if name != "listing_id"]
+    numbered = raw_files.with_row_numbers(rows, numbers, "row_no")
+    stored = _store(
+        numbered.select(listing_id.alias("listing_id"), *imported, "file_no", "record_no", "bad_values"), output_dir, table
+    )
+    records = stored.selectExpr(
+        "*",
+        f"{RENT if RENT in imported else 'bigint(NULL)'} AS yen",
+        f"size(array_remove(array({', '.join(f'{quoted(name)} IS NULL' for name in imported)}), true)) AS n_values",
+        "size(bad_values) AS n_bad",
+    )
+    return _Imported(records, stored.select("file_no", "record_no", F.inline("bad_values")), headers)
+
+
+def _import_land(spark: SparkSession, path: str, table: str, numbers: Mapping[str, int], output_dir: str) -> _Imported:
+    features = raw_files.with_row_numbers(geojson_features(spark, path), numbers, "feature_no")
+    points = parse_land_features(features.withColumn("text", F.col("feature")), PRICE_PROPERTIES[table.removeprefix("land_")])
+    columns = ["feature_no", "text AS feature", "price", "lon", "lat", "file_no", "record_no"]
+    return _Imported(_store(points.selectExpr(columns), output_dir, table).withColumnRenamed("price", "yen"))
+
+
+def import_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str, strict: bool = False, lossless: bool = False
+) -> DataFrame:
+    """Convert the CSV and GeoJSON files in ``data_dir`` to tables, and list every listing and land price imported.
+
+    Under ``reports`` are stored the ``bad_values``, which became null, and the ``unusable_files`` with their reason.
+    Such a file is listed once, as record 0. With ``strict``, either is an error once the reports are written.
+    ``lossless`` keeps quoted empty text, NaN and infinities. A table that already exists is never replaced.
     """
+    if not files.exists(spark, data_dir):
+        raise FileNotFoundError(data_dir)
+    found = _file_numbers(spark, data_dir)
 
-    def convert(table: str) -> tuple[str, int]:
-        source, read = RAW_SOURCES[table]
-        read(spark, f"{data_dir}/{source}").write.parquet(table_path(output_dir, table))
-        return table, read_as_stored(spark, output_dir, table).count()
+    def import_feed(source: str) -> _Imported:
+        arguments = spark, f"{data_dir}/{source}", FEEDS[source], found[source], output_dir
+        if source.endswith(".geojson"):
+            return _import_land(*arguments)
+        listings = _import_listings(*arguments, lossless)
+        return listings._replace(headers=listings.headers.withColumn("source", F.lit(source)))
 
-    found = [table for table, (source, _) in RAW_SOURCES.items() if files.exists(spark, f"{data_dir}/{source}")]
     with small_methods(spark):
-        counts = concurrently(spark, [partial(convert, table) for table in found])
-    return constant_rows(spark, counts, "table_name string, n_rows bigint")
+        kept = {table: f"{data_dir}/{source}" for source, table in KEPT_FILES.items() if source in found}
+        checked = concurrently(spark, [partial(_read_kept_file, spark, path, table, lossless) for table, path in kept.items()])
+        concurrently(spark, [partial(_store, rows, output_dir, table) for table, rows in zip(kept, checked)])
+        feeds = concurrently(spark, [partial(import_feed, source) for source in FEEDS if source in found])
+
+    def gathered(part: str, schema: str) -> DataFrame:
+        nothing = constant_rows(spark, [], schema)
+        tables = [table for feed in feeds if (table := getattr(feed, part)) is not None]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables, nothing).select(nothing.columns)
+
+    records = gathered("records", _RECORDS)
+    listed = [(source, *file) for source in found if source not in KEPT_FILES for file in found[source].items()]
+    reason = (
+        F.when(~F.col("source").isin(*FEEDS), "unknown dataset")
+        .when(F.size("missing_columns") > 0, F.concat(F.lit("lacks "), F.array_join("missing_columns", ", ")))
+        .otherwise("no records")
+    )
+    all_files = constant_rows(spark, listed, "source string, file_name string, file_no bigint")
+    unusable = (
+        all_files.join(records.select("file_no").distinct(), "file_no", "anti")
+        .join(gathered("headers", _HEADERS), ["source", "file_name"], "left")
+        .select("file_no", "source", "file_name", reason.alias("reason"))
+    )
+    reports = Outputs(spark, output_dir).write_all(
+        "reports", files=all_files, bad_values=gathered("bad_values", _BAD_VALUES), unusable_files=unusable
+    )
+    n_bad, n_unusable = reports["bad_values"].count(), reports["unusable_files"].count()
+    if n_bad or n_unusable:
+        summary = f"{n_bad} bad values and {n_unusable} unusable files; see {output_dir}/reports"
+        if strict:
+            raise ValueError(summary)
+        log.warning(summary)
+    return records.unionByName(reports["unusable_files"].selectExpr("file_no", "0L AS record_no"), allowMissingColumns=True)

@@ -1,47 +1,113 @@
-"""Readers for the CSV and GeoJSON files in which the data is published. Each gives one input table.
+"""Readers for the CSV and GeoJSON files in which the data is published. A path is a file or a folder of files."""
 
-Spark cannot split a file whose records span lines, so such a file is one task. Deliver large inputs as a
-folder of files, or with one record per line.
-"""
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
-from rentloom.sources.csv_files import DIALECT, read_csv_inferred, with_line_numbers
+from rentloom.functions.sql import constant_rows, quoted, text_literal
+from rentloom.operators.joins import attach
+from rentloom.operators.ordering import total_before
+from rentloom.sources.csv_files import read_csv, read_csv_inferred, with_line_numbers
+from rentloom.sources.records import csv_records
 from rentloom.sources.schemas import SCHEMAS, STATION_FIELDS
-from rentloom.sources.tables import require_columns
+from rentloom.storage.scratch import materialize
 
 # The headers that the published files use for some of the declared columns.
-PUBLISHED_HEADERS = {"index": "listing_id", "タグID": "tag_id", "タグ内容": "tag_name", "補足": "scope_note"}
+PUBLISHED_HEADERS = {"tag_id": "タグID", "tag_name": "タグ内容", "scope_note": "補足"}
 
+_WHOLE_NUMBER = r"\A([+-]?[0-9]+)(\.0*)?\z"
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_FILES_PER_BLOCK = 10_000
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    """Text as the declared type, or null. Whole numbers may be written with a decimal point."""
+
+class CsvTable(NamedTuple):
+    """Typed ``rows`` with ``file_name``, ``record_no`` and ``bad_values``, and the ``missing_columns`` per file."""
+
+    rows: DataFrame
+    headers: DataFrame
+
+
+def _typed(text: str, data_type: DataType, lossless: bool = False) -> str:
+    """SQL for text as the declared type, or null. A whole number may end in a point and zeros."""
     if isinstance(data_type, LongType):
-        return F.coalesce(text.try_cast(data_type), text.try_cast("double").try_cast(data_type))
-    return text.try_cast(data_type)
+        return f"try_cast(regexp_extract({text}, r'{_WHOLE_NUMBER}') AS BIGINT)"
+    if isinstance(data_type, DoubleType):
+        number = f"try_cast({text} AS DOUBLE)"
+        return number if lossless else f"if({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
+    return text
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
-    """Read the declared columns of a table from CSV with a header, ignoring any others.
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
-    An empty field is null and a quoted empty one is empty text. Listings without an id are numbered from
-    0 in file order.
+
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = (), lossless: bool = False
+) -> CsvTable:
+    """Read the declared columns from CSV files, each with a header in an order of its own. Others are ignored.
+
+    An empty field is null. A number that is no ASCII decimal, or does not fit its type, is null too and is listed
+    in the row's ``bad_values``, as is a whole record with too few or too many fields. A file that lacks a column
+    gives no rows. ``lossless`` is for exported tables: quoted empty text, NaN and infinities stay what they are.
     """
-    # Spark takes a quoted empty field for null too, unless null goes by another name.
-    texts = spark.read.csv(path, header=True, multiLine=multi_line, enforceSchema=False, nullValue="\0", **DIALECT)
-    schema = SCHEMAS[name]
-    if "listing_id" in schema.names and not {"listing_id", "index"} & set(texts.columns):
-        texts = with_line_numbers(texts).withColumn("listing_id", F.col("line_no") - 1)
-    texts = texts.withColumnsRenamed({old: new for old, new in PUBLISHED_HEADERS.items() if new not in texts.columns})
-    require_columns(texts, schema.names, path)
-    return texts.select([_typed(F.col(field.name), field.dataType).alias(field.name) for field in schema])
+    records = csv_records(spark, path)
+    places = ", ".join(
+        f"greatest({', '.join(f'array_position(names, {text_literal(header)})' for header in (name, PUBLISHED_HEADERS.get(name, name)))})"
+        for name in schema.names
+    )
+    required = ", ".join("NULL" if name in optional else text_literal(name) for name in schema.names)
+    headers = materialize(
+        records.where("record_no = 0")
+        .select("file_name", F.transform("fields", _unquoted).alias("names"))
+        .selectExpr("file_name", "size(names) AS n_fields", f"CAST(array({places}) AS ARRAY<INT>) AS places")
+        .withColumn("missing_columns", F.expr(f"array_compact(filter(array({required}), (name, n) -> places[n] = 0))"))
+    )
+
+    def content(field: Column) -> Column:
+        return F.when(~field.isin([""] if lossless else ["", '""']), _unquoted(field))
+
+    usable = headers.where("size(missing_columns) = 0")
+    texts = F.transform(F.transform("places", lambda place: F.get("fields", place - 1)), content)
+    rows = attach(records.where("record_no > 0"), usable, ["file_name"], how="inner", spread_by=["record_no"])
+    typed = [f"{_typed(f'texts[{n}]', field.dataType, lossless)} AS {quoted(field.name)}" for n, field in enumerate(schema)]
+    faults = [
+        f"if(texts[{n}] != '' AND {quoted(field.name)} IS NULL, struct({text_literal(field.name)}, texts[{n}]), NULL)"
+        for n, field in enumerate(schema)
+        if not isinstance(field.dataType, StringType)
+    ]
+    faults.append("if(size(fields) != n_fields, struct(string(NULL), array_join(fields, ',')), NULL)")
+    bad_values = F.expr(f"array_compact(array({', '.join(faults)}))").cast("array<struct<column_name: string, raw_text: string>>")
+    rows = rows.withColumn("texts", texts).selectExpr("*", *typed).withColumn("bad_values", bad_values)
+    return CsvTable(rows.select(*schema.names, "file_name", "record_no", "bad_values"), headers.select("file_name", "missing_columns"))
+
+
+def read_strict_csv(spark: SparkSession, path: str, schema: StructType, lossless: bool = False) -> DataFrame:
+    """Like ``read_csv_table``, but any fault is an error. In a rule, a null would widen what the rule applies to."""
+    rows, headers = read_csv_table(spark, path, schema, lossless=lossless)
+    if header := headers.where("size(missing_columns) > 0").first():
+        raise ValueError(f"{header.file_name} lacks the columns {', '.join(header.missing_columns)}")
+    if row := rows.select("file_name", "record_no", F.inline("bad_values")).first():
+        raise ValueError(f"{row.file_name}, record {row.record_no}: cannot read {row.raw_text!r} as {row.column_name or 'a record'}")
+    return rows.select(schema.names)
+
+
+def with_row_numbers(rows: DataFrame, file_numbers: Mapping[str, int], name: str) -> DataFrame:
+    """Replace ``file_name`` by ``file_no``, and number the records from 0 through all files in that order."""
+    numbers = constant_rows(rows.sparkSession, list(file_numbers.items()), "file_name string, file_no bigint")
+    sizes = rows.groupBy("file_name").agg(F.count("*").alias("n_rows")).join(numbers, "file_name")
+    sizes = sizes.selectExpr("*", "0 AS whole", f"file_no div {_FILES_PER_BLOCK} AS block")
+    sizes = materialize(total_before(sizes, F.col("n_rows"), name, group="whole", block="block", place="file_no"))
+    placed = attach(rows, sizes.select("file_name", "file_no", name), ["file_name"], spread_by=["record_no"], key_sizes=sizes)
+    return placed.withColumn(name, F.col(name) + F.col("record_no") - 1).drop("file_name")
 
 
 def read_template_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the submission template: an id and a dummy rent per line, without a header."""
-    return spark.read.csv(path, SCHEMAS["submission_template"])
+    return read_csv(spark, path, SCHEMAS["submission_template"], header=False)
 
 
 def read_study_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -52,26 +118,13 @@ def read_study_csv(spark: SparkSession, path: str) -> DataFrame:
     return with_line_numbers(units).selectExpr("line_no - 1 AS study_id", "*").drop("line_no")
 
 
-def read_features(spark: SparkSession, path: str, per_line: bool = False) -> DataFrame:
-    """Read GeoJSON as rows of ``feature_no``, from 0 in file order, and the JSON text ``feature``.
-
-    The files are feature collections or, with ``per_line``, hold one feature on each line.
-    """
-    if per_line:
-        features = spark.read.text(path).where("trim(value) != ''").selectExpr("value AS feature", "_metadata")
-    else:
-        collections = spark.read.json(path, "features array<string>", multiLine=True, mode="FAILFAST")
-        features = collections.selectExpr("explode(features) AS feature", "_metadata")
-    return with_line_numbers(features).selectExpr("line_no - 1 AS feature_no", "feature")
-
-
 def parse_station_features(features: DataFrame) -> DataFrame:
     """Turn the features of the published station layer, whose keys start with a capital, into its table."""
     keys = ", ".join(f"{code.capitalize()}: string" for code in STATION_FIELDS)
     schema = f"properties struct<{keys}>, geometry struct<coordinates: array<array<double>>>"
     fields = [
-        _typed(F.col(f"feature.properties.{code.capitalize()}"), data_type).alias(code)
+        f"{_typed(f'feature.properties.{code.capitalize()}', data_type)} AS {code}"
         for code, (_, data_type) in STATION_FIELDS.items()
     ]
     parsed = features.select(F.from_json("feature", schema).alias("feature"))
-    return parsed.select(*fields, "feature.geometry.coordinates")
+    return parsed.selectExpr(*fields, "feature.geometry.coordinates")

@@ -121,6 +121,7 @@ SCHEMAS = {
     "submission_template": _schema(listing_id=LONG, placeholder=LONG),
     "rent_corrections": _schema(building_id=TEXT, fix_kind=TEXT, rent_equals=LONG, rent_above=LONG),
     "tag_master": _schema(tag_id=TEXT, tag_name=TEXT, scope_note=TEXT),
+    "letting_terms": _schema(listing_id=LONG, term_tag_id=TEXT),
     "station_lines": _schema(
         **{code: data_type for code, (_, data_type) in STATION_FIELDS.items()},
         coordinates=ArrayType(ArrayType(DOUBLE)),
