@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.sql import column
@@ -27,11 +27,11 @@ MEASURES = {
 }
 
 
-def study_table(features: DataFrame, tags: Sequence[Tag], pet_tag: Tag) -> DataFrame:
+def study_table(features: DataFrame, tags: Sequence[Tag], allows_pets: Column) -> DataFrame:
     """One all-numeric row without nulls per labelled flat that has no renovation on record.
 
-    Renovated flats are left out because their age no longer says what state they are in. The pet tag is the
-    treatment, and every other tag of the feature table a covariate ``tag_<id>``. A missing measure takes
+    Renovated flats are left out because their age no longer says what state they are in. Each of the
+    ``tags`` that the feature table has becomes a covariate ``tag_<id>``. A missing measure takes
     the study's mean and sets ``<measure>_missing``, so that no flat is lost for it.
     """
     untouched = " AND ".join(f"{flag} = 0" for flag in RENOVATION_FLAGS)
@@ -42,8 +42,8 @@ def study_table(features: DataFrame, tags: Sequence[Tag], pet_tag: Tag) -> DataF
         F.col("listing_id").alias("study_id"),
         LABEL,
         RENT,
-        (column(pet_tag.tag_name_id) if pet_tag.tag_name_id in stored else F.lit(0)).cast("long").alias("pet_allowed"),
+        allows_pets.cast("long").alias("pet_allowed"),
         *[F.coalesce(source, F.lit(mean or 0.0)).alias(name) for (name, source), mean in zip(MEASURES.items(), means)],
         *[F.expr(f"int({source} IS NULL) AS {name}_missing") for name, source in MEASURES.items()],
-        *[column(t.tag_name_id).alias(f"tag_{t.tag_id}") for t in tags if t != pet_tag and t.tag_name_id in stored],
+        *[column(t.tag_name_id).alias(f"tag_{t.tag_id}") for t in tags if t.tag_name_id in stored],
     )

@@ -15,6 +15,8 @@ CLIP = (0.05, 0.95)
 
 def weighting_scores(clip: tuple[float, float] = CLIP) -> dict[str, Column]:
     """The score under each weighting: 'plain', and 'clipped' so that no unit can dominate."""
+    if not 0 <= clip[0] <= clip[1] <= 1:
+        raise ValueError(f"the clip bounds {clip} are not a range within 0..1")
     return {"plain": F.col("score"), "clipped": clipped(F.col("score"), *clip)}
 
 
@@ -38,6 +40,11 @@ def weighted_means(study: Study, weight: Column) -> list[Column]:
     return [weighted_mean(column(study.outcome), in_arm) for in_arm in _arm_weights(study, weight)]
 
 
+def effective_sizes(study: Study, weight: Column) -> list[Column]:
+    """Aggregates for how many equally weighted units the treated and the untreated are worth."""
+    return [F.try_divide(F.sum(in_arm) ** 2, F.sum(in_arm * in_arm)) for in_arm in _arm_weights(study, weight)]
+
+
 def weighting_effects(study: Study, weights: Mapping[str, Column]) -> DataFrame:
     """One row per weighting, from one pass: the arms' weights and mean outcomes, and the effect."""
     rows = [

@@ -6,7 +6,9 @@ misleads. These jobs adjust for that through the propensity score, and store the
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from rentloom.causal import balance, matching, overlap, weighting
 from rentloom.causal.design import study_table
 from rentloom.causal.propensity import with_propensity
-from rentloom.causal.study import Study
+from rentloom.causal.study import ARMS, Study
 from rentloom.features.tables import FeatureTables
 from rentloom.functions.sql import column
 from rentloom.operators.tags import collect_tags, tag_dictionary
@@ -26,8 +28,13 @@ from rentloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The usual name of the tag for "pets allowed".
+# "Pets allowed": its usual name in a tag master, and its id among the letting terms.
 PETS_ALLOWED = "ペット可"
+PETS_ALLOWED_TERM = "910101"
+
+# Each class weighting by name, with whether it makes both arms weigh the same.
+CLASS_WEIGHTINGS = {"balanced": True, "none": False}
+CLIP_BOUNDS = ((0.0, 1.0), (0.01, 0.99), (0.05, 0.95), (0.1, 0.9))
 
 
 @dataclass(frozen=True)
@@ -50,15 +57,22 @@ def pet_study_build(
 ) -> DataFrame:
     """Derive a study table from the training features of the flats without renovation.
 
-    ``pet_tag`` is the id or the name of the tag that marks the treatment. The table is stored in the
-    subfolder ``study``, which the other jobs here accept as their data folder.
+    ``pet_tag`` is the id or the name of the tag that marks the treatment. If the tag master has no tag for pets,
+    the treatment comes from the table ``letting_terms``, and flats that it does not list are left out. The study
+    is stored in the subfolder ``study``, which the other jobs here accept as their data folder.
     """
     tags = collect_tags(tag_dictionary(read_table(spark, data_dir, "tag_master")))
     named = [tag for tag in tags if pet_tag in (tag.tag_id, tag.tag_name_id.removesuffix(tag.tag_id))]
-    if len(named) != 1:
+    if len(named) > 1 or not named and pet_tag != PETS_ALLOWED:
         raise ValueError(f"{pet_tag!r} names {len(named)} tags of the master instead of one")
     outputs = Outputs.of(spark, data_dir, output_dir)
-    study = study_table(FeatureTables(data_dir, outputs).current("train"), tags, named[0])
+    flats = FeatureTables(data_dir, outputs).current("train")
+    if named:
+        allows_pets = column(named[0].tag_name_id) if named[0].tag_name_id in flats.columns else F.lit(0)
+    else:
+        flats = flats.join(read_table(spark, data_dir, "letting_terms"), "listing_id")
+        allows_pets = F.col("term_tag_id").contains(PETS_ALLOWED_TERM).eqNullSafe(True)
+    study = study_table(flats, [tag for tag in tags if tag not in named], allows_pets)
     return outputs.write(table_path("study", STUDY_TABLE), study)
 
 
@@ -76,11 +90,12 @@ def pet_effect_job(
     output_dir: str | None = None,
     roles: StudyColumns = StudyColumns(),
     balanced: bool = True,
+    clip: tuple[float, float] = weighting.CLIP,
 ) -> DataFrame:
     """Estimate the treatment's average effect by matching, weighting and clipped weighting, from one fit."""
     scored = with_propensity(roles.read(spark, data_dir), balanced)
     matched = matching.with_times_used(matching.with_matches(scored))
-    weights = weighting.weightings(matched)
+    weights = weighting.weightings(matched, clip)
     means = {
         "matching": matching.matched_means(matched),
         "ipw": weighting.weighted_means(matched, weights["plain"]),
@@ -95,15 +110,19 @@ def pet_effect_job(
             for kind, estimate in {"treated": treated, "untreated": untreated, "ate": treated - untreated}.items()
         ],
     )
-    tables = {"effects": effects, **_matching_diagnostics(matched), **_weighting_diagnostics(scored)}
+    tables = {"effects": effects, **_matching_diagnostics(matched), **_weighting_diagnostics(scored, clip)}
     return Outputs.of(spark, data_dir, output_dir).write_all("pets/effect", **tables)["effects"]
 
 
 def pet_matching_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, roles: StudyColumns = StudyColumns()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    roles: StudyColumns = StudyColumns(),
+    balanced: bool = True,
 ) -> DataFrame:
     """Match every flat to the one in the other arm with the nearest fitted score."""
-    matched = matching.with_times_used(matching.with_matches(with_propensity(roles.read(spark, data_dir))))
+    matched = matching.with_times_used(matching.with_matches(with_propensity(roles.read(spark, data_dir), balanced)))
     outputs = Outputs.of(spark, data_dir, output_dir)
     stored = outputs.write_all(
         "pets/matching",
@@ -123,14 +142,19 @@ def pet_matching_study(
 
 
 def pet_weighting_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, roles: StudyColumns = StudyColumns()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    roles: StudyColumns = StudyColumns(),
+    balanced: bool = True,
+    clip: tuple[float, float] = weighting.CLIP,
 ) -> DataFrame:
     """Weight by the inverse of the fitted score, plain and clipped, and check each covariate's balance."""
-    scored = with_propensity(roles.read(spark, data_dir))
+    scored = with_propensity(roles.read(spark, data_dir), balanced)
     stored = Outputs.of(spark, data_dir, output_dir).write_all(
         "pets/weighting",
-        effects=weighting.weighting_effects(scored, weighting.weightings(scored)),
-        **_weighting_diagnostics(scored),
+        effects=weighting.weighting_effects(scored, weighting.weightings(scored, clip)),
+        **_weighting_diagnostics(scored, clip),
     )
     for effect in stored["effects"].collect():
         log.info("effect by weighting: %s", effect.asDict())
@@ -139,14 +163,50 @@ def pet_weighting_study(
     return stored["covariate_balance"].join(ratios, keys).where("weighting != 'none'")
 
 
+def pet_effect_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    roles: StudyColumns = StudyColumns(),
+    class_weightings: Sequence[str] = tuple(CLASS_WEIGHTINGS),
+    clip_bounds: Sequence[tuple[float, float]] = CLIP_BOUNDS,
+) -> DataFrame:
+    """Show how the effect, the effective sample and the worst imbalance depend on class weights and clip bounds.
+
+    Each class weighting takes one fit, and all its bounds share two passes over the units.
+    """
+    if not class_weightings or not clip_bounds or not set(class_weightings) <= set(CLASS_WEIGHTINGS):
+        raise ValueError(f"give some clip bounds, and class weightings out of {', '.join(CLASS_WEIGHTINGS)}")
+    study = roles.read(spark, data_dir)
+    tables = [
+        _sensitivity(with_propensity(study, CLASS_WEIGHTINGS[name]), clip_bounds).select(F.lit(name).alias("class_weighting"), "*")
+        for name in class_weightings
+    ]
+    return reduce(DataFrame.union, tables)
+
+
+def _sensitivity(scored: Study, clip_bounds: Sequence[tuple[float, float]]) -> DataFrame:
+    weights = {f"clip{n}": weighting.weightings(scored, clip)["clipped"] for n, clip in enumerate(clip_bounds)}
+    rows = []
+    for (name, weight), (low, high) in zip(weights.items(), clip_bounds):
+        treated, untreated = weighting.weighted_means(scored, weight)
+        values = {"weighting": name, "clip_min": float(low), "clip_max": float(high)}
+        values |= {"mean_treated": treated, "mean_untreated": untreated, "ate": treated - untreated}
+        values |= {f"effective_{arm}": size for arm, size in zip(ARMS, weighting.effective_sizes(scored, weight))}
+        rows.append(F.struct(*[F.lit(value).alias(field) for field, value in values.items()]))
+    estimates = scored.units.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    differences = balance.mean_differences(balance.arm_moments(scored, weights))
+    worst = differences.groupBy("weighting").agg(F.max("absolute_smd").alias("max_smd"))
+    return estimates.join(worst, "weighting", "left").drop("weighting")
+
+
 def _matching_diagnostics(matched: Study) -> dict[str, DataFrame]:
     return {"matched_balance": balance.matched_balance(matched), "score_densities": overlap.score_densities(matched)}
 
 
-def _weighting_diagnostics(scored: Study) -> dict[str, DataFrame]:
-    statistics = materialize(balance.arm_moments(scored, weighting.weightings(scored)))
+def _weighting_diagnostics(scored: Study, clip: tuple[float, float]) -> dict[str, DataFrame]:
+    statistics = materialize(balance.arm_moments(scored, weighting.weightings(scored, clip)))
     return {
         "covariate_balance": balance.mean_differences(statistics),
         "weighted_variance_ratios": balance.variance_ratios(statistics),
-        "overlap_histograms": overlap.weight_histogram(scored, weighting.weighting_scores()),
+        "overlap_histograms": overlap.weight_histogram(scored, weighting.weighting_scores(clip)),
     }

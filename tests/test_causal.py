@@ -146,3 +146,37 @@ def test_an_empty_arm_gives_no_estimates(spark, tmp_path):
     rows = [{**row, "pet_allowed": 0, "floor_area": 20.0} for row in study_rows(random.Random(0), 9)]
     effect = pets.pet_effect_job(spark, write_tables(tmp_path, pet_study=rows)).first()
     assert tuple(effect) == (0, 9, *[None] * 9)
+
+
+def test_sensitivity_agrees_with_pandas_and_with_the_single_studies(spark, sample_dir):
+    table = pets.pet_effect_sensitivity(spark, sample_dir).toPandas().set_index(["class_weighting", "clip_min"])
+    assert len(table) == 8 and table.ate["none", 0.1] not in (table.ate["none", 0.0], table.ate["balanced", 0.1])
+    units = units_of(sample_dir)
+    scores = pets.pet_matching_study(spark, sample_dir, balanced=False).toPandas().set_index("study_id").score
+    assert scores.mean() == pytest.approx(units.pet_allowed.mean(), abs=1e-4)
+    treated = units[units.pet_allowed == 1]
+    weights, row = 1 / scores[treated.index].clip(0.1, 0.9), table.loc["none", 0.1]
+    assert row.mean_treated == pytest.approx(np.average(treated.money_per_1m2, weights=weights))
+    assert row.effective_treated == pytest.approx(weights.sum() ** 2 / (weights**2).sum())
+    options = {"balanced": False, "clip": (0.1, 0.9)}
+    assert pets.pet_effect_job(spark, sample_dir, **options).first().clipped_ate == pytest.approx(row.ate)
+    differences = pets.pet_weighting_study(spark, sample_dir, **options).where("weighting = 'clipped'").toPandas()
+    assert differences.absolute_smd.max() == pytest.approx(row.max_smd)
+
+
+@pytest.mark.parametrize("n_units", [0, 9])
+def test_sensitivity_with_an_empty_arm_gives_only_the_bounds(spark, tmp_path, n_units):
+    folder = write_tables(tmp_path, pet_study=[{**row, "pet_allowed": 1} for row in study_rows(random.Random(3), n_units)])
+    rows = pets.pet_effect_sensitivity(spark, folder, class_weightings=["none"], clip_bounds=[(0.2, 0.8)]).collect()
+    assert rows == [("none", 0.2, 0.8, *[None] * 6)]
+
+
+def test_a_pet_tag_of_the_master_comes_before_the_letting_terms(spark, tmp_path):
+    flat = {"building_id": "a", "money_room": 50_000, "unit_area": 20.0}
+    folder = write_tables(
+        tmp_path,
+        train_listings=[{**flat, "listing_id": 1, "statuses": "120301"}, {**flat, "listing_id": 2}],
+        tag_master=[{"tag_id": "120301", "tag_name": pets.PETS_ALLOWED}],
+        letting_terms=[{"listing_id": 2, "term_tag_id": pets.PETS_ALLOWED_TERM}],
+    )
+    assert dict(pets.pet_study_build(spark, folder).select("study_id", "pet_allowed").collect()) == {1: 1, 2: 0}
