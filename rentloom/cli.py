@@ -6,11 +6,15 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import NoneType
 
 from pyspark.sql import DataFrame
 
 from rentloom import plans
-from rentloom.models.boosting import Budget
+from rentloom.models.boosting import Budget, Method, method_named
+from rentloom.operators.incremental import Months
+from rentloom.operators.selection import FeatureRules
+from rentloom.plans.experiments import Trial
 from rentloom.plans.pets import StudyColumns
 from rentloom.session import create_session
 from rentloom.settings import Experiment
@@ -19,11 +23,38 @@ from rentloom.storage.outputs import Outputs
 # The job parameters that are groups of settings, with the fields of each that get an option.
 SETTINGS = {
     "experiment": (Experiment, ("seed", "version", "n_folds")),
-    "budget": (Budget, ("max_rounds", "patience")),
+    "budget": (Budget, ("max_rounds", "patience", "partitions", "report_every")),
+    "rules": (FeatureRules, ("null_limit", "null_share")),
     "roles": (StudyColumns, ("key", "treatment", "outcome", "excluded")),
 }
 
 
+def _method(text: str) -> Method:
+    name, *settings = text.split(":")
+    return method_named(name, *[kind(value) if value else None for kind, value in zip((float, int), settings)])
+
+
+def _trial(text: str) -> Trial:
+    name, method, learning_rate, max_depth, *target = text.split(":")
+    return Trial(name, method, float(learning_rate), int(max_depth), *target)
+
+
+def _bounds(text: str) -> tuple[float, float]:
+    low, high = text.split(":")
+    return float(low), float(high)
+
+
+# The job parameters whose values are made of several parts, with how they are written.
+COMPOUND_OPTIONS = {
+    "methods": {"type": _method, "nargs": "+", "metavar": "METHOD[:RATE[:DEPTH]]"},
+    "trials": {"type": _trial, "nargs": "+", "metavar": "NAME:METHOD:RATE:DEPTH[:TARGET]"},
+    "months": {"type": Months.parse, "nargs": "+", "metavar": "FIRST[..LAST]"},
+    "clip": {"type": _bounds, "metavar": "LOW:HIGH"},
+    "clip_bounds": {"type": _bounds, "nargs": "+", "metavar": "LOW:HIGH"},
+    "class_weightings": {"nargs": "+"},
+}
+
+
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``rentloom.plans`` that take a session and a data folder, by name."""
     jobs = {}
@@ -37,7 +68,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    shapes = {bool: {"action": argparse.BooleanOptionalAction}, tuple: {"nargs": "*"}}
+    shapes = {bool: {"action": argparse.BooleanOptionalAction}, tuple: {"nargs": "*"}, NoneType: {"type": float}}
     given = {"required": True} if default is inspect.Parameter.empty else {"help": "default: %(default)s"}
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, **shapes.get(kind, {"type": kind}), **given)
 
@@ -56,6 +87,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
                 group, fields = SETTINGS[parameter.name]
                 for field in fields:
                     _add_option(command, field, type(getattr(group, field)), getattr(group, field))
+            elif parameter.name in COMPOUND_OPTIONS:
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, default=parameter.default, **COMPOUND_OPTIONS[parameter.name])
             elif parameter.annotation in (bool, int, float, str) and parameter.name != "output_dir":
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser

@@ -1,12 +1,20 @@
 import csv
+import functools
+import inspect
 import json
 
 import pyarrow.parquet as pq
 import pytest
 
+from rentloom import cli
 from rentloom.cli import find_jobs, main
+from rentloom.models.boosting import CATEGORICAL, Budget, Method
+from rentloom.operators.incremental import Months
+from rentloom.operators.selection import FeatureRules
+from rentloom.plans.experiments import Trial
 from rentloom.sources.csv_files import describe_inferred, read_csv_inferred, with_line_numbers
-from rentloom.sources.raw_files import read_csv_table
+from rentloom.sources.raw_files import read_strict_csv
+from rentloom.sources.schemas import SCHEMAS
 from tests.comparison import assert_same_rows
 
 
@@ -38,10 +46,11 @@ def test_published_files_are_imported_without_loss(spark, awkward_dir, tmp_path)
     points = [{"properties": {"L01_006": price}, "geometry": None} for price in range(300)]
     write_collection(raw / "land_national.geojson", points)
 
-    main(["import_raw_files", "--data", str(raw), "--output", str(tables), "--show", "0"])
+    main(["import_raw_files", "--data", str(raw), "--output", str(tables), "--show", "0", "--lossless", "--strict"])
 
     def imported(name):
-        return spark.read.parquet(f"{tables}/{name}.parquet")
+        stored = spark.read.parquet(f"{tables}/{name}.parquet")
+        return stored.select(SCHEMAS[name].names) if name in SCHEMAS else stored
 
     assert_same_rows(imported("train_listings").toArrow(), train.set_column(0, "listing_id", [range(len(train))]))
     assert_same_rows(imported("test_listings").toArrow(), test)
@@ -55,7 +64,7 @@ def test_published_files_are_imported_without_loss(spark, awkward_dir, tmp_path)
 def test_a_csv_without_a_declared_column_is_refused(spark, tmp_path):
     (tmp_path / "rules.csv").write_text("building_id,fix_kind,rent_equals\na,drop,\n")
     with pytest.raises(ValueError, match="rent_above"):
-        read_csv_table(spark, str(tmp_path / "rules.csv"), "rent_corrections")
+        read_strict_csv(spark, str(tmp_path / "rules.csv"), SCHEMAS["rent_corrections"])
 
 
 def test_types_are_inferred_from_all_rows(spark, tmp_path):
@@ -84,6 +93,35 @@ def test_options_reach_the_job_and_its_result_is_stored(spark, awkward_dir, tmp_
     assert "building_id" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "expected"),
+    [
+        ("batch_rent_scoring --methods categorical deep:0.1:4", {"methods": [CATEGORICAL, Method("deep", 0.1, 4)]}),
+        ("rent_submission_job --null-share 0.4 --partitions 9", {"rules": FeatureRules(null_share=0.4), "budget": Budget(partitions=9)}),
+        ("model_experiment_job --trials a:deep:0.1:2:money_room", {"trials": [Trial("a", "deep", 0.1, 2, "money_room")]}),
+        ("encoding_table_merge --months 202201..202203 202204", {"months": [Months(202201, 202203), Months(202204)]}),
+        ("pet_weighting_study --no-balanced --clip 0.1:0.9", {"balanced": False, "clip": (0.1, 0.9)}),
+    ],
+)
+def test_compound_options_are_parsed(spark, tmp_path, monkeypatch, command, expected):
+    name, *options = command.split()
+    given = {}
+
+    @functools.wraps(find_jobs()[name])
+    def note_arguments(session, **arguments):
+        given.update(arguments)
+        return session.range(1)
+
+    monkeypatch.setattr(cli, "find_jobs", lambda: {name: note_arguments})
+    main([name, "--data", "none", "--output", str(tmp_path), "--show", "0", *options])
+    assert {option: given[option] for option in expected} == expected
+
+
+def test_no_job_cuts_training_short_unasked():
+    parameters = [inspect.signature(job).parameters for job in find_jobs().values()]
+    assert {own["budget"].default for own in parameters if "budget" in own} == {Budget(max_rounds=10_000, patience=200)}
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
