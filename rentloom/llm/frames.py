@@ -7,13 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.sql import column
+from rentloom.operators.joins import sieve
 from rentloom.storage.scratch import is_small
 
 ROW = "row"
 
-# The key filter has at most this many 64-bit words, whatever the number of keys.
-FILTER_WORDS = 1 << 18
-
 
 def text_of(text: str | Column) -> Column:
     """A text column in which null is empty and broken UTF-8 is replaced by U+FFFD."""
@@ -47,20 +45,6 @@ def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Divide rows, without moving them, into those whose key may be in ``wanted`` and those whose key is not.
-
-    The test is a broadcast bit set of bounded size. The more keys it holds, the more rows pass it needlessly.
-    """
-    slot = F.xxhash64(key)
-    word = F.pmod(F.shiftright(slot, 6), FILTER_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-    bit_set = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.join(F.broadcast(bit_set), word == F.col("_word"), "left")
-    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
-    return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
-
-
 def join_few(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left or anti join of wide rows with a stored lookup that concerns only a part of them.
 
@@ -69,6 +53,6 @@ def join_few(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str)
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    concerned, others = sieve(rows, lookup, keys[0])
+    concerned, others = sieve(rows, lookup, keys[:1])
     joined = concerned.join(lookup, list(keys), how)
     return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)

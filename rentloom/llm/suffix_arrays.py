@@ -76,7 +76,7 @@ def contexts(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     text_hashes = batch["text_hash"].to_numpy()[owners]
     return {
         "context": [key[0] for key in starts],
-        "bucket": seeds + (text_hashes + np.array([hash((own[0],)) for own in starts.values()], np.int64)) % slices,
+        "bucket": seeds + (text_hashes + np.array([own[0] for own in starts.values()], np.int64)) % slices,
         "is_sliced": slices > 1,
         "id": batch["id"].take(owners),
         "text_hash": text_hashes,
