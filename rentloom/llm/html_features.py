@@ -1,6 +1,7 @@
 """What the classifier knows of a block: its text, and what the elements around it say of themselves."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,6 +34,12 @@ _FURNITURE_NAMES = frozenset(
 )
 _COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply respond responses".split())
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*((readers?'? )?(comments?|replies|responses)|leave a (comment|reply)|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
+# Text counts this many times towards the densest container if that lies beside or under the page's top heading.
+_HEADED_WEIGHT = 3
 _PARAGRAPH_TAGS = frozenset({"p", "pre", "blockquote"})
 _HEADING_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _CONTAINER_TAGS = frozenset({"#document", "article", "body", "html", "main", "section", "td", "div"})
@@ -67,10 +74,17 @@ def _around(page: Page, tags: tuple[str, ...]) -> set[Element]:
 def _furniture(page: Page, unlinked: Counter[Element]) -> set[Element]:
     """The elements that declare themselves no part of the article, except wrappers that hold the article too."""
     around_main, around_article = _around(page, ("main", "body")), _around(page, ("article", "h1"))
+    under_comments_heading = {
+        block.element.parent
+        for block in page.blocks
+        if block.element.tag in _HEADING_TAGS and _COMMENTS_HEADING.fullmatch(block.text)
+    }
+    if under_comments_heading:
+        under_comments_heading -= _around(page, ("h1",)) | set(filter(_is_landmark, under_comments_heading))
 
     def is_furniture(element: Element) -> bool:
         has_most = 2 * unlinked[element] > unlinked[page.elements[0]]
-        if element.tag in _FURNITURE_TAGS:
+        if element.tag in _FURNITURE_TAGS or element in under_comments_heading and element.parent:
             return True
         if element.names & _COMMENT_NAMES:
             return not (has_most and element.tag == "article" and element.names & _CONTENT_NAMES)
@@ -100,6 +114,9 @@ def block_features(page: Page) -> Iterator[dict[str, float]]:
         container, size = _container(block.element), len(block.text) * (1 - block.link_share)
         density[container] += size
         density[container.parent or container] += size / 2
+    headed = {block.element.parent for block in candidates if block.element.tag == "h1"}
+    for container in density:
+        density[container] *= _HEADED_WEIGHT if container in headed or container.parent in headed else 1
     densest = article = max(density, key=density.get, default=None)
     while article and not _is_landmark(article):
         article = article.parent

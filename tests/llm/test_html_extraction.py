@@ -30,10 +30,12 @@ LAYOUTS = [
     f"<table><tr><td>{LINKS}<td><h1>Flood</h1>{BODY}<tr><td>Printed in 1999</table>",
     f"<article><h1>Flood</h1><p hidden>{OTHER}</p><script>'</p>'</script>{BODY}<ul><li><a href=/1>Next story</a>"
     f"<li><a href=/2>Earlier story</a></ul><noscript><p>{OTHER}</p></noscript></article><div><p>{OTHER * 5}</div>",
+    f"<div><div><h1>Flood</h1>{BODY}<div><h3>Comments (2)</h3><p>{OTHER * 9}<p>{OTHER}</div></div></div>"
+    f"<div><div><p>{OTHER}<p>{OTHER}<p>{OTHER}</div></div>",
 ]
 
 
-@pytest.mark.parametrize("page", LAYOUTS, ids=["landmarks", "bare", "wrapped", "table", "inline extras"])
+@pytest.mark.parametrize("page", LAYOUTS, ids=["landmarks", "bare", "wrapped", "table", "inline extras", "unnamed"])
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
 
