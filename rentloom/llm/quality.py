@@ -126,14 +126,15 @@ def _too_far(distance: str, limit: float, n_bins: Column, n_draws: Column) -> Co
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``. Sorting brings equal windows together; it is skipped if all windows differ."""
-    starts = F.when(F.col("n_words") >= REPEAT_WINDOW, F.sequence(F.lit(1), F.size("words") - (REPEAT_WINDOW - 1)))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, REPEAT_WINDOW)))
+    """Add ``n_repeat_words``. Sorting their 64-bit hashes brings equal windows together, if there are any."""
+    starts = F.when(F.col("n_words") >= REPEAT_WINDOW, F.sequence(F.lit(0), F.size("words") - REPEAT_WINDOW))
+    windows = F.transform(starts, lambda start: F.xxhash64(*[F.get("words", start + n) for n in range(REPEAT_WINDOW)]))
     placed = F.transform("windows", lambda window, start: F.struct(window.alias("window"), start.alias("start")))
     in_order = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(placed))
 
     def has_twin(entry: Column, n: Column) -> Column:
-        return entry["window"].isin(F.get("in_order", n - 1)["window"], F.get("in_order", n + 1)["window"])
+        before, after = (F.get("in_order", place)["window"] for place in (n - 1, n + 1))
+        return (entry["window"] == before) | (entry["window"] == after)
 
     def newly_covered(start: Column, n: Column) -> Column:
         return F.least(start - F.get("repeats", n - 1), F.lit(REPEAT_WINDOW))
@@ -145,6 +146,15 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     return computed_once(rows, n_repeat_words=covered.cast("long"))
 
 
+def _between_spaces(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
+def _is_common(word: Column) -> Column:
+    """Inside a lambda, searching one string is several times faster than searching an array of them."""
+    return (F.octet_length(word) <= F.col("longest_common")) & F.col("common_listing").contains(_between_spaces(word))
+
+
 def _judged(
     docs: DataFrame, rules: QualityRules, references: DataFrame | None, text_col: str, lang_col: str
 ) -> DataFrame:
@@ -153,13 +163,20 @@ def _judged(
     rows = set_aside(docs, text=text_of(text_col), lang=column(lang_col))
     rows = attach(rows, references, ["lang"], spread_by=["text"])
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
-    rows = computed_once(rows, words=words_of(F.col("text")), lines=lines, n_chars=F.length("text"))
+    rows = computed_once(
+        rows,
+        words=words_of(F.col("text")),
+        lines=lines,
+        n_chars=F.length("text"),
+        common_listing=_between_spaces(F.concat_ws(" ", "common_words")),
+        longest_common=F.array_max(F.transform("common_words", lambda word: F.octet_length(word))),
+    )
     rows = computed_once(
         rows,
         n_words=F.size("words").cast("long"),
         word_chars=F.length(F.concat_ws("", "words")).cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        common=F.filter("words", lambda word: F.array_contains("common_words", word)),
+        common=F.filter("words", _is_common),
     )
     rows = _with_class_counts(rows, (F.col("n_chars") - F.col("word_chars")).cast("int"))
 
