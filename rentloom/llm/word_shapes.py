@@ -15,12 +15,16 @@ from rentloom.llm.words import Words
 # A word's label depends on so many words to each side, within its line.
 REACH = 2
 # Words that announce or accompany personal data. Of all others, only the shape counts.
-CUE_WORDS = (
-    *("mr", "mrs", "ms", "dr", "prof", "herr", "frau", "mme", "sra", "name"),
-    *("street", "road", "avenue", "lane", "boulevard"),
-    *("phone", "tel", "call", "fax", "card", "ip", "version"),
-    *("token", "password", "secret", "key", "api_key", "bearer"),
-)
+_CUES = {
+    "title": ("mr", "mrs", "ms", "dr", "prof", "herr", "frau", "mme", "sra"),
+    "name": ("name",),
+    "street": ("street", "road", "avenue", "lane", "boulevard"),
+    "phone": ("phone", "tel", "call", "fax"),
+    "secret": ("token", "password", "secret", "key", "api_key", "bearer"),
+    "other": ("card", "ip", "version"),
+}
+_CUE_KINDS = {word: kind for kind, words in _CUES.items() for word in words}
+CUE_WORDS = tuple(_CUE_KINDS)
 
 # Characters outside ASCII count as lower-case letters.
 _CLASSES = bytes.maketrans(
@@ -32,12 +36,18 @@ _PUNCTUATION = frozenset(string.punctuation)
 
 
 def shape_features(shape: str, cue: int) -> list[str]:
-    """The features of a shape such as ``Xxxx.dd@xxx.xx,``. ``cue`` counts ``CUE_WORDS`` from 1, or is 0."""
+    """The features of a shape such as ``Xxxx.dd@xxx.xx,``. ``cue`` counts ``CUE_WORDS`` from 1, or is 0.
+
+    A cue word gives up its shape, or the model would learn to take every word that looks like "Mr." for a title.
+    """
+    if cue:
+        word = CUE_WORDS[cue - 1]
+        return ["any", f"cue={word}", f"kind={_CUE_KINDS[word]}", f"kind={_CUE_KINDS[word]} first={shape[0]}"]
     core = shape.strip(string.punctuation)
     short, n_digits = _RUN.sub(r"\1", core), core.count("d")
     features = [
         "any",
-        f"cue={CUE_WORDS[cue - 1] if cue else ''}",
+        "no cue",
         f"short={short[:10]}",
         f"ending={short[-4:]}",
         f"length={len(core).bit_length()}",
