@@ -132,7 +132,9 @@ def map_batches(
     return rows.mapInArrow(on_batches, fields)
 
 
-def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
+) -> DataFrame:
     """Call ``work`` on chunks of whole groups, which is far cheaper than a call for each of many tiny groups."""
 
     def on_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

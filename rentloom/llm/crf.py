@@ -97,7 +97,9 @@ class Crf:
             emissions = _emissions(np.tensordot(design, weights, 1), sequences.neighbours)
             errors, moves = expectations(emissions.astype(np.float64), transitions, sequences.bounds)
             errors[np.arange(len(labels)), labels] -= 1
-            by_type = [np.bincount(cell, errors.ravel(), len(design) * n_labels).reshape(-1, n_labels) for cell in cells]
+            by_type = [
+                np.bincount(cell, errors.ravel(), len(design) * n_labels).reshape(-1, n_labels) for cell in cells
+            ]
             slopes = np.tensordot(design.T, np.stack(by_type, axis=1, dtype=np.float32), 1), moves - seen_moves
             for values, slope, square in zip((weights, transitions), slopes, squares):
                 slope += penalty * values

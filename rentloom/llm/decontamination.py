@@ -43,9 +43,13 @@ class _ItemIndex:
             chosen = np.flatnonzero(lengths == length)
             n_windows = words.counts()[chosen] - length + 1
             windows = np.lib.stride_tricks.sliding_window_view(words.codes, length)
-            patterns, pattern_of = np.unique(windows[ranges(words.bounds[chosen], n_windows)], axis=0, return_inverse=True)
+            patterns, pattern_of = np.unique(
+                windows[ranges(words.bounds[chosen], n_windows)], axis=0, return_inverse=True
+            )
             pattern, item = np.divmod(np.unique(pattern_of * len(items) + np.repeat(chosen, n_windows)), len(items))
-            self.tables.append((PatternTable.of(patterns), np.searchsorted(pattern, np.arange(len(patterns) + 1)), item))
+            self.tables.append(
+                (PatternTable.of(patterns), np.searchsorted(pattern, np.arange(len(patterns) + 1)), item)
+            )
 
     def search(self, chunk: pa.StructArray) -> Columns:
         """Search a chunk of (text, spans found so far), and give all spans and the items found now."""
@@ -105,7 +109,9 @@ def _judged(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, text
     if rule.window_words < 1:
         raise ValueError("a window needs at least one word")
     nothing = F.array()
-    rows = set_aside(docs, text=text_of(text_col), hit_spans=nothing.cast(_SPANS), item_ids=nothing.cast("array<string>"))
+    rows = set_aside(
+        docs, text=text_of(text_col), hit_spans=nothing.cast(_SPANS), item_ids=nothing.cast("array<string>")
+    )
     for number, items in enumerate(_parts(benchmark)):
         # Storing the rows between passes keeps a single part in an executor's memory at a time.
         rows = _searched_for(materialize(rows) if number else rows, items, rule.window_words)

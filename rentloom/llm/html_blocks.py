@@ -66,7 +66,7 @@ class Page(HTMLParser):
         self._pieces: list[str] = []
         self._holders: set[Element] = set()
         self._link_chars = 0
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\ufeff"))
         # What is left of a page that was cut off inside a tag or a comment is not text.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.close()

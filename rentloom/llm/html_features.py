@@ -35,7 +35,8 @@ _FURNITURE_NAMES = frozenset(
 _COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply respond responses".split())
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _COMMENTS_HEADING = re.compile(
-    r"[\W\d]*((readers?'? )?(comments?|replies|responses)|leave a (comment|reply)|kommentare|commentaires|comentarios)[\W\d]*",
+    r"[\W\d]*((readers?'? )?(comments?|replies|responses)|leave a (comment|reply)"
+    r"|kommentare|commentaires|comentarios)[\W\d]*",
     re.IGNORECASE,
 )
 # Text counts this many times towards the densest container if that lies beside or under the page's top heading.

@@ -87,7 +87,7 @@ def with_repeated_passages(
     should be a stored table.
     """
     text, doc_id = text_of(text_col), column(id_col).cast("long")
-    texts = docs.select(text.alias("text"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash")).where("id IS NOT NULL")
+    texts = docs.select(text.alias("text"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash")).dropna()
     copies = copy_groups(materialize(texts.select(*_DOCUMENT, F.unhex(F.sha2("text", 256)).alias("digest"))))
     whole_texts = copies.selectExpr(*_DOCUMENT, "0L AS start", f"{2**31}L AS end", "id > first_id AS later")
     distinct_texts = join_few(texts, copies.where("id > first_id").select(*_DOCUMENT), _DOCUMENT, "left_anti")

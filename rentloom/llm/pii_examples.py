@@ -11,7 +11,11 @@ from rentloom.llm.word_shapes import CUE_WORDS
 # In a form, 9 is a digit, N a number up to 255, w a word, W a capitalised word, S a short one, U a word in capitals,
 # h a hexadecimal digit and k any letter or digit. Each kind has words that may precede it, and its forms.
 _PERSONAL = (
-    ("email", ("", "", "mail", "Contact:"), ("w@w.w", "w.w@w.w", "w.99@w9.w.w", "W_w9@w-w.w", "w+w@w.w.w", "U.99@U9.U.U")),
+    (
+        "email",
+        ("", "", "mail", "Contact:"),
+        ("w@w.w", "w.w@w.w", "w.99@w9.w.w", "W_w9@w-w.w", "w+w@w.w.w", "U.99@U9.U.U"),
+    ),
     ("ip", ("", "", "IP", "host"), ("N.N.N.N", "N.N.N.N", "N.N.N.N", "hhhh:hhh:hhhh:hh::hhhh:hhh")),
     ("card", ("", "", "card"), ("9" * 16, "9" * 16, "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999")),
     ("phone", ("", "", "call", "Tel."), ("+9 (999) 999-9999", "(999) 999-9999", "999-999-9999", "+99 99 9999 9999")),

@@ -62,7 +62,7 @@ def _total(values: Column) -> Column:
 
 
 def _with_class_counts(rows: DataFrame, n_blanks: Column) -> DataFrame:
-    """Add ``class_counts``. One pass removes the bulk of the text, and the small classes are counted in the ``rest``."""
+    """Add ``class_counts``. One pass removes the bulk of the text; the small classes are counted in the ``rest``."""
     rows = computed_once(rows, rest=F.regexp_replace("text", f"{_BLANKS_AND_OTHER_LETTERS}+", ""), n_blanks=n_blanks)
     rows = computed_once(rows, minor=F.array(*[_count_of("rest", characters) for characters in _MINOR_CLASSES]))
     symbols = F.length("rest") - _total(F.col("minor")).cast("int")
@@ -89,7 +89,9 @@ def language_references(
         .select("lang", F.transform("steps", lambda step: step / _total(F.col("steps"))).alias("class_shares"))
     )
 
-    counts = materialize(texts.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count())
+    counts = materialize(
+        texts.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    )
     # Spark trims every task's words to the first few before it brings a language together.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = (

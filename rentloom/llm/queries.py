@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentloom.llm import decontamination, html_extraction, jaccard, kneser_ney, licenses, passages, pii, quality, sharding
+from rentloom.llm import (
+    decontamination,
+    html_extraction,
+    jaccard,
+    kneser_ney,
+    licenses,
+    passages,
+    pii,
+    quality,
+    sharding,
+)
 from rentloom.llm.inputs import read_benchmark, read_documents, read_pages
 from rentloom.llm.piece_digests import with_round_trip
 from rentloom.llm.pieces import Tokenizer

@@ -10,7 +10,8 @@ def _windows(table: str, key: str, width: str) -> str:
     """Rows of (key, start from 0, width, phrase) for a table with a list ``words``."""
     return f"""
         SELECT {key}, {width} AS width, unnest(range(len(words) - {width} + 1)) AS start,
-            unnest([array_to_string(words[n + 1 : n + {width}], ' ') FOR n IN range(len(words) - {width} + 1)]) AS phrase
+            unnest([array_to_string(words[n + 1 : n + {width}], ' ')
+                FOR n IN range(len(words) - {width} + 1)]) AS phrase
         FROM {table} WHERE {width} > 0"""
 
 
@@ -29,12 +30,14 @@ FROM docs LEFT JOIN places USING (doc_id) GROUP BY doc_id
 
 QUALITY_COUNTS = f"""
 WITH docs AS MATERIALIZED (
-    SELECT doc_id, regexp_extract_all({_TEXT}, {_WORD}) AS words, len(regexp_extract_all({_TEXT}, '[#*$%&|<>]')) AS n_symbols,
+    SELECT doc_id, regexp_extract_all({_TEXT}, {_WORD}) AS words,
+        len(regexp_extract_all({_TEXT}, '[#*$%&|<>]')) AS n_symbols,
         [line FOR line IN string_split({_TEXT}, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents),
 repeated AS (SELECT * FROM ({_windows("docs", "doc_id", "5")}) QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
 covered AS (
-    SELECT doc_id, count(DISTINCT place) AS n FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM repeated)
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM repeated)
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
@@ -45,7 +48,8 @@ FROM docs LEFT JOIN covered USING (doc_id)
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS MATERIALIZED (SELECT doc_id, {_BARE_WORDS} AS words FROM documents),
 items AS MATERIALIZED (SELECT item_id::VARCHAR AS item_id, {_BARE_WORDS} AS words FROM benchmark),
-windows AS MATERIALIZED (SELECT item_id, width AS n_words, phrase FROM ({_windows("items", "item_id", "least(len(words), 13)")})),
+windows AS MATERIALIZED (
+    SELECT item_id, width AS n_words, phrase FROM ({_windows("items", "item_id", "least(len(words), 13)")})),
 hits AS (
     SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
     FROM ({_windows("docs, (SELECT DISTINCT n_words FROM windows)", "doc_id", "n_words")}) JOIN windows USING (phrase))
@@ -59,7 +63,8 @@ JACCARD_COMPONENTS = f"""
 WITH RECURSIVE docs AS MATERIALIZED (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents),
 shingles AS MATERIALIZED (SELECT DISTINCT doc_id, phrase FROM ({_windows("docs", "doc_id", "least(len(words), 5)")})),
 sizes AS MATERIALIZED (SELECT doc_id, count(phrase) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (phrase) GROUP BY ALL),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (phrase) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared.n >= 80 * (x.n + y.n - shared.n)),

@@ -43,8 +43,8 @@ def _anchors(words: Words, rule: PassageRule) -> tuple[np.ndarray, ...]:
     windows = np.flatnonzero(owners[: len(lowest)] == owners[rule.min_words - 1 :])
     chosen = (lowest[windows] & _PLACE_MASK).astype(np.int64)
     bounds = run_bounds(chosen)
-    places = chosen[bounds[:-1]]
-    return owners[places], seeds[places].view(np.int64), places, windows[bounds[:-1]], windows[bounds[1:] - 1] + rule.min_words
+    places, firsts, lasts = chosen[bounds[:-1]], windows[bounds[:-1]], windows[bounds[1:] - 1]
+    return owners[places], seeds[places].view(np.int64), places, firsts, lasts + rule.min_words
 
 
 def seed_counts(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
@@ -67,7 +67,9 @@ def contexts(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     wanted = dict(zip(zip(listed_owners, listed_seeds), slices))
     owners, seeds, places, firsts, ends = _anchors(words, rule)
     byte_ends = words.starts[ends - 1] + words.lengths[ends - 1]
-    anchors = np.column_stack([owners, seeds, places - firsts, firsts - words.bounds[owners], words.starts[firsts], byte_ends])
+    anchors = np.column_stack(
+        [owners, seeds, places - firsts, firsts - words.bounds[owners], words.starts[firsts], byte_ends]
+    )
     starts: dict[tuple, list[int]] = {}
     for owner, seed, lead, start, first_byte, end_byte in anchors.tolist():
         if n_slices := wanted.get((owner, seed)):
@@ -104,7 +106,9 @@ class _SortedSuffixes:
         return classes
 
 
-def _marks(ids: np.ndarray, text_hashes: np.ndarray, later: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
+def _marks(
+    ids: np.ndarray, text_hashes: np.ndarray, later: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> Columns:
     """Spans that occur elsewhere too, and for ``later`` ones also earlier, united within each document."""
     order = np.lexsort((later, text_hashes, ids))
     bounds = run_bounds(ids[order], text_hashes[order], later[order])

@@ -11,7 +11,9 @@ def _corpus_folder(spark, folder, texts, items, pages) -> str:
         folder,
         documents=documents(spark, texts),
         benchmark=constant_rows(spark, list(enumerate(items)), "item_id long, text string"),
-        pages=constant_rows(spark, [(n, None, html) for n, html in enumerate(pages)], "page_id long, url string, html string"),
+        pages=constant_rows(
+            spark, [(n, None, html) for n, html in enumerate(pages)], "page_id long, url string, html string"
+        ),
     )
 
 

@@ -18,7 +18,9 @@ def test_the_search_equals_a_scan_of_every_position(length, alphabet):
     random = np.random.default_rng(length)
     words = random.integers(-1, alphabet, 3000).astype(np.int32)
     windows = np.lib.stride_tricks.sliding_window_view(words, length)
-    patterns = np.unique(np.vstack([windows[[0, -1]], random.choice(windows, 30), random.integers(0, alphabet, (9, length))]), axis=0)
+    patterns = np.unique(
+        np.vstack([windows[[0, -1]], random.choice(windows, 30), random.integers(0, alphabet, (9, length))]), axis=0
+    )
     expected = np.argwhere((windows[:, None] == patterns).all(axis=2))
     assert sorted(zip(*PatternTable.of(patterns).search(words))) == list(map(tuple, expected))
 

@@ -19,7 +19,11 @@ def shingles(text, width):
 def all_pairs(texts, similarity):
     sets = [shingles(text, similarity.shingle_words) for text in texts]
     sizes = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2)}
-    return {pair: (shared, union) for pair, (shared, union) in sizes.items() if shared and 100 * shared >= similarity.percent * union}
+    return {
+        pair: (shared, union)
+        for pair, (shared, union) in sizes.items()
+        if shared and 100 * shared >= similarity.percent * union
+    }
 
 
 def smallest_reachable(nodes, links):
@@ -67,7 +71,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = with_clashes(documents(spark, texts, ids), "component_id", "stays")
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=str) == sorted([rows[n] for n in (1, 3, 4, 5, 6, 7)], key=str)
+    assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=str) == sorted(
+        [rows[n] for n in (1, 3, 4, 5, 6, 7)], key=str
+    )
 
 
 def test_bitmaps_never_differ_more_than_their_sets():

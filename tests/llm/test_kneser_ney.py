@@ -76,7 +76,9 @@ def test_a_stored_model_prefers_held_out_text_to_its_shuffle(spark, tmp_path):
     with pytest.raises(FileExistsError):
         kneser_ney.train(documents(spark, training), model_dir=str(tmp_path / "a model"))
     docs = with_clashes(documents(spark, [held_out, " ".join(random.sample(split(held_out), 80))]), "score")
-    natural, shuffled = sorted(kneser_ney.with_perplexity(docs, kneser_ney.load(spark, str(tmp_path / "a model"))).collect())
+    natural, shuffled = sorted(
+        kneser_ney.with_perplexity(docs, kneser_ney.load(spark, str(tmp_path / "a model"))).collect()
+    )
     assert natural.score > natural.base_score == pytest.approx(shuffled.base_score)
     assert 5 * natural.perplexity < shuffled.perplexity
 

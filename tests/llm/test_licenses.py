@@ -34,7 +34,9 @@ def test_the_best_notice_of_each_family_labels_a_text(spark):
         "all " + "other " * 20 + "rights " + "other " * 20 + "reserved": [],
         "": [],
     }
-    docs = with_clashes(documents(spark, [*labelled, None, "All rights reserved."], [None, 1, 1, 2, 3, None]), "known", "notices")
+    docs = with_clashes(
+        documents(spark, [*labelled, None, "All rights reserved."], [None, 1, 1, 2, 3, None]), "known", "notices"
+    )
     rows = licenses.scan_licenses(docs.union(docs)).collect()
     found = sorted([notice.label for notice in row.notices] for row in rows)
     assert found == sorted([*labelled.values(), [], ["all-rights-reserved"]] * 2)

@@ -27,7 +27,11 @@ def assert_equals_brute_force(spark, texts, rule):
     for row, text, repeated, removed in zip(rows, texts, *brute_force(texts, rule.min_words), strict=True):
         assert [n for span in row.repeated_spans for n in range(*span)] == sorted(repeated)
         assert [n for span in row.removed_spans for n in range(*span)] == sorted(removed)
-        assert (row.n_words, row.n_repeated_words, row.n_removed_words) == (len(split(text)), len(repeated), len(removed))
+        assert (row.n_words, row.n_repeated_words, row.n_removed_words) == (
+            len(split(text)),
+            len(repeated),
+            len(removed),
+        )
         assert split(row.deduplicated) == [word for n, word in enumerate(split(text)) if n not in removed]
         assert removed or row.deduplicated == (text or "")
 
@@ -36,7 +40,10 @@ def test_passages_equal_brute_force_when_seeds_are_sliced(spark, as_on_cluster,
     monkeypatch.setattr(passages, "SLICE_SUFFIXES", 7)
     random = Random(4)
     shared, base = [prose(random, n) for n in (49, 50, 51, 90)], prose(random, 300)
-    texts = [prose(random, random.randint(0, 60)) + random.choice(shared) + prose(random, random.randint(0, 60)) for _ in range(120)]
+    texts = [
+        prose(random, random.randint(0, 60)) + random.choice(shared) + prose(random, random.randint(0, 60))
+        for _ in range(120)
+    ]
     texts += [edited(random, base, random.randint(0, 6)) for _ in range(30)]
     texts += [prose(random, 7) * 30, prose(random, 20_000), ["la"] * 50, ["short", "copy"], ["short", "copy"]]
     assert_equals_brute_force(spark, [*ODD_TEXTS, *map(" ".join, texts)], PassageRule())
@@ -49,7 +56,9 @@ def test_matches_that_sorted_neighbours_hide_are_found(spark, rule):
 
 
 def test_odd_ids_and_clashing_columns(spark):
-    ids, texts = zip((1, "a b c d"), (1, "a b c d"), (None, "a b c"), (2, " x\na  b c\n y "), (3, "p q r"), (3, "p q r s"))
+    ids, texts = zip(
+        (1, "a b c d"), (1, "a b c d"), (None, "a b c"), (2, " x\na  b c\n y "), (3, "p q r"), (3, "p q r s")
+    )
     docs = with_clashes(documents(spark, texts, ids), "N_Words", "marks", "cut")
     rows = passages.with_repeated_passages(docs, PassageRule(3, 2)).orderBy("doc_id", "text").collect()
     assert [row.deduplicated for row in rows[:4]] == ["a b c", "a b c d", "a b c d", " x\ny "]

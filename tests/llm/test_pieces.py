@@ -14,7 +14,17 @@ from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
 MODEL = Path(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL).read_bytes()
 # Ligatures, wide and half-width forms, combining marks, controls, the space mark itself and names of special ids.
-PARTS = [*"ﬁ㍿Ａｶﾞẹ́¨\x01\x00\t\n　​▁😀𠀋각1", " ", " ", "   ", "the", "ing", "<s>", "<0x41>", "가"]
+PARTS = [
+    *"ﬁ㍿Ａｶﾞe\u0301\u0323¨\x01\x00\t\n\u3000\u200b▁😀𠀋각1",
+    " ",
+    " ",
+    "   ",
+    "the",
+    "ing",
+    "<s>",
+    "<0x41>",
+    "\u1100\u1161",
+]
 
 
 def with_character_map(model: bytes, remove_extra_spaces: bool) -> bytes:

@@ -33,7 +33,12 @@ def plain_spans(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(digits(match))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
-    return [(kind, *match.span()) for kind, (form, valid) in rules.items() for match in re.finditer(form, text) if valid(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (form, valid) in rules.items()
+        for match in re.finditer(form, text)
+        if valid(match[0])
+    ]
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
@@ -52,7 +57,9 @@ def test_viterbi_and_expectations_equal_enumeration():
     best, marginals, moves = [], np.zeros((11, 3)), np.zeros((3, 3))
     for first, end in zip(bounds, bounds[1:]):
         paths = np.array(list(product(range(3), repeat=end - first)))
-        weights = np.exp(emissions[np.arange(first, end), paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        weights = np.exp(
+            emissions[np.arange(first, end), paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        )
         best += list(paths[weights.argmax()])
         for path, share in zip(paths, weights / weights.sum()):
             marginals[np.arange(first, end), path] += share
@@ -74,7 +81,8 @@ def test_plain_prose_is_left_alone(spark, tagger, sample_dir):
 
 
 def test_redaction_of_odd_rows(spark, tagger):
-    text = 'é😀 ask Dr. Ana Example, at (555) 010-0199 or ana@example.org, in 2021.\ntoken = "0a1b2c3d4e5f6a7b8c9d0e1f2a3b4c5d" ok'
+    text = 'é😀 ask Dr. Ana Example, at (555) 010-0199 or ana@example.org, in 2021.\n'
+    text += 'token = "0a1b2c3d4e5f6a7b8c9d0e1f2a3b4c5d" ok'
     docs = with_clashes(documents(spark, [text, text, *ODD_TEXTS], [0, 0, *range(1, 11)]), "pii_spans")
     redacted = pii.redact(docs, tagger)
     expected = 'é😀 ask Dr. [PERSON], at [PHONE] or [EMAIL], in 2021.\ntoken = "[SECRET]" ok'
@@ -89,7 +97,9 @@ def test_a_tagger_without_examples_finds_the_patterns(spark):
 
 
 def test_the_report_orders_spans_by_kind_and_counts_code_points(spark, tmp_path):
-    folder = data_folder(tmp_path, documents=documents(spark, ["😀 192.0.2.1 and a@example.org or 1234567812345678 too"]))
+    folder = data_folder(
+        tmp_path, documents=documents(spark, ["😀 192.0.2.1 and a@example.org or 1234567812345678 too"])
+    )
     row = queries.personal_data(spark, folder).first()
     assert row[1:6] == (1, 1, 0, 0, sha256(b"email:16:29,ip:2:11").hexdigest())
     assert row.spans == "email:16:29,ip:2:11,card:33:49"

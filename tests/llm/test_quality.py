@@ -19,7 +19,9 @@ def test_distances_and_guards_by_hand(spark):
     schema = "lang string, class_shares array<double>, common_words array<string>, word_shares array<double>"
     references = constant_rows(spark, [("en", classes, ["the", "of"], words)], schema)
     rules = quality.QualityRules(min_words=2, min_histogram_chars=10, min_histogram_words=4)
-    judged, guarded = quality.with_quality(documents(spark, ["the Éé 12, the # 日", "## ##"]), rules, references).collect()
+    judged, guarded = quality.with_quality(
+        documents(spark, ["the Éé 12, the # 日", "## ##"]), rules, references
+    ).collect()
     assert judged.char_distance == pytest.approx(distance([1, 2, 1, 1, 5, 8], classes))
     assert judged.word_distance == pytest.approx(distance([2, 0, 4], words))
     assert (guarded.char_distance, guarded.word_distance, guarded.kept) == (None, None, True)
@@ -28,16 +30,22 @@ def test_distances_and_guards_by_hand(spark):
 def test_junk_that_passes_the_counts_is_dropped_unless_its_language_is_unknown(spark):
     random = Random(10)
     good = [" ".join(prose(random, random.randint(12, 300))) for _ in range(40)]
-    junk = ["### ".join(prose(random, 90)), " ".join(prose(random, 90)).upper(), " ".join(word for word in prose(random, 200) if len(word) > 3)]
+    junk = [
+        "### ".join(prose(random, 90)),
+        " ".join(prose(random, 90)).upper(),
+        " ".join(word for word in prose(random, 200) if len(word) > 3),
+    ]
     docs = documents(spark, [*good, good[0], *junk, None]).selectExpr("doc_id", "text", "string(NULL) AS lang")
     docs = with_clashes(docs.union(documents(spark, junk[:1]).select("doc_id", "text", "lang")), "kept", "rest")
     kept = quality.drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.text, row.kept) for row in kept.collect()) == sorted((text, "mine") for text in [*good, good[0], junk[0]])
+    assert sorted((row.text, row.kept) for row in kept.collect()) == sorted(
+        (text, "mine") for text in [*good, good[0], junk[0]]
+    )
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir, as_on_cluster):
     docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
-    rows = quality.with_quality(docs).where("NOT base_failed").join(labels, "doc_id").select("quality", "kept").collect()
+    rows = quality.with_quality(docs).where("NOT base_failed").join(labels, "doc_id").collect()
     good, bad = ([row.kept for row in rows if row.quality == label] for label in (1, 0))
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.1 * len(bad)

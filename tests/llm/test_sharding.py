@@ -35,7 +35,8 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark):
 def test_repeated_rows_and_null_ids_get_slots_of_their_own(spark):
     docs = with_clashes(documents(spark, ["a", "a", None, "b", "b"], [1, 1, None, None, 2]), "Shard", "rank", "_slice")
     rows = sharding.with_shards(docs.selectExpr("*", "map(1, 2) AS extra")).collect()
-    assert len({row.shard for row in rows}) == 5 and {(row.slot, row.rank, row["_slice"]) for row in rows} == {(0, "mine", "mine")}
+    assert len({row.shard for row in rows}) == 5
+    assert {(row.slot, row.rank, row["_slice"]) for row in rows} == {(0, "mine", "mine")}
 
 
 def test_written_shards_are_in_slot_order(spark, tmp_path, as_on_cluster):
@@ -48,4 +49,9 @@ def test_written_shards_are_in_slot_order(spark, tmp_path, as_on_cluster):
 def test_the_manifest_measures_bytes(spark, odd_corpus):
     for row, text in zip(sorted(queries.stratified_shards(spark, odd_corpus).collect()), ODD_TEXTS):
         content = (text or "").encode()
-        assert (row.size, row.text_crc32, row.law, row.grown_shard) == (len(content) + 1, zlib.crc32(content), "rows", None)
+        assert (row.size, row.text_crc32, row.law, row.grown_shard) == (
+            len(content) + 1,
+            zlib.crc32(content),
+            "rows",
+            None,
+        )
