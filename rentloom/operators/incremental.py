@@ -59,7 +59,9 @@ def delivery_name(table: KeyedTable, listings: DataFrame, months: Months) -> str
     if clashes := [str(other) for other in merged if other != months and other.overlaps(months)]:
         raise ValueError(f"the months {months} overlap the merged months {', '.join(clashes)}")
     ranges = list(dict.fromkeys([*merged, months]))
-    digests = listings.agg(*[F.hex(F.bit_xor(F.when(own.holds(), F.xxhash64(*listings.columns)))) for own in ranges]).first()
+    digests = listings.agg(
+        *[F.hex(F.bit_xor(F.when(own.holds(), F.xxhash64(*listings.columns)))) for own in ranges]
+    ).first()
     names = {own: f"{own} {digest}" for own, digest in zip(ranges, digests) if digest}
     if changed := [str(own) for own, name in names.items() if merged.get(own, name) != name]:
         raise ValueError(f"the listings of {', '.join(changed)} have changed since they were merged; build a new table")

@@ -37,7 +37,9 @@ def rent_fixes(listings: DataFrame, rules: DataFrame) -> DataFrame:
     counted = listings.groupBy("building_id", "money_room").agg(F.count("*").alias("n_rows"))
     rents = _kept(counted).join(triggers, "building_id", "semi")
     changed = _run_rules(rents, triggers).where("NOT money_room <=> raw_money_room")
-    return materialize(changed.selectExpr(*_FIX_KEYS, "money_room AS _fixed", "money_room IS NULL AS _dropped", "n_rows"))
+    return materialize(
+        changed.selectExpr(*_FIX_KEYS, "money_room AS _fixed", "money_room IS NULL AS _dropped", "n_rows")
+    )
 
 
 def apply_rent_fixes(listings: DataFrame, fixes: DataFrame) -> DataFrame:

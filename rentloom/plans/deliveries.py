@@ -25,7 +25,17 @@ MAIN_BUILDING_FEATURES = (
     "distance_price_point_1",
 )
 # The stored columns that decide a listing's label and its cell.
-_LABEL_INPUTS = ("listing_id", "target_ym", "building_id", "money_room", "unit_area", "house_area", "floor_plan_code", "lon", "lat")
+_LABEL_INPUTS = (
+    "listing_id",
+    "target_ym",
+    "building_id",
+    "money_room",
+    "unit_area",
+    "house_area",
+    "floor_plan_code",
+    "lon",
+    "lat",
+)
 
 
 def encoding_table_merge(

@@ -58,7 +58,9 @@ def test_feature_table(
 def leave_one_out_mean(spark: SparkSession, data_dir: str, target: str = RENT) -> DataFrame:
     """Give each listing its building's mean training rent, or that of another target, without the listing's own."""
     prepare = correct_rents if target == RENT else label_listings
-    train, test = with_building_means(prepare(*read_train_and_rules(spark, data_dir)), read_test(spark, data_dir), target)
+    train, test = with_building_means(
+        prepare(*read_train_and_rules(spark, data_dir)), read_test(spark, data_dir), target
+    )
     columns = ["listing_id", "building_id", mean_column(target)]
     return stack_sources(train=train.select(columns), test=test.select(columns))
 

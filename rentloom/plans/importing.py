@@ -96,9 +96,8 @@ def _import_listings(
     listing_id = F.col(key) if key == "index" else F.coalesce(key, "row_no")
     imported = [name for name in schema.names if name != "listing_id"]
     numbered = raw_files.with_row_numbers(rows, numbers, "row_no")
-    stored = _store(
-        numbered.select(listing_id.alias("listing_id"), *imported, "file_no", "record_no", "bad_values"), output_dir, table
-    )
+    columns = [listing_id.alias("listing_id"), *imported, "file_no", "record_no", "bad_values"]
+    stored = _store(numbered.select(columns), output_dir, table)
     records = stored.selectExpr(
         "*",
         f"{RENT if RENT in imported else 'bigint(NULL)'} AS yen",
@@ -110,7 +109,9 @@ def _import_listings(
 
 def _import_land(spark: SparkSession, path: str, table: str, numbers: Mapping[str, int], output_dir: str) -> _Imported:
     features = raw_files.with_row_numbers(geojson_features(spark, path), numbers, "feature_no")
-    points = parse_land_features(features.withColumn("text", F.col("feature")), PRICE_PROPERTIES[table.removeprefix("land_")])
+    points = parse_land_features(
+        features.withColumn("text", F.col("feature")), PRICE_PROPERTIES[table.removeprefix("land_")]
+    )
     columns = ["feature_no", "text AS feature", "price", "lon", "lat", "file_no", "record_no"]
     return _Imported(_store(points.selectExpr(columns), output_dir, table).withColumnRenamed("price", "yen"))
 
@@ -137,7 +138,9 @@ def import_raw_files(
 
     with small_methods(spark):
         kept = {table: f"{data_dir}/{source}" for source, table in KEPT_FILES.items() if source in found}
-        checked = concurrently(spark, [partial(_read_kept_file, spark, path, table, lossless) for table, path in kept.items()])
+        checked = concurrently(
+            spark, [partial(_read_kept_file, spark, path, table, lossless) for table, path in kept.items()]
+        )
         concurrently(spark, [partial(_store, rows, output_dir, table) for table, rows in zip(kept, checked)])
         feeds = concurrently(spark, [partial(import_feed, source) for source in FEEDS if source in found])
 
@@ -168,4 +171,6 @@ def import_raw_files(
         if strict:
             raise ValueError(summary)
         log.warning(summary)
-    return records.unionByName(reports["unusable_files"].selectExpr("file_no", "0L AS record_no"), allowMissingColumns=True)
+    return records.unionByName(
+        reports["unusable_files"].selectExpr("file_no", "0L AS record_no"), allowMissingColumns=True
+    )

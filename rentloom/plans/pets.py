@@ -178,7 +178,9 @@ def pet_effect_sensitivity(
         raise ValueError(f"give some clip bounds, and class weightings out of {', '.join(CLASS_WEIGHTINGS)}")
     study = roles.read(spark, data_dir)
     tables = [
-        _sensitivity(with_propensity(study, CLASS_WEIGHTINGS[name]), clip_bounds).select(F.lit(name).alias("class_weighting"), "*")
+        _sensitivity(with_propensity(study, CLASS_WEIGHTINGS[name]), clip_bounds).select(
+            F.lit(name).alias("class_weighting"), "*"
+        )
         for name in class_weightings
     ]
     return reduce(DataFrame.union, tables)

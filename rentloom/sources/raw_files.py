@@ -36,7 +36,8 @@ def _typed(text: str, data_type: DataType, lossless: bool = False) -> str:
         return f"try_cast(regexp_extract({text}, r'{_WHOLE_NUMBER}') AS BIGINT)"
     if isinstance(data_type, DoubleType):
         number = f"try_cast({text} AS DOUBLE)"
-        return number if lossless else f"if({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
+        is_plain = f"{text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf')"
+        return number if lossless else f"if({is_plain}, {number}, NULL)"
     return text
 
 
@@ -45,6 +46,12 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
+def _place_in_header(name: str) -> str:
+    """SQL for a column's place from 1 in the array ``names``, under its own or its published name; 0 if absent."""
+    own, published = text_literal(name), text_literal(PUBLISHED_HEADERS.get(name, name))
+    return f"greatest(array_position(names, {own}), array_position(names, {published}))"
+
+
 def read_csv_table(
     spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = (), lossless: bool = False
 ) -> CsvTable:
@@ -55,10 +62,7 @@ def read_csv_table(
     gives no rows. ``lossless`` is for exported tables: quoted empty text, NaN and infinities stay what they are.
     """
     records = csv_records(spark, path)
-    places = ", ".join(
-        f"greatest({', '.join(f'array_position(names, {text_literal(header)})' for header in (name, PUBLISHED_HEADERS.get(name, name)))})"
-        for name in schema.names
-    )
+    places = ", ".join(map(_place_in_header, schema.names))
     required = ", ".join("NULL" if name in optional else text_literal(name) for name in schema.names)
     headers = materialize(
         records.where("record_no = 0")
@@ -73,16 +77,23 @@ def read_csv_table(
     usable = headers.where("size(missing_columns) = 0")
     texts = F.transform(F.transform("places", lambda place: F.get("fields", place - 1)), content)
     rows = attach(records.where("record_no > 0"), usable, ["file_name"], how="inner", spread_by=["record_no"])
-    typed = [f"{_typed(f'texts[{n}]', field.dataType, lossless)} AS {quoted(field.name)}" for n, field in enumerate(schema)]
+    typed = [
+        f"{_typed(f'texts[{n}]', field.dataType, lossless)} AS {quoted(field.name)}" for n, field in enumerate(schema)
+    ]
     faults = [
         f"if(texts[{n}] != '' AND {quoted(field.name)} IS NULL, struct({text_literal(field.name)}, texts[{n}]), NULL)"
         for n, field in enumerate(schema)
         if not isinstance(field.dataType, StringType)
     ]
     faults.append("if(size(fields) != n_fields, struct(string(NULL), array_join(fields, ',')), NULL)")
-    bad_values = F.expr(f"array_compact(array({', '.join(faults)}))").cast("array<struct<column_name: string, raw_text: string>>")
+    bad_values = F.expr(f"array_compact(array({', '.join(faults)}))").cast(
+        "array<struct<column_name: string, raw_text: string>>"
+    )
     rows = rows.withColumn("texts", texts).selectExpr("*", *typed).withColumn("bad_values", bad_values)
-    return CsvTable(rows.select(*schema.names, "file_name", "record_no", "bad_values"), headers.select("file_name", "missing_columns"))
+    return CsvTable(
+        rows.select(*schema.names, "file_name", "record_no", "bad_values"),
+        headers.select("file_name", "missing_columns"),
+    )
 
 
 def read_strict_csv(spark: SparkSession, path: str, schema: StructType, lossless: bool = False) -> DataFrame:
@@ -91,7 +102,9 @@ def read_strict_csv(spark: SparkSession, path: str, schema: StructType, lossless
     if header := headers.where("size(missing_columns) > 0").first():
         raise ValueError(f"{header.file_name} lacks the columns {', '.join(header.missing_columns)}")
     if row := rows.select("file_name", "record_no", F.inline("bad_values")).first():
-        raise ValueError(f"{row.file_name}, record {row.record_no}: cannot read {row.raw_text!r} as {row.column_name or 'a record'}")
+        raise ValueError(
+            f"{row.file_name}, record {row.record_no}: cannot read {row.raw_text!r} as {row.column_name or 'a record'}"
+        )
     return rows.select(schema.names)
 
 
@@ -101,7 +114,9 @@ def with_row_numbers(rows: DataFrame, file_numbers: Mapping[str, int], name: str
     sizes = rows.groupBy("file_name").agg(F.count("*").alias("n_rows")).join(numbers, "file_name")
     sizes = sizes.selectExpr("*", "0 AS whole", f"file_no div {_FILES_PER_BLOCK} AS block")
     sizes = materialize(total_before(sizes, F.col("n_rows"), name, group="whole", block="block", place="file_no"))
-    placed = attach(rows, sizes.select("file_name", "file_no", name), ["file_name"], spread_by=["record_no"], key_sizes=sizes)
+    placed = attach(
+        rows, sizes.select("file_name", "file_no", name), ["file_name"], spread_by=["record_no"], key_sizes=sizes
+    )
     return placed.withColumn(name, F.col(name) + F.col("record_no") - 1).drop("file_name")
 
 

@@ -99,7 +99,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         part = f"parts/{uuid.uuid4().hex}"
-        rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket").write.parquet(f"{self.folder}/{part}")
+        by_bucket = rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
+        by_bucket.write.parquet(f"{self.folder}/{part}")
         return part
 
     def _commit(self, schema: StructType, parts: list[str], deliveries: list[str]) -> None:

@@ -57,7 +57,7 @@ def _points(content: str, price: str) -> list[tuple]:
 
 
 def plain_records(file_no: int, dataset: str, content: str) -> list[tuple]:
-    content, records = content.removeprefix("﻿"), []
+    content, records = content.removeprefix("\ufeff"), []
     if dataset in OWN_COLUMNS:
         records = _listings(content, OWN_COLUMNS[dataset])
     elif dataset in PRICE_PROPERTIES:

@@ -166,7 +166,9 @@ def test_sensitivity_agrees_with_pandas_and_with_the_single_studies(spark, sampl
 
 @pytest.mark.parametrize("n_units", [0, 9])
 def test_sensitivity_with_an_empty_arm_gives_only_the_bounds(spark, tmp_path, n_units):
-    folder = write_tables(tmp_path, pet_study=[{**row, "pet_allowed": 1} for row in study_rows(random.Random(3), n_units)])
+    folder = write_tables(
+        tmp_path, pet_study=[{**row, "pet_allowed": 1} for row in study_rows(random.Random(3), n_units)]
+    )
     rows = pets.pet_effect_sensitivity(spark, folder, class_weightings=["none"], clip_bounds=[(0.2, 0.8)]).collect()
     assert rows == [("none", 0.2, 0.8, *[None] * 6)]
 

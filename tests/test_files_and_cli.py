@@ -97,8 +97,14 @@ def test_options_reach_the_job_and_its_result_is_stored(spark, awkward_dir, tmp_
     ("command", "expected"),
     [
         ("batch_rent_scoring --methods categorical deep:0.1:4", {"methods": [CATEGORICAL, Method("deep", 0.1, 4)]}),
-        ("rent_submission_job --null-share 0.4 --partitions 9", {"rules": FeatureRules(null_share=0.4), "budget": Budget(partitions=9)}),
-        ("model_experiment_job --trials a:deep:0.1:2:money_room", {"trials": [Trial("a", "deep", 0.1, 2, "money_room")]}),
+        (
+            "rent_submission_job --null-share 0.4 --partitions 9",
+            {"rules": FeatureRules(null_share=0.4), "budget": Budget(partitions=9)},
+        ),
+        (
+            "model_experiment_job --trials a:deep:0.1:2:money_room",
+            {"trials": [Trial("a", "deep", 0.1, 2, "money_room")]},
+        ),
         ("encoding_table_merge --months 202201..202203 202204", {"months": [Months(202201, 202203), Months(202204)]}),
         ("pet_weighting_study --no-balanced --clip 0.1:0.9", {"balanced": False, "clip": (0.1, 0.9)}),
     ],

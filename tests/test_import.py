@@ -19,27 +19,40 @@ def listing_file(draw, names, n_records, **dialect):
     names, text = draw.sample(names, len(names)), io.StringIO()
     writer = csv.writer(text, **dialect)
     writer.writerow(names)
-    writer.writerows([draw.choice(TEXTS if SHARED_COLUMNS.get(name) == "string" else NUMBERS) for name in names] for _ in range(n_records))
+    writer.writerows(
+        [draw.choice(TEXTS if SHARED_COLUMNS.get(name) == "string" else NUMBERS) for name in names]
+        for _ in range(n_records)
+    )
     return text.getvalue()
 
 
 def published_files():
     draw, train = random.Random(0), ["money_room", "staff_memo", *SHARED_COLUMNS]
     features = [
-        {"properties": {"L01_006": n, "L02_006": -n, "note": draw.choice(TEXTS)}, "geometry": draw.choice([None, {"coordinates": [139.5, n]}]), "type": "Feature"}
+        {
+            "properties": {"L01_006": n, "L02_006": -n, "note": draw.choice(TEXTS)},
+            "geometry": draw.choice([None, {"coordinates": [139.5, n]}]),
+            "type": "Feature",
+        }
         for n in range(400)
     ]
     lines = list(map(json.dumps, features))
-    collection = {"crs": {"properties": {"name": "x"}}, "bbox": [1, 2], "features": features, "type": "FeatureCollection", "z": {}}
+    collection = {
+        "crs": {"properties": {"name": "x"}},
+        "bbox": [1, 2],
+        "features": features,
+        "type": "FeatureCollection",
+        "z": {},
+    }
     return [
-        ("train", "﻿" + listing_file(draw, train, 120, quoting=csv.QUOTE_ALL)),
+        ("train", "\ufeff" + listing_file(draw, train, 120, quoting=csv.QUOTE_ALL)),
         ("train", listing_file(draw, train, 40, lineterminator="\n")[:-1]),
         ("train", listing_file(draw, train[:-1], 2)),
         ("train", listing_file(draw, train, 0)),
         ("train", ""),
         ("test", listing_file(draw, ["index", *SHARED_COLUMNS], 3) + "\r\n"),
         ("national", json.dumps(collection)),
-        ("national", "﻿" + json.dumps(collection, indent=1, ensure_ascii=False)),
+        ("national", "\ufeff" + json.dumps(collection, indent=1, ensure_ascii=False)),
         ("national", "\n \n" + "\r\n\n".join(lines) + "\n"),
         ("prefectural", "\n".join(lines[7][:cut] for cut in range(1, len(lines[7])))),
         ("prefectural", lines[1]),
@@ -73,13 +86,18 @@ def test_files_that_many_tasks_share_are_imported_whole_and_their_faults_reporte
     bad_values = stored("reports/bad_values").collect()
     assert len(bad_values) == sum(record[-1] or 0 for record in expected)
     assert {row.raw_text for row in bad_values if row.column_name == "money_room"} == set(NUMBERS[3:])
-    assert [row.listing_id for row in stored("train_listings.parquet").orderBy("file_no", "record_no").collect()] == list(range(160))
+    in_file_order = stored("train_listings.parquet").orderBy("file_no", "record_no")
+    assert [row.listing_id for row in in_file_order.collect()] == list(range(160))
 
 
 @pytest.mark.parametrize(
     ("name", "content", "message"),
     [
-        ("rent_corrections.csv", 'building_id,fix_kind,rent_equals,rent_above\na,drop,"280,800",\n', "'280,800' as rent_equals"),
+        (
+            "rent_corrections.csv",
+            'building_id,fix_kind,rent_equals,rent_above\na,drop,"280,800",\n',
+            "'280,800' as rent_equals",
+        ),
         ("rent_corrections.csv", "building_id,fix_kind,rent_equals,rent_above\na,drop\n", "'a,drop' as a record"),
         ("land_national.geojson", '{"type": "FeatureCollection"}', "1 unusable files"),
     ],

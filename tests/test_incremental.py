@@ -73,7 +73,9 @@ def test_merging_a_delivery_again_changes_nothing(spark, awkward_dir, tmp_path,
 
 def test_successive_months_count_once_and_overlaps_and_changes_are_refused(spark, tmp_path):
     flat = {"building_id": "a", "money_room": 1000, "unit_area": 10.0, "lon": 139.7, "lat": 35.7}
-    listings = [{**flat, "listing_id": n, "target_ym": month} for n, month in enumerate([None, 202112, 202201, 202204, 202207])]
+    listings = [
+        {**flat, "listing_id": n, "target_ym": month} for n, month in enumerate([None, 202112, 202201, 202204, 202207])
+    ]
 
     def merge(n_listings, *months):
         data_dir = write_tables(tmp_path / "data", train_listings=listings[:n_listings])

@@ -59,7 +59,11 @@ def test_a_model_learns_categories_and_missing_values(rows, model):
 def test_every_tree_after_the_first_removes_the_learning_rate_and_progress_is_logged(spark, caplog):
     # The first stump explains the large step. Each later one sees the whole of the small step, 50 to either side.
     steps = spark.range(200).selectExpr(
-        "id AS listing_id", "int(id % 5) AS fold", "id % 2 AS large", "id div 2 % 2 AS small", "large * 1000 + small * 100 AS money_per_1m2"
+        "id AS listing_id",
+        "int(id % 5) AS fold",
+        "id % 2 AS large",
+        "id div 2 % 2 AS small",
+        "large * 1000 + small * 100 AS money_per_1m2",
     )
     trainer = Trainer(steps, ["large", "small"], Budget(max_rounds=7, partitions=2, report_every=2))
     with caplog.at_level(logging.INFO, "rentloom"):
@@ -74,7 +78,9 @@ def test_fifty_categories_all_keep_a_code(spark, monkeypatch):
         "id AS listing_id", "int(id div 50 % 5) AS fold", "id % 50 AS kind", "kind % 2 * 100 AS money_per_1m2"
     )
     fitted = Trainer(kinds, ["kind"], Budget(max_rounds=1, partitions=2)).fit(STUMPS, 0)
-    assert all(row.p == row.money_per_1m2 for row in with_predictions(kinds, {"p": fitted}, ["money_per_1m2"]).collect())
+    assert all(
+        row.p == row.money_per_1m2 for row in with_predictions(kinds, {"p": fitted}, ["money_per_1m2"]).collect()
+    )
     assert Trainer(kinds.where("listing_id < 60"), ["kind"], Budget(max_rounds=1, partitions=2)).fit(STUMPS, 0)
     monkeypatch.setattr(inputs, "MAX_CATEGORIES", 49)
     with pytest.raises(ValueError, match="over 49 values"):
@@ -95,7 +101,9 @@ def test_the_number_of_cores_does_not_change_a_model(spark, monkeypatch):
 
 def test_a_row_is_predicted_by_the_model_that_never_saw_its_fold(spark):
     # The label gives the fold away, so any model that saw a fold predicts it exactly.
-    table = spark.range(300).selectExpr("id AS listing_id", "int(id % 3) AS fold", "fold AS size", "1000L * fold AS money_per_1m2")
+    table = spark.range(300).selectExpr(
+        "id AS listing_id", "int(id % 3) AS fold", "fold AS size", "1000L * fold AS money_per_1m2"
+    )
     trainer = Trainer(table, ["size"], Budget(max_rounds=1, partitions=2))
     models = [trainer.fit(STUMPS, fold) for fold in range(3)]
     scored = out_of_fold_predictions(table, {"own": models, "leaking": models[1:] + models[:1]}).toPandas()

@@ -10,7 +10,11 @@ from tests.datasets import write_tables
 
 
 def building_in(fold):
-    return next(name for name in map("b{}".format, range(99)) if int(md5(f"435:{name}".encode()).hexdigest()[:8], 16) % 5 == fold)
+    return next(
+        name
+        for name in map("b{}".format, range(99))
+        if int(md5(f"435:{name}".encode()).hexdigest()[:8], 16) % 5 == fold
+    )
 
 
 A, B, C = map(building_in, range(3))
@@ -30,8 +34,30 @@ def town(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("town"),
         train_listings=[
-            flat(1, A, 10_000, 250, 13, 140.001, house_kanrinin=5, management_association_flg=2, bukken_type=3102, free_rent_duration=6.0),
-            flat(2, A, 30_001, -1, 13, 140.001, house_kanrinin=6, management_association_flg=3, usable_status=4, free_rent_duration=6.5),
+            flat(
+                1,
+                A,
+                10_000,
+                250,
+                13,
+                140.001,
+                house_kanrinin=5,
+                management_association_flg=2,
+                bukken_type=3102,
+                free_rent_duration=6.0,
+            ),
+            flat(
+                2,
+                A,
+                30_001,
+                -1,
+                13,
+                140.001,
+                house_kanrinin=6,
+                management_association_flg=3,
+                usable_status=4,
+                free_rent_duration=6.5,
+            ),
             flat(3, B, 500_000, 250, 13, 140.02),
             flat(4, C, 80_000, None, 14, 141.0),
             flat(5, C, 3_500_000, None, 14, 141.0),
@@ -43,7 +69,10 @@ def town(tmp_path_factory):
             {"s12_001g": "g", "s12_001c": "02", "s12_001": "West", "s12_053": 90, "coordinates": None},
             {"s12_001g": "g", "s12_001c": None, "s12_001": "Central", "s12_053": 80, "coordinates": line},
         ],
-        land_national=[{"feature_no": 1, "feature": price % (100, "140.001")}, {"feature_no": 2, "feature": price % (400, "140.02")}],
+        land_national=[
+            {"feature_no": 1, "feature": price % (100, "140.001")},
+            {"feature_no": 2, "feature": price % (400, "140.02")},
+        ],
     )
 
 
@@ -57,7 +86,11 @@ def check(spark, town):
 
 
 def test_codes(check):
-    check(cleaning.code_cleanup, [(1, 1, 5, None, 1, 6.0, 2, 50), (2, None, None, None, None, None, -1, 99)], "listing_id < 3")
+    check(
+        cleaning.code_cleanup,
+        [(1, 1, 5, None, 1, 6.0, 2, 50), (2, None, None, None, None, None, -1, 99)],
+        "listing_id < 3",
+    )
 
 
 def test_audit(check):
@@ -98,11 +131,19 @@ def test_pairs_in_range(check):
 
 
 def test_rents_by_cell(check):
-    check(market.hex_cell_rent_map, [(7, 2, 1, 2000, 2000), (7, 1, 1, 5000, 5000), (7, 1, 1, 8000, 8000)], "resolution = 7", ["hex_cell"])
+    check(
+        market.hex_cell_rent_map,
+        [(7, 2, 1, 2000, 2000), (7, 1, 1, 5000, 5000), (7, 1, 1, 8000, 8000)],
+        "resolution = 7",
+        ["hex_cell"],
+    )
 
 
 def test_rents_by_walk(check):
-    check(market.station_catchment_rents, [("g", 0, "West", 90, 2, 1, 2000, 2 / 3), ("g", 25, "West", 90, 1, 1, 5000, 5 / 3)])
+    check(
+        market.station_catchment_rents,
+        [("g", 0, "West", 90, 2, 1, 2000, 2 / 3), ("g", 25, "West", 90, 1, 1, 5000, 5 / 3)],
+    )
 
 
 def test_rents_against_land(check):
@@ -111,7 +152,12 @@ def test_rents_against_land(check):
 
 def test_baselines_use_the_other_folds(check):
     # Only the plan 250 occurs in two folds. Other rows get the mean of all labels outside their fold.
-    expected = [(1, "plan", 0, 1000, 5000), (2, "plan", 0, 3000, 6500), (3, "plan", 1, 5000, 1000), (4, "plan", 2, 8000, 3000)]
+    expected = [
+        (1, "plan", 0, 1000, 5000),
+        (2, "plan", 0, 3000, 6500),
+        (3, "plan", 1, 5000, 1000),
+        (4, "plan", 2, 8000, 3000),
+    ]
     check(baselines.baseline_oof_predictions, expected, "method_name = 'plan'")
 
 
@@ -125,10 +171,16 @@ def test_errors_are_pooled_over_rows(check):
 def test_worst_buildings(check):
     squares = {C: 50_000**2, A: 40_000**2 + 19_999**2, B: 30_000**2}
     ranked = [(1, C, 1, -50_000), (2, A, 2, 29_999.5), (3, B, 1, -30_000)]
-    check(baselines.worst_predicted_buildings, [(*row, squares[row[1]], squares[row[1]] / sum(squares.values())) for row in ranked])
+    check(
+        baselines.worst_predicted_buildings,
+        [(*row, squares[row[1]], squares[row[1]] / sum(squares.values())) for row in ranked],
+    )
 
 
 def test_fold_models_are_averaged_and_weighted(check):
     fallback = (6500 + 4000 + 3000 + 4250 + 4250) / 5
     plan, by_town = (5000 + 1000 + 3 * 3000) / 5, (4 * 8000 + 3000) / 5
-    check(baselines.weighted_ensemble, [(1, plan, by_town, fallback, 0.3 * plan + 0.5 * by_town + 0.2 * fallback), (2, *[fallback] * 4)])
+    check(
+        baselines.weighted_ensemble,
+        [(1, plan, by_town, fallback, 0.3 * plan + 0.5 * by_town + 0.2 * fallback), (2, *[fallback] * 4)],
+    )
