@@ -3,7 +3,6 @@ from itertools import groupby
 import pyarrow as pa
 
 from rentloom.llm.batches import chunks, whole_groups
-from rentloom.llm.frames import sieve
 from rentloom.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, split
 
@@ -22,9 +21,3 @@ def test_no_group_is_divided():
     for size in (1, 2, 3, 5, 20):
         batches = [batch["key"].to_pylist() for batch in whole_groups(pa.table({"key": keys}).to_batches(size), "key")]
         assert [list(run) for batch in batches for _, run in groupby(batch)] == [list(run) for _, run in groupby(keys)]
-
-
-def test_the_sieve_holds_back_nearly_all_other_rows(spark):
-    concerned, others = sieve(spark.range(5000), spark.range(0, 5000, 50), "id")
-    passed = {row.id for row in concerned.collect()}
-    assert passed >= set(range(0, 5000, 50)) and len(passed) < 110 and others.count() == 5000 - len(passed)

@@ -1,6 +1,7 @@
 import pytest
 
 from rentloom.llm import queries, queries_sql
+from rentloom.llm.__main__ import main
 from tests.llm.corpus import assert_agrees_with_sql
 
 STATEMENTS = {
@@ -29,3 +30,8 @@ def test_an_empty_corpus_gives_an_empty_report(spark, report, empty_corpus):
 def test_rule_reports_run_no_python(spark, report, odd_corpus):
     plan = report(spark, odd_corpus)._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian", "NestedLoop"))
+
+
+def test_the_command_line_stores_a_report(spark, odd_corpus, tmp_path):
+    main(["main_text", "--data", odd_corpus, "--output", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/results/main_text").count() == 10
