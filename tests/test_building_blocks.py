@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rentloom.functions import moments
 from rentloom.functions.sql import text_literal
-from rentloom.operators.joins import attach
+from rentloom.operators.joins import attach, sieve
 from rentloom.operators.ordering import number_rows, number_within
 from rentloom.operators.quantiles import exact_quantiles
 from rentloom.session import CODEGEN_LIMITS, small_methods
@@ -95,3 +95,9 @@ def test_codegen_limits_are_only_borrowed(spark):
             pass
         assert (session.conf.get(own), session.conf.get(unset)) == ("77", CODEGEN_LIMITS[unset])
     assert (session.conf.get(own), session.conf.get(unset, None)) == ("77", None)
+
+
+def test_the_sieve_holds_back_nearly_all_other_rows(spark):
+    concerned, others = sieve(spark.range(5000), spark.range(0, 5000, 50), ["id"])
+    passed = {row.id for row in concerned.collect()}
+    assert passed >= set(range(0, 5000, 50)) and len(passed) < 110 and others.count() == 5000 - len(passed)
