@@ -25,6 +25,8 @@ from rentloom.llm.batches import Columns, broadcast, chunks, map_batches, map_gr
 from rentloom.llm.components import connected_components, copy_groups
 from rentloom.llm.frames import ROW, join_few, restore, set_aside, text_of
 from rentloom.llm.jaccard_tiles import (
+    SHINGLES_PER_SPARE,
+    SPARE_SHINGLES,
     TILE_COLUMNS,
     Similarity,
     all_links,
@@ -43,7 +45,9 @@ COUNTED_TOGETHER = 2_000_000
 # A tile has one or two blocks of a cell. A block has about so many documents, and fewer if they are long.
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
-_DOCUMENTS_PER_SCOUT = 32
+# The first tiles of a cell are this many times smaller than a block.
+_SCOUTING_TILES_PER_BLOCK = 4
+_DOCUMENTS_PER_SCOUT = 8
 
 _SIGNATURES = "id long, size long, digest binary, bitmap binary, n_rare int, rare array<long>, common array<long>"
 
@@ -90,45 +94,58 @@ class _Join:
         self.members = self._cell_members(join_few(linkable, self.copies, ["id", "digest"], "left_anti"))
 
     def _pivot_members(self, sets: DataFrame) -> DataFrame:
-        """Rows of (pivot, id, band, leads). A set ``leads`` if it can be the smaller of a pair with this pivot."""
+        """Rows of (pivot, id, size, leads, is_close). A set ``leads`` if it can be the smaller of a pair here.
+
+        Of two linked sets, the one whose prefix ends first shares more prefix shingles than it has spare ones. Such
+        a set ``is_close``. Sets that meet only by chance, ever more as a corpus grows, are not.
+        """
         percent = self.similarity.percent
-        band = F.floor(F.log("size") / (math.log(100 / percent) + 1e-6)).cast("int").alias("band")
-        n_leading = F.expr(f"size * {100 - percent} div {100 + percent} + 1")
+        may_lack = F.expr(f"size * {100 - percent} div 100")
+        may_lack_if_smaller = F.expr(f"size * {100 - percent} div {100 + percent}")
 
         def postings(shingles: str, first_place: Column) -> DataFrame:
-            listed = sets.select("id", band, (n_leading - first_place).alias("n_leading"), F.posexplode(shingles))
-            return listed.selectExpr("col AS shingle", "id", "band", "pos < n_leading AS leads")
+            listed = sets.select("id", "size", "n_rare", F.posexplode(shingles).alias("pos", "shingle"))
+            place = first_place + F.col("pos")
+            role = F.when(place <= may_lack, place <= may_lack_if_smaller)
+            return listed.select("shingle", "id", "size", role.alias("leads"))
 
         pivot, n_rows = F.min(F.when(F.col("leads"), F.col("id"))), F.count("*")
         same_shingle = Window.partitionBy("shingle")
         rare = postings("rare", F.lit(0)).withColumns({"pivot": pivot.over(same_shingle), "n_rows": n_rows.over(same_shingle)})
         # A common shingle may be in the prefix of a third of all documents, so these are aggregated and salted.
         common = postings("common", F.col("n_rare"))
-        pivots = materialize(common.groupBy("shingle").agg(pivot.alias("pivot"), n_rows.alias("n_rows")).dropna())
+        pivots = materialize(common.groupBy("shingle").agg(pivot.alias("pivot"), n_rows.alias("n_rows")))
         common = attach(common, pivots, ["shingle"], how="inner", spread_by=["id"], key_sizes=pivots)
-        shared = rare.unionByName(common).where("pivot IS NOT NULL AND n_rows > 1")
-        return shared.groupBy("pivot", "id", "band").agg(F.max("leads").alias("leads"))
+        shared = rare.unionByName(common).where("n_rows > 1").groupBy("pivot", "id", "size")
+        enough = F.least(F.expr(f"{SPARE_SHINGLES + 1} + size div {SHINGLES_PER_SPARE}"), F.col("size") - may_lack)
+        return (
+            shared.agg(F.max("leads").alias("leads"), F.count("*").alias("n_shared"))
+            .withColumn("is_close", F.sum("n_shared").over(Window.partitionBy("id")) >= enough)
+            .dropna(subset=["pivot", "leads"])
+        )
 
     def _cell_members(self, sets: DataFrame) -> DataFrame:
         """Rows of (cell, id, leads, capacity, n_rows). A set is also a guest in the band below its own."""
         largest_size = F.pow(F.lit(100 / self.similarity.percent + 1e-6), F.col("cell_band") + 2)
         rows = materialize(
             self._pivot_members(sets)
+            .withColumn("band", F.floor(F.log("size") / (math.log(100 / self.similarity.percent) + 1e-6)))
             .withColumn("cell_band", F.explode(F.array("band", F.col("band") - 1)))
             .select(
                 F.xxhash64("pivot", "cell_band").alias("cell"),
                 "id",
                 F.expr("leads AND cell_band = band").alias("leads"),
+                "is_close",
                 F.least(F.ceil(BLOCK_SHINGLES / largest_size), F.lit(BLOCK_DOCUMENTS)).alias("capacity"),
             )
         )
-        cells = rows.groupBy("cell").agg(F.count("*").alias("n_rows"), F.max("leads").alias("is_led"))
-        cells = materialize(cells.where("is_led AND n_rows > 1").drop("is_led"))
+        cells = rows.groupBy("cell").agg(F.count("*").alias("n_rows"), (F.max("leads") & F.max("is_close")).alias("may_link"))
+        cells = materialize(cells.where("may_link AND n_rows > 1").drop("may_link"))
         return materialize(attach(rows, cells, ["cell"], how="inner", spread_by=["id"], key_sizes=cells))
 
     def compare(self, tiles: DataFrame, verify: Callable[..., Iterator[Columns]], schema: str) -> DataFrame:
         """Screen the tiles by their bitmaps alone, then fetch the texts of the rows that pass and verify them."""
-        signed = self.sets.join(tiles, "id").select("bitmap", "size", *TILE_COLUMNS)
+        signed = join_few(self.sets, materialize(tiles), ["id"], "inner").select("bitmap", "size", *TILE_COLUMNS)
         tile_schema = "tile long, id long, leads boolean, side long, label long"
         passed = materialize(map_groups(signed, "tile", partial(screen, similarity=self.similarity), tile_schema))
         fetched = join_few(self.texts, passed, ["id"], "inner").select("text", *TILE_COLUMNS)
@@ -138,16 +155,20 @@ class _Join:
         """Each ``id`` that is not the smallest of its component, with that one as ``label``."""
         links = self.compare(_scouting_tiles(self.members), spanning_links, "id long, label long")
         labels = connected_components(links.union(self.copies.select("id", "first_id")))
-        divided = self.members.where("n_rows > capacity")
+        divided = self.members.where(_n_scouting_tiles() > 1)
         if divided.isEmpty():
             return labels
         tiles = _block_pair_tiles(_with_main_component(divided, labels))
         return connected_components(labels.union(self.compare(tiles, spanning_links, "id long, label long")))
 
 
+def _n_scouting_tiles() -> Column:
+    return F.ceil(_SCOUTING_TILES_PER_BLOCK * F.col("n_rows") / F.col("capacity"))
+
+
 def _scouting_tiles(members: DataFrame) -> DataFrame:
-    """One tile per block, which settles a cell of one block. In larger cells, a few scouts visit every tile."""
-    n_blocks, draw = F.ceil(F.col("n_rows") / F.col("capacity")), F.xxhash64("id")
+    """Deal each cell into tiles, and send a few scouts to all of them. This settles a cell that has only one."""
+    n_blocks, draw = _n_scouting_tiles(), F.xxhash64("id")
     is_scout = F.pmod(draw, _DOCUMENTS_PER_SCOUT * n_blocks) == 0
     blocks = F.when(is_scout, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(F.pmod(draw, n_blocks)))
     return members.withColumn("block", F.explode(blocks)).selectExpr(

@@ -12,7 +12,11 @@ from rentloom.llm.arrays import run_bounds, window_hashes
 from rentloom.llm.batches import Columns, chunks
 from rentloom.llm.words import Words
 
-MIN_BITMAP_BITS = 1024
+# Signatures that travel to the tiles are narrow. Those made beside the shingles, in the tile, are wide.
+NARROW_BITS, WIDE_BITS = 1, 4
+_MIN_BITMAP_SHINGLES = 128
+# A prefix is made longer than it need be: by so many shingles, and one more for every so many of the set.
+SPARE_SHINGLES, SHINGLES_PER_SPARE = 2, 64
 TILE_COLUMNS = ("tile", "id", "leads", "side", "label")
 
 
@@ -46,13 +50,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield own[np.concatenate([[True], own[1:] != own[:-1]])]
 
 
-def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """A signature of two to four bits per shingle, in which each shingle flips one bit.
+def bitmap(shingles: np.ndarray, bits: int = WIDE_BITS) -> np.ndarray:
+    """A signature of at least so many bits per shingle, in which each shingle flips one bit.
 
     Shared shingles cancel out, so two signatures differ in no more bits than the sets do in shingles. Widths are
     powers of two, and a wide signature folds into a narrower one by exclusive or.
     """
-    width = max(MIN_BITMAP_BITS, 1 << (2 * len(shingles)).bit_length())
+    width = 1 << (bits * max(len(shingles), _MIN_BITMAP_SHINGLES)).bit_length()
     return np.packbits(np.bincount(shingles & (width - 1), minlength=width).astype(np.uint8) & 1).view(np.uint64)
 
 
@@ -64,11 +68,12 @@ def signatures(batch: pa.RecordBatch, similarity: Similarity, common: np.ndarray
         if len(common):
             places = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
             level = levels[places] * (common[places] == shingles)
-        prefix = np.argsort(level, kind="stable")[: len(shingles) * (100 - similarity.percent) // 100 + 1]
+        n_spare = SPARE_SHINGLES + len(shingles) // SHINGLES_PER_SPARE
+        prefix = np.argsort(level, kind="stable")[: len(shingles) * (100 - similarity.percent) // 100 + 1 + n_spare]
         n_rare = np.count_nonzero(level[prefix] == 0)
         result["size"].append(len(shingles))
         result["digest"].append(xxhash.xxh3_128_digest(shingles))
-        result["bitmap"].append(bitmap(shingles).tobytes())
+        result["bitmap"].append(bitmap(shingles, NARROW_BITS).tobytes())
         result["n_rare"].append(n_rare)
         result["rare"].append(shingles[prefix[:n_rare]])
         result["common"].append(shingles[prefix[n_rare:]])
