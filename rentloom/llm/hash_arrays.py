@@ -1,10 +1,11 @@
-"""Lookup tables too large to broadcast: shards of sorted 64-bit hashes that workers map into memory.
+"""Lookup tables too large to broadcast: shards of sorted hashes that workers map into memory.
 
 A shard is a file of equally long little-endian arrays, of which the first holds the sorted keys. The operating
 system reads only the pages that searches touch, and all workers of a machine share them.
 """
 
 import uuid
+from collections.abc import Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from rentloom.llm.arrays import run_bounds
+from rentloom.llm.arrays import offsets_of, run_bounds
 from rentloom.storage.files import locate
 
 # Every mapped file holds a descriptor. Beyond so many, a shard is mapped only for the time of a search.
@@ -43,13 +44,14 @@ def distribute(spark: SparkSession, folder: str) -> None:
         spark.sparkContext.addFile(folder, recursive=True)
 
 
-def write_shard(folder: str, table: str, shard: int, arrays: np.ndarray) -> None:
+def write_shard(folder: str, table: str, shard: int, arrays: Sequence[np.ndarray]) -> None:
     """Sort the arrays by the first and store them. A task that runs twice leaves the same whole file."""
     mounted = _mounted_path(folder)
     file_system, path = (fs.LocalFileSystem(), mounted) if mounted else fs.FileSystem.from_uri(folder)
-    unfinished = f"{path}/_{uuid.uuid4().hex}"
+    unfinished, order = f"{path}/_{uuid.uuid4().hex}", np.argsort(arrays[0])
     with file_system.open_output_stream(unfinished) as stream:
-        stream.write(arrays.take(np.argsort(arrays[0]), axis=1).astype("<u8", copy=False).ravel())
+        for values in arrays:
+            stream.write(values[order].astype(values.dtype.newbyteorder("<"), copy=False))
     file_system.move(unfinished, f"{path}/{table}-{shard}")
 
 
@@ -57,7 +59,7 @@ def _map_shard(folder: str, name: str) -> np.ndarray:
     path = Path(_mounted_path(folder) or SparkFiles.get(folder.rpartition("/")[2]))
     if not path.is_dir():
         raise FileNotFoundError(f"this executor cannot see the folder {folder}")
-    return np.asarray(np.memmap(path / name, "<u8", "r")) if (path / name).exists() else np.zeros(0, "<u8")
+    return np.asarray(np.memmap(path / name, mode="r")) if (path / name).exists() else np.zeros(0, np.uint8)
 
 
 class MappedTables:
@@ -74,21 +76,22 @@ class MappedTables:
             self.mapped[folder, name] = content
         return content
 
-    def find(
-        self, folder: str, table: str, n_arrays: int, shards: np.ndarray, keys: np.ndarray, spare_bits: int = 0
-    ) -> np.ndarray:
-        """The stored arrays at each key, or zeros if it is absent. The lowest ``spare_bits`` are not compared."""
-        order = np.argsort(shards << 32 | keys >> 32)
-        shards, keys = shards[order], keys[order] >> spare_bits
+    def find(self, folder: str, table: str, types: Sequence[str], shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The values stored for each key, or zeros if it is absent. ``types`` are those of the keys and the values."""
+        keys = keys.astype(types[0], copy=False)
+        order = np.argsort(shards << 32 | keys >> (8 * keys.itemsize - 32))
+        shards, keys = shards[order], keys[order]
         runs = run_bounds(shards, keys)
         shards, keys = shards[runs[:-1]], keys[runs[:-1]]
-        found = np.zeros((n_arrays, len(keys)), np.uint64)
+        found = np.zeros((len(types) - 1, len(keys)), np.uint64)
+        *places_in_row, row_bytes = offsets_of([np.dtype(kind).itemsize for kind in types]).tolist()
         for first, end in pairwise(run_bounds(shards).tolist()):
-            if len(content := self._shard(folder, f"{table}-{shards[first]}")):
-                arrays = content.reshape(n_arrays, -1)
-                places = arrays[0].searchsorted(keys[first:end] << spare_bits)
-                hits = np.flatnonzero(arrays[0].take(places, mode="clip") >> spare_bits == keys[first:end])
-                found[:, first + hits] = arrays[:, places[hits]]
+            content = self._shard(folder, f"{table}-{shards[first]}")
+            if n_rows := len(content) // row_bytes:
+                stored, *values = (np.frombuffer(content, kind, n_rows, n_rows * at) for kind, at in zip(types, places_in_row))
+                places = stored.searchsorted(keys[first:end])
+                hits = np.flatnonzero(stored.take(places, mode="clip") == keys[first:end])
+                found[:, first + hits] = [array[places[hits]] for array in values]
         run_of = np.empty(len(order), np.int64)
         run_of[order] = np.repeat(np.arange(len(keys)), np.diff(runs))
         return found.take(run_of, axis=1)

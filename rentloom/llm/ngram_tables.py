@@ -1,9 +1,10 @@
 """The work of one task for a Kneser-Ney model: counting n-grams into its tables, and scoring texts with them.
 
-Three kinds of table are kept as sorted hash arrays.
+Four kinds of table are kept as sorted hash arrays.
 
 - ``words``: a word's hash, its id and its count. Frequent words have small ids, which compress well.
-- ``grams<n>``: one 64-bit entry per n-gram, 40 bits of hash and a 24-bit number.
+- ``grams<n>``: six bytes per n-gram, a 32-bit hash as key, then 10 more bits of hash and a 6-bit number.
+- ``wide<n>``: full hash and number of the few n-grams whose number is larger, or whose key is not their own.
 - ``contexts<n>``: the total of an n-gram context, and how many words follow it once, twice and more often.
 
 No n-gram is pruned. Most contexts are plain, though: each of their words follows once, so their backoff weight
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from rentloom.llm.arrays import pooled, row_hashes, run_bounds
+from rentloom.llm.arrays import mix, pooled, row_hashes, run_bounds
 from rentloom.llm.batches import Columns, chunks
 from rentloom.llm.hash_arrays import MappedTables, write_shard
 from rentloom.llm.packed import gather, scatter, summed
@@ -28,17 +29,30 @@ POOLED_GRAMS = 800_000
 UNIGRAM_PRIOR = 0.1
 TALLY = "tally"
 
-_VALUE_BITS = 24
+_WORD_TYPES, _GRAM_TYPES, _WIDE_TYPES, _CONTEXT_TYPES = ["<u8"] * 3, ["<u4", "<u2"], ["<u8"] * 2, ["<u8"] * 5
+_CHECK_BITS, _NUMBER_BITS = 0xFFC0, 0x3F
+_SEE_WIDE = _NUMBER_BITS
 _BLOCKS = pa.schema({"kind": pa.string(), "n": pa.int32(), "shard": pa.int32(), "block": pa.binary()})
 
 
-def _to_value(numbers: np.ndarray) -> np.ndarray:
-    """Counts as 24-bit floating-point numbers: exact up to 131,072, and within 0.002% beyond."""
-    return numbers.astype(np.float32).view(np.uint32) >> 7
+def _write_numbers(folder: str, n: int, shard: int, hashes: np.ndarray, numbers: np.ndarray) -> None:
+    order = np.argsort(hashes)
+    hashes, numbers = hashes[order], numbers[order]
+    keys = (hashes >> 32).astype(np.uint32)
+    n_sharing = np.diff(run_bounds(keys))
+    is_wide = np.repeat(n_sharing > 1, n_sharing) | (numbers >= _SEE_WIDE)
+    entries = np.where(is_wide, _SEE_WIDE, hashes & _CHECK_BITS | numbers)
+    write_shard(folder, f"grams{n}", shard, [keys, entries.astype(np.uint16)])
+    if is_wide.any():
+        write_shard(folder, f"wide{n}", shard, [hashes[is_wide], numbers[is_wide]])
 
 
-def _from_value(entries: np.ndarray) -> np.ndarray:
-    return (entries.astype(np.uint32) << 8 >> 1).view(np.float32)
+def _find_numbers(tables: MappedTables, folder: str, n: int, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    (entries,) = tables.find(folder, f"grams{n}", _GRAM_TYPES, shards, hashes >> 32)
+    numbers = np.where((entries ^ hashes) & _CHECK_BITS, 0, entries & _NUMBER_BITS)
+    wide = np.flatnonzero(entries == _SEE_WIDE)
+    (numbers[wide],) = tables.find(folder, f"wide{n}", _WIDE_TYPES, shards[wide], hashes[wide])
+    return numbers
 
 
 def _blocks(kind: str, n: int, columns: np.ndarray, shards: np.ndarray) -> Columns:
@@ -79,14 +93,14 @@ class Layout:
         for ids in grams[:-1]:
             is_spread &= ids < self.frequent_ids
         own = row_hashes([context + grams[-1]], len(context))
-        deciding = np.where(is_spread, own & ((1 << _VALUE_BITS) - 1), context)
+        deciding = np.where(is_spread, mix(own), context)
         return context, own, deciding % self.shards_of(len(grams)), is_spread
 
     def tokens(self, texts: pa.Array, tables: MappedTables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The n-gram that ends at each word and at each text's end, each word's count, and each text's first token."""
         words = Words.of(texts, lower=True)
         hashes = words.vocabulary_hashes()
-        _, ids, counts = tables.find(self.words_folder, "words", 3, hashes % self.word_shards, hashes)
+        ids, counts = tables.find(self.words_folder, "words", _WORD_TYPES, hashes % self.word_shards, hashes)
         ids[counts == 0] = UNKNOWN
         firsts = words.bounds[:-1] + np.arange(len(texts))
         grams = np.empty((self.order, len(words.codes) + len(texts)), np.uint64)
@@ -113,7 +127,7 @@ class Layout:
         hashes, counts = summed(gather(group["block"]), 1)
         ids = np.empty(len(hashes), np.uint64)
         ids[np.argsort(counts, kind="stable")[::-1]] = FIRST_WORD + shard + self.word_shards * np.arange(len(ids))
-        write_shard(self.words_folder, "words", shard, np.array([hashes, ids, counts]))
+        write_shard(self.words_folder, "words", shard, [hashes, ids, counts])
         distinct, n_words = np.unique(counts.astype(np.int64), return_counts=True)
         return pa.table({"shard": np.full(len(distinct), shard, np.int32), "count": distinct, "n_words": n_words})
 
@@ -131,8 +145,7 @@ class Layout:
         bounds = run_bounds(context)
         totals = np.repeat(np.add.reduceat(counts, bounds[:-1]), np.diff(bounds))
         listed = is_spread | (totals != np.repeat(np.diff(bounds), np.diff(bounds)))
-        entries = own >> _VALUE_BITS << _VALUE_BITS | _to_value(np.where(listed, counts, totals))
-        write_shard(self.grams_folder, f"grams{n}", shard, entries[None])
+        _write_numbers(self.grams_folder, n, shard, own, np.where(listed, counts, totals))
 
         tally = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=5)[1:5]
         yield _blocks(TALLY, 0, np.array([n, *tally], np.uint64)[:, None], np.zeros(1, np.uint64))
@@ -175,8 +188,8 @@ class LanguageModel:
         places = np.arange(grams.shape[1])
         for n, discounts in enumerate(self.discounts if self.n_tokens else (), 1):
             context, own, shards, _ = self.layout.locate(grams[-n:].take(places, axis=1))
-            _, total, *followers = tables.find(folder, f"contexts{n}", 5, context % self.layout.shards_of(n), context)
-            value = _from_value(tables.find(folder, f"grams{n}", 1, shards, own, _VALUE_BITS)[0])
+            total, *followers = tables.find(folder, f"contexts{n}", _CONTEXT_TYPES, context % self.layout.shards_of(n), context)
+            value = _find_numbers(tables, folder, n, shards, own)
             is_plain = total == 0
             count, total = np.where(is_plain, value > 0, value), np.where(is_plain, np.maximum(value, 1), total)
             discounted = count - np.array([0, *discounts])[np.minimum(count, 3).astype(np.int64)]

@@ -2,9 +2,10 @@ import math
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 
-from rentloom.llm import kneser_ney
+from rentloom.llm import hash_arrays, kneser_ney, ngram_tables
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split, with_clashes
 
 
@@ -86,3 +87,21 @@ def test_a_stored_model_prefers_held_out_text_to_its_shuffle(spark, tmp_path):
 def test_a_model_of_nothing_gives_probability_one(spark):
     row = kneser_ney.with_perplexity(documents(spark, ["a b"]), kneser_ney.train(documents(spark, []))).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
+
+
+def test_a_model_that_is_not_mounted_is_copied_to_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_mounted_path", lambda folder: None)
+    texts = corpus(6, 20)
+    rows = sorted(
+        kneser_ney.with_perplexity(documents(spark, texts), kneser_ney.train(documents(spark, texts), 2)).collect()
+    )
+    assert [row.score for row in rows] == pytest.approx(list(map(PlainModel(texts, 2).score, texts)))
+
+
+def test_large_numbers_and_shared_keys_are_stored_exactly(tmp_path):
+    folder, stored = f"file:{tmp_path}", {1 << 32: 62, 2 << 32: 63, 3 << 32: 2**40, 4 << 32: 1, 4 << 32 | 1: 2}
+    absent = [1 << 32 | 64, 2 << 32 | 1, 4 << 32 | 2, 5 << 32]
+    ngram_tables._write_numbers(folder, 3, 0, *np.array(list(stored.items()), np.uint64).T)
+    hashes = np.array([*stored, *absent], np.uint64)
+    found = ngram_tables._find_numbers(hash_arrays.MappedTables(), folder, 3, np.zeros_like(hashes), hashes)
+    assert found.tolist() == [*stored.values(), 0, 0, 0, 0]
