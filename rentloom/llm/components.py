@@ -5,6 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentloom.llm.frames import store_step
 from rentloom.operators.joins import attach
 from rentloom.storage.scratch import materialize
 
@@ -49,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.selectExpr("greatest(id, label) AS node", "least(id, label) AS parent").where("node > parent")
     steps = cycle([_large_star, _small_star])
     while True:
-        edges = materialize(edges.distinct())
+        edges = store_step(edges.distinct())
         if (junctions := _junctions(edges)).isEmpty():
             return edges.toDF("id", "label")
         edges = next(steps)(edges, junctions)

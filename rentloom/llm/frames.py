@@ -2,16 +2,23 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.sql import column
 from rentloom.operators.joins import sieve
-from rentloom.storage.scratch import is_small
+from rentloom.storage.scratch import is_small, materialize
 
 ROW = "row"
 
+# While a step is stored, Arrow batches are small, and its shuffle files are dropped as soon as it is done.
+_STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def text_of(text: str | Column) -> Column:
     """A text column in which null is empty and broken UTF-8 is replaced by U+FFFD."""
@@ -45,14 +52,22 @@ def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
 
 
+def store_step(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a step that sends long texts to Python or shuffles about as much as the corpus holds."""
+    settings = rows.sparkSession.conf
+    with ExitStack() as undo:
+        for key, value in _STEP_SETTINGS.items():
+            undo.callback(settings.set, key, settings.get(key))
+            settings.set(key, value)
+        return materialize(rows)
+
+
 def join_few(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left or anti join of wide rows with a stored lookup that concerns only a part of them.
 
-    A lookup that passes the size check is broadcast. Otherwise only the rows that ``sieve`` lets through, by
-    the first key, are shuffled.
+    Only the rows that ``sieve`` lets through, by the first key, take part. They are shuffled unless the lookup
+    passes the size check for a broadcast.
     """
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
     concerned, others = sieve(rows, lookup, keys[:1])
-    joined = concerned.join(lookup, list(keys), how)
+    joined = concerned.join(F.broadcast(lookup) if is_small(lookup) else lookup, list(keys), how)
     return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)

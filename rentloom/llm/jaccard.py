@@ -23,14 +23,16 @@ from rentloom.functions.sql import column
 from rentloom.llm.arrays import pooled, run_bounds
 from rentloom.llm.batches import Columns, broadcast, chunks, map_batches, map_groups
 from rentloom.llm.components import connected_components, copy_groups
-from rentloom.llm.frames import ROW, join_few, restore, set_aside, text_of
+from rentloom.llm.frames import ROW, join_few, restore, set_aside, store_step, text_of
 from rentloom.llm.jaccard_tiles import (
     SHINGLES_PER_SPARE,
     SPARE_SHINGLES,
     TILE_COLUMNS,
     Similarity,
     all_links,
+    deal_postings,
     screen,
+    shared_postings,
     shingle_sets,
     signatures,
     spanning_links,
@@ -48,8 +50,13 @@ BLOCK_SHINGLES = 1_000_000
 # The first tiles of a cell are this many times smaller than a block.
 _SCOUTING_TILES_PER_BLOCK = 4
 _DOCUMENTS_PER_SCOUT = 8
+# About so many rare prefix shingles are sorted together.
+SHARD_POSTINGS = 500_000
 
-_SIGNATURES = "id long, size long, digest binary, bitmap binary, n_rare int, rare array<long>, common array<long>"
+_SIGNATURES = (
+    "id long, size long, digest binary, bitmap binary, n_needed int, n_leading int, n_rare int, "
+    "rare array<long>, common array<long>"
+)
 
 
 def _common_shingles(texts: DataFrame, width: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,10 +70,11 @@ def _common_shingles(texts: DataFrame, width: int, limit: int) -> tuple[np.ndarr
             bounds = run_bounds(again)
             yield {"shingle": again[bounds[:-1]], "n": np.diff(bounds) + 1}
 
-    counts = map_batches(texts.select("text"), recurring, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    sightings = map_batches(texts.select("text"), recurring, "shingle long, n long")
+    counts = sightings.groupBy("shingle").agg(F.sum("n").alias("n"))
     # The low bits divide each doubling of the count, so that the limit can be met closely.
     level = F.floor(F.log2("n")) * 64 + F.pmod("shingle", 64)
-    levels = materialize(counts.where("n > 3").select("shingle", level.cast("int").alias("level")))
+    levels = store_step(counts.where("n > 3").select("shingle", level.cast("int").alias("level")))
     left_out, n_taken = 0, 0
     for value, n in sorted(levels.groupBy("level").count().collect(), reverse=True):
         if (n_taken := n_taken + n) > limit:
@@ -88,7 +96,7 @@ class _Join:
             common, levels = order()
             return (signatures(chunk, similarity, common, levels) for chunk in chunks(batches))
 
-        self.sets = materialize(map_batches(self.texts, sign, _SIGNATURES))
+        self.sets = store_step(map_batches(self.texts, sign, _SIGNATURES))
         linkable = self.sets.where("id IS NOT NULL AND size > 0")
         self.copies = copy_groups(linkable.select("id", "digest")).where("id > first_id")
         self.members = self._cell_members(join_few(linkable, self.copies, ["id", "digest"], "left_anti"))
@@ -99,24 +107,27 @@ class _Join:
         Of two linked sets, the one whose prefix ends first shares more prefix shingles than it has spare ones. Such
         a set ``is_close``. Sets that meet only by chance, ever more as a corpus grows, are not.
         """
-        percent = self.similarity.percent
-        may_lack = F.expr(f"size * {100 - percent} div 100")
-        may_lack_if_smaller = F.expr(f"size * {100 - percent} div {100 + percent}")
-
-        def postings(shingles: str, first_place: Column) -> DataFrame:
-            listed = sets.select("id", "size", "n_rare", F.posexplode(shingles).alias("pos", "shingle"))
-            place = first_place + F.col("pos")
-            role = F.when(place <= may_lack, place <= may_lack_if_smaller)
-            return listed.select("shingle", "id", "size", role.alias("leads"))
-
-        pivot, n_rows = F.min(F.when(F.col("leads"), F.col("id"))), F.count("*")
-        same_shingle = Window.partitionBy("shingle")
-        rare = postings("rare", F.lit(0)).withColumns({"pivot": pivot.over(same_shingle), "n_rows": n_rows.over(same_shingle)})
+        n_postings = self.sets.agg(F.sum("n_rare")).first()[0] or 0
+        n_shards = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_postings // SHARD_POSTINGS)
+        blocks = map_batches(
+            sets.select("rare", "id", "size", "n_needed", "n_leading"),
+            lambda batches: (deal_postings(chunk, n_shards) for chunk in chunks(batches, SHARD_POSTINGS)),
+            "block binary, shard int",
+        )
+        rare = map_groups(blocks, "shard", shared_postings, "pivot long, id long, size long, leads boolean")
+
         # A common shingle may be in the prefix of a third of all documents, so these are aggregated and salted.
-        common = postings("common", F.col("n_rare"))
-        pivots = materialize(common.groupBy("shingle").agg(pivot.alias("pivot"), n_rows.alias("n_rows")))
+        common = sets.select("*", F.posexplode("common")).selectExpr(
+            "col AS shingle", "id", "size", "if(n_rare + pos < n_needed, n_rare + pos < n_leading, NULL) AS leads"
+        )
+        pivots = common.groupBy("shingle").agg(
+            F.expr("min(if(leads, id, NULL)) AS pivot"), F.count("*").alias("n_rows")
+        )
+        pivots = materialize(pivots.where("n_rows > 1"))
         common = attach(common, pivots, ["shingle"], how="inner", spread_by=["id"], key_sizes=pivots)
-        shared = rare.unionByName(common).where("n_rows > 1").groupBy("pivot", "id", "size")
+
+        shared = rare.union(common.select(rare.columns)).groupBy("pivot", "id", "size")
+        may_lack = F.expr(f"size * {100 - self.similarity.percent} div 100")
         enough = F.least(F.expr(f"{SPARE_SHINGLES + 1} + size div {SHINGLES_PER_SPARE}"), F.col("size") - may_lack)
         return (
             shared.agg(F.max("leads").alias("leads"), F.count("*").alias("n_shared"))
@@ -127,7 +138,7 @@ class _Join:
     def _cell_members(self, sets: DataFrame) -> DataFrame:
         """Rows of (cell, id, leads, capacity, n_rows). A set is also a guest in the band below its own."""
         largest_size = F.pow(F.lit(100 / self.similarity.percent + 1e-6), F.col("cell_band") + 2)
-        rows = materialize(
+        rows = store_step(
             self._pivot_members(sets)
             .withColumn("band", F.floor(F.log("size") / (math.log(100 / self.similarity.percent) + 1e-6)))
             .withColumn("cell_band", F.explode(F.array("band", F.col("band") - 1)))
@@ -139,7 +150,9 @@ class _Join:
                 F.least(F.ceil(BLOCK_SHINGLES / largest_size), F.lit(BLOCK_DOCUMENTS)).alias("capacity"),
             )
         )
-        cells = rows.groupBy("cell").agg(F.count("*").alias("n_rows"), (F.max("leads") & F.max("is_close")).alias("may_link"))
+        cells = rows.groupBy("cell").agg(
+            F.count("*").alias("n_rows"), (F.max("leads") & F.max("is_close")).alias("may_link")
+        )
         cells = materialize(cells.where("may_link AND n_rows > 1").drop("may_link"))
         return materialize(attach(rows, cells, ["cell"], how="inner", spread_by=["id"], key_sizes=cells))
 
@@ -147,7 +160,7 @@ class _Join:
         """Screen the tiles by their bitmaps alone, then fetch the texts of the rows that pass and verify them."""
         signed = join_few(self.sets, materialize(tiles), ["id"], "inner").select("bitmap", "size", *TILE_COLUMNS)
         tile_schema = "tile long, id long, leads boolean, side long, label long"
-        passed = materialize(map_groups(signed, "tile", partial(screen, similarity=self.similarity), tile_schema))
+        passed = store_step(map_groups(signed, "tile", partial(screen, similarity=self.similarity), tile_schema))
         fetched = join_few(self.texts, passed, ["id"], "inner").select("text", *TILE_COLUMNS)
         return map_groups(fetched, "tile", partial(verify, similarity=self.similarity), schema)
 

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from rentloom.llm.arrays import run_bounds, window_hashes
+from rentloom.llm.arrays import ranges, run_bounds, window_hashes
 from rentloom.llm.batches import Columns, chunks
+from rentloom.llm.packed import gather, scatter
 from rentloom.llm.words import Words
 
 # Signatures that travel to the tiles are narrow. Those made beside the shingles, in the tile, are wide.
@@ -17,6 +18,7 @@ NARROW_BITS, WIDE_BITS = 1, 4
 _MIN_BITMAP_SHINGLES = 128
 # A prefix is made longer than it need be: by so many shingles, and one more for every so many of the set.
 SPARE_SHINGLES, SHINGLES_PER_SPARE = 2, 64
+_SPARE, _NEEDED, _LEADING = range(3)
 TILE_COLUMNS = ("tile", "id", "leads", "side", "label")
 
 
@@ -61,25 +63,60 @@ def bitmap(shingles: np.ndarray, bits: int = WIDE_BITS) -> np.ndarray:
 
 
 def signatures(batch: pa.RecordBatch, similarity: Similarity, common: np.ndarray, levels: np.ndarray) -> Columns:
-    """Size, digest, bitmap and prefix of each (text, id). The sorted shingles ``common`` come last, by ``levels``."""
-    result = {name: [] for name in ("size", "digest", "bitmap", "n_rare", "rare", "common")}
+    """Size, digest, bitmap and prefix of each (text, id). The sorted shingles ``common`` come last, by ``levels``.
+
+    A set shares one of its first ``n_needed`` shingles with any set that it is linked to, and one of its first
+    ``n_leading`` if the other is no smaller.
+    """
+    result = {name: [] for name in ("size", "digest", "bitmap", "n_needed", "n_leading", "n_rare", "rare", "common")}
     for shingles in shingle_sets(batch["text"], similarity.shingle_words):
         level = np.zeros(len(shingles), levels.dtype)
         if len(common):
             places = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
             level = levels[places] * (common[places] == shingles)
         n_spare = SPARE_SHINGLES + len(shingles) // SHINGLES_PER_SPARE
-        prefix = np.argsort(level, kind="stable")[: len(shingles) * (100 - similarity.percent) // 100 + 1 + n_spare]
+        n_needed = len(shingles) * (100 - similarity.percent) // 100 + 1
+        prefix = np.argsort(level, kind="stable")[: n_needed + n_spare]
         n_rare = np.count_nonzero(level[prefix] == 0)
         result["size"].append(len(shingles))
         result["digest"].append(xxhash.xxh3_128_digest(shingles))
         result["bitmap"].append(bitmap(shingles, NARROW_BITS).tobytes())
+        result["n_needed"].append(n_needed)
+        result["n_leading"].append(len(shingles) * (100 - similarity.percent) // (100 + similarity.percent) + 1)
         result["n_rare"].append(n_rare)
         result["rare"].append(shingles[prefix[:n_rare]])
         result["common"].append(shingles[prefix[n_rare:]])
     return {"id": batch["id"], **result}
 
 
+def deal_postings(sets: pa.RecordBatch, n_shards: int) -> Columns:
+    """Packed blocks of (shingle, id, size, role) for the rare prefix shingles of some signatures."""
+    lengths = sets["rare"].value_lengths().to_numpy()
+    ids, sizes, n_needed, n_leading = (
+        np.repeat(sets[name].to_numpy(), lengths) for name in ("id", "size", "n_needed", "n_leading")
+    )
+    places = ranges(np.zeros_like(lengths), lengths)
+    roles = np.select([places < n_leading, places < n_needed], [_LEADING, _NEEDED], _SPARE)
+    postings = np.array([sets["rare"].flatten().to_numpy(), ids, sizes, roles]).view(np.uint64)
+    return scatter(postings, postings[0] % n_shards)
+
+
+def shared_postings(blocks: pa.RecordBatch) -> Iterator[Columns]:
+    """The postings of the shingles that several sets have, with the smallest leading id of each as ``pivot``."""
+    postings = gather(blocks["block"]).view(np.int64)
+    order = np.argsort(postings[0])
+    counts = np.diff(run_bounds(postings[0][order]))
+    shingles, ids, sizes, roles = postings[:, order[np.repeat(counts > 1, counts)]]
+    bounds = run_bounds(shingles)
+    firsts = np.repeat(np.lexsort((ids, roles != _LEADING, shingles))[bounds[:-1]], np.diff(bounds))
+    yield {
+        "pivot": pa.array(ids[firsts], mask=roles[firsts] != _LEADING),
+        "id": ids,
+        "size": sizes,
+        "leads": pa.array(roles == _LEADING, mask=roles == _SPARE),
+    }
+
+
 def _overlap(smaller: np.ndarray, larger: np.ndarray) -> int:
     return np.count_nonzero(larger.take(larger.searchsorted(smaller), mode="clip") == smaller)
 
