@@ -88,7 +88,9 @@ class MappedTables:
         for first, end in pairwise(run_bounds(shards).tolist()):
             content = self._shard(folder, f"{table}-{shards[first]}")
             if n_rows := len(content) // row_bytes:
-                stored, *values = (np.frombuffer(content, kind, n_rows, n_rows * at) for kind, at in zip(types, places_in_row))
+                stored, *values = (
+                    np.frombuffer(content, kind, n_rows, n_rows * at) for kind, at in zip(types, places_in_row)
+                )
                 places = stored.searchsorted(keys[first:end])
                 hits = np.flatnonzero(stored.take(places, mode="clip") == keys[first:end])
                 found[:, first + hits] = [array[places[hits]] for array in values]

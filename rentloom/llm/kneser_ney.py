@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.llm.batches import Columns, chunk_udf, map_batches
-from rentloom.llm.frames import text_of, with_fields
+from rentloom.llm.frames import store_step, text_of, with_fields
 from rentloom.llm.hash_arrays import MappedTables, distribute, make_folder, qualified
 from rentloom.llm.ngram_tables import FIRST_WORD, LanguageModel, Layout
 from rentloom.llm.packed import gather
 from rentloom.storage import files
-from rentloom.storage.scratch import materialize, scratch_scope, shared_folder
+from rentloom.storage.scratch import scratch_scope, shared_folder
 
 # One shard holds the n-grams of about so much text. Smaller corpora get smaller shards, to occupy all cores.
 SHARD_TEXT_BYTES = 7 << 20
@@ -32,7 +32,6 @@ SCORING_CHUNK_BYTES = 3 << 20
 
 MANIFEST = "model.json"
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS = "kind string, n int, shard int, block binary"
 
 
@@ -54,17 +53,6 @@ def _new_folder(spark: SparkSession, model_dir: str | None) -> str:
     return qualified(spark, model_dir)
 
 
-def _store_step(rows: DataFrame) -> DataFrame:
-    """Materialize a table, and have Spark drop the shuffle files behind it at once, as they are as large as it is."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
-
-
 def train(docs: DataFrame, order: int = 3, model_dir: str | None = None, *, text_col: str = "text") -> LanguageModel:
     """Count all n-grams of all texts, and store the model in ``model_dir``, which every executor must reach.
 
@@ -85,7 +73,9 @@ def train(docs: DataFrame, order: int = 3, model_dir: str | None = None, *, text
     make_folder(spark, layout.grams_folder)
 
     word_counts = map_batches(texts, layout.count_words, "shard int, block binary")
-    spectrum = word_counts.groupBy("shard").applyInArrow(lambda group: layout.store_words(group), "shard int, count long, n_words long")
+    spectrum = word_counts.groupBy("shard").applyInArrow(
+        lambda group: layout.store_words(group), "shard int, count long, n_words long"
+    )
     n_words, n_distinct, n_frequent = _vocabulary_totals(spectrum, n_shards)
     layout = replace(layout, frequent_ids=FIRST_WORD + layout.word_shards * n_frequent)
     distribute(spark, layout.words_folder)
@@ -104,7 +94,9 @@ def _count_orders(texts: DataFrame, layout: Layout) -> dict[int, list[int]]:
     """Write the tables of all orders, the highest first. Returns how many n-grams of each have the counts 1 to 4."""
     blocks = map_batches(texts, layout.count_grams, _BLOCKS)
     for _ in range(layout.order + 1):
-        blocks = _store_step(blocks.groupBy("kind", "n", "shard").applyInArrow(lambda group: layout.reduce(group), _BLOCKS))
+        blocks = store_step(
+            blocks.groupBy("kind", "n", "shard").applyInArrow(lambda group: layout.reduce(group), _BLOCKS)
+        )
     # All that is left now is one block with four numbers per order.
     last_block = blocks.select("block").toArrow()["block"]
     return {n: tally for n, *tally in gather(last_block).T.tolist()} if len(last_block) else {}
@@ -113,7 +105,7 @@ def _count_orders(texts: DataFrame, layout: Layout) -> dict[int, list[int]]:
 @scratch_scope()
 def _vocabulary_totals(spectrum: DataFrame, n_shards: int) -> tuple[int, int, int]:
     """The numbers of all words and of distinct words, and the most frequent words that any one shard has."""
-    spectrum = _store_step(spectrum)
+    spectrum = store_step(spectrum)
     n_words, n_distinct = spectrum.agg(F.expr("sum(count * n_words)"), F.sum("n_words")).first()
     frequent = spectrum.where(F.col("count") > FREQUENT_SHARE * (n_words or 0) / n_shards)
     most = frequent.groupBy("shard").agg(F.sum("n_words").alias("n")).agg(F.max("n")).first()[0]

@@ -188,7 +188,9 @@ class LanguageModel:
         places = np.arange(grams.shape[1])
         for n, discounts in enumerate(self.discounts if self.n_tokens else (), 1):
             context, own, shards, _ = self.layout.locate(grams[-n:].take(places, axis=1))
-            total, *followers = tables.find(folder, f"contexts{n}", _CONTEXT_TYPES, context % self.layout.shards_of(n), context)
+            total, *followers = tables.find(
+                folder, f"contexts{n}", _CONTEXT_TYPES, context % self.layout.shards_of(n), context
+            )
             value = _find_numbers(tables, folder, n, shards, own)
             is_plain = total == 0
             count, total = np.where(is_plain, value > 0, value), np.where(is_plain, np.maximum(value, 1), total)
