@@ -7,6 +7,7 @@ from rentloom.features.tables import FeatureTables
 from rentloom.operators.buildings import BUILDING_MEAN, with_building_means
 from rentloom.operators.encoding import TargetEncoder, last_fold
 from rentloom.operators.folds import balanced_folds
+from rentloom.session import concurrently
 from rentloom.settings import Experiment
 from rentloom.storage.outputs import Outputs
 from tests.datasets import listings, values, write_awkward_tables
@@ -61,3 +62,11 @@ def test_stored_feature_tables_agree_in_columns_and_follow_their_inputs(spark, t
     assert set(tables().current("train").inputFiles()) == files
     write_awkward_tables(tmp_path / "data", seed=2, size=30)
     assert not set(tables().current("train").inputFiles()) & files
+
+
+def test_jobs_side_by_side_share_one_feature_table(spark, empty_dir, tmp_path):
+    def stored_files():
+        return FeatureTables(empty_dir, Outputs(spark, str(tmp_path))).current("train").inputFiles()
+
+    first, second = concurrently(spark, [stored_files, stored_files])
+    assert first == second != []
