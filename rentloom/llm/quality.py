@@ -17,7 +17,7 @@ from rentloom.storage.scratch import materialize
 
 # The character classes: upper case, digits, sentence punctuation, and after these symbols, blanks and other letters.
 _MINOR_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:!?'"()\-¿¡…、。，！？\p{Pi}\p{Pf}\p{Pd}]""")
-_BLANKS_AND_OTHER_LETTERS = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]"
+_BLANKS_AND_OTHER_LETTERS = r"[\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 _N_CLASSES = len(_MINOR_CLASSES) + 3
 _COUNTED_SYMBOLS = "[#*$%&|<>]"
 
@@ -61,12 +61,18 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _with_class_counts(rows: DataFrame, n_blanks: Column) -> DataFrame:
-    """Add ``class_counts``. One pass removes the bulk of the text; the small classes are counted in the ``rest``."""
-    rows = computed_once(rows, rest=F.regexp_replace("text", f"{_BLANKS_AND_OTHER_LETTERS}+", ""), n_blanks=n_blanks)
-    rows = computed_once(rows, minor=F.array(*[_count_of("rest", characters) for characters in _MINOR_CLASSES]))
-    symbols = F.length("rest") - _total(F.col("minor")).cast("int")
-    letters = F.col("n_chars") - F.length("rest") - F.col("n_blanks")
+def _with_class_counts(rows: DataFrame) -> DataFrame:
+    """Add ``class_counts``. A simple pattern removes the bulk of the text; most classes are counted in the ``rest``."""
+    rows = computed_once(rows, rest=F.regexp_replace("text", "[ a-z]+", ""))
+    n_spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    rows = computed_once(
+        rows,
+        minor=F.array(*[_count_of("rest", characters) for characters in _MINOR_CLASSES]),
+        n_blanks=n_spaces + _count_of("rest", BLANKS),
+        n_marked=F.length(F.regexp_replace("rest", f"{_BLANKS_AND_OTHER_LETTERS}+", "")),
+    )
+    symbols = F.col("n_marked") - _total(F.col("minor")).cast("int")
+    letters = F.col("n_chars") - F.col("n_marked") - F.col("n_blanks")
     return computed_once(rows, class_counts=F.concat("minor", F.array(symbols, "n_blanks", letters)))
 
 
@@ -82,7 +88,7 @@ def language_references(
     long_enough = computed_once(texts, n_chars=F.length("text")).where(F.col("n_chars") >= rules.min_histogram_chars)
     steps = [F.round(F.try_divide(F.col("class_counts")[n], "n_chars") * _SHARE_STEPS) for n in range(_N_CLASSES)]
     classes = (
-        _with_class_counts(long_enough, _count_of("text", BLANKS))
+        _with_class_counts(long_enough)
         .groupBy("lang")
         .agg(F.array(*[F.median(step) + 1 for step in steps]).alias("steps"), F.count("*").alias("n_docs"))
         .where(F.col("n_docs") >= rules.min_reference_docs)
@@ -157,6 +163,11 @@ def _is_common(word: Column) -> Column:
     return (F.octet_length(word) <= F.col("longest_common")) & F.col("common_listing").contains(_between_spaces(word))
 
 
+def _times_used(word: Column) -> Column:
+    others = F.replace("common", _between_spaces(word))
+    return (F.octet_length("common") - F.octet_length(others)) / (F.octet_length(word) + 2)
+
+
 def _judged(
     docs: DataFrame, rules: QualityRules, references: DataFrame | None, text_col: str, lang_col: str
 ) -> DataFrame:
@@ -164,26 +175,25 @@ def _judged(
         references = language_references(docs, rules, text_col=text_col, lang_col=lang_col)
     rows = set_aside(docs, text=text_of(text_col), lang=column(lang_col))
     rows = attach(rows, references, ["lang"], spread_by=["text"])
+    rows = _with_class_counts(computed_once(rows, n_chars=F.length("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
     rows = computed_once(
         rows,
         words=words_of(F.col("text")),
         lines=lines,
-        n_chars=F.length("text"),
         common_listing=_between_spaces(F.concat_ws(" ", "common_words")),
         longest_common=F.array_max(F.transform("common_words", lambda word: F.octet_length(word))),
     )
     rows = computed_once(
         rows,
         n_words=F.size("words").cast("long"),
-        word_chars=F.length(F.concat_ws("", "words")).cast("long"),
+        word_chars=(F.col("n_chars") - F.col("n_blanks")).cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        common=F.filter("words", _is_common),
+        common=_between_spaces(F.concat_ws("  ", F.filter("words", _is_common))),
     )
-    rows = _with_class_counts(rows, (F.col("n_chars") - F.col("word_chars")).cast("int"))
 
     n_words, n_chars = F.col("n_words"), F.col("n_chars")
-    word_counts = F.transform("common_words", lambda word: F.size("common") - F.size(F.array_remove("common", word)))
+    word_counts = F.transform("common_words", _times_used)
     char_distance = _distance(F.col("class_counts"), n_chars, F.col("class_shares"))
     word_distance = _distance(_with_others(F.col("word_counts"), n_words), n_words, F.col("word_shares"))
     has_reference = F.col("class_shares").isNotNull()

@@ -15,7 +15,7 @@ from rentloom.llm.batches import binary_array, text_bytes
 
 # What separates words: ASCII white space, or every ASCII character but digits and lower-case letters.
 BLANKS = r"[\x20\x09-\x0D]"
-BLANKS_AND_PUNCTUATION = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+BLANKS_AND_PUNCTUATION = r"[\x20\x00-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F]"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -24,8 +24,9 @@ def lower_ascii(text: Column) -> Column:
 
 
 def words_of(text: Column, separators: str = BLANKS) -> Column:
-    """The words of a text, as an array."""
-    return F.array_remove(F.split(text, separators), "")
+    """The words of a text, as an array. Splitting at spaces alone is far faster than at a pattern."""
+    spaced = F.regexp_replace(text, separators.replace(r"\x20", ""), " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 @dataclass(frozen=True)
