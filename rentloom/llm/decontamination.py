@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rentloom.llm.arrays import merge_spans, ranges
 from rentloom.llm.batches import Columns, broadcast, chunk_udf, flat_fields, lists_by_owner, span_lists
 from rentloom.llm.frames import ROW, restore, set_aside, text_of
-from rentloom.llm.words import BLANKS_AND_PUNCTUATION, Words
+from rentloom.llm.separators import BLANKS_AND_PUNCTUATION
+from rentloom.llm.words import Words
 from rentloom.llm.wu_manber import PatternTable
 from rentloom.storage.scratch import materialize
 

@@ -8,18 +8,20 @@ Words are ranked from rare to frequent in the corpus. A block that lacks at most
 have one of the template's m + 1 rarest, so only those are joined, and only blocks around them are formed.
 """
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.functions.sql import column, constant_rows, text_literal
+from rentloom.functions.sql import column, text_literal
 from rentloom.llm.frames import computed_once, text_of
 from rentloom.llm.license_templates import PHRASES, TEMPLATES, Template
-from rentloom.llm.words import BLANKS_AND_PUNCTUATION, lower_ascii, words_of
+from rentloom.llm.separators import BLANKS_AND_PUNCTUATION, lower_ascii, words_of
 from rentloom.operators.joins import join_null_safe
 from rentloom.storage.scratch import materialize
 
@@ -32,6 +34,18 @@ _PREFIX_SCHEMA = (
 )
 
 
+class _PrefixToken(NamedTuple):
+    """One of the rarest words of a template. Tokens are ranks from 1, and a block needs ``required`` of them."""
+
+    family: str
+    label: str
+    stride: int
+    template: list[int]
+    required: int
+    token: int
+    template_place: int
+
+
 def _words(text: str) -> list[str]:
     return [word for word in re.split(BLANKS_AND_PUNCTUATION, text.encode().lower().decode()) if word]
 
@@ -85,8 +99,7 @@ def _ranked_vocabulary(texts: DataFrame, templates: Sequence[Template]) -> list[
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
-def _template_prefixes(templates: Sequence[Template], ranked: list[str], percent: int) -> list[tuple]:
-    """Rows of ``_PREFIX_SCHEMA``: one for each of the rarest words of each template. Tokens are ranks from 1."""
+def _template_prefixes(templates: Sequence[Template], ranked: list[str], percent: int) -> list[_PrefixToken]:
     rank = {word: n for n, word in enumerate(ranked, 1)}
     rows = []
     for family, label, text in templates:
@@ -95,7 +108,9 @@ def _template_prefixes(templates: Sequence[Template], ranked: list[str], percent
         stride = 1 << (len(words) - 1).bit_length()
         required = -(-len(tokens) * percent // 100)
         prefix = tokens[: len(tokens) - required + 1]
-        rows += [(family, label, stride, tokens, required, token, place) for place, token in enumerate(prefix)]
+        rows += [
+            _PrefixToken(family, label, stride, tokens, required, token, place) for place, token in enumerate(prefix)
+        ]
     return rows
 
 
@@ -126,15 +141,19 @@ def _matches(texts: DataFrame, templates: Sequence[Template], percent: int) -> D
     ranked = _ranked_vocabulary(texts, templates)
     prefixes = _template_prefixes(templates, ranked, percent)
     strides_by_word: dict[str, set[int]] = {}
-    for _, _, stride, _, _, token, _ in prefixes:
-        strides_by_word.setdefault(ranked[token - 1], set()).add(stride)
+    for prefix in prefixes:
+        strides_by_word.setdefault(ranked[prefix.token - 1], set()).add(prefix.stride)
+    literal = F.from_json(
+        F.lit(json.dumps([prefix._asdict() for prefix in prefixes])), f"array<struct<{_PREFIX_SCHEMA}>>"
+    )
+    prefix_table = texts.sparkSession.range(1, numPartitions=1).select(F.inline(literal))
 
-    fewest = min(required for _, _, _, _, required, _, _ in prefixes)
+    fewest = min(prefix.required for prefix in prefixes)
     blocks = _blocks(texts, ranked, strides_by_word).where(F.size("block") >= fewest)
     block_prefix = F.slice("block", 1, F.size("block") - fewest + 1)
     return (
         blocks.select("*", F.posexplode(block_prefix).alias("block_place", "token"))
-        .join(F.broadcast(constant_rows(texts.sparkSession, prefixes, _PREFIX_SCHEMA)), ["stride", "token"])
+        .join(F.broadcast(prefix_table), ["stride", "token"])
         .where("size(block) >= required")
         .where("least(size(block) - block_place, size(template) - template_place) >= required")
         # A pair meets at every prefix token that it shares, and counts only at the first.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rentloom.functions.sql import column
 from rentloom.llm.frames import computed_once, restore, set_aside, text_of
-from rentloom.llm.words import BLANKS, words_of
+from rentloom.llm.separators import BLANKS, words_of
 from rentloom.operators.joins import attach, join_null_safe
 from rentloom.storage.scratch import materialize
 
