@@ -82,7 +82,8 @@ def language_references(
     """What is usual in each language: ``lang``, ``class_shares``, ``common_words`` and ``word_shares``.
 
     A class's share is its median over the documents, which junk hardly moves. ``word_shares`` has the share of
-    each of the most frequent words, as written, and last that of all others. Null is a language of its own.
+    each of the most frequent words, as written, and last that of all others. A text that only repeats a few words
+    counts each of them once, so that it cannot make them look common. Null is a language of its own.
     """
     texts = docs.select(column(lang_col).alias("lang"), text_of(text_col).alias("text"))
     long_enough = computed_once(texts, n_chars=F.length("text")).where(F.col("n_chars") >= rules.min_histogram_chars)
@@ -95,9 +96,9 @@ def language_references(
         .select("lang", F.transform("steps", lambda step: step / _total(F.col("steps"))).alias("class_shares"))
     )
 
-    counts = materialize(
-        texts.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    )
+    split = computed_once(computed_once(texts, words=words_of(F.col("text"))), distinct_words=F.array_distinct("words"))
+    counted = F.expr("if(size(distinct_words) < 2 * sqrt(size(words)), distinct_words, words)")
+    counts = materialize(split.select("lang", F.explode(counted).alias("word")).groupBy("lang", "word").count())
     # Spark trims every task's words to the first few before it brings a language together.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = (

@@ -44,6 +44,14 @@ def test_junk_that_passes_the_counts_is_dropped_unless_its_language_is_unknown(s
     )
 
 
+def test_a_flood_of_repetitive_copies_does_not_become_the_reference(spark):
+    random = Random(15)
+    good = [" ".join(prose(random, 200)) for _ in range(20)]
+    assert [
+        row.text for row in quality.drop_low_quality(documents(spark, [*good, *["buy now " * 500] * 10])).collect()
+    ] == good
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_dir, as_on_cluster):
     docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
     rows = quality.with_quality(docs).where("NOT base_failed").join(labels, "doc_id").collect()
