@@ -1,8 +1,10 @@
+from random import Random
+
 import pytest
 
 from rentloom.llm import queries, queries_sql
 from rentloom.llm.__main__ import main
-from tests.llm.corpus import assert_agrees_with_sql
+from tests.llm.corpus import assert_agrees_with_sql, data_folder, documents, prose
 
 STATEMENTS = {
     queries.license_scan: queries_sql.LICENSE_PHRASES,
@@ -35,3 +37,30 @@ def test_rule_reports_run_no_python(spark, report, odd_corpus):
 def test_the_command_line_stores_a_report(spark, odd_corpus, tmp_path):
     main(["main_text", "--data", odd_corpus, "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/results/main_text").count() == 10
+
+
+@pytest.fixture(scope="module")
+def long_corpus(spark, tmp_path_factory) -> str:
+    """Twice one line that is longer than a chunk, with all that there is to find, made up, at its very end."""
+    text = " ".join([*prose(Random(14), 149_995, 10**5), "ana@example.org", "under", "the", "MIT", "License"])
+    benchmark = spark.sql("SELECT 1L AS item_id, 'org under the' AS text")
+    return data_folder(
+        tmp_path_factory.mktemp("long"), documents=documents(spark, [f"a {text}", text]), benchmark=benchmark
+    )
+
+
+@pytest.mark.parametrize(
+    ("report", "expected"),
+    [
+        (queries.personal_data, "n_email = 1"),
+        (queries.piece_round_trip, "spanned_bytes > 1100000"),
+        (queries.jaccard_join, "component_id = 0 AND n_shingles > 149000"),
+        (queries.license_scan, "last_word = n_words - 2 AND score = 1"),
+        (queries.repeated_passages, "n_removed_words = 150000"),
+        (queries.quality_rules, "n_words = 150000 AND kept"),
+        (queries.language_model_scores, "n_known = 150001"),
+        (queries.benchmark_contamination, "n_hit = 3"),
+    ],
+)
+def test_a_very_long_text_is_read_to_its_end(spark, long_corpus, report, expected):
+    assert report(spark, long_corpus).where(f"doc_id = 1 AND {expected}").count() == 1
