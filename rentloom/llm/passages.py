@@ -26,7 +26,7 @@ from rentloom.operators.joins import attach
 from rentloom.storage.scratch import materialize
 
 # About so many suffixes with the same seed are sorted together, and so many windows of slices merged together.
-SLICE_SUFFIXES = 1_000
+SLICE_SUFFIXES = 200
 SHARD_WINDOWS = 500_000
 
 RESULTS = ("n_words", "n_repeated_words", "n_removed_words", "repeated_spans", "removed_spans", "deduplicated")
