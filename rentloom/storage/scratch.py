@@ -42,6 +42,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one. It is removed when the application or a ``scratch_scope`` ends."""
+    path = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
+    remove = files.make_temporary_folder(spark, path)
+    if removals := _scope.get():
+        removals.callback(remove)
+    return path
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into the shared folder, and read it from there.
 
@@ -49,10 +58,7 @@ def materialize(table: DataFrame) -> DataFrame:
     columns and tells the planner its true size. It is removed when the application or a ``scratch_scope`` ends.
     """
     spark = table.sparkSession
-    path = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
-    remove = files.make_temporary_folder(spark, path)
-    if removals := _scope.get():
-        removals.callback(remove)
+    path = scratch_folder(spark)
     with small_methods(spark):
         table.write.mode("append").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
