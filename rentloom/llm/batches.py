@@ -142,3 +142,17 @@ def map_groups(
             yield from work(groups)
 
     return map_batches(rows.repartition(key).sortWithinPartitions(key), on_groups, schema)
+
+
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Call ``work`` on the rows that two tables have for each key. Both groups must fit into a task's memory."""
+    fields = StructType.fromDDL(schema)
+    kind = to_arrow_type(fields)
+
+    def on_groups(first: pa.Table, second: pa.Table) -> pa.Table:
+        results = [pa.RecordBatch.from_struct_array(_struct(columns, kind)) for columns in work(first, second)]
+        return pa.Table.from_batches(results, pa.schema(list(kind)))
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(on_groups, fields)

@@ -5,22 +5,36 @@ system reads only the pages that searches touch, and all workers of a machine sh
 """
 
 import uuid
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from rentloom.llm.arrays import offsets_of, run_bounds
+from rentloom.llm.arrays import run_bounds
 from rentloom.storage.files import locate
 
 # Every mapped file holds a descriptor. Beyond so many, a shard is mapped only for the time of a search.
 OPEN_SHARDS = 768
 
 
+class Table(NamedTuple):
+    """A table's folder and name, and the numpy types of its keys and of each of its values."""
+
+    folder: str
+    name: str
+    types: tuple[str, ...]
+
+
+# A table, and the shard and the key of each row to be found in it.
+Lookup = tuple[Table, np.ndarray, np.ndarray]
+
+
 def _mounted_path(folder: str) -> str | None:
     """The folder's path in the machine's own file tree, if that is where it lies."""
     return "/" + folder.removeprefix("file:").lstrip("/") if folder.startswith("file:") else None
@@ -38,21 +52,33 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def distribute(spark: SparkSession, folder: str) -> None:
-    """Make a finished folder available for mapping. Spark copies it to every executor unless it is mounted there."""
-    if not _mounted_path(folder):
-        spark.sparkContext.addFile(folder, recursive=True)
+def distribute(spark: SparkSession, folders: Sequence[str], max_bytes: int) -> bool:
+    """Let every executor map some finished folders, if they take at most ``max_bytes``. Tells whether they do.
 
+    Spark copies a folder to every executor unless it is mounted there.
+    """
+    places = [locate(spark, folder) for folder in folders]
+    if sum(file_system.getContentSummary(location).getLength() for file_system, location in places) > max_bytes:
+        return False
+    for folder in folders:
+        if not _mounted_path(folder):
+            spark.sparkContext.addFile(folder, recursive=True)
+    return True
 
-def write_shard(folder: str, table: str, shard: int, arrays: Sequence[np.ndarray]) -> None:
-    """Sort the arrays by the first and store them. A task that runs twice leaves the same whole file."""
+
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     mounted = _mounted_path(folder)
-    file_system, path = (fs.LocalFileSystem(), mounted) if mounted else fs.FileSystem.from_uri(folder)
+    return (fs.LocalFileSystem(), mounted) if mounted else fs.FileSystem.from_uri(folder)
+
+
+def write_shard(table: Table, shard: int, arrays: Sequence[np.ndarray]) -> None:
+    """Sort the arrays by the first and store them. A task that runs twice leaves the same whole file."""
+    file_system, path = _file_system(table.folder)
     unfinished, order = f"{path}/_{uuid.uuid4().hex}", np.argsort(arrays[0])
     with file_system.open_output_stream(unfinished) as stream:
-        for values in arrays:
-            stream.write(values[order].astype(values.dtype.newbyteorder("<"), copy=False))
-    file_system.move(unfinished, f"{path}/{table}-{shard}")
+        for values, kind in zip(arrays, table.types, strict=True):
+            stream.write(values[order].astype(kind, copy=False))
+    file_system.move(unfinished, f"{path}/{table.name}-{shard}")
 
 
 def _map_shard(folder: str, name: str) -> np.ndarray:
@@ -62,38 +88,61 @@ def _map_shard(folder: str, name: str) -> np.ndarray:
     return np.asarray(np.memmap(path / name, mode="r")) if (path / name).exists() else np.zeros(0, np.uint8)
 
 
-class MappedTables:
-    """The shards that one task has mapped. A shard without rows has no file."""
+def fetch_shard(folder: str, name: str) -> np.ndarray:
+    """The bytes of a shard whose folder was not distributed: mapped if the folder is mounted, else downloaded."""
+    if _mounted_path(folder):
+        return _map_shard(folder, name)
+    file_system, path = _file_system(folder)
+    parent, file = file_system.get_file_info([path, f"{path}/{name}"])
+    if parent.type != fs.FileType.Directory:
+        raise FileNotFoundError(f"this executor cannot see the folder {folder}")
+    if not file.is_file:
+        return np.zeros(0, np.uint8)
+    with file_system.open_input_file(file.path) as stream:
+        return np.frombuffer(stream.read_buffer(), np.uint8)
 
-    def __init__(self) -> None:
-        self.mapped: dict[tuple[str, str], np.ndarray] = {}
 
-    def _shard(self, folder: str, name: str) -> np.ndarray:
-        if (folder, name) in self.mapped:
-            return self.mapped[folder, name]
-        content = _map_shard(folder, name)
-        if len(self.mapped) < OPEN_SHARDS:
-            self.mapped[folder, name] = content
-        return content
+class Tables(ABC):
+    """What a task can look up."""
 
-    def find(self, folder: str, table: str, types: Sequence[str], shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The values stored for each key, or zeros if it is absent. ``types`` are those of the keys and the values."""
-        keys = keys.astype(types[0], copy=False)
+    @abstractmethod
+    def arrays(self, table: Table, shard: int) -> Sequence[np.ndarray]:
+        """A shard's sorted keys, followed by each of its values; nothing if it has no rows."""
+
+    def find(self, table: Table, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The values stored for each key, or zeros if it is absent."""
+        keys = keys.astype(table.types[0], copy=False)
         order = np.argsort(shards << 32 | keys >> (8 * keys.itemsize - 32))
         shards, keys = shards[order], keys[order]
         runs = run_bounds(shards, keys)
         shards, keys = shards[runs[:-1]], keys[runs[:-1]]
-        found = np.zeros((len(types) - 1, len(keys)), np.uint64)
-        *places_in_row, row_bytes = offsets_of([np.dtype(kind).itemsize for kind in types]).tolist()
+        found = np.zeros((len(table.types) - 1, len(keys)), np.uint64)
         for first, end in pairwise(run_bounds(shards).tolist()):
-            content = self._shard(folder, f"{table}-{shards[first]}")
-            if n_rows := len(content) // row_bytes:
-                stored, *values = (
-                    np.frombuffer(content, kind, n_rows, n_rows * at) for kind, at in zip(types, places_in_row)
-                )
+            if len(arrays := self.arrays(table, int(shards[first]))):
+                stored, *values = arrays
                 places = stored.searchsorted(keys[first:end])
                 hits = np.flatnonzero(stored.take(places, mode="clip") == keys[first:end])
                 found[:, first + hits] = [array[places[hits]] for array in values]
         run_of = np.empty(len(order), np.int64)
         run_of[order] = np.repeat(np.arange(len(keys)), np.diff(runs))
         return found.take(run_of, axis=1)
+
+
+class MappedTables(Tables):
+    """The shards that one task has opened, by default in distributed folders. A shard without rows has no file."""
+
+    def __init__(self, open_shard: Callable[[str, str], np.ndarray] = _map_shard):
+        self.open_shard = open_shard
+        self.opened: dict[tuple[Table, int], Sequence[np.ndarray]] = {}
+
+    def arrays(self, table: Table, shard: int) -> Sequence[np.ndarray]:
+        if (table, shard) in self.opened:
+            return self.opened[table, shard]
+        content = self.open_shard(table.folder, f"{table.name}-{shard}")
+        ends_in_row = np.cumsum([np.dtype(kind).itemsize for kind in table.types])
+        n_rows = len(content) // ends_in_row[-1]
+        parts = np.split(content, n_rows * ends_in_row[:-1]) if n_rows else []
+        arrays = [part.view(kind) for part, kind in zip(parts, table.types)]
+        if len(self.opened) < OPEN_SHARDS:
+            self.opened[table, shard] = arrays
+        return arrays

@@ -2,11 +2,12 @@
 
 Spark counts the words, then the longest n-grams, and derives each lower order from the one above in one more
 shuffle. Tasks add up their counts before every shuffle, and the n-grams of a frequent context are spread over
-all shards. Scoring shuffles nothing: the workers map the finished tables into memory.
+all shards. Scoring shuffles nothing while every worker can map the finished tables into memory. Tables beyond a
+measured size stay divided among the tasks, and the lookups travel to them; the scores are the same either way.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, replace
 from functools import partial
 
@@ -15,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.llm.batches import Columns, chunk_udf, map_batches
-from rentloom.llm.frames import store_step, text_of, with_fields
-from rentloom.llm.hash_arrays import MappedTables, distribute, make_folder, qualified
+from rentloom.llm.excerpts import fetch_excerpts, in_batches, map_with_excerpts
+from rentloom.llm.frames import ROW, restore, set_aside, store_step, text_of, with_fields
+from rentloom.llm.hash_arrays import MappedTables, Tables, distribute, make_folder, qualified
 from rentloom.llm.ngram_tables import FIRST_WORD, LanguageModel, Layout
 from rentloom.llm.packed import gather
 from rentloom.storage import files
-from rentloom.storage.scratch import scratch_scope, shared_folder
+from rentloom.storage.scratch import scratch_folder, scratch_scope
 
 # One shard holds the n-grams of about so much text. Smaller corpora get smaller shards, to occupy all cores.
 SHARD_TEXT_BYTES = 7 << 20
@@ -29,8 +31,12 @@ MIN_SHARD_TEXT_BYTES = 1 << 19
 FREQUENT_SHARE = 1 / 8
 # Searches are made in sorted order, so larger chunks touch each page of the tables less often.
 SCORING_CHUNK_BYTES = 3 << 20
+# By default, tables of up to this size are mapped whole by every executor, which needs the disk space for a copy.
+MAX_MAPPED_BYTES = 64 << 30
 
 MANIFEST = "model.json"
+RESULTS = ("n_tokens", "n_known", "base_score", "score", "perplexity")
+_SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BLOCKS = "kind string, n int, shard int, block binary"
 
@@ -46,19 +52,27 @@ def discounts_from(tally: Sequence[int]) -> tuple[float, ...]:
 
 def _new_folder(spark: SparkSession, model_dir: str | None) -> str:
     if model_dir is None:
-        model_dir = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
-        files.make_temporary_folder(spark, model_dir)
+        model_dir = scratch_folder(spark)
     elif files.exists(spark, f"{model_dir}/{MANIFEST}"):
         raise FileExistsError(f"{model_dir} already holds a model")
     return qualified(spark, model_dir)
 
 
-def train(docs: DataFrame, order: int = 3, model_dir: str | None = None, *, text_col: str = "text") -> LanguageModel:
+def train(
+    docs: DataFrame,
+    order: int = 3,
+    model_dir: str | None = None,
+    *,
+    text_col: str = "text",
+    max_mapped_bytes: int = MAX_MAPPED_BYTES,
+) -> LanguageModel:
     """Count all n-grams of all texts, and store the model in ``model_dir``, which every executor must reach.
 
-    By default the model lies in the shared folder until the application ends. A to Z are lower-cased, white space
-    separates words, and every text is followed by an end token. A null text is empty, and a repeated row counts
-    each time. From an empty table comes a model that gives every text the probability 1.
+    By default the model lies in the shared folder until the application, or a ``scratch_scope``, ends. A to Z are
+    lower-cased, white space separates words, and every text is followed by an end token. A null text is empty, and
+    a repeated row counts each time. From an empty table comes a model that gives every text the probability 1.
+
+    No executor gets the whole vocabulary if it takes more than ``max_mapped_bytes``. The model is the same.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -78,21 +92,26 @@ def train(docs: DataFrame, order: int = 3, model_dir: str | None = None, *, text
     )
     n_words, n_distinct, n_frequent = _vocabulary_totals(spectrum, n_shards)
     layout = replace(layout, frequent_ids=FIRST_WORD + layout.word_shards * n_frequent)
-    distribute(spark, layout.words_folder)
 
-    tallies = _count_orders(texts, layout)
+    tallies = _count_orders(texts, layout, max_mapped_bytes)
     discounts = [discounts_from(tallies.get(n, [0])) for n in range(1, order + 1)]
 
     model = LanguageModel(layout, n_texts, n_words + n_texts, n_distinct + (n_texts > 0), discounts)
     files.write_json(spark, f"{folder}/{MANIFEST}", asdict(model))
-    distribute(spark, layout.grams_folder)
     return model
 
 
 @scratch_scope()
-def _count_orders(texts: DataFrame, layout: Layout) -> dict[int, list[int]]:
+def _count_orders(texts: DataFrame, layout: Layout, max_mapped_bytes: int) -> dict[int, list[int]]:
     """Write the tables of all orders, the highest first. Returns how many n-grams of each have the counts 1 to 4."""
-    blocks = map_batches(texts, layout.count_grams, _BLOCKS)
+    if distribute(texts.sparkSession, [layout.words_folder], max_mapped_bytes):
+        blocks = map_batches(texts, lambda batches: layout.count_grams(batches, MappedTables()), _BLOCKS)
+    else:
+        batched = in_batches(texts, F.col("text"))
+        words = fetch_excerpts(batched, layout.catalog, layout.word_shards, layout.word_lookups)
+        blocks = map_with_excerpts(
+            batched, layout.catalog, words, lambda rows, tables: layout.count_grams([rows], tables), _BLOCKS
+        )
     for _ in range(layout.order + 1):
         blocks = store_step(
             blocks.groupBy("kind", "n", "shard").applyInArrow(lambda group: layout.reduce(group), _BLOCKS)
@@ -119,21 +138,40 @@ def load(spark: SparkSession, model_dir: str) -> LanguageModel:
         raise FileNotFoundError(f"{model_dir} holds no finished model")
     layout = Layout(**stored.pop("layout"))
     layout = replace(layout, stem=f"{folder}/{layout.stem.rpartition('/')[2]}")
-    distribute(spark, layout.words_folder)
-    distribute(spark, layout.grams_folder)
     return LanguageModel(layout, **stored)
 
 
-def with_perplexity(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def _scored_from_excerpts(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
+    """Each batch of texts fetches the ids of its words, then its n-grams, and is scored from those alone."""
+    layout, text = model.layout, text_of(F.col(ROW)[text_col])
+    rows = in_batches(set_aside(docs), text)
+    batched = rows.select(text.alias("text"), "row_no", "batch")
+    words = fetch_excerpts(batched, layout.catalog, layout.word_shards, layout.word_lookups)
+    grams = fetch_excerpts(batched, layout.catalog, layout.n_shards, layout.gram_lookups, words)
+
+    def score(batch: pa.RecordBatch, tables: Tables) -> Iterator[Columns]:
+        yield {"row_no": batch["row_no"], **model.score(batch["text"], tables)}
+
+    scores = map_with_excerpts(batched, layout.catalog, words.union(grams), score, f"row_no long, {_SCORES}")
+    return restore(rows.join(store_step(scores), "row_no"), *RESULTS)
+
+
+def with_perplexity(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text", max_mapped_bytes: int = MAX_MAPPED_BYTES
+) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``, replacing columns of these names.
 
     ``score`` is the text's log10 probability, and ``base_score`` that under a unigram model with 0.1 added to every
     count. Unknown words are all one token. A null text is empty and has only its end token. Repeated rows get
     equal scores, and an empty table stays empty. Texts that the model learnt from score far better than others.
+
+    No executor gets the whole model if it takes more than ``max_mapped_bytes``. That costs shuffles of the texts
+    and of their n-grams, and gives the same scores.
     """
+    if not distribute(docs.sparkSession, [model.layout.words_folder, model.layout.grams_folder], max_mapped_bytes):
+        return _scored_from_excerpts(docs, model, text_col)
 
     def prepare() -> Callable[[pa.Array], Columns]:
         return partial(model.score, tables=MappedTables())
 
-    schema = "n_tokens long, n_known long, base_score double, score double, perplexity double"
-    return with_fields(docs, chunk_udf(prepare, schema, SCORING_CHUNK_BYTES)(text_of(text_col)))
+    return with_fields(docs, chunk_udf(prepare, _SCORES, SCORING_CHUNK_BYTES)(text_of(text_col)))

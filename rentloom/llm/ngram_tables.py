@@ -11,7 +11,7 @@ No n-gram is pruned. Most contexts are plain, though: each of their words follow
 is the first discount. They need no row, and their n-grams store the context's total in place of a count of 1.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 
 from rentloom.llm.arrays import mix, pooled, row_hashes, run_bounds
 from rentloom.llm.batches import Columns, chunks
-from rentloom.llm.hash_arrays import MappedTables, write_shard
+from rentloom.llm.hash_arrays import Lookup, Table, Tables, write_shard
 from rentloom.llm.packed import gather, scatter, summed
 from rentloom.llm.words import Words
 
@@ -29,12 +29,15 @@ POOLED_GRAMS = 800_000
 UNIGRAM_PRIOR = 0.1
 TALLY = "tally"
 
-_WORD_TYPES, _GRAM_TYPES, _WIDE_TYPES, _CONTEXT_TYPES = ["<u8"] * 3, ["<u4", "<u2"], ["<u8"] * 2, ["<u8"] * 5
 _CHECK_BITS, _NUMBER_BITS = 0xFFC0, 0x3F
 _SEE_WIDE = _NUMBER_BITS
 _BLOCKS = pa.schema({"kind": pa.string(), "n": pa.int32(), "shard": pa.int32(), "block": pa.binary()})
 
 
+def _number_tables(folder: str, n: int) -> tuple[Table, Table]:
+    return Table(folder, f"grams{n}", ("<u4", "<u2")), Table(folder, f"wide{n}", ("<u8", "<u8"))
+
+
 def _write_numbers(folder: str, n: int, shard: int, hashes: np.ndarray, numbers: np.ndarray) -> None:
     order = np.argsort(hashes)
     hashes, numbers = hashes[order], numbers[order]
@@ -42,16 +45,18 @@ def _write_numbers(folder: str, n: int, shard: int, hashes: np.ndarray, numbers:
     n_sharing = np.diff(run_bounds(keys))
     is_wide = np.repeat(n_sharing > 1, n_sharing) | (numbers >= _SEE_WIDE)
     entries = np.where(is_wide, _SEE_WIDE, hashes & _CHECK_BITS | numbers)
-    write_shard(folder, f"grams{n}", shard, [keys, entries.astype(np.uint16)])
+    narrow_table, wide_table = _number_tables(folder, n)
+    write_shard(narrow_table, shard, [keys, entries])
     if is_wide.any():
-        write_shard(folder, f"wide{n}", shard, [hashes[is_wide], numbers[is_wide]])
+        write_shard(wide_table, shard, [hashes[is_wide], numbers[is_wide]])
 
 
-def _find_numbers(tables: MappedTables, folder: str, n: int, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    (entries,) = tables.find(folder, f"grams{n}", _GRAM_TYPES, shards, hashes >> 32)
+def _find_numbers(tables: Tables, folder: str, n: int, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    narrow_table, wide_table = _number_tables(folder, n)
+    (entries,) = tables.find(narrow_table, shards, hashes >> 32)
     numbers = np.where((entries ^ hashes) & _CHECK_BITS, 0, entries & _NUMBER_BITS)
     wide = np.flatnonzero(entries == _SEE_WIDE)
-    (numbers[wide],) = tables.find(folder, f"wide{n}", _WIDE_TYPES, shards[wide], hashes[wide])
+    (numbers[wide],) = tables.find(wide_table, shards[wide], hashes[wide])
     return numbers
 
 
@@ -80,6 +85,23 @@ class Layout:
         """The folder of the n-grams and their contexts."""
         return f"{self.stem}-grams"
 
+    @property
+    def words_table(self) -> Table:
+        """The table of the vocabulary."""
+        return Table(self.words_folder, "words", ("<u8",) * 3)
+
+    def contexts_table(self, n: int) -> Table:
+        """The table of the contexts of n-grams."""
+        return Table(self.grams_folder, f"contexts{n}", ("<u8",) * 5)
+
+    @property
+    def catalog(self) -> list[Table]:
+        """All tables of the model."""
+        tables = [self.words_table]
+        for n in range(1, self.order + 1):
+            tables += [self.contexts_table(n), *_number_tables(self.grams_folder, n)]
+        return tables
+
     def shards_of(self, n: int) -> int:
         """The number of shards of the tables of n-grams."""
         return self.n_shards if n > 1 else self.word_shards
@@ -96,11 +118,26 @@ class Layout:
         deciding = np.where(is_spread, mix(own), context)
         return context, own, deciding % self.shards_of(len(grams)), is_spread
 
-    def tokens(self, texts: pa.Array, tables: MappedTables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def word_lookups(self, texts: pa.Array) -> Iterator[Lookup]:
+        """All that ``tokens`` looks up for some texts."""
+        hashes = Words.of(texts, lower=True).vocabulary_hashes()
+        yield self.words_table, hashes % self.word_shards, hashes
+
+    def gram_lookups(self, texts: pa.Array, tables: Tables) -> Iterator[Lookup]:
+        """All that scoring some texts may look up besides their words."""
+        grams = self.tokens(texts, tables)[0]
+        for n in range(1, self.order + 1):
+            context, own, shards, _ = self.locate(grams[-n:])
+            narrow_table, wide_table = _number_tables(self.grams_folder, n)
+            yield self.contexts_table(n), context % self.shards_of(n), context
+            yield narrow_table, shards, own >> 32
+            yield wide_table, shards, own
+
+    def tokens(self, texts: pa.Array, tables: Tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The n-gram that ends at each word and at each text's end, each word's count, and each text's first token."""
         words = Words.of(texts, lower=True)
         hashes = words.vocabulary_hashes()
-        ids, counts = tables.find(self.words_folder, "words", _WORD_TYPES, hashes % self.word_shards, hashes)
+        ids, counts = tables.find(self.words_table, hashes % self.word_shards, hashes)
         ids[counts == 0] = UNKNOWN
         firsts = words.bounds[:-1] + np.arange(len(texts))
         grams = np.empty((self.order, len(words.codes) + len(texts)), np.uint64)
@@ -127,13 +164,12 @@ class Layout:
         hashes, counts = summed(gather(group["block"]), 1)
         ids = np.empty(len(hashes), np.uint64)
         ids[np.argsort(counts, kind="stable")[::-1]] = FIRST_WORD + shard + self.word_shards * np.arange(len(ids))
-        write_shard(self.words_folder, "words", shard, [hashes, ids, counts])
+        write_shard(self.words_table, shard, [hashes, ids, counts])
         distinct, n_words = np.unique(counts.astype(np.int64), return_counts=True)
         return pa.table({"shard": np.full(len(distinct), shard, np.int32), "count": distinct, "n_words": n_words})
 
-    def count_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def count_grams(self, batches: Iterable[pa.RecordBatch], tables: Tables) -> Iterator[Columns]:
         """Blocks of (ids, count) for the longest n-grams of some texts."""
-        tables = MappedTables()
         for grams in pooled((self.tokens(chunk["text"], tables)[0] for chunk in chunks(batches)), POOLED_GRAMS):
             counts = summed(np.vstack([grams, np.ones_like(grams[0])]), self.order)
             yield _blocks("grams", self.order, counts, self.locate(counts[:-1])[2])
@@ -164,7 +200,7 @@ class Layout:
         if kind == "grams":
             following = self._store_grams(n, shard, summed(gather(group["block"]), n))
         elif kind == "contexts":
-            write_shard(self.grams_folder, f"contexts{n}", shard, summed(gather(group["block"]), 1))
+            write_shard(self.contexts_table(n), shard, summed(gather(group["block"]), 1))
         else:
             tallies = summed(gather(group["block"]), 1)
             following = [_blocks(TALLY, 0, tallies, np.zeros_like(tallies[0]))]
@@ -181,16 +217,14 @@ class LanguageModel:
     n_distinct: int
     discounts: Sequence[Sequence[float]]
 
-    def probabilities(self, grams: np.ndarray, tables: MappedTables) -> np.ndarray:
+    def probabilities(self, grams: np.ndarray, tables: Tables) -> np.ndarray:
         """The probability of each token of running text after those before it, interpolated over all orders."""
         folder, probability = self.layout.grams_folder, np.full(grams.shape[1], 1 / (self.n_distinct + 1))
         # A context is known if it is the start of a text, or was found as an n-gram at the token before.
         places = np.arange(grams.shape[1])
         for n, discounts in enumerate(self.discounts if self.n_tokens else (), 1):
             context, own, shards, _ = self.layout.locate(grams[-n:].take(places, axis=1))
-            total, *followers = tables.find(
-                folder, f"contexts{n}", _CONTEXT_TYPES, context % self.layout.shards_of(n), context
-            )
+            total, *followers = tables.find(self.layout.contexts_table(n), context % self.layout.shards_of(n), context)
             value = _find_numbers(tables, folder, n, shards, own)
             is_plain = total == 0
             count, total = np.where(is_plain, value > 0, value), np.where(is_plain, np.maximum(value, 1), total)
@@ -203,7 +237,7 @@ class LanguageModel:
                 places = np.flatnonzero(is_known[:-1])
         return probability
 
-    def score(self, texts: pa.Array, tables: MappedTables) -> Columns:
+    def score(self, texts: pa.Array, tables: Tables) -> Columns:
         """The counts and scores of a chunk of texts."""
         grams, counts, firsts = self.layout.tokens(texts, tables)
         counts[grams[-1] == END] = self.n_texts

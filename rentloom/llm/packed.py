@@ -1,5 +1,6 @@
 """Shuffling very many rows of small numbers as compressed blocks, at a few bytes per row."""
 
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -38,7 +39,7 @@ def scatter(columns: np.ndarray, shards: np.ndarray) -> dict[str, list]:
     }
 
 
-def gather(blocks: pa.ChunkedArray) -> np.ndarray:
+def gather(blocks: Iterable[pa.Scalar]) -> np.ndarray:
     """The rows of several blocks as one matrix of columns."""
     return np.concatenate([_unpack(block.as_py()) for block in blocks], axis=1)
 

@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from rentloom.llm import hash_arrays, kneser_ney, ngram_tables
+from rentloom.llm import excerpts, hash_arrays, kneser_ney, ngram_tables
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split, with_clashes
 
 
@@ -98,6 +98,30 @@ def test_a_model_that_is_not_mounted_is_copied_to_the_executors(spark, monkeypat
     assert [row.score for row in rows] == pytest.approx(list(map(PlainModel(texts, 2).score, texts)))
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_model_too_large_for_an_executor_gives_the_same_scores(spark, is_mounted, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "SHARD_TEXT_BYTES", 12_000)
+    monkeypatch.setattr(excerpts, "BATCH_BYTES", 3_000)
+    monkeypatch.setattr(spark.sparkContext, "addFile", lambda *_, **__: pytest.fail("the model was copied"))
+    if not is_mounted:
+        monkeypatch.setattr(hash_arrays, "_mounted_path", lambda folder: None)
+    training = [*corpus(6, 200), *ODD_TEXTS]
+    texts = [*training[150:], *corpus(7, 30), "never seen words the of", training[150]]
+    model, plain = kneser_ney.train(documents(spark, training), max_mapped_bytes=100), PlainModel(training, 3)
+    docs = with_clashes(documents(spark, texts, [None] * len(texts)), "score", "batch", "row_no")
+    rows = kneser_ney.with_perplexity(docs, model, max_mapped_bytes=100).collect()
+    assert Counter(row.text for row in rows) == Counter(texts)
+    assert [row.score for row in rows] == pytest.approx([plain.score(row.text) for row in rows], rel=1e-9)
+    assert {(row.batch, row.row_no) for row in rows} == {("mine", "mine")}
+
+
+def test_batches_that_find_nothing_are_scored_as_with_the_whole_model(spark):
+    model = kneser_ney.train(documents(spark, []), 2)
+    for docs in (documents(spark, [None, "", "a b"]), documents(spark, [])):
+        divided, whole = (kneser_ney.with_perplexity(docs, model, max_mapped_bytes=limit) for limit in (-1, 100))
+        assert divided.columns == whole.columns and sorted(divided.collect()) == sorted(whole.collect())
+
+
 def test_large_numbers_and_shared_keys_are_stored_exactly(tmp_path):
     folder, stored = f"file:{tmp_path}", {1 << 32: 62, 2 << 32: 63, 3 << 32: 2**40, 4 << 32: 1, 4 << 32 | 1: 2}
     absent = [1 << 32 | 64, 2 << 32 | 1, 4 << 32 | 2, 5 << 32]
