@@ -7,10 +7,16 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
+from rentloom.functions.sql import column
 from rentloom.session import small_methods
 from rentloom.storage import files
 
+# The broadcast threshold applies to compressed files. Their rows may take this many times as much in memory.
+MAX_EXPANSION = 16
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
@@ -69,9 +75,25 @@ def planned_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _row_bytes(table: DataFrame) -> int:
+    """About what the rows take in memory: eight bytes per field, and the length of every value that is no number."""
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    lengths = F.octet_length(F.concat_ws("", *[column(name).cast("string") for name in varying]))
+    return table.agg(F.sum(8 * (len(table.columns) + 1) + lengths)).first()[0] or 0
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether a table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a table may be broadcast.
+
+    Its planned size must be within ``spark.sql.autoBroadcastJoinThreshold``. Unless that size is tiny, the rows
+    are also measured, as repeated values take next to no room in a file.
+    """
+    size, threshold = planned_bytes(table), _broadcast_threshold(table)
+    return size <= threshold and (MAX_EXPANSION * size <= threshold or _row_bytes(table) <= MAX_EXPANSION * threshold)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -80,4 +102,4 @@ def measured(table: DataFrame) -> DataFrame:
     The planner takes an aggregate to be as large as its input. If even that is small there is nothing
     to do; otherwise the table is materialized.
     """
-    return table if is_small(table) else materialize(table)
+    return table if planned_bytes(table) <= _broadcast_threshold(table) else materialize(table)

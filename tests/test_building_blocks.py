@@ -12,7 +12,7 @@ from rentloom.operators.joins import attach, sieve
 from rentloom.operators.ordering import number_rows, number_within
 from rentloom.operators.quantiles import exact_quantiles
 from rentloom.session import CODEGEN_LIMITS, small_methods
-from rentloom.storage.scratch import is_small, materialize, measured, shared_folder
+from rentloom.storage.scratch import is_small, materialize, measured, planned_bytes, shared_folder
 
 
 @pytest.fixture
@@ -85,6 +85,12 @@ def test_materialized_tables_lie_in_the_shared_folder_and_know_their_size(spark)
     assert is_small(stored) and not is_small(few)
 
 
+def test_small_files_of_large_rows_are_not_broadcast(spark):
+    stored = materialize(spark.range(100_000).selectExpr("xxhash64(id) AS key", "repeat('x', 2000) AS note"))
+    assert planned_bytes(stored) < 2 << 20
+    assert not is_small(stored) and is_small(materialize(stored.drop("note")))
+
+
 def test_codegen_limits_are_only_borrowed(spark):
     session = spark.newSession()
     own, unset = CODEGEN_LIMITS
