@@ -1,7 +1,8 @@
-"""Finding benchmark items in a corpus. The items travel to the documents, which are never shuffled."""
+"""Finding benchmark items in a corpus. The items travel to the documents, in parts of bounded size."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from rentloom.llm.frames import ROW, restore, set_aside, text_of
 from rentloom.llm.separators import BLANKS_AND_PUNCTUATION
 from rentloom.llm.words import Words
 from rentloom.llm.wu_manber import PatternTable
+from rentloom.operators.joins import attach, sieve
 from rentloom.storage.scratch import materialize
 
 # So much benchmark text, and at most one item more, is broadcast at a time. More text takes more passes.
@@ -78,8 +80,8 @@ class _ItemIndex:
         }
 
 
-def _parts(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The benchmark in parts whose size is measured before they are fetched. There is at least one."""
+def _parts(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark in parts that are measured to be small enough for a broadcast. There is at least one."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text")).distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     total, longest = (value or 0 for value in items.agg(F.sum(size), F.max(size)).first())
@@ -93,12 +95,11 @@ def _parts(benchmark: DataFrame) -> Iterator[pa.Table]:
         if sizes.where(F.col("size") > PART_BYTES + longest).isEmpty():
             break
         n_parts += n_parts // 4 + 1
-    for number in range(n_parts):
-        yield items.where(part() == number).toArrow()
+    return [items.where(part() == number) for number in range(n_parts)]
 
 
-def _searched_for(rows: DataFrame, items: pa.Table, window_words: int) -> DataFrame:
-    index = broadcast(rows.sparkSession, _ItemIndex(items, window_words))
+def _searched_for(rows: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    index = broadcast(rows.sparkSession, _ItemIndex(items.toArrow(), window_words))
     search = chunk_udf(lambda: index().search, f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>")
     item_ids = F.sort_array(F.array_compact(F.array_union("item_ids", "found.item_ids")))
     return rows.withColumn("found", search(F.struct("text", "hit_spans"))).select(
@@ -106,6 +107,26 @@ def _searched_for(rows: DataFrame, items: pa.Table, window_words: int) -> DataFr
     )
 
 
+def _with_hits_of(rows: DataFrame, parts: Sequence[DataFrame], window_words: int) -> DataFrame:
+    """Fill in ``hit_spans`` and ``item_ids`` for several parts, with one of them in memory at a time.
+
+    A pass stores only its hits, once per distinct text, and only texts that may have a hit are joined with them.
+    """
+    digest, lists = F.unhex(F.sha2("text", 256)).alias("digest"), ("hit_spans", "item_ids")
+    passes = [
+        materialize(_searched_for(rows, items, window_words).where("n_hit > 0").groupBy(digest, *lists).count())
+        for items in parts
+    ]
+    hits = materialize(
+        reduce(DataFrame.unionByName, passes)
+        .groupBy("digest")
+        .agg(*[F.flatten(F.collect_list(name)).alias(name) for name in lists], F.max("count").alias("n_rows"))
+    )
+    concerned, others = sieve(rows.select("*", digest, F.spark_partition_id().alias("task")), hits, ["digest"])
+    joined = attach(concerned.drop(*lists), hits, ["digest"], spread_by=["task"], key_sizes=hits).drop("n_rows")
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in lists}).unionByName(others)
+
+
 def _judged(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, text_col: str) -> DataFrame:
     if rule.window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -113,9 +134,10 @@ def _judged(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, text
     rows = set_aside(
         docs, text=text_of(text_col), hit_spans=nothing.cast(_SPANS), item_ids=nothing.cast("array<string>")
     )
-    for number, items in enumerate(_parts(benchmark)):
-        # Storing the rows between passes keeps a single part in an executor's memory at a time.
-        rows = _searched_for(materialize(rows) if number else rows, items, rule.window_words)
+    *earlier, last = _parts(benchmark)
+    if earlier:
+        rows = _with_hits_of(rows, earlier, rule.window_words)
+    rows = _searched_for(rows, last, rule.window_words)
     return rows.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {rule.min_hit_percent} * n_words"))
 
 
@@ -130,7 +152,8 @@ def with_contamination(
     ``item_ids`` the distinct ids of the items concerned, as sorted strings.
 
     A null text has no words, so it neither hits nor is hit. An item with a null id hits but is not listed.
-    Repeated documents are judged alike, and repeated items count once. An empty benchmark hits nothing.
+    Repeated documents are judged alike, and repeated items count once. An empty benchmark hits nothing. ``docs``
+    is read once or twice per ``PART_BYTES`` of benchmark text, so it should be a stored table.
     """
     return restore(_judged(docs, benchmark, rule, text_col), *RESULTS)
 

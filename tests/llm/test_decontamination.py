@@ -1,4 +1,5 @@
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from rentloom.functions.sql import constant_rows
 from rentloom.llm import decontamination
 from rentloom.llm.wu_manber import PatternTable
-from tests.llm.corpus import documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 
 def benchmark(spark, items):
@@ -44,12 +45,18 @@ def test_the_rule_at_its_borders(spark):
     assert decontamination.drop_contaminated(docs, benchmark(spark, [])).count() == len(texts)
 
 
-def test_a_benchmark_in_several_parts_gives_the_same_result(spark, monkeypatch):
+def test_a_benchmark_in_several_parts_gives_the_same_result_and_stores_no_text(spark, either_path, monkeypatch):
     random = Random(11)
     source = prose(random, 200)
-    items = benchmark(spark, [(n, " ".join(source[10 * n : 10 * n + 25])) for n in range(16)])
-    docs = documents(spark, [" ".join(prose(random, 9) + source[start : start + 60]) for start in range(0, 200, 17)])
+    items = benchmark(spark, [(n or None, " ".join(source[10 * n : 10 * n + 25])) for n in range(16)])
+    texts = [" ".join(prose(random, 9) + source[start : start + 60]) for start in range(0, 200, 17)]
+    docs = with_clashes(documents(spark, [*texts, *[texts[1]] * 30, *ODD_TEXTS]), "digest", "task", "count")
     at_once = sorted(decontamination.with_contamination(docs, items).collect())
+    assert tuple(at_once[0].hit_spans[0]) == (9, 69)
+
+    store = Mock(wraps=decontamination.materialize)
+    monkeypatch.setattr(decontamination, "materialize", store)
     monkeypatch.setattr(decontamination, "PART_BYTES", 1000)
     assert sorted(decontamination.with_contamination(docs, items).collect()) == at_once
-    assert tuple(at_once[0].hit_spans[0]) == (9, 69)
+    assert store.call_count > 2
+    assert all({"text", "row"}.isdisjoint(call.args[0].columns) for call in store.call_args_list)
