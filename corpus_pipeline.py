@@ -4,6 +4,12 @@ Each stage takes a session, the documents that its predecessor kept and the data
 the columns of the documents. Odd rows are treated as the stage's operator describes.
 """
 
+import argparse
+import logging
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +21,12 @@ from rentloom.llm.pieces import Tokenizer
 from rentloom.llm.pii import redact, train_tagger
 from rentloom.llm.pii_examples import starter_examples
 from rentloom.llm.quality import drop_low_quality
-from rentloom.storage.scratch import materialize
+from rentloom.session import create_session, small_methods
+from rentloom.sources.tables import fingerprint
+from rentloom.storage import files
+from rentloom.storage.scratch import scratch_folder, scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +63,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written as Parquet to the shared folder and read again."""
+def _stored(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> str:
+    """Where a stage's complete result lies. Without one, a new attempt is written beside any that were cut short."""
+    for attempt in files.list_names(spark, folder):
+        if files.is_complete(spark, path := f"{folder}/{attempt}"):
+            return path
+    path = f"{folder}/{uuid.uuid4().hex}"
+    with scratch_scope(), small_methods(spark):
+        build().write.parquet(path)
+    return path
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet and read again.
+
+    A stage's own intermediate tables are freed as soon as it ends. By default the results lie in the shared folder
+    until the application ends. In ``output_dir`` they stay, and a later run on the same input files goes on after
+    the last finished stage. Name a new folder after changing a stage or the tokenizer.
+    """
+    if output_dir is None:
+        folder = scratch_folder(spark)
+    else:
+        folder = f"{output_dir}/corpus-{fingerprint(spark, sf_dir, ['documents', 'benchmark'])}"
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = _stored(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(path)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %d documents in %s", name, docs.count(), path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and log how many documents each stage keeps and where they lie."""
+    parser = argparse.ArgumentParser(description="From raw documents to token ids.")
+    parser.add_argument("--data", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="folder for the results of the stages")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    run(create_session("corpus pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,8 +1,12 @@
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from rentloom.functions.sql import constant_rows
 from rentloom.llm.pieces import Tokenizer, with_decoded
+from rentloom.storage import files
+from rentloom.storage.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, data_folder, documents, edited, prose, with_clashes
 
 
@@ -23,3 +27,25 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_an_empty_corpus_passes_all_stages(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_a_run_goes_on_after_its_last_finished_stage_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    folder, output, scratch = data_folder(tmp_path, documents=documents(spark, "abc")), str(tmp_path / "out"), []
+
+    def drop_first(spark, docs, sf_dir):
+        scratch.append(materialize(docs.where("doc_id > 0")))
+        return scratch[-1]
+
+    def set_stages(condition):
+        stages = [("first", drop_first), ("second", lambda spark, docs, sf_dir: docs.where(condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    set_stages("assert_true(doc_id < 2, 'cut short') IS NULL")
+    with pytest.raises(Exception, match="cut short"):
+        corpus_pipeline.main(["--data", folder, "--output", output])
+    set_stages("true")
+    assert sorted(row.text for row in corpus_pipeline.run(spark, folder, output).collect()) == ["b", "c"]
+    assert len(scratch) == 1 and not files.exists(spark, scratch[0].inputFiles()[0])
+
+    documents(spark, "d", [3]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, folder, output).count() == 3
