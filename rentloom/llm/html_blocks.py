@@ -27,6 +27,8 @@ _IMPLIED_ENDS = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "category-social" tell what an element has or is about, not what it is.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 
 
 @dataclass(eq=False, slots=True)
@@ -36,6 +38,7 @@ class Element:
     tag: str
     parent: "Element | None" = field(default=None, repr=False)
     depth: int = 0
+    role: str = ""
     names: frozenset[str] = frozenset()
     is_unseen: bool = False
 
@@ -103,7 +106,8 @@ class Page(HTMLParser):
         if attrs:
             given = {name: value or "" for name, value in attrs}
             named = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            element.names = frozenset(map(str.lower, _NAME_PART.findall(named)))
+            element.role = given.get("role", "")
+            element.names = frozenset(map(str.lower, _NAME_PART.findall(_DESCRIBING_CLASS.sub("", named))))
             if "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", "")):
                 element.is_unseen = True
             if tag == "a" and "href" in given:
@@ -123,6 +127,8 @@ class Page(HTMLParser):
         is_inline = element is not None and element.depth > self._open_blocks[-1].depth
         if tag == "a":
             self._link = None
+        elif tag == "br":
+            self._pieces.append(" ")
         if is_inline:
             self._close(element)
         elif tag in _BLOCK_TAGS:

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-from rentloom.llm.html_blocks import Element, Page
+from rentloom.llm.html_blocks import Block, Element, Page
 
 # Log odds of being content that each feature adds. They are set by hand; ``fit_weights`` learns them from pages.
 WEIGHTS = {
@@ -41,13 +41,14 @@ _COMMENTS_HEADING = re.compile(
 )
 # Text counts this many times towards the densest container if that lies beside or under the page's top heading.
 _HEADED_WEIGHT = 3
+_LANDMARKS = frozenset({"article", "main"})
 _PARAGRAPH_TAGS = frozenset({"p", "pre", "blockquote"})
 _HEADING_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _CONTAINER_TAGS = frozenset({"#document", "article", "body", "html", "main", "section", "td", "div"})
 
 
 def _is_landmark(element: Element) -> bool:
-    return element.tag in ("article", "main")
+    return element.tag in _LANDMARKS or element.role in _LANDMARKS
 
 
 def _container(element: Element) -> Element:
@@ -63,38 +64,75 @@ def _within(page: Page, roots: set[Element]) -> set[Element]:
     return inside
 
 
-def _around(page: Page, tags: tuple[str, ...]) -> set[Element]:
-    """The elements with these tags, with all that enclose them."""
-    enclosing = set()
+def _around(page: Page, inner: set[Element]) -> set[Element]:
+    """Some elements with all that enclose them."""
+    enclosing = set(inner)
     for element in reversed(page.elements):
-        if element.tag in tags or element in enclosing:
-            enclosing.update((element, element.parent))
+        if element in enclosing:
+            enclosing.add(element.parent)
     return enclosing
 
 
+def _tagged(page: Page, *tags: str) -> set[Element]:
+    """The elements that have one of these as their tag or role."""
+    return {element for element in page.elements if element.tag in tags or element.role in tags}
+
+
+def _headings(page: Page) -> list[Block]:
+    return [block for block in page.blocks if block.element.tag in _HEADING_TAGS]
+
+
+def _comments_headings(page: Page) -> set[Element]:
+    return {block.element for block in _headings(page) if _COMMENTS_HEADING.fullmatch(block.text)}
+
+
+def _misleadingly_named(page: Page) -> set[Element]:
+    """Elements whose names say nothing of the layout: code, rows of an article's tables and anchors of headings."""
+    exempt = _within(page, _tagged(page, "code", "pre"))
+    exempt |= _tagged(page, "th", "thead", "tr") & _within(page, _tagged(page, "article"))
+    for block in _headings(page):
+        slug, parent = frozenset(re.findall("[a-z]+", block.text.lower())), block.element.parent
+        anchors = [block.inner, block.element, *([parent] if parent.tag == "section" and len(slug) > 1 else [])]
+        exempt.update(element for element in anchors if element.names == slug)
+    return exempt
+
+
 def _furniture(page: Page, unlinked: Counter[Element]) -> set[Element]:
     """The elements that declare themselves no part of the article, except wrappers that hold the article too."""
-    around_main, around_article = _around(page, ("main", "body")), _around(page, ("article", "h1"))
-    under_comments_heading = {
-        block.element.parent
-        for block in page.blocks
-        if block.element.tag in _HEADING_TAGS and _COMMENTS_HEADING.fullmatch(block.text)
-    }
-    if under_comments_heading:
-        under_comments_heading -= _around(page, ("h1",)) | set(filter(_is_landmark, under_comments_heading))
+    articles, headlines = _tagged(page, "article"), _tagged(page, "h1")
+    around_headline = _around(page, headlines)
+    around_article, headed_articles = _around(page, articles) | around_headline, articles & around_headline
+    comment_sections = {heading.parent for heading in _comments_headings(page)} - around_headline
+    exempt = _misleadingly_named(page)
+    if len(headed_articles) == 1 and headlines <= _within(page, headed_articles):
+        exempt |= _around(page, headed_articles)
 
     def is_furniture(element: Element) -> bool:
         has_most = 2 * unlinked[element] > unlinked[page.elements[0]]
-        if element.tag in _FURNITURE_TAGS or element in under_comments_heading and element.parent:
+        if element.tag in _FURNITURE_TAGS or element in comment_sections and not _is_landmark(element):
             return True
+        if element in exempt:
+            return False
         if element.names & _COMMENT_NAMES:
             return not (has_most and element.tag == "article" and element.names & _CONTENT_NAMES)
         is_marked = element.tag == "form" or bool(element.names & _FURNITURE_NAMES)
         return is_marked and not (has_most and element in around_article)
 
+    around_main = _around(page, _tagged(page, "#document", "body", "main"))
     return {element for element in page.elements if element not in around_main and is_furniture(element)}
 
 
+def _under_comments_heading(page: Page) -> Iterator[bool]:
+    """For each block, whether it follows a heading such as "3 comments", up to the next heading of that rank."""
+    headings = _comments_headings(page) - _tagged(page, "h1")
+    reach, current = _within(page, {heading.parent for heading in headings}), None
+    for element in (block.element for block in page.blocks):
+        if current and (element not in reach or element.tag in _HEADING_TAGS and element.tag <= current.tag):
+            current = None
+        current = current or (element if element in headings else None)
+        yield current is not None
+
+
 def block_features(page: Page) -> Iterator[dict[str, float]]:
     """The features named in ``WEIGHTS``, for each block of a page."""
     chars, unlinked = Counter(), Counter()
@@ -122,15 +160,21 @@ def block_features(page: Page) -> Iterator[dict[str, float]]:
     while article and not _is_landmark(article):
         article = article.parent
     in_densest, in_article = _within(page, {densest} - {None}), _within(page, {article} - {None})
-    # An article's own header is furniture, but for its headings.
-    own_headers = {element for element in marked & in_article if "header" in (element.tag, *element.names)}
+    # An article's own header is furniture, but for its headings. It lies within the article, or has the page's title.
+    headers = {element for element in marked if "header" in (element.tag, *element.names)}
+    own_headers = headers & in_article
+    if not headed:
+        titles = {block.element for block in _headings(page) if page.title.startswith(block.text)}
+        near_content = in_landmark | named_content
+        own_headers |= {element for element in headers & _around(page, titles) if element.parent in near_content}
     furniture_for_headings = _within(page, marked - own_headers) if own_headers else furniture
 
-    for block in page.blocks:
+    for block, is_comment in zip(page.blocks, _under_comments_heading(page)):
         tag, container = block.element.tag, _container(block.element)
+        is_furniture = block.inner in (furniture_for_headings if tag in _HEADING_TAGS else furniture)
         yield {
             "bias": 1.0,
-            "in_furniture": block.inner in (furniture_for_headings if tag in _HEADING_TAGS else furniture),
+            "in_furniture": is_furniture or is_comment,
             "in_article": block.inner in in_article,
             "outside_articles": bool(in_landmark) and block.inner not in in_landmark,
             "in_densest": block.inner in in_densest,

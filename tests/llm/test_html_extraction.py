@@ -40,6 +40,36 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
 
 
+MISLEADING_LAYOUTS = {
+    "topic classes": f"<div class='post category-social tag-search'><h1>Flood</h1>{BODY}</div>"
+    f"<div class=sidebar><p>{OTHER * 9}</div>",
+    "short article": f"<div class=sidebar-left><article><h1>Flood</h1>{BODY}</article></div><footer>{OTHER * 9}",
+    "teaser": f"<div><h1>Flood</h1>{BODY}</div><div class=sidebar><article><h1>Else</h1><p>{OTHER}</article></div>",
+    "comments in the article": f"<article><h1>Flood</h1>{BODY}<h3>3 comments</h3><div><h4>Ana</h4><p>{OTHER}</div>",
+    "flat comments": f"<div>{LINKS}</div><div><h1>Flood</h1>{BODY}<h2>Comments</h2><p>{OTHER}<p>{OTHER}</div>",
+    "header beside": f"<title>Flood | Site</title><main><header><h1>Flood</h1></header><article>{BODY}</article>",
+    "named header": f"<title>Flood | Site</title><header><h1>Site</h1></header><div class=post>"
+    f"<div class=entry-header><h1>Flood</h1></div><div class=entry-content>{BODY}</div></div>",
+    "role": f"<div role=main><h1>Flood</h1>{BODY}</div><div><p>{OTHER * 15}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
+def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(layout):
+    assert main_text(MISLEADING_LAYOUTS[layout]) == TEXT
+
+
+def test_anchors_code_and_table_rows_may_be_named_like_furniture():
+    page = (
+        f"<article><h1>Flood</h1><h2 id=related-work>Related work</h2><p>{LONG}"
+        "<section id=side-effects><h2>Side effects</h2><p>Mud</br>and silt.</section>"
+        "<pre><span class=comment># a note</span></pre><table><tr class=header><th>Year<tr><td>1999</table>"
+        f"<section id=newsletter><h2>Newsletter</h2><p>{OTHER}</section></article>"
+    )
+    expected = ["Flood", "Related work", LONG, "Side effects", "Mud and silt.", "# a note", "Year", "1999"]
+    assert main_text(page).split("\n\n") == expected
+
+
 def test_the_cut_is_the_cheapest_labelling():
     random = Random(12)
     for _ in range(200):
