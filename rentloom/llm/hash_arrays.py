@@ -102,6 +102,18 @@ def fetch_shard(folder: str, name: str) -> np.ndarray:
         return np.frombuffer(stream.read_buffer(), np.uint8)
 
 
+def _search_order(shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The places of the keys by shard, then by their leading bits. The order steers only the speed of the search.
+
+    Sorting numbers that carry their place in the low bits is several times faster than ``argsort``.
+    """
+    place_bits, shard_bits = len(keys).bit_length(), int(shards.max(initial=1)).bit_length()
+    leading = shards << (64 - shard_bits) | keys.astype(np.uint64) << (64 - 8 * keys.itemsize) >> shard_bits
+    placed = leading >> place_bits << place_bits | np.arange(len(keys), dtype=np.uint64)
+    placed.sort()
+    return (placed & (1 << place_bits) - 1).view(np.int64)
+
+
 class Tables(ABC):
     """What a task can look up."""
 
@@ -112,7 +124,7 @@ class Tables(ABC):
     def find(self, table: Table, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The values stored for each key, or zeros if it is absent."""
         keys = keys.astype(table.types[0], copy=False)
-        order = np.argsort(shards << 32 | keys >> (8 * keys.itemsize - 32))
+        order = _search_order(shards, keys)
         shards, keys = shards[order], keys[order]
         runs = run_bounds(shards, keys)
         shards, keys = shards[runs[:-1]], keys[runs[:-1]]
@@ -121,8 +133,9 @@ class Tables(ABC):
             if len(arrays := self.arrays(table, int(shards[first]))):
                 stored, *values = arrays
                 places = stored.searchsorted(keys[first:end])
-                hits = np.flatnonzero(stored.take(places, mode="clip") == keys[first:end])
-                found[:, first + hits] = [array[places[hits]] for array in values]
+                is_stored = stored.take(places, mode="clip") == keys[first:end]
+                for array, result in zip(values, found):
+                    result[first:end] = array.take(places, mode="clip") * is_stored
         run_of = np.empty(len(order), np.int64)
         run_of[order] = np.repeat(np.arange(len(keys)), np.diff(runs))
         return found.take(run_of, axis=1)
