@@ -68,3 +68,7 @@ def assert_agrees_with_sql(report: DataFrame, sql: str, data_dir: str, tables=("
             connection.register(name, report.sparkSession.read.parquet(f"{data_dir}/{name}.parquet").toArrow())
         expected = connection.sql(sql).to_arrow_table()
     assert_same_rows(report.select(expected.column_names).toArrow(), expected)
+
+
+def bare_words(text: str | None) -> list[bytes]:
+    return re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
