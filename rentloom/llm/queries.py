@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from rentloom.llm import (
     decontamination,
     html_extraction,
+    importance,
     jaccard,
     kneser_ney,
     licenses,
+    minhash,
     passages,
     pii,
     quality,
+    search,
     sharding,
 )
 from rentloom.llm.inputs import read_benchmark, read_documents, read_pages
@@ -141,3 +144,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark in hashed words, and its ``rank`` if it is in the tenth drawn."""
+    weights = importance.importance_weights(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    return importance.ranked_draw(weights).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    return search.top_documents(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates at a similarity of at least 0.85, and whether it is the one kept."""
+    return minhash.near_duplicate_groups(read_documents(spark, data_dir))

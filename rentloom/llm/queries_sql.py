@@ -59,7 +59,9 @@ SELECT *, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated FROM (
     FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id)
 """
 
-JACCARD_COMPONENTS = f"""
+
+def _components(percent: int) -> str:
+    return f"""
 WITH RECURSIVE docs AS MATERIALIZED (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents),
 shingles AS MATERIALIZED (SELECT DISTINCT doc_id, phrase FROM ({_windows("docs", "doc_id", "least(len(words), 5)")})),
 sizes AS MATERIALIZED (SELECT doc_id, count(phrase) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -67,18 +69,27 @@ shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (phrase) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
-    WHERE 100 * shared.n >= 80 * (x.n + y.n - shared.n)),
+    WHERE 100 * shared.n >= {percent} * (x.n + y.n - shared.n)),
 reach(doc_id, other) AS (SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, b FROM reach JOIN links ON other = a)
 SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
 
-_CRC32 = """xor(list_reduce(
-    flatten([[ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR digit IN string_split(doc_id::VARCHAR, '')]),
-    lambda crc, fed: xor(xor(crc, fed) >> 1, (xor(crc, fed) & 1) * 3988292384), 4294967295), 4294967295)"""
+
+JACCARD_COMPONENTS = _components(80)
+NEAR_DUPLICATE_GROUPS = f"SELECT *, doc_id = component_id AS kept FROM ({_components(85)})"
+
+
+def _crc32(text: str) -> str:
+    """The CRC-32 of a text's UTF-8 bytes, bit by bit."""
+    return f"""xor(list_reduce(
+        flatten([[('0x' || byte)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR byte IN regexp_extract_all(hex({text}), '..')]),
+        lambda crc, fed: xor(xor(crc, fed) >> 1, (xor(crc, fed) & 1) * 3988292384), 4294967295), 4294967295)"""
+
 
 UNIGRAM_SCORES = f"""
 WITH docs AS MATERIALIZED (
-    SELECT doc_id, {_CRC32} % 10 = 0 AS held_out, list_append(regexp_extract_all({_LOWERED}, {_WORD}), ' end') AS tokens
+    SELECT doc_id, {_crc32("doc_id::VARCHAR")} % 10 = 0 AS held_out,
+        list_append(regexp_extract_all({_LOWERED}, {_WORD}), ' end') AS tokens
     FROM documents),
 tokens AS MATERIALIZED (SELECT doc_id, held_out, unnest(tokens) AS token FROM docs),
 counts AS MATERIALIZED (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
@@ -87,3 +98,41 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_t
     sum(log10((coalesce(c, 0) + 0.1::DOUBLE) / (n + 0.1::DOUBLE * (v + 1)))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
 """
+
+IMPORTANCE_DRAW = f"""
+WITH corpus AS MATERIALIZED (SELECT doc_id, unnest({_BARE_WORDS}) AS word FROM documents),
+target AS MATERIALIZED (SELECT unnest({_BARE_WORDS}) AS word FROM benchmark),
+words AS MATERIALIZED (
+    SELECT word, {_crc32("word")} % 10000 AS bucket, sum(s) AS s, sum(t) AS t
+    FROM (SELECT word, 1 AS s, 0 AS t FROM corpus UNION ALL SELECT word, 0, 1 FROM target) GROUP BY word),
+gains AS MATERIALIZED (
+    SELECT word, floor(1000 * ln((sum(t) OVER own + 1)::DOUBLE * (sum(s) OVER () + 10000)
+        / ((sum(s) OVER own + 1)::DOUBLE * (sum(t) OVER () + 10000))))::BIGINT AS gain
+    FROM words WINDOW own AS (PARTITION BY bucket)),
+scores AS MATERIALIZED (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight, weight
+        + floor(-1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296)))::BIGINT
+        AS score
+    FROM documents LEFT JOIN (SELECT * FROM corpus JOIN gains USING (word)) USING (doc_id) GROUP BY doc_id),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank FROM scores WHERE n_features >= 20
+    QUALIFY rank <= 10 * count(*) OVER () // 100)
+SELECT * FROM scores LEFT JOIN drawn USING (doc_id)
+"""
+
+BEST_MATCHES = f"""
+WITH counts AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_BARE_WORDS}) AS term FROM documents) GROUP BY ALL),
+lengths AS MATERIALIZED (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id),
+norms AS (SELECT doc_id, 25 + 75 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((SELECT 2 * count(*) + 2 FROM lengths) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts GROUP BY term),
+scores AS MATERIALIZED (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_BARE_WORDS}) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

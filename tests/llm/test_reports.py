@@ -12,6 +12,9 @@ STATEMENTS = {
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
     queries.jaccard_join: queries_sql.JACCARD_COMPONENTS,
     queries.language_model_scores: queries_sql.UNIGRAM_SCORES,
+    queries.importance_resampling: queries_sql.IMPORTANCE_DRAW,
+    queries.ranked_search: queries_sql.BEST_MATCHES,
+    queries.minhash_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
 }
 OTHERS = [queries.personal_data, queries.piece_round_trip, queries.stratified_shards, queries.repeated_passages]
 
@@ -60,6 +63,10 @@ def long_corpus(spark, tmp_path_factory) -> str:
         (queries.quality_rules, "n_words = 150000 AND kept"),
         (queries.language_model_scores, "n_known = 150001"),
         (queries.benchmark_contamination, "n_hit = 3"),
+        (queries.stratified_shards, "size > 1100000"),
+        (queries.importance_resampling, "n_features = 150002"),
+        (queries.ranked_search, "rank = 1"),
+        (queries.minhash_groups, "component_id = 0 AND n_shingles > 149000 AND NOT kept"),
     ],
 )
 def test_a_very_long_text_is_read_to_its_end(spark, long_corpus, report, expected):
