@@ -4,7 +4,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,9 +16,9 @@ T = TypeVar("T")
 # method is too large for the JVM to compile, and runs several times slower than the separate operators.
 CODEGEN_LIMITS = {"spark.sql.codegen.maxFields": "60", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
-_limits_lock = threading.Lock()
-_open_blocks: Counter[SparkSession] = Counter()
-_borrowed: dict[SparkSession, list[str]] = {}
+_settings_lock = threading.Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_earlier_values: dict[tuple[SparkSession, str], str | None] = {}
 
 
 def create_session(name: str = "rentloom", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,26 +35,34 @@ def create_session(name: str = "rentloom", settings: Mapping[str, str] | None =
 
 
 @contextmanager
-def small_methods(spark: SparkSession) -> Iterator[None]:
-    """Apply ``CODEGEN_LIMITS`` within the block, to a session that has no values of its own for them.
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within the block.
 
-    Blocks may overlap in several threads; the session is restored when the last of them ends.
+    Blocks may overlap in several threads. The first to name a setting decides its value, and the last restores it.
     """
-    with _limits_lock:
-        if not _open_blocks[spark]:
-            _borrowed[spark] = [key for key in CODEGEN_LIMITS if spark.conf.get(key, None) is None]
-            for key in _borrowed[spark]:
-                spark.conf.set(key, CODEGEN_LIMITS[key])
-        _open_blocks[spark] += 1
+    with _settings_lock:
+        for key, value in settings.items():
+            if not _open_blocks[spark, key]:
+                _earlier_values[spark, key] = spark.conf.get(key, None)
+                spark.conf.set(key, value)
+            _open_blocks[spark, key] += 1
     try:
         yield
     finally:
-        with _limits_lock:
-            _open_blocks[spark] -= 1
-            if not _open_blocks[spark]:
-                del _open_blocks[spark]
-                for key in _borrowed.pop(spark):
-                    spark.conf.unset(key)
+        with _settings_lock:
+            for key in settings:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    if (earlier := _earlier_values.pop((spark, key))) is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, earlier)
+
+
+def small_methods(spark: SparkSession) -> AbstractContextManager:
+    """Apply ``CODEGEN_LIMITS`` within the block, to a session that has no values of its own for them."""
+    return session_settings(spark, {key: spark.conf.get(key, None) or value for key, value in CODEGEN_LIMITS.items()})
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], parallelism: int = 8) -> list[T]:

@@ -111,7 +111,7 @@ def read_strict_csv(spark: SparkSession, path: str, schema: StructType, lossless
 def with_row_numbers(rows: DataFrame, file_numbers: Mapping[str, int], name: str) -> DataFrame:
     """Replace ``file_name`` by ``file_no``, and number the records from 0 through all files in that order."""
     numbers = constant_rows(rows.sparkSession, list(file_numbers.items()), "file_name string, file_no bigint")
-    sizes = rows.groupBy("file_name").agg(F.count("*").alias("n_rows")).join(numbers, "file_name")
+    sizes = rows.groupBy("file_name").agg(F.max("record_no").alias("n_rows")).join(numbers, "file_name")
     sizes = sizes.selectExpr("*", "0 AS whole", f"file_no div {_FILES_PER_BLOCK} AS block")
     sizes = materialize(total_before(sizes, F.col("n_rows"), name, group="whole", block="block", place="file_no"))
     placed = attach(

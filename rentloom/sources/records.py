@@ -1,47 +1,96 @@
-"""Cutting CSV and GeoJSON files into records, so that many tasks can share one large file.
+"""Cutting CSV and GeoJSON files into records where they lie, so that many tasks can share one large file.
 
-Spark's own readers need one task per file when records span lines. Here the files are read as plain pieces of
-text instead. Whether a piece lies inside quotes, or how deep inside brackets, is a running total over the pieces
-before it, and so is the number of the record that it belongs to.
+Spark's own readers need one task per file when records span lines, since a task cannot know whether its block
+begins inside quotes or brackets. Here a first pass reduces each block to one row that says what the block does to
+that state. Running totals over those rows give the state in which every block begins, and the number of its first
+record. With that, each task cuts its own block. Only the records that cross a block border are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rentloom.operators.joins import attach
-from rentloom.operators.ordering import total_before
+from rentloom.session import session_settings
+from rentloom.sources import scanners
+from rentloom.sources.scanners import Block, blocks
 from rentloom.storage.scratch import materialize
 
-# In a depth of nesting, a square bracket counts this much and a brace 1.
-_BRACKET = 1 << 20
+# The states of up to so many blocks, under 100 bytes each, are broadcast. At Spark's usual block size that is 250 TB.
+MAX_BROADCAST_BLOCKS = 2_000_000
+
+_RECORDS = "file_name string, block bigint, record_no bigint, text binary, fragment binary"
+
+
+def _fixed_blocks(spark: SparkSession) -> AbstractContextManager:
+    """Keep Spark from cutting the files differently when executors come or go between two passes."""
+    key = "spark.sql.files.minPartitionNum"
+    return session_settings(spark, {key: spark.conf.get(key, None) or str(spark.sparkContext.defaultParallelism)})
 
 
 def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """The files' text, cut after every separator. The last piece of a file ends in one too."""
+    """The files' bytes, cut after every separator. A ``block`` is named by its offset in the file."""
     return spark.read.text(path, lineSep=separator).select(
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.concat("value", F.lit(separator)).alias("text"),
+        F.concat("value", F.lit(separator)).cast("binary").alias("piece"),
     )
 
 
-def _count(text: Column, character: str) -> Column:
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))).cast("long")
+def _before(aggregate: Column, at_start: object = 0) -> Column:
+    """An aggregate over the earlier blocks of the same file."""
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(aggregate.over(earlier), F.lit(at_start))
 
 
-def _before(pieces: DataFrame, value: str, name: str) -> DataFrame:
-    return total_before(pieces, F.expr(value), name, group="file_name", block="block", place="place")
+def _with_position(survey: DataFrame) -> DataFrame:
+    is_last = F.lead("block").over(Window.partitionBy("file_name").orderBy("block")).isNull()
+    return survey.withColumns({"in_string": _before(F.sum("n_quotes")) % 2 == 1, "is_last": is_last}).drop("n_quotes")
 
 
-def _records(pieces: DataFrame, ends_record: str) -> DataFrame:
-    """Join the pieces to rows of ``file_name``, ``record_no`` from 0, ``text`` and whether that ``is_ended``."""
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "place", "text")))["text"], "")
-    return (
-        _before(pieces, f"int({ends_record})", "record_no")
-        .groupBy("file_name", "record_no")
-        .agg(text.alias("text"), F.expr(f"max({ends_record}) AS is_ended"))
-    )
+def _with_states(pieces: DataFrame, states: DataFrame) -> DataFrame:
+    """Give every piece the state of its block. A block's pieces stay together and in order."""
+    key = F.xxhash64("file_name").alias("file_key")
+    states, pieces = materialize(states.select("*", key).drop("file_name")), pieces.select("*", key)
+    if states.count() <= MAX_BROADCAST_BLOCKS:
+        return pieces.join(F.broadcast(states), ["file_key", "block"], "left").drop("file_key")
+    joined = pieces.withColumn("place", F.monotonically_increasing_id()).join(states, ["file_key", "block"], "left")
+    ordered = joined.repartition("file_key", "block").sortWithinPartitions("file_key", "block", "place")
+    return ordered.drop("file_key", "place")
+
+
+def _surveyed(pieces: DataFrame, survey: Callable[[Block, Iterator[bytes]], Block], findings: str) -> DataFrame:
+    """One row per block, with the block's own columns and those that the survey finds."""
+    schema = StructType([*pieces.drop("piece").schema.toNullable(), *StructType.fromDDL(findings)])
+    fields = to_arrow_schema(schema)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pylist([block | survey(block, chunks) for block, chunks in blocks(batches)], fields)
+
+    return pieces.mapInArrow(summarise, schema)
+
+
+def _records(pieces: DataFrame, cut: Callable[[Block, Iterator[bytes]], Iterable[Block]]) -> DataFrame:
+    """Cut blocks of known state into stored rows of ``file_name``, ``record_no`` and ``text``."""
+    fields = to_arrow_schema(StructType.fromDDL(_RECORDS))
+
+    def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, chunks in blocks(batches):
+            for columns in cut(block, chunks):
+                n = len(columns["text"])
+                origin = {"file_name": [unquote(block["file_name"])] * n, "block": [block["block"]] * n}
+                yield pa.RecordBatch.from_pydict(origin | columns, fields)
+
+    parts = materialize(pieces.mapInArrow(cut_blocks, _RECORDS))
+    in_order = F.sort_array(F.collect_list(F.struct("block", F.col("fragment").cast("string").alias("text"))))
+    crossing = parts.where("fragment IS NOT NULL").groupBy("file_name", "record_no")
+    whole = parts.where("fragment IS NULL").select("file_name", "record_no", F.col("text").cast("string"))
+    return whole.union(materialize(crossing.agg(F.array_join(in_order["text"], "").alias("text"))))
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -49,67 +98,40 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
 
     The header is record 0. Lines may end in LF or CRLF, and empty lines are skipped.
     """
-    text = F.col("text")
-    measures = {"quotes": _count(text, '"'), "is_empty": text.isin("\n", "\r\n")}
-    lines = _before(materialize(_pieces(spark, path, "\n").withColumns(measures)), "quotes", "quotes_before")
-    records = _records(lines.where("NOT is_empty OR quotes_before % 2 = 1"), "(quotes_before + quotes) % 2 = 0")
-    fields = F.regexp_extract_all(F.regexp_replace(text, r"\r?\n\z", ","), F.lit('((?:"[^"]*+")++|[^,]*+),'))
-    return materialize(records.select("file_name", "record_no", fields.alias("fields")))
-
-
-def _json_pieces(spark: SparkSession, path: str) -> DataFrame:
-    """Pieces that end at the latest with a closing brace or a line, and what each does to quotes and depth."""
-
-    def rise(text: Column) -> Column:
-        bare = F.regexp_replace(text, '"[^"]*+"?', "")
-        return _count(bare, "{") - _count(bare, "}") + _BRACKET * (_count(bare, "[") - _count(bare, "]"))
-
-    parts = F.array_remove(F.regexp_extract_all("text", F.lit(r"([^}\n]*+[}\n]?\s*+)")), "")
-    declares = F.col("text").rlike(r'"type"\s*:\s*"FeatureCollection"').alias("is_collection")
-    unescaped = F.regexp_replace("text", r"\\.", "")
-    return materialize(
-        _pieces(spark, path, "[")
-        .select("file_name", "block", "place", declares, parts.alias("parts"))
-        .select("*", F.posexplode("parts").alias("part", "text"))
-        .withColumns(
-            {
-                "place": F.struct("place", "part"),
-                "is_blank": ~F.col("text").rlike(r"\S"),
-                "closes": F.col("text").contains("}"),
-                "ends_line": F.col("text").contains("\n"),
-                "quotes": _count(unescaped, '"'),
-                "rises": F.array(rise(unescaped), rise(F.concat(F.lit('"'), unescaped))),
-            }
-        )
-        .drop("parts", "part")
+    lines = _pieces(spark, path, "\n")
+    with _fixed_blocks(spark):
+        survey = _surveyed(lines, scanners.survey_csv, "n_bytes bigint, n_quotes bigint, n_ended array<bigint>")
+        states = _with_position(survey).withColumn("first_no", _before(F.expr("sum(n_ended[int(in_string)])")))
+        records = _records(_with_states(lines, states.drop("n_ended")), scanners.cut_csv)
+    fields = F.regexp_extract_all(F.regexp_replace("text", r"\r?\n\z", ","), F.lit('((?:"[^"]*+")++|[^,]*+),'))
+    return records.select("file_name", "record_no", fields.alias("fields"))
+
+
+def _feature_states(pieces: DataFrame) -> DataFrame:
+    """The state of each GeoJSON block. Which keys are at the top level shows only once the depths are known."""
+    findings = "n_bytes bigint, n_lines bigint, n_quotes bigint, rises array<bigint>"
+    nested = _with_position(_surveyed(pieces, scanners.survey_json, findings))
+    nested = nested.withColumn("depth", _before(F.expr("sum(rises[int(in_string)])"))).drop("rises")
+
+    findings = "n_members array<bigint>, ends_under_features boolean, is_collection boolean"
+    kind = F.min_by("is_collection", F.expr("nvl2(is_collection, block, NULL)")).over(Window.partitionBy("file_name"))
+    return (
+        _surveyed(_with_states(pieces, nested), scanners.survey_members, findings)
+        .withColumn("is_collection", F.coalesce(kind, F.lit(False)))
+        .withColumn("under_features", _before(F.last("ends_under_features", ignorenulls=True), False))
+        .withColumn("first_no", 1 + _before(F.expr("sum(if(is_collection, n_members[int(under_features)], n_lines))")))
+        .drop("n_members", "n_lines", "ends_under_features")
     )
 
 
 def geojson_features(spark: SparkSession, path: str) -> DataFrame:
     """GeoJSON features as ``file_name``, ``record_no`` from 1 and the JSON text ``feature``.
 
-    Each file is either one feature collection, or has one feature on every line that is not blank.
+    A file whose first value has the top-level ``type`` FeatureCollection gives the members of its top-level
+    ``features``, whatever else it holds. Any other file has one feature on every line that is not blank.
     """
-    pieces = _json_pieces(spark, path)
-    files = materialize(
-        pieces.groupBy("file_name").agg(
-            F.max("is_collection").alias("is_collection"),
-            F.expr("min(if(is_blank, NULL, struct(block, place))) AS start"),
-            F.count("*").alias("n_rows"),
-        )
-    )
-    pieces = attach(pieces.drop("is_collection"), files, ["file_name"], spread_by=["place"], key_sizes=files)
-    pieces = pieces.where("struct(block, place) >= start")
-
-    lines = _records(pieces.where("NOT is_collection"), "ends_line")
-    lines = lines.withColumn("text", F.expr("if(is_ended, text, left(text, length(text) - 1))"))
-
-    quoted = _before(pieces.where("is_collection"), "quotes", "quotes_before")
-    nested = _before(quoted.withColumn("rise", F.expr("rises[int(quotes_before % 2)]")), "rise", "depth")
-    ends_feature = f"closes AND (quotes_before + quotes) % 2 = 0 AND depth + rise = {_BRACKET + 1}"
-    lead_in = F.when(F.col("record_no") == 0, r'(?s)\A.*?"features"\s*:\s*\[').otherwise(r"\A\s*,")
-    members = _records(nested, ends_feature).where("is_ended").withColumn("text", F.regexp_replace("text", lead_in, ""))
-
+    pieces = _pieces(spark, path, "[")
+    with _fixed_blocks(spark):
+        records = _records(_with_states(pieces, _feature_states(pieces)), scanners.cut_geojson)
     feature = F.btrim("text", F.lit(" \t\r\n")).alias("feature")
-    features = lines.union(members).select("file_name", F.expr("record_no + 1 AS record_no"), feature)
-    return materialize(features.where("feature != ''"))
+    return records.select("file_name", "record_no", feature).where("feature != ''")
