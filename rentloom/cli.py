@@ -11,7 +11,7 @@ from types import NoneType
 from pyspark.sql import DataFrame
 
 from rentloom import plans
-from rentloom.models.boosting import Budget, Method, method_named
+from rentloom.models.methods import Budget, Method, method_named
 from rentloom.operators.incremental import Months
 from rentloom.operators.selection import FeatureRules
 from rentloom.plans.experiments import Trial
@@ -23,7 +23,7 @@ from rentloom.storage.outputs import Outputs
 # The job parameters that are groups of settings, with the fields of each that get an option.
 SETTINGS = {
     "experiment": (Experiment, ("seed", "version", "n_folds")),
-    "budget": (Budget, ("max_rounds", "patience", "partitions", "report_every")),
+    "budget": (Budget, ("max_rounds", "patience", "partitions", "report_every", "checkpoint_every")),
     "rules": (FeatureRules, ("null_limit", "null_share")),
     "roles": (StudyColumns, ("key", "treatment", "outcome", "excluded")),
 }

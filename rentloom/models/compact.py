@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rentloom.models.boosting import CATEGORICAL, Budget
+from rentloom.models.methods import CATEGORICAL, Budget
 from rentloom.models.store import ModelStore
 from rentloom.models.training import Trainer
 from rentloom.operators.cleaning import clean_training_listings

@@ -7,9 +7,9 @@ whole stored result. A stopped run is simply started again.
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.models.blending import total_rent
-from rentloom.models.boosting import CATEGORICAL, Budget, with_predictions
 from rentloom.models.compact import HELD_OUT_FOLD, compact_store, compact_trainer
-from rentloom.models.training import recipe
+from rentloom.models.methods import CATEGORICAL, Budget, recipe
+from rentloom.models.scoring import with_predictions
 from rentloom.operators.cleaning import CLEANING_INPUTS, clean_listings, floor_plan_medians
 from rentloom.operators.stations import with_access_score, with_own_nearest_stations
 from rentloom.operators.wide import transform_wide
@@ -75,7 +75,7 @@ def stream_rent_scoring(
     store = compact_store(home)
     if not store.has(CATEGORICAL.name, HELD_OUT_FOLD):
         trainer = compact_trainer(*read_train_and_rules(spark, data_dir), budget)
-        fitted = trainer.fit(CATEGORICAL, HELD_OUT_FOLD)
+        fitted = trainer.fit(CATEGORICAL, HELD_OUT_FOLD, store.progress(CATEGORICAL.name, HELD_OUT_FOLD))
         store.save(CATEGORICAL.name, HELD_OUT_FOLD, fitted, recipe(CATEGORICAL, budget))
     model = store.load(CATEGORICAL.name, HELD_OUT_FOLD)
     scored = with_predictions(_cleaned_feed(spark, data_dir, home), {"pred": model}, ["listing_id", "room_area"])

@@ -32,12 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+def write_json(spark: SparkSession, path: str, content: dict[str, Any], indent: int | None = 1) -> None:
     """Write one JSON object, replacing an earlier one."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, ensure_ascii=False, indent=1).encode())
+        stream.write(json.dumps(content, ensure_ascii=False, indent=indent).encode())
     finally:
         stream.close()
 

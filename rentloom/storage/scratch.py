@@ -34,12 +34,6 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{(folder or context.getCheckpointDir()).rstrip('/')}/rentloom"
 
 
-def checkpointed(table: DataFrame) -> DataFrame:
-    """A checkpoint in the shared folder. Unlike ``materialize`` it keeps the partitions and their order."""
-    shared_folder(table.sparkSession)
-    return table.checkpoint()
-
-
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables that this thread materializes within the block when the block ends."""
@@ -48,23 +42,23 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared one. It is removed when the application or a ``scratch_scope`` ends."""
+def scratch_folder(spark: SparkSession, until: ExitStack | None = None) -> str:
+    """A new folder in the shared one. It is removed when ``until``, a ``scratch_scope`` or the application ends."""
     path = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
     remove = files.make_temporary_folder(spark, path)
-    if removals := _scope.get():
+    if removals := until or _scope.get():
         removals.callback(remove)
     return path
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, until: ExitStack | None = None) -> DataFrame:
     """Compute a table once, into the shared folder, and read it from there.
 
     Unlike a cache, the copy outlives lost executors, cuts the lineage, lets each reader prune its
-    columns and tells the planner its true size. It is removed when the application or a ``scratch_scope`` ends.
+    columns and tells the planner its true size. It is removed as a ``scratch_folder`` is.
     """
     spark = table.sparkSession
-    path = scratch_folder(spark)
+    path = scratch_folder(spark, until)
     with small_methods(spark):
         table.write.mode("append").parquet(path)
     return spark.read.schema(table.schema).parquet(path)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rentloom.models.boosting import Budget, method_named
+from rentloom.models.methods import Budget, method_named
 from rentloom.models.store import StaleModelError
 from rentloom.operators.selection import FeatureRules
 from rentloom.plans import ensemble, pets

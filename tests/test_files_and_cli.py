@@ -8,7 +8,7 @@ import pytest
 
 from rentloom import cli
 from rentloom.cli import find_jobs, main
-from rentloom.models.boosting import CATEGORICAL, Budget, Method
+from rentloom.models.methods import CATEGORICAL, Budget, Method
 from rentloom.operators.incremental import Months
 from rentloom.operators.selection import FeatureRules
 from rentloom.plans.experiments import Trial

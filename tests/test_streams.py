@@ -6,8 +6,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from rentloom.models.boosting import Budget, with_predictions
 from rentloom.models.compact import compact_store
+from rentloom.models.methods import Budget
+from rentloom.models.scoring import with_predictions
 from rentloom.operators.cleaning import clean_listings, floor_plan_medians
 from rentloom.plans import streams, streams_sql
 from rentloom.plans.inputs import read_test, read_train
