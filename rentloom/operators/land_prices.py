@@ -22,20 +22,20 @@ def land_grid(points: DataFrame, radius: float = LAND_RADIUS) -> PointGrid:
 
 def building_land_prices(listings: DataFrame, land: PointGrid) -> DataFrame:
     """One stored row per building with a point in range of any of the locations that the listings give it."""
-    pairs = land.pairs(building_locations(listings), "building_id")
+    pairs = land.leading_pairs(building_locations(listings), "building_id")
     ranked = nearest(pairs, "building_id", "land_id").withColumnRenamed("distance", "distance_price_point")
     return one_row_per_owner(ranked, "building_id", ["land_id", "distance_price_point", "price"])
 
 
-def attach_land_prices(listings: DataFrame, prices: DataFrame) -> DataFrame:
+def attach_land_prices(listings: DataFrame, prices: DataFrame, empty_count: int = 1) -> DataFrame:
     """Add id, distance and price of the nearest points, and ``n_in_range``, from ``building_land_prices``.
 
-    ``count_landprice_point`` is the same count but 1 where it is 0, as existing models were trained on.
+    ``count_landprice_point`` is the same count, but ``empty_count`` where it is 0. Existing models were trained on 1.
     """
     enriched = attach_nearest(listings, prices, "building_id")
-    return enriched.withColumn("count_landprice_point", F.expr("if(n_in_range = 0, 1, n_in_range)"))
+    return enriched.withColumn("count_landprice_point", F.expr(f"if(n_in_range = 0, {empty_count:d}, n_in_range)"))
 
 
-def with_nearest_land_prices(listings: DataFrame, land: PointGrid) -> DataFrame:
+def with_nearest_land_prices(listings: DataFrame, land: PointGrid, empty_count: int = 1) -> DataFrame:
     """Find the land prices of the listings' own buildings and add them."""
-    return attach_land_prices(listings, building_land_prices(listings, land))
+    return attach_land_prices(listings, building_land_prices(listings, land), empty_count)

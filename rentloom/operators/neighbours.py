@@ -1,67 +1,23 @@
 """Radius joins and nearest points, as equi-joins on the cells of a square grid."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.internal import InternalFunction
 
-from rentloom.functions.geometry import LAT_RANGE, has_location
-from rentloom.functions.projection import with_utm, with_web_mercator
+from rentloom.functions.geometry import has_location
+from rentloom.operators.clusters import Clusters, join_nodes
 from rentloom.operators.joins import attach
-from rentloom.storage.scratch import is_small, materialize
+from rentloom.operators.metrics import MAP_METRIC, Metric
+from rentloom.storage.scratch import materialize
 
 N_NEAREST = 3
-MEAN_EARTH_RADIUS = 6_371_008.8
 
 _CELL = {"_cell_x": "x", "_cell_y": "y"}
 
 
-@dataclass(frozen=True)
-class Metric:
-    """How far apart two positions are.
-
-    ``locate`` adds a struct column ``here``. Its fields x and y are metres on a plane that never
-    overstates a short ``separation``, which decides what is in range. ``distance`` is what is reported.
-    Both are SQL over the structs ``here`` and ``there``.
-    """
-
-    locate: Callable[[DataFrame], DataFrame]
-    separation: str
-    distance: str
-
-
-def _on_map(points: DataFrame) -> DataFrame:
-    position = F.expr("struct(utm_x AS x, utm_y AS y, mercator_x, mercator_y)")
-    located = with_web_mercator(with_utm(points)).withColumn("here", position)
-    return located.drop("utm_x", "utm_y", "mercator_x", "mercator_y")
-
-
-def _on_sphere(points: DataFrame) -> DataFrame:
-    # A degree of longitude is shortest in the north. One degree more covers arcs that bulge past the edge.
-    parallel_radius = MEAN_EARTH_RADIUS * math.cos(math.radians(LAT_RANGE[1] + 1))
-    position = F.expr(f"""struct(
-        {parallel_radius}D * radians(lon) AS x, {MEAN_EARTH_RADIUS}D * radians(lat) AS y,
-        radians(lon) AS lon, radians(lat) AS lat, cos(radians(lat)) AS cos_lat)""")
-    return points.withColumn("here", position)
-
-
-def _straight_line(x: str, y: str) -> str:
-    return f"sqrt(pow(here.{x} - there.{x}, 2) + pow(here.{y} - there.{y}, 2))"
-
-
-_HAVERSINE = f"""2 * {MEAN_EARTH_RADIUS}D * asin(sqrt(
-    pow(sin((here.lat - there.lat) / 2), 2)
-    + here.cos_lat * there.cos_lat * pow(sin((here.lon - there.lon) / 2), 2)))"""
-
-# The features' metric: range in UTM metres, but distances in the longer Web Mercator metres, for which the
-# constants of the station access score were chosen.
-MAP_METRIC = Metric(_on_map, _straight_line("x", "y"), _straight_line("mercator_x", "mercator_y"))
-GREAT_CIRCLE_METRIC = Metric(_on_sphere, _HAVERSINE, _HAVERSINE)
-
-
 def building_locations(listings: DataFrame) -> DataFrame:
     """The distinct usable (``building_id``, ``lon``, ``lat``), each with its ``n_listings``."""
     located = listings.where(F.col("building_id").isNotNull() & has_location())
@@ -92,34 +48,53 @@ class PointGrid:
     cells: DataFrame
     radius: float
     metric: Metric
+    clusters: Clusters | None
 
     @classmethod
     def build(cls, points: DataFrame, radius: float, metric: Metric = MAP_METRIC) -> "PointGrid":
-        """Prepare the points that have a usable ``lon`` and ``lat``. Their other columns are carried."""
+        """Prepare the points that have a usable ``lon`` and ``lat``. Their other columns are carried.
+
+        A row counts as ``n_points`` points, if there is such a column.
+        """
+        if "n_points" not in points.columns:
+            points = points.withColumn("n_points", F.lit(1))
         cells = metric.locate(points.where(has_location())).withColumnRenamed("here", "there").drop("lon", "lat")
         for name, axis in _CELL.items():
             first, last = (f"floor((there.{axis} + {reach}D) / {2 * radius}D)" for reach in (-radius, radius))
             cells = cells.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
-        return cls(materialize(cells), radius, metric)
+        cells = materialize(cells)
+        return cls(cells, radius, metric, Clusters.build(cells, list(_CELL), radius, metric, N_NEAREST))
 
     def pairs(self, locations: DataFrame, owner: str) -> DataFrame:
         """One row per location and point strictly within the radius, with the rounded ``distance``."""
+        met = join_nodes(self._located(locations, owner), self.cells, list(_CELL), "inner")
+        return self._in_range(met)
+
+    def leading_pairs(self, locations: DataFrame, owner: str) -> DataFrame:
+        """Those of the ``pairs`` that ``nearest`` needs. Rows without a distance count the others in ``n_points``."""
+        if self.clusters is None:
+            return self.pairs(locations, owner)
+        return self._in_range(self.clusters.visit(self._located(locations, owner), list(_CELL)))
+
+    def _located(self, locations: DataFrame, owner: str) -> DataFrame:
         cell = {name: F.expr(f"floor(here.{axis} / {2 * self.radius}D)") for name, axis in _CELL.items()}
-        located = self.metric.locate(locations.select(owner, "lon", "lat").where(has_location())).withColumns(cell)
-        if not is_small(self.cells):
-            # A salted join reads the locations again to find the crowded cells.
-            located = materialize(located)
-        # From a bare comparison Spark would infer a null check on the projected coordinates and push it down
-        # to the scan, where it would project every listing instead of every distinct location.
-        in_range = f"coalesce({self.metric.separation}, double('inf')) < {self.radius}D"
+        return self.metric.locate(locations.select(owner, "lon", "lat").where(has_location())).withColumns(cell)
+
+    def _in_range(self, met: DataFrame) -> DataFrame:
+        # A whole cluster has no position. Besides, from a bare comparison Spark would infer a null check and push
+        # it down to the scan, where it would project every listing instead of every distinct location.
         return (
-            attach(located, self.cells, list(_CELL), how="inner", spread_by=[owner, "lon", "lat"])
-            .where(in_range)
+            met.where(f"coalesce({self.metric.separation}, 0) < {self.radius}D")
             .withColumn("distance", F.expr(f"bigint(rint({self.metric.distance}))"))
             .drop("here", "there", *_CELL)
         )
 
 
+def closest_pairs(pairs: DataFrame) -> DataFrame:
+    """Let an owner with several locations meet each point once, from the location that is closest to it."""
+    return pairs.groupBy(*pairs.drop("lon", "lat", "distance").columns).agg(F.min("distance").alias("distance"))
+
+
 def nearest(pairs: DataFrame, owner: str, point_id: str, k: int = N_NEAREST) -> DataFrame:
     """Each owner's ``k`` nearest pairs with their ``distance_rank``, and its number of pairs ``n_in_range``.
 
@@ -128,11 +103,11 @@ def nearest(pairs: DataFrame, owner: str, point_id: str, k: int = N_NEAREST) ->
     """
     order = ["distance", point_id]
     carried = [name for name in pairs.columns if name not in (owner, *order, "lon", "lat", "n_points")]
-    leading = F.sort_array(InternalFunction.collect_top_k(F.struct(*order, *carried), k, reverse=True))
-    count = F.sum("n_points") if "n_points" in pairs.columns else F.count("*")
+    pair = F.when(F.col("distance").isNotNull(), F.struct(*order, *carried))
+    leading = F.sort_array(InternalFunction.collect_top_k(pair, k, reverse=True))
     return (
         pairs.groupBy(owner)
-        .agg(leading.alias("leading"), count.alias("n_in_range"))
+        .agg(leading.alias("leading"), F.sum("n_points").alias("n_in_range"))
         .select(owner, "n_in_range", F.posexplode("leading").alias("place", "pair"))
         .selectExpr(owner, "pair.*", "place + 1 AS distance_rank", "n_in_range")
     )

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.geometry import is_usable_line, line_midpoint
+from rentloom.operators.metrics import GREAT_CIRCLE_METRIC, MAP_METRIC, Metric
 from rentloom.operators.neighbours import (
-    GREAT_CIRCLE_METRIC,
-    MAP_METRIC,
     N_NEAREST,
-    Metric,
     PointGrid,
     attach_nearest,
     building_locations,
+    closest_pairs,
     nearest,
     one_row_per_owner,
     ranked_columns,
@@ -77,12 +76,14 @@ def ranked_station_pairs(listings: DataFrame, stations: PointGrid) -> DataFrame:
     return ranked.withColumn("distance_rank", F.col("distance_rank").cast("int"))
 
 
-def building_stations(listings: DataFrame, stations: PointGrid) -> DataFrame:
+def building_stations(listings: DataFrame, stations: PointGrid, dedupe: bool = False) -> DataFrame:
     """One stored row per building with a station in range of any of the locations that the listings give it.
 
-    A building with two locations can meet a station twice.
+    A building with two locations can meet a station twice. With ``dedupe`` only the shorter distance counts.
     """
-    return _nearest_stations(stations.pairs(building_locations(listings), "building_id"), "building_id")
+    locations, owner = building_locations(listings), "building_id"
+    pairs = closest_pairs(stations.pairs(locations, owner)) if dedupe else stations.leading_pairs(locations, owner)
+    return _nearest_stations(pairs, owner)
 
 
 def _nearest_stations(pairs: DataFrame, owner: str) -> DataFrame:
@@ -96,14 +97,14 @@ def attach_stations(listings: DataFrame, found: DataFrame, owner: str = "buildin
     return attach_nearest(listings, found, owner).withColumnRenamed("n_in_range", "num_of_stations_available")
 
 
-def with_nearest_stations(listings: DataFrame, stations: PointGrid) -> DataFrame:
+def with_nearest_stations(listings: DataFrame, stations: PointGrid, dedupe: bool = False) -> DataFrame:
     """Find the stations of the listings' buildings and add them; all listings of a building get the same."""
-    return attach_stations(listings, building_stations(listings, stations))
+    return attach_stations(listings, building_stations(listings, stations, dedupe))
 
 
 def with_own_nearest_stations(listings: DataFrame, stations: PointGrid) -> DataFrame:
     """Like ``with_nearest_stations``, but every listing stands alone at its own location."""
-    found = _nearest_stations(stations.pairs(listings, "listing_id"), "listing_id")
+    found = _nearest_stations(stations.leading_pairs(listings, "listing_id"), "listing_id")
     return attach_stations(listings, found, "listing_id")
 
 
@@ -122,7 +123,7 @@ def with_access_score(listings: DataFrame, decay: WalkDecay = WalkDecay()) -> Da
 def nearest_stations_on_ground(listings: DataFrame, layer: DataFrame, radius: float = STATION_RADIUS) -> DataFrame:
     """Each building's nearest distinct stations by great-circle distance from its closest location."""
     pairs = station_grid(layer, radius, GREAT_CIRCLE_METRIC).pairs(building_locations(listings), "building_id")
-    closest = pairs.groupBy("building_id", "station_group").agg(F.min("distance").alias("distance"))
+    closest = closest_pairs(pairs.drop("station_name", "count2022"))
     return nearest(closest, "building_id", "station_group").selectExpr(
         "building_id", "distance_rank", "station_group", "distance AS distance_metres", "n_in_range"
     )
