@@ -1,123 +1,111 @@
-"""Propensity scores from a ridge-penalised logistic regression, fitted by Newton's method.
+"""Propensity scores from ridge-penalised logistic regressions. Each pass of a fit is a distributed sum."""
 
-Matching turns tiny differences between scores into different partners, so the fit has to reach the
-optimum, also with covariates whose scales differ a millionfold or that occur in one arm only. Newton's
-method gets there in under ten passes over the units, where quasi-Newton solvers need dozens. Each pass is
-a distributed sum of the loss and its first two derivatives.
-"""
-
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentloom.causal.newton import Request, minimise
 from rentloom.causal.study import Study
 from rentloom.functions.sql import quoted
 from rentloom.operators.wide import over_all_cores
 
-MAX_PASSES = 100
-# Newton's steps shrink quadratically, so the step after one that gains this little per unit is only rounding.
-GAIN_TOLERANCE = 1e-13
-
-
-class _Derivatives(NamedTuple):
-    loss: float
-    gradient: np.ndarray
-    hessian: np.ndarray
+# A sum in SQL nests as deeply as it has terms, so a long one is bracketed into parts of this many.
+_TERMS_PER_BRACKET = 64
 
 
 @dataclass(frozen=True)
-class _Objective:
-    """The penalised loss as a function of the intercept and the coefficients of the standardised covariates."""
+class _Units:
+    """Rows of some treatments followed by the covariates, which the fit sees as (value - centre) / scale."""
 
     rows: DataFrame
+    n: int
+    n_treated: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
-    arm_weights: np.ndarray
-    penalty: float
 
-    def at(self, beta: np.ndarray) -> _Derivatives:
-        centre, scale, arm_weights, size = self.centre, self.scale, self.arm_weights, len(beta)
+    @classmethod
+    def of(cls, rows: DataFrame, n_treatments: int) -> "_Units":
+        treatments, covariates = rows.columns[:n_treatments], rows.columns[n_treatments:]
+        n, *statistics = rows.selectExpr(
+            "count(*)",
+            f"array({', '.join(f'count_if({name} = 1)' for name in treatments)})",
+            f"array({', '.join(f'avg({name})' for name in covariates)})",
+            f"array({', '.join(f'greatest(max({name}) - min({name}), 1)' for name in covariates)})",
+        ).first()
+        return cls(rows, n, *map(np.array, statistics))
+
+    def answers(self, requests: Mapping[int, Request], balanced: bool) -> dict[int, np.ndarray]:
+        """The sums for the request of each treatment, from one pass."""
+        centre, scale, n_treatments = self.centre, self.scale, len(self.n_treated)
+        arm_sizes = np.column_stack([self.n - self.n_treated, self.n_treated])
+        arm_weights = {number: self.n / (2 * arm_sizes[number]) if balanced else np.ones(2) for number in requests}
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(1 + size + size * size)
+            sums: dict[int, np.ndarray] = {}
             for batch in batches:
                 values = np.column_stack([column.to_numpy() for column in batch.columns])
-                treated, weight = values[:, 0], arm_weights[values[:, 0].astype(int)]
-                x = np.column_stack([np.ones(len(values)), (values[:, 1:] - centre) / scale])
-                margin = x @ beta
-                surprise_if_treated, surprise_if_not = np.logaddexp(0, -margin), np.logaddexp(0, margin)
-                p, q = np.exp(-surprise_if_treated), np.exp(-surprise_if_not)
-                loss = weight @ np.where(treated, surprise_if_treated, surprise_if_not)
-                gradient = (weight * np.where(treated, -q, p)) @ x
-                sums += np.concatenate([[loss], gradient, ((x.T * (weight * p * q)) @ x).ravel()])
-            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
-
-        sums = self.rows.mapInArrow(partial_sums, "place long, value double").groupBy("place").sum("value")
-        total = np.array([value for _, value in sorted(sums.collect())])
+                x = np.column_stack([np.ones(len(values)), (values[:, n_treatments:] - centre) / scale])
+                for number, request in requests.items():
+                    treated = values[:, number].astype(int)
+                    sums[number] = sums.get(number, 0) + request.sums(x, treated, arm_weights[number][treated])
+            for number, own in sums.items():
+                yield pa.record_batch({"number": np.full(len(own), number), "place": np.arange(len(own)), "value": own})
+
+        parts = self.rows.mapInArrow(partial_sums, "number long, place long, value double")
+        totals = parts.groupBy("number", "place").sum("value").toArrow().sort_by("place")
+        numbers, _, values = (column.to_numpy() for column in totals.columns)
+        return {number: values[numbers == number] for number in requests}
+
+    def fit(self, balanced: bool, penalty: float) -> dict[int, np.ndarray]:
+        """Intercept and coefficients for each treatment that has units in both arms."""
         # The penalty is on the coefficients in the covariates' stored units, and spares the intercept.
-        ridge = np.concatenate([[0], self.penalty / scale**2])
-        return _Derivatives(
-            total[0] + ridge @ beta**2 / 2,
-            total[1 : size + 1] + ridge * beta,
-            total[size + 1 :].reshape(size, size) + np.diag(ridge),
-        )
-
-
-def _minimise(objective: _Objective, n_units: int) -> np.ndarray:
-    """Newton's method from zero; a step that does not lower the loss is halved."""
-    beta = np.zeros(len(objective.scale) + 1)
-    current, length = objective.at(beta), 1.0
-    for _ in range(MAX_PASSES):
-        unit = np.sqrt(np.diag(current.hessian))
-        step = np.linalg.lstsq(current.hessian / np.outer(unit, unit), current.gradient / unit)[0] / unit
-        if length * (step @ current.gradient) < GAIN_TOLERANCE * n_units:
-            return beta - length * step
-        trial = objective.at(beta - length * step)
-        if trial.loss < current.loss:
-            beta, current, length = beta - length * step, trial, 1.0
-        else:
-            length /= 2
-    raise RuntimeError(f"the propensity model did not converge in {MAX_PASSES} passes")
-
-
-def _fit(rows: DataFrame, balanced: bool, penalty: float) -> tuple[float, np.ndarray, np.ndarray] | None:
-    """Intercept, slopes and the centre they are taken from, for rows of treatment and covariates."""
-    treatment, *covariates = rows.columns
-    n, n_treated, centre, scale = rows.selectExpr(
-        "count(*)",
-        f"count_if({treatment} = 1)",
-        f"array({', '.join(f'avg({name})' for name in covariates)})",
-        f"array({', '.join(f'greatest(max({name}) - min({name}), 1)' for name in covariates)})",
-    ).first()
-    if n_treated in (0, n):
-        return None
-    arm_weights = n / (2 * np.array([n - n_treated, n_treated])) if balanced else np.ones(2)
-    objective = _Objective(rows, np.array(centre), np.array(scale), arm_weights, penalty)
-    beta = _minimise(objective, n)
-    return beta[0], beta[1:] / objective.scale, objective.centre
-
-
-def with_propensity(study: Study, balanced: bool = True, penalty: float = 1.0) -> Study:
-    """Add ``score``, each unit's modelled probability of treatment; null for all if an arm is empty.
-
-    The model minimises the summed log loss plus ``penalty`` times half the squared coefficients. If
-    ``balanced``, both arms weigh the same in total, so the scores are those of equally large arms.
+        solvers = {
+            number: minimise(np.append(0, penalty / self.scale**2), self.n)
+            for number, n_treated in enumerate(self.n_treated)
+            if 0 < n_treated < self.n
+        }
+        requests, fitted = {number: next(solver) for number, solver in solvers.items()}, {}
+        while requests:
+            for number, answer in self.answers(requests, balanced).items():
+                try:
+                    requests[number] = solvers[number].send(answer)
+                except StopIteration as end:
+                    fitted[number] = end.value
+                    del requests[number]
+        return fitted
+
+
+def propensities(study: Study, treatments: Sequence[str], balanced: bool = True, penalty: float = 1.0) -> list[Column]:
+    """For each 0/1 column, a unit's modelled probability of a 1; null for all units if an arm is empty.
+
+    A model minimises the summed log loss plus ``penalty`` times half the squared coefficients. If ``balanced``, both
+    arms weigh the same in total, so the scores are those of equally large arms. The models share their passes.
     """
-    treatment, *values = [f"double({quoted(name)})" for name in (study.treatment, *study.covariates)]
-    numbered = [f"{value} AS x{place}" for place, value in enumerate([treatment, *values])]
-    rows = over_all_cores(study.units, study.key).selectExpr(numbered).persist()
+    columns = [f"double({quoted(name)})" for name in (*treatments, *study.covariates)]
+    rows = over_all_cores(study.units, study.key).selectExpr([f"{c} AS x{n}" for n, c in enumerate(columns)]).persist()
     try:
-        model = _fit(rows, balanced, penalty)
+        units = _Units.of(rows, len(treatments))
+        fitted = units.fit(balanced, penalty)
     finally:
         rows.unpersist()
-    if model is None:
-        return study.with_units(study.units.withColumn("score", F.lit(None).cast("double")))
-    intercept, slopes, centre = model
-    terms = [f"{slope}D * ({value} - {middle}D)" for value, slope, middle in zip(values, slopes, centre)]
-    margin = " + ".join([f"{intercept}D", *terms])
-    return study.with_units(study.units.withColumn("score", F.expr(f"1 / (1 + exp(-({margin})))")))
+
+    def score(beta: np.ndarray | None) -> Column:
+        if beta is None:
+            return F.lit(None).cast("double")
+        factors = zip(beta[1:] / units.scale, columns[len(treatments) :], units.centre)
+        terms = [f"{beta[0]}D", *(f"{slope}D * ({value} - {middle}D)" for slope, value, middle in factors)]
+        margin = " + ".join(f"({' + '.join(part)})" for part in batched(terms, _TERMS_PER_BRACKET))
+        return F.expr(f"1 / (1 + exp(-({margin})))")
+
+    return [score(fitted.get(number)) for number in range(len(treatments))]
+
+
+def with_propensity(study: Study, balanced: bool = True, penalty: float = 1.0) -> Study:
+    """Add ``score``, the ``propensities`` of the study's treatment."""
+    (score,) = propensities(study, [study.treatment], balanced, penalty)
+    return study.with_units(study.units.withColumn("score", score))
