@@ -1,6 +1,6 @@
 """How alike the arms are in each covariate, before and after matching or weighting."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,13 +22,13 @@ _STATISTICS = {
 }
 
 
-def arm_moments(study: Study, weights: Mapping[str, Column]) -> DataFrame:
+def arm_moments(study: Study, weights: Mapping[str, Column], kinds: Sequence[str] = tuple(_STATISTICS)) -> DataFrame:
     """One row per ``covariate`` and ``weighting`` with both arms' statistics, from one pass over the units.
 
     Each of these comes with the suffixes ``_treated`` and ``_untreated``, and is null for an empty arm:
     the weighted ``mean``; the sample ``variance`` with the weights as repeats; the weighted mean squared
     deviation from the unweighted mean, ``spread``, and from the weighted one, ``centred_spread``; and the
-    ``unweighted_variance``.
+    ``unweighted_variance``. Of the first four, only the given ``kinds`` are computed.
     """
     numbers = ", ".join(f"double({quoted(name)})" for name in study.covariates)
     values = over_all_cores(study.units, study.key).select(
@@ -42,7 +42,7 @@ def arm_moments(study: Study, weights: Mapping[str, Column]) -> DataFrame:
     per_weighting = [
         F.struct(
             F.lit(name).alias("weighting"),
-            *[statistic(value, F.col(f"weight_{name}")).alias(kind) for kind, statistic in _STATISTICS.items()],
+            *[_STATISTICS[kind](value, F.col(f"weight_{name}")).alias(kind) for kind in kinds],
         )
         for name in weights
     ]
@@ -57,7 +57,7 @@ def arm_moments(study: Study, weights: Mapping[str, Column]) -> DataFrame:
     covariate = F.expr(f"array({', '.join(map(text_literal, study.covariates))})[place] AS covariate")
     side_by_side = [
         F.expr(f"max(if(arm = {number}, {kind}, NULL)) AS {kind}_{arm}")
-        for kind in (*_STATISTICS, "unweighted_variance")
+        for kind in (*kinds, "unweighted_variance")
         for arm, number in ARMS.items()
     ]
     return per_arm.groupBy(covariate, "weighting").agg(*side_by_side)
@@ -105,7 +105,7 @@ def matched_balance(matched: Study) -> DataFrame:
     The units need ``times_used``: they are counted as often as they appear, instead of being copied.
     """
     return (
-        arm_moments(matched, {"matched": appearances()})
+        arm_moments(matched, {"matched": appearances()}, kinds=["mean", "variance"])
         .select(
             "covariate",
             "weighting",

@@ -1,6 +1,6 @@
 """Deriving a study table from the training features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,40 +10,46 @@ from rentloom.operators.cleaning import RENOVATION_FLAGS, flag_renovations
 from rentloom.operators.tags import Tag
 from rentloom.settings import LABEL, RENT
 
-# Each measured covariate with the feature that it comes from. Building means and target encodings are left
-# out: they are made of the outcome, and adjusting for them would hide part of the effect.
-MEASURES = {
-    "floor_area": "room_area",
-    "rooms": "room_count_from_floor_plan_code",
-    "age_years": "buildings_age",
-    "storey": "room_floor",
-    "storeys": "floor_count",
-    "is_low_rise": "bukken_type",
-    "common_fee": "money_kyoueki",
-    "station_metres": "distance_from_station_1",
-    "stations_near": "num_of_stations_available",
-    "daily_riders": "station_num_weight",
-    "land_price": "price_1",
-}
-
-
-def study_table(features: DataFrame, tags: Sequence[Tag], allows_pets: Column) -> DataFrame:
+# The measured covariates. Building means and target encodings are left out: they are made of the outcome, and
+# adjusting for them would hide part of the effect.
+MEASURES = (
+    "room_area",
+    "room_count_from_floor_plan_code",
+    "buildings_age",
+    "room_floor",
+    "floor_count",
+    "bukken_type",
+    "money_kyoueki",
+    "distance_from_station_1",
+    "num_of_stations_available",
+    "station_num_weight",
+    "price_1",
+)
+
+
+def has_term(term_id: str) -> Column:
+    """Whether a listing's letting terms contain this id anywhere in their text."""
+    return F.col("term_tag_id").contains(term_id).eqNullSafe(True)
+
+
+def study_table(features: DataFrame, tags: Sequence[Tag], treatments: Mapping[str, Column]) -> DataFrame:
     """One all-numeric row without nulls per labelled flat that has no renovation on record.
 
     Renovated flats are left out because their age no longer says what state they are in. Each of the
-    ``tags`` that the feature table has becomes a covariate ``tag_<id>``. A missing measure takes
+    ``tags`` that the feature table has is a covariate, and these come last. A missing measure takes
     the study's mean and sets ``<measure>_missing``, so that no flat is lost for it.
     """
     untouched = " AND ".join(f"{flag} = 0" for flag in RENOVATION_FLAGS)
     flats = flag_renovations(features).where(f"{untouched} AND {LABEL} IS NOT NULL")
-    means = flats.agg(*map(F.avg, MEASURES.values())).first()
+    means = flats.agg(*map(F.avg, MEASURES)).first()
     stored = set(features.columns)
     return flats.select(
-        F.col("listing_id").alias("study_id"),
+        "listing_id",
         LABEL,
         RENT,
-        allows_pets.cast("long").alias("pet_allowed"),
-        *[F.coalesce(source, F.lit(mean or 0.0)).alias(name) for (name, source), mean in zip(MEASURES.items(), means)],
-        *[F.expr(f"int({source} IS NULL) AS {name}_missing") for name, source in MEASURES.items()],
-        *[column(t.tag_name_id).alias(f"tag_{t.tag_id}") for t in tags if t.tag_name_id in stored],
+        *[is_treated.cast("long").alias(name) for name, is_treated in treatments.items()],
+        *[F.coalesce(name, F.lit(mean or 0.0)).alias(name) for name, mean in zip(MEASURES, means)],
+        *[F.expr(f"int({name} IS NULL) AS {name}_missing") for name in MEASURES],
+        "n_tags",
+        *[column(tag.tag_name_id) for tag in tags if tag.tag_name_id in stored],
     )

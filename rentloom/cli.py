@@ -52,6 +52,7 @@ COMPOUND_OPTIONS = {
     "clip": {"type": _bounds, "metavar": "LOW:HIGH"},
     "clip_bounds": {"type": _bounds, "nargs": "+", "metavar": "LOW:HIGH"},
     "class_weightings": {"nargs": "+"},
+    "term_ids": {"nargs": "+"},
 }
 
 

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentloom.causal import balance, matching, overlap, weighting
-from rentloom.causal.design import study_table
+from rentloom.causal import balance, effects, matching, overlap, weighting
+from rentloom.causal.design import has_term, study_table
 from rentloom.causal.propensity import with_propensity
 from rentloom.causal.study import ARMS, Study
 from rentloom.features.tables import FeatureTables
@@ -28,9 +28,8 @@ from rentloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# "Pets allowed": its usual name in a tag master, and its id among the letting terms.
-PETS_ALLOWED = "ペット可"
-PETS_ALLOWED_TERM = "910101"
+# The study's columns for "pets allowed" and "no couples", with their ids among the letting terms.
+STUDY_TERMS = {"pet_allowed": "910101", "single_only": "920202"}
 
 # Each class weighting by name, with whether it makes both arms weigh the same.
 CLASS_WEIGHTINGS = {"balanced": True, "none": False}
@@ -39,41 +38,43 @@ CLIP_BOUNDS = ((0.0, 1.0), (0.01, 0.99), (0.05, 0.95), (0.1, 0.9))
 
 @dataclass(frozen=True)
 class StudyColumns:
-    """The roles of the study table's columns. All the others are covariates."""
+    """The roles of the study table's columns. All the others are covariates.
+
+    A study that was derived from listings has no ``study_id``; its key is ``listing_id``.
+    """
 
     key: str = "study_id"
     treatment: str = "pet_allowed"
     outcome: str = LABEL
-    excluded: tuple[str, ...] = (RENT, "single_only")
+    excluded: tuple[str, ...] = (RENT, "single_only", "n_tags")
 
     def read(self, spark: SparkSession, data_dir: str) -> Study:
         """Read and check the study table."""
         table = read_as_stored(spark, data_dir, STUDY_TABLE)
-        return Study.from_table(table, self.key, self.treatment, self.outcome, self.excluded)
+        key = "listing_id" if self.key == "study_id" and self.key not in table.columns else self.key
+        return Study.from_table(table, key, self.treatment, self.outcome, self.excluded)
 
 
-def pet_study_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pet_tag: str = PETS_ALLOWED
-) -> DataFrame:
+def pet_study_build(spark: SparkSession, data_dir: str, output_dir: str | None = None, pet_tag: str = "") -> DataFrame:
     """Derive a study table from the training features of the flats without renovation.
 
-    ``pet_tag`` is the id or the name of the tag that marks the treatment. If the tag master has no tag for pets,
-    the treatment comes from the table ``letting_terms``, and flats that it does not list are left out. The study
-    is stored in the subfolder ``study``, which the other jobs here accept as their data folder.
+    The treatment comes from the table ``letting_terms``, and flats that it does not list are left out. Where the tag
+    master has a tag for pets instead, give its id or name as ``pet_tag``. The study is stored in the subfolder
+    ``study``, which the other jobs here accept as their data folder. The result leaves out its column per tag.
     """
     tags = collect_tags(tag_dictionary(read_table(spark, data_dir, "tag_master")))
-    named = [tag for tag in tags if pet_tag in (tag.tag_id, tag.tag_name_id.removesuffix(tag.tag_id))]
-    if len(named) > 1 or not named and pet_tag != PETS_ALLOWED:
+    named = [tag for tag in tags if pet_tag and pet_tag in (tag.tag_id, tag.tag_name_id.removesuffix(tag.tag_id))]
+    if pet_tag and len(named) != 1:
         raise ValueError(f"{pet_tag!r} names {len(named)} tags of the master instead of one")
     outputs = Outputs.of(spark, data_dir, output_dir)
     flats = FeatureTables(data_dir, outputs).current("train")
     if named:
-        allows_pets = column(named[0].tag_name_id) if named[0].tag_name_id in flats.columns else F.lit(0)
+        treatments = {"pet_allowed": column(name) if (name := named[0].tag_name_id) in flats.columns else F.lit(0)}
     else:
         flats = flats.join(read_table(spark, data_dir, "letting_terms"), "listing_id")
-        allows_pets = F.col("term_tag_id").contains(PETS_ALLOWED_TERM).eqNullSafe(True)
-    study = study_table(flats, [tag for tag in tags if tag not in named], allows_pets)
-    return outputs.write(table_path("study", STUDY_TABLE), study)
+        treatments = {name: has_term(term_id) for name, term_id in STUDY_TERMS.items()}
+    study = study_table(flats, [tag for tag in tags if tag not in named], treatments)
+    return outputs.write(table_path("study", STUDY_TABLE), study).drop(*[tag.tag_name_id for tag in tags])
 
 
 def propensity_scores(
@@ -95,22 +96,8 @@ def pet_effect_job(
     """Estimate the treatment's average effect by matching, weighting and clipped weighting, from one fit."""
     scored = with_propensity(roles.read(spark, data_dir), balanced)
     matched = matching.with_times_used(matching.with_matches(scored))
-    weights = weighting.weightings(matched, clip)
-    means = {
-        "matching": matching.matched_means(matched),
-        "ipw": weighting.weighted_means(matched, weights["plain"]),
-        "clipped": weighting.weighted_means(matched, weights["clipped"]),
-    }
-    effects = matched.units.agg(
-        F.count_if(matched.is_treated).alias("n_treated"),
-        F.count_if(~matched.is_treated).alias("n_untreated"),
-        *[
-            estimate.alias(f"{name}_{kind}")
-            for name, (treated, untreated) in means.items()
-            for kind, estimate in {"treated": treated, "untreated": untreated, "ate": treated - untreated}.items()
-        ],
-    )
-    tables = {"effects": effects, **_matching_diagnostics(matched), **_weighting_diagnostics(scored, clip)}
+    summary = matched.units.agg(*effects.arm_sizes(matched), *effects.estimates(matched, clip))
+    tables = {"effects": summary, **_matching_diagnostics(matched), **_weighting_diagnostics(scored, clip)}
     return Outputs.of(spark, data_dir, output_dir).write_all("pets/effect", **tables)["effects"]
 
 
@@ -196,7 +183,7 @@ def _sensitivity(scored: Study, clip_bounds: Sequence[tuple[float, float]]) -> D
         values |= {f"effective_{arm}": size for arm, size in zip(ARMS, weighting.effective_sizes(scored, weight))}
         rows.append(F.struct(*[F.lit(value).alias(field) for field, value in values.items()]))
     estimates = scored.units.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-    differences = balance.mean_differences(balance.arm_moments(scored, weights))
+    differences = balance.mean_differences(balance.arm_moments(scored, weights, kinds=["mean"]))
     worst = differences.groupBy("weighting").agg(F.max("absolute_smd").alias("max_smd"))
     return estimates.join(worst, "weighting", "left").drop("weighting")
 

@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rentloom.causal import balance, matching, overlap, weighting
-from rentloom.causal.propensity import with_propensity
+from rentloom.causal import balance, matching, newton, overlap, weighting
+from rentloom.causal.propensity import propensities, with_propensity
 from rentloom.causal.study import Study
 from rentloom.plans import pets
 from tests.datasets import COVARIATES, study_rows, write_tables
@@ -173,12 +173,39 @@ def test_sensitivity_with_an_empty_arm_gives_only_the_bounds(spark, tmp_path, n_
     assert rows == [("none", 0.2, 0.8, *[None] * 6)]
 
 
-def test_a_pet_tag_of_the_master_comes_before_the_letting_terms(spark, tmp_path):
+def test_a_named_pet_tag_of_the_master_comes_before_the_letting_terms(spark, tmp_path):
     flat = {"building_id": "a", "money_room": 50_000, "unit_area": 20.0}
     folder = write_tables(
         tmp_path,
         train_listings=[{**flat, "listing_id": 1, "statuses": "120301"}, {**flat, "listing_id": 2}],
-        tag_master=[{"tag_id": "120301", "tag_name": pets.PETS_ALLOWED}],
-        letting_terms=[{"listing_id": 2, "term_tag_id": pets.PETS_ALLOWED_TERM}],
+        tag_master=[{"tag_id": "120301", "tag_name": "ペット可"}],
+        letting_terms=[{"listing_id": 2, "term_tag_id": "ペット可"_TERM}],
     )
-    assert dict(pets.pet_study_build(spark, folder).select("study_id", "pet_allowed").collect()) == {1: 1, 2: 0}
+    assert dict(pets.pet_study_build(spark, folder, pet_tag="ペット可").select("study_id", "pet_allowed").collect()) == {1: 1, 2: 0}
+
+
+def test_a_wide_fit_needs_memory_linear_in_its_covariates_and_reaches_the_optimum():
+    draw = np.random.default_rng(0)
+    x = np.column_stack([np.ones(3000), draw.normal(size=(3000, 1500)) + draw.normal(size=(3000, 1))])
+    treated, ridge = draw.random(3000) < 1 / (1 + np.exp(-x[:, 1])), np.append(0, np.full(1500, 50.0))
+    solver, answer, longest = newton.minimise(ridge, len(x)), None, 0
+    with pytest.raises(StopIteration) as end:
+        while True:
+            answer = solver.send(answer).sums(x, treated, np.ones(len(x)))
+            longest = max(longest, len(answer))
+    beta = end.value.value
+    assert np.abs((1 / (1 + np.exp(-x @ beta)) - treated) @ x + ridge * beta).max() < 1e-6
+    assert longest <= (newton.BLOCK_WIDTH + 1) * len(beta)
+
+
+def test_conjugate_gradients_and_shared_passes_leave_the_scores_unchanged(spark, monkeypatch):
+    table = spark.range(400, numPartitions=2).selectExpr(
+        "id", "1e5 * sin(id) AS u", "id % 3 AS v", "int(sin(id) + cos(id * id) > 0.5) AS a", "int(id % 9 < 2) AS b"
+    )
+    study = Study(table.selectExpr("*", "0 AS nobody"), "id", "a", "id", ["u", "v"])
+    alone = [propensities(study, [name])[0] for name in ("a", "b")]
+    monkeypatch.setattr(newton, "BLOCK_WIDTH", 2)
+    first, nothing, second = propensities(study, ["a", "nobody", "b"])
+    scores = np.array(table.select(*alone, first, second, nothing).collect(), float)
+    np.testing.assert_allclose(scores[:, :2], scores[:, 2:4], rtol=1e-9)
+    assert np.isnan(scores[:, 4]).all()

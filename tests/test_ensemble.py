@@ -115,15 +115,17 @@ def test_the_derived_study_can_be_analysed(spark, sample_dir, folder, features):
     study = pets.pet_study_build(spark, sample_dir, str(folder), pet_tag=name[-6:]).toPandas()
     untouched = features[features.filter(regex="^re(form|novation).*date$").isna().all(axis=1)]
     expected = untouched.dropna(subset="money_per_1m2").set_index("listing_id")[name]
-    assert study.set_index("study_id").pet_allowed.to_dict() == expected.to_dict()
-    assert np.isfinite(study.to_numpy(float)).all() and f"tag_{name[-6:]}" not in study
+    assert study.set_index("listing_id").pet_allowed.to_dict() == expected.to_dict()
+    assert np.isfinite(study.to_numpy(float)).all() and study.shape[1] == 27
+    assert set(pd.read_parquet(folder / "study/pet_study.parquet")) - set(study) == set(shares.index) - {name}
     assert pets.propensity_scores(spark, f"{folder}/study").where("score BETWEEN 0 AND 1").count() == len(study)
     with pytest.raises(ValueError, match="names 0 tags"):
         pets.pet_study_build(spark, sample_dir, str(folder), pet_tag="no such tag")
 
 
 def test_without_a_pet_tag_the_letting_terms_give_the_treatment(spark, sample_dir, folder):
-    study = pets.pet_study_build(spark, sample_dir, str(folder)).toPandas().set_index("study_id")
+    study = pets.pet_study_build(spark, sample_dir, str(folder)).toPandas().set_index("listing_id")
     terms = pd.read_parquet(f"{sample_dir}/letting_terms.parquet").set_index("listing_id").term_tag_id
     assert list(study.pet_allowed) == ["910101" in (text or "") for text in terms[study.index]]
+    assert list(study.single_only) == ["920202" in (text or "") for text in terms[study.index]]
     assert 0.1 < study.pet_allowed.mean() < 0.4 and np.isfinite(study.to_numpy(float)).all()
