@@ -1,3 +1,3 @@
 """Rent prediction and causal analysis for property listings on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

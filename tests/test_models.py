@@ -1,8 +1,11 @@
+import logging
 import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from rentloom.models import inputs, scoring
 from rentloom.models.blending import best_weights, blend_summary, final_rent
@@ -19,7 +22,6 @@ from rentloom.storage.outputs import Outputs
 from tests.comparison import run_sql
 
 STUMPS = Method("stumps", learning_rate=0.1, max_depth=2, categorical=("kind",))
-FULL_STEP = replace(STUMPS, learning_rate=1)
 SHORT = Budget(max_rounds=10, patience=4, partitions=2)
 
 
@@ -56,11 +58,28 @@ def test_a_model_learns_categories_and_missing_values(rows, model):
     assert sum(model.gain_shares().values()) == pytest.approx(1)
 
 
+def test_every_tree_after_the_first_removes_the_learning_rate_and_progress_is_logged(spark, caplog):
+    # The first stump explains the large step. Each later one sees the whole of the small step, 50 to either side.
+    steps = spark.range(200).selectExpr(
+        "id AS listing_id",
+        "int(id % 5) AS fold",
+        "id % 2 AS large",
+        "id div 2 % 2 AS small",
+        "large * 1000 + small * 100 AS money_per_1m2",
+    )
+    trainer = Trainer(steps, ["large", "small"], Budget(max_rounds=7, partitions=2, report_every=2))
+    with caplog.at_level(logging.INFO, "rentloom"):
+        fitted = trainer.fit(Method("stump", learning_rate=0.05, max_depth=1), 0)
+    assert [tree.values.max() for tree in fitted.trees] == pytest.approx([500, *(2.5 * 0.95**n for n in range(6))])
+    reports = [record.args[1:] for record in caplog.records if "training error" in record.msg]
+    assert reports == [pytest.approx((n, 50 * 0.95 ** (n - 1), 50 * 0.95 ** (n - 1))) for n in (2, 4, 6)]
+
+
 def test_fifty_categories_all_keep_a_code(spark, monkeypatch):
     kinds = spark.range(1000).selectExpr(
         "id AS listing_id", "int(id div 50 % 5) AS fold", "id % 50 AS kind", "kind % 2 * 100 AS money_per_1m2"
     )
-    fitted = Trainer(kinds, ["kind"], Budget(max_rounds=1, partitions=2)).fit(FULL_STEP, 0)
+    fitted = Trainer(kinds, ["kind"], Budget(max_rounds=1, partitions=2)).fit(STUMPS, 0)
     assert all(
         row.p == row.money_per_1m2 for row in with_predictions(kinds, {"p": fitted}, ["money_per_1m2"]).collect()
     )
@@ -70,18 +89,44 @@ def test_fifty_categories_all_keep_a_code(spark, monkeypatch):
         Trainer(kinds, ["kind"], SHORT).fit(STUMPS, 0)
 
 
+def test_the_number_of_cores_does_not_change_a_model(spark, monkeypatch):
+    def fitted_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        table = spark.range(30_000, numPartitions=cores).selectExpr(
+            "id AS listing_id", "int(id % 5) AS fold", "sin(id) AS size", "bigint(1000 * size * size) AS money_per_1m2"
+        )
+        fitted = Trainer(table, ["size"], Budget(max_rounds=2, partitions=3)).fit(STUMPS, 0)
+        return sorted(row.p for row in with_predictions(table.where("listing_id < 300"), {"p": fitted}, []).collect())
+
+    assert fitted_on(1) == pytest.approx(fitted_on(7))
+
+
 def test_a_row_is_predicted_by_the_model_that_never_saw_its_fold(spark):
     # The label gives the fold away, so any model that saw a fold predicts it exactly.
     table = spark.range(300).selectExpr(
         "id AS listing_id", "int(id % 3) AS fold", "fold AS size", "1000L * fold AS money_per_1m2"
     )
     trainer = Trainer(table, ["size"], Budget(max_rounds=1, partitions=2))
-    models = [trainer.fit(FULL_STEP, fold) for fold in range(3)]
+    models = [trainer.fit(STUMPS, fold) for fold in range(3)]
     scored = out_of_fold_predictions(table, {"own": models, "leaking": models[1:] + models[:1]}).toPandas()
     assert ((scored.own_predictions - scored.money_per_1m2).abs() == 1000).all()
     assert (scored.leaking_predictions == scored.money_per_1m2).all()
 
 
+def test_boosting_stops_early_and_keeps_the_best_round(rows):
+    # The kind matters in the training folds only, so the trees that learn it soon hurt the held-out fold.
+    label = F.expr("listing_id % 2 * 10000 + if(fold = 0, 50, kind div 3 * 100)")
+    halves = rows.withColumns({"money_per_1m2": label, "odd": F.expr("listing_id % 2")})
+    method = Method("one split", learning_rate=0.1, max_depth=1)
+    trainer = Trainer(halves, ["odd", "kind"], Budget(max_rounds=50, patience=2, partitions=2, report_every=6))
+    curve, kept = trainer.boost(method, 0).curve().collect(), trainer.fit(method, 0)
+    (best,) = [row for row in curve if row.is_best]
+    assert len(curve) == best.round_no + 2 < 50
+    assert len(kept.trees) == best.round_no
+    scored = with_predictions(halves.where("fold = 0"), {"p": kept}, ["money_per_1m2"]).toPandas()
+    assert math.sqrt(((scored.p - scored.money_per_1m2) ** 2).mean()) == pytest.approx(best.valid_rmse)
+
+
 def test_models_are_scored_in_groups_of_bounded_size_with_the_same_result(rows, model, monkeypatch):
     models = {"whole": model, "short": replace(model, trees=model.trees[:3])}
     expected = sorted(with_predictions(rows, models, ["listing_id"]).collect())
