@@ -179,9 +179,11 @@ def test_a_named_pet_tag_of_the_master_comes_before_the_letting_terms(spark, tmp
         tmp_path,
         train_listings=[{**flat, "listing_id": 1, "statuses": "120301"}, {**flat, "listing_id": 2}],
         tag_master=[{"tag_id": "120301", "tag_name": "ペット可"}],
-        letting_terms=[{"listing_id": 2, "term_tag_id": "ペット可"_TERM}],
+        letting_terms=[{"listing_id": 2, "term_tag_id": pets.STUDY_TERMS["pet_allowed"]}],
     )
-    assert dict(pets.pet_study_build(spark, folder, pet_tag="ペット可").select("study_id", "pet_allowed").collect()) == {1: 1, 2: 0}
+    for pet_tag, expected in {"ペット可": {1: 1, 2: 0}, "": {2: 1}}.items():
+        study = pets.pet_study_build(spark, folder, pet_tag=pet_tag)
+        assert dict(study.select("listing_id", "pet_allowed").collect()) == expected
 
 
 def test_a_wide_fit_needs_memory_linear_in_its_covariates_and_reaches_the_optimum():
