@@ -98,13 +98,6 @@ def _covering_tiles(members: DataFrame) -> DataFrame:
     return visits.selectExpr("id", "label", "block", tile).distinct()
 
 
-def _open_pairs(members: DataFrame) -> float:
-    """How many pairs, summed over the buckets, are not yet in one component."""
-    parties = members.groupBy("bucket", "label", "n_rows").count().groupBy("bucket")
-    apart = parties.agg(F.expr("(pow(sum(count), 2) - sum(pow(count, 2))) / 2 AS n"))
-    return apart.agg(F.sum("n")).first()[0] or 0
-
-
 class _Linker:
     """The components found so far, as ``labels``, and the ``members`` of the buckets that may still add a link."""
 
@@ -156,17 +149,17 @@ class _Linker:
         self.members = store_step(hopeful.select(self.members.columns))
 
     def _unite_families(self) -> None:
-        """Link the crowds' delegates in single blocks, for as long as that halves the pairs that are left."""
+        """Link the crowds' delegates in single blocks, for as long as that halves their number."""
         n_before = math.inf
         for attempt in count():
-            n_open = _open_pairs(self._crowded())
-            if not 0 < n_open < n_before / 2:
+            n_delegates = self._crowded().select("bucket", "label").distinct().count()
+            if not 0 < n_delegates < n_before / 2:
                 return
             self._link(_delegate_tiles(self._crowded(), attempt))
             labelled = self.members.drop("label").join(self.labels, "id", "left")
             labelled = labelled.withColumn("label", F.coalesce("label", "id"))
             divided = _with_totals(labelled, "bucket", "min(label) < max(label) AS is_divided", having="is_divided")
-            self.members, n_before = store_step(divided.drop("is_divided")), n_open
+            self.members, n_before = store_step(divided.drop("is_divided")), n_delegates
 
 
 def near_duplicate_groups(
