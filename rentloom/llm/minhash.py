@@ -46,12 +46,23 @@ def _with_totals(rows: DataFrame, key: str, *aggregates: str, having: str = "tru
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """Rows of (bucket, id, size, label) for buckets of several sets, with their ``n_rows`` and least id, ``anchor``."""
+    """Rows of (bucket, id, size, label) for buckets of several sets, with their ``n_rows`` and least id, ``anchor``.
+
+    Near copies agree in many bands. Of the small buckets with the very same members, one stands for all.
+    """
     entries = sets.select(F.explode("buckets").alias("bucket"), "id", "size", F.col("id").alias("label"))
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("anchor"), F.count("*").alias("n_rows"))
     buckets = store_step(buckets.where("n_rows > 1"))
     concerned, _ = sieve(entries, buckets, ["bucket"])
-    return store_step(attach(concerned, buckets, ["bucket"], how="inner", spread_by=["id"], key_sizes=buckets))
+    members = store_step(attach(concerned, buckets, ["bucket"], how="inner", spread_by=["id"], key_sizes=buckets))
+    small = (
+        members.where(F.col("n_rows") <= CROWD)
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list(F.struct(members.columns[1:]))).alias("listed"))
+        .groupBy("listed")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    return store_step(small.select("bucket", F.inline("listed")).union(members.where(F.col("n_rows") > CROWD)))
 
 
 def _homes(members: DataFrame) -> DataFrame:
@@ -156,10 +167,12 @@ class _Linker:
             if not 0 < n_delegates < n_before / 2:
                 return
             self._link(_delegate_tiles(self._crowded(), attempt))
-            labelled = self.members.drop("label").join(self.labels, "id", "left")
-            labelled = labelled.withColumn("label", F.coalesce("label", "id"))
-            divided = _with_totals(labelled, "bucket", "min(label) < max(label) AS is_divided", having="is_divided")
-            self.members, n_before = store_step(divided.drop("is_divided")), n_delegates
+            crowded, small = map(self._relabelled, (self._crowded(), self.members.where(F.col("n_rows") <= CROWD)))
+            divided = _with_totals(crowded, "bucket", "min(label) < max(label) AS is_divided", having="is_divided")
+            self.members, n_before = store_step(small.unionByName(divided.drop("is_divided"))), n_delegates
+
+    def _relabelled(self, members: DataFrame) -> DataFrame:
+        return members.drop("label").join(self.labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
 
 
 def near_duplicate_groups(
