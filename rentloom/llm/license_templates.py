@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A licence notice. Notices of one family resemble each other, so only the best of them labels a document."""
+    """A licence notice. Notices of one family resemble each other, so only the best of them labels a document.
+
+    Most of a short notice fits any licence. It labels a text only if each of its ``names`` stands there word for word.
+    """
 
     family: str
     label: str
     text: str
+    names: tuple[str, ...] = ()
 
 
 # Phrases that name a licence, in lower-case words, and their labels.
@@ -20,9 +24,23 @@ PHRASES = {
 }
 
 _GNU_GRANT = (
-    "free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+    "free software: you can redistribute it and/or modify it under the terms of the {} as published by "
     "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
 )
+# Licences that are cited by name and version: family, label, name and version.
+_VERSIONED = (
+    ("apache", "apache-2.0", "Apache License", "2.0"),
+    ("mpl", "mpl-2.0", "Mozilla Public License", "2.0"),
+    ("epl", "epl-1.0", "Eclipse Public License", "1.0"),
+    ("epl", "epl-2.0", "Eclipse Public License", "2.0"),
+    ("gnu", "gpl-2.0", "GNU General Public License", "2"),
+    ("gnu", "gpl-3.0", "GNU General Public License", "3"),
+    ("gnu", "lgpl-2.1", "GNU Lesser General Public License", "2.1"),
+    ("gnu", "lgpl-3.0", "GNU Lesser General Public License", "3"),
+    ("gnu", "agpl-3.0", "GNU Affero General Public License", "3"),
+)
+# The Creative Commons versions, each with the word that its full title has.
+_CREATIVE_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 # The Creative Commons licences, by abbreviation and full name.
 _CREATIVE_COMMONS = {
     "by": "Attribution",
@@ -35,21 +53,22 @@ _CREATIVE_COMMONS = {
 
 # The customary notices of common licences.
 TEMPLATES = (
-    Template("apache", "apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    Template("mit", "mit", "under the MIT License"),
+    *[
+        Template(family, label, f"Licensed under the {name}, version {version}", (name, version))
+        for family, label, name, version in _VERSIONED
+    ],
+    Template("mit", "mit", "under the MIT License", ("MIT License",)),
     Template(
         "mit",
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    Template("gnu", "gpl-2.0", "licensed under the GNU General Public License, version 2"),
-    Template("gnu", "gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    Template("gnu", "gpl-2.0", _GNU_GRANT.format("General Public", "2")),
-    Template("gnu", "gpl-3.0", _GNU_GRANT.format("General Public", "3")),
-    Template("gnu", "lgpl-2.1", _GNU_GRANT.format("Lesser General Public", "2.1")),
-    Template("gnu", "lgpl-3.0", _GNU_GRANT.format("Lesser General Public", "3")),
-    Template("gnu", "agpl-3.0", _GNU_GRANT.format("Affero General Public", "3")),
+    *[
+        Template(family, label, _GNU_GRANT.format(name, version), (name, f"version {version}"))
+        for family, label, name, version in _VERSIONED
+        if family == "gnu"
+    ],
     Template(
         "bsd",
         "bsd",
@@ -62,13 +81,27 @@ TEMPLATES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
-    Template("mpl", "mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("unlicense", "unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("cc0", "cc0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    *[Template("cc", f"cc-{short}-4.0", f"Licensed under CC {short} 4.0") for short in _CREATIVE_COMMONS],
+    Template(
+        "mpl",
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        ("Mozilla Public License", "2.0"),
+    ),
+    Template(
+        "unlicense",
+        "unlicense",
+        "This is free and unencumbered software released into the public domain",
+        ("unencumbered", "public domain"),
+    ),
+    Template("cc0", "cc0-1.0", "CC0 1.0 Universal Public Domain Dedication", ("CC0",)),
     *[
-        Template("cc", f"cc-{short}-4.0", f"Creative Commons {name} 4.0 International License")
-        for short, name in _CREATIVE_COMMONS.items()
+        Template("cc", f"cc-{short}-{version}", wording.format(name), (name,))
+        for short, full in _CREATIVE_COMMONS.items()
+        for version, reach in _CREATIVE_COMMONS_VERSIONS.items()
+        for wording, name in (
+            ("Licensed under {}", f"CC {short} {version}"),
+            (f"Creative Commons {{}} {reach} License", f"{full} {version}"),
+        )
     ],
-    Template("reserved", "all-rights-reserved", "All rights reserved"),
+    Template("reserved", "all-rights-reserved", "All rights reserved", ("rights reserved",)),
 )

@@ -30,7 +30,8 @@ MAX_TEMPLATE_WORDS = 50_000
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PREFIX_SCHEMA = (
-    "family string, label string, stride int, template array<int>, required int, token int, template_place int"
+    "family string, label string, names array<string>, stride int, template array<int>, required int, token int, "
+    "template_place int"
 )
 
 
@@ -39,6 +40,7 @@ class _PrefixToken(NamedTuple):
 
     family: str
     label: str
+    names: list[str]
     stride: int
     template: list[int]
     required: int
@@ -102,20 +104,21 @@ def _ranked_vocabulary(texts: DataFrame, templates: Sequence[Template]) -> list[
 def _template_prefixes(templates: Sequence[Template], ranked: list[str], percent: int) -> list[_PrefixToken]:
     rank = {word: n for n, word in enumerate(ranked, 1)}
     rows = []
-    for family, label, text in templates:
-        words = _words(text)
+    for family, label, text, names in templates:
+        words, spaced = _words(text), [f" {' '.join(_words(name))} " for name in names]
         tokens = sorted({rank[word] for word in words})
         stride = 1 << (len(words) - 1).bit_length()
         required = -(-len(tokens) * percent // 100)
         prefix = tokens[: len(tokens) - required + 1]
         rows += [
-            _PrefixToken(family, label, stride, tokens, required, token, place) for place, token in enumerate(prefix)
+            _PrefixToken(family, label, spaced, stride, tokens, required, token, place)
+            for place, token in enumerate(prefix)
         ]
     return rows
 
 
 def _blocks(texts: DataFrame, ranked: list[str], strides_by_word: Mapping[str, set[int]]) -> DataFrame:
-    """The blocks that hold a prefix word of a template of their size, each as its sorted distinct tokens."""
+    """The blocks that hold a prefix word of a template of their size, as sorted distinct tokens and as wording."""
 
     def around(stride: int) -> str:
         words = _listed([word for word, strides in strides_by_word.items() if stride in strides])
@@ -126,12 +129,13 @@ def _blocks(texts: DataFrame, ranked: list[str], strides_by_word: Mapping[str, s
     prefix_words = _listed(list(strides_by_word))
     places = f"array_compact(transform(known, (word, at) -> if(word IN ({prefix_words}), at, NULL)))"
     extents = ", ".join(map(around, sorted(set().union(*strides_by_word.values()))))
-    words = "array_distinct(array_compact(slice(known, extent.start + 1, 2 * extent.stride)))"
+    in_order = "slice(known, extent.start + 1, 2 * extent.stride)"
+    words, wording = f"array_distinct(array_compact({in_order}))", f"concat(' ', array_join({in_order}, ' ', '-'), ' ')"
     tokens = f"sort_array(transform({words}, word -> int(array_position(array({_listed(ranked)}), word))))"
-    blocks = f"transform(concat({extents}), extent -> struct(extent.stride, extent.start, {tokens}))"
+    blocks = f"transform(concat({extents}), extent -> struct(extent.stride, extent.start, {tokens}, {wording}))"
     promising = texts.where(f"exists(known, word -> word IN ({prefix_words}))")
     return computed_once(promising, places=F.expr(places)).select(
-        *_DOCUMENT, "n_words", F.inline(F.expr(blocks)).alias("stride", "start", "block")
+        *_DOCUMENT, "n_words", F.inline(F.expr(blocks)).alias("stride", "start", "block", "wording")
     )
 
 
@@ -168,6 +172,7 @@ def _matches(texts: DataFrame, templates: Sequence[Template], percent: int) -> D
             "label",
             "n_shared",
             (F.col("n_shared") / F.size("template")).alias("containment"),
+            F.expr("forall(names, name -> contains(wording, name)) AS is_named"),
         )
     )
 
@@ -182,8 +187,9 @@ def license_matches(
 ) -> DataFrame:
     """Every pair of a block and a template that the block contains to at least ``percent``.
 
-    Returns ``doc_id``, the block's ``start`` and ``end`` in words, ``family``, ``label``, ``n_shared`` and
-    ``containment``. A null or empty text has no blocks, and a repeated row repeats its matches.
+    Returns ``doc_id``, the block's ``start`` and ``end`` in words, ``family``, ``label``, ``n_shared``,
+    ``containment`` and ``is_named``: whether the block has the template's names word for word. A null or empty text
+    has no blocks, and a repeated row repeats its matches.
     """
     return _matches(_read_once(docs, templates, {}, id_col, text_col), templates, percent).drop("text_hash")
 
@@ -201,15 +207,17 @@ def scan_licenses(
 
     A to Z are lower-cased, and ASCII punctuation separates words as white space does. ``phrases`` lists (place,
     label) wherever a phrase stands word for word. ``notices`` lists (label, containment, start, end) of the best
-    match in each family of templates: the most complete, then the longest, then the first by place and label.
+    named match in each family of templates: the most complete, then the longest, then the first by place and label.
 
-    A null text has no words, and both lists are empty if nothing is found. Rows with a null or repeated id are
-    each judged by their own text. Other columns are ignored, and an empty table gives an empty result.
+    A null text has no words, a very long one is read whole, and both lists are empty if nothing is found. Rows with
+    a null or repeated id are each judged by their own text. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     texts = _read_once(docs, templates, phrases, id_col, text_col)
     merit = F.struct(-F.col("containment"), -F.col("n_shared"), "start", "label", "end")
     notices = (
         _matches(texts, templates, percent)
+        .where("is_named")
         .groupBy(*_DOCUMENT, "family")
         .agg(F.min_by(F.struct("label", "containment", "start", "end"), merit).alias("notice"))
         .groupBy(*_DOCUMENT)

@@ -46,3 +46,21 @@ def test_the_best_notice_of_each_family_labels_a_text(spark):
 def test_templates_need_words(spark):
     with pytest.raises(ValueError, match="have words"):
         licenses.scan_licenses(documents(spark, ["a"]), [Template("x", "x", "...")])
+
+
+def test_a_notice_labels_a_text_only_with_its_own_name_and_version(spark):
+    labelled = {
+        "Licensed under the Apache License, Version 2.0": ["apache-2.0"],
+        "Licensed under the Mozilla Public License, Version 2.0": ["mpl-2.0"],
+        "Licensed under the Eclipse Public License, Version 2.0": ["epl-2.0"],
+        "Licensed under the GNU General Public License, Version 2.0": ["gpl-2.0"],
+        "licensed under the GNU Lesser General Public License, version 2.1": ["lgpl-2.1"],
+        "licensed under the GNU Affero General Public License, version 3": ["agpl-3.0"],
+        "Licensed under CC BY-SA 3.0": ["cc-by-sa-3.0"],
+        "a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc-4.0"],
+        "Licensed under the Artistic License, Version 2.0": [],
+        "Licensed under CC BY-SA 2.0": [],
+        "The drug was licensed under rules set by the agency; 4 of 10 patients scored 0": [],
+    }
+    rows = licenses.scan_licenses(documents(spark, list(labelled))).orderBy("doc_id").collect()
+    assert dict(zip(labelled, ([notice.label for notice in row.notices] for row in rows))) == labelled
