@@ -46,10 +46,11 @@ class QualityRules:
     max_repeat_percent: int = 20
     max_char_distance: float = 0.3
     max_word_distance: float = 0.27
-    # A histogram of fewer characters or words than this is not judged, nor is a language with fewer documents.
+    # A histogram of fewer characters or words than this is not judged.
     min_histogram_chars: int = 200
     min_histogram_words: int = 30
-    min_reference_docs: int = 10
+    # A language's class shares are mixed with those of all languages, which weigh as much as so many documents.
+    pooled_weight: int = 10
     common_words: int = 20
 
 
@@ -81,24 +82,30 @@ def language_references(
 ) -> DataFrame:
     """What is usual in each language: ``lang``, ``class_shares``, ``common_words`` and ``word_shares``.
 
-    A class's share is its median over the documents, which junk hardly moves. ``word_shares`` has the share of
-    each of the most frequent words, as written, and last that of all others. A text that only repeats a few words
-    counts each of them once, so that it cannot make them look common. Null is a language of its own.
+    A class's share is its median over the documents, which junk hardly moves. Every language is smoothed towards
+    the pooled shares of all, so that a few junk texts with a language of their own are not their own reference.
+
+    ``word_shares`` has the share of each of the most frequent words, as written, and last that of all others. Ties
+    go to the earlier word in code point order. A text's words weigh the less the more it repeats them, so that it
+    cannot make them look common. Null is a language of its own.
     """
     texts = docs.select(column(lang_col).alias("lang"), text_of(text_col).alias("text"))
     long_enough = computed_once(texts, n_chars=F.length("text")).where(F.col("n_chars") >= rules.min_histogram_chars)
     steps = [F.round(F.try_divide(F.col("class_counts")[n], "n_chars") * _SHARE_STEPS) for n in range(_N_CLASSES)]
-    classes = (
+    medians = materialize(
         _with_class_counts(long_enough)
         .groupBy("lang")
         .agg(F.array(*[F.median(step) + 1 for step in steps]).alias("steps"), F.count("*").alias("n_docs"))
-        .where(F.col("n_docs") >= rules.min_reference_docs)
-        .select("lang", F.transform("steps", lambda step: step / _total(F.col("steps"))).alias("class_shares"))
     )
+    pooled = medians.selectExpr([f"sum(n_docs * steps[{n}]) / sum(n_docs)" for n in range(_N_CLASSES)]).first()
+    mixed = [F.col("n_docs") * F.col("steps")[n] + rules.pooled_weight * (step or 0) for n, step in enumerate(pooled)]
+    classes = medians.select("lang", F.array(*[step / sum(mixed) for step in mixed]).alias("class_shares"))
 
     split = computed_once(computed_once(texts, words=words_of(F.col("text"))), distinct_words=F.array_distinct("words"))
-    counted = F.expr("if(size(distinct_words) < 2 * sqrt(size(words)), distinct_words, words)")
-    counts = materialize(split.select("lang", F.explode(counted).alias("word")).groupBy("lang", "word").count())
+    # In thousandths. Ordinary text has over twice the square root of its words as distinct ones, and weighs in full.
+    weight = F.expr("least(ceil(250 * pow(size(distinct_words), 2) / greatest(size(words), 1)), 1000)")
+    used = computed_once(split, weight=weight).select("lang", "weight", F.explode("words").alias("word"))
+    counts = materialize(used.groupBy("lang", "word").agg(F.sum("weight").alias("count")))
     # Spark trims every task's words to the first few before it brings a language together.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = (
@@ -230,8 +237,9 @@ def with_quality(
     that is false and both its character classes and its use of common words are near those of its language.
 
     ``references`` come from ``language_references``, by default of ``docs`` themselves. A distance is null, and
-    does not count against a text, if the text is too short for it or its language has no reference. A null
-    text has no words and fails. Repeated rows are judged alike, and an empty table stays empty.
+    does not count against a text, if the text is too short for it or ``references`` lack its language. A text
+    exactly at a limit is kept. A null text has no words and fails, and a very long one is read whole. Repeated rows
+    are judged alike, and an empty table stays empty.
     """
     return restore(_judged(docs, rules, references, text_col, lang_col), *RESULTS)
 

@@ -1,6 +1,8 @@
 import math
+from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
 from rentloom.functions.sql import constant_rows
@@ -27,7 +29,7 @@ def test_distances_and_guards_by_hand(spark):
     assert (guarded.char_distance, guarded.word_distance, guarded.kept) == (None, None, True)
 
 
-def test_junk_that_passes_the_counts_is_dropped_unless_its_language_is_unknown(spark):
+def test_junk_that_passes_the_counts_is_dropped_even_as_the_only_text_of_its_language(spark):
     random = Random(10)
     good = [" ".join(prose(random, random.randint(12, 300))) for _ in range(40)]
     junk = [
@@ -36,11 +38,12 @@ def test_junk_that_passes_the_counts_is_dropped_unless_its_language_is_unknown(s
         " ".join(word for word in prose(random, 200) if len(word) > 3),
     ]
     docs = documents(spark, [*good, good[0], *junk, None]).selectExpr("doc_id", "text", "string(NULL) AS lang")
-    docs = with_clashes(docs.union(documents(spark, junk[:1]).select("doc_id", "text", "lang")), "kept", "rest")
+    alone = documents(spark, [junk[0], good[1]]).selectExpr("doc_id", "text", "string(doc_id) AS lang")
+    docs = with_clashes(docs.union(alone), "kept", "rest")
     kept = quality.drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert sorted((row.text, row.kept) for row in kept.collect()) == sorted(
-        (text, "mine") for text in [*good, good[0], junk[0]]
+        (text, "mine") for text in [*good, *good[:2]]
     )
 
 
@@ -57,3 +60,28 @@ def test_verdicts_agree_with_the_labels(spark, sample_dir, as_on_cluster):
     rows = quality.with_quality(docs).where("NOT base_failed").join(labels, "doc_id").collect()
     good, bad = ([row.kept for row in rows if row.quality == label] for label in (1, 0))
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.1 * len(bad)
+
+
+def test_references_equal_plain_python(spark):
+    random = Random(16)
+    texts = {
+        "en": [" ".join(prose(random, 100)) for _ in range(8)] + ["Buy now! " * 300],
+        "xx": [" ".join(f"W{n}#" for n in range(90))],
+    }
+    rows = constant_rows(spark, [(lang, text) for lang in texts for text in texts[lang]], "lang string, text string")
+
+    def steps(text):
+        counts = [sum(map(test, text)) for test in (str.isupper, str.isdigit, "!".count, "#".count, str.isspace)]
+        return [math.floor(1000 * count / len(text) + 0.5) for count in (*counts, len(text) - sum(counts))]
+
+    sums = {lang: len(own) * (np.median(list(map(steps, own)), axis=0) + 1) for lang, own in texts.items()}
+    found = quality.language_references(rows).collect()
+    assert len(found) == 2
+    for lang, class_shares, common_words, word_shares in found:
+        mixed, counts = sums[lang] + 10 * sum(sums.values()) / rows.count(), Counter()
+        for words in map(str.split, texts[lang]):
+            for word in words:
+                counts[word] += min(math.ceil(250 * len(set(words)) ** 2 / len(words)), 1000)
+        assert class_shares == pytest.approx(mixed / mixed.sum())
+        assert common_words == sorted(counts, key=lambda word: (-counts[word], word))[:20]
+        assert word_shares[:20] == pytest.approx([counts[word] / counts.total() for word in common_words])
