@@ -1,12 +1,13 @@
 """A linear-chain conditional random field. Each numpy step handles one position of a whole batch of sequences."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from rentloom.llm.arrays import offsets_of
+from rentloom.llm.arrays import offsets_of, ranges
 
 BATCH_SEQUENCES = 2048
 
@@ -69,6 +70,15 @@ def _emissions(type_scores: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
     return sum(type_scores[:, place].take(types, axis=0) for place, types in enumerate(neighbours))
 
 
+def _recurring_features(sequences: Sequences) -> list[str]:
+    """The features of more than one token, and those of all types. The others could only memorise their token."""
+    uses: Counter[str] = Counter()
+    for names, n_uses in zip(sequences.type_features, np.bincount(sequences.neighbours.ravel()).tolist()):
+        uses.update(dict.fromkeys(names, n_uses))
+    universal = set.intersection(*map(set, sequences.type_features))
+    return sorted(universal.union(name for name in uses if uses[name] > len(sequences.neighbours)))
+
+
 @dataclass(frozen=True)
 class Crf:
     """Weights by (feature, place in the window, label) and by (label, next label)."""
@@ -82,10 +92,10 @@ class Crf:
         cls, sequences: Sequences, labels: np.ndarray, n_labels: int, penalty: float = 0.1, rounds: int = 60
     ) -> "Crf":
         """Maximise the conditional likelihood of the labels, less a penalty on squared weights, with AdaGrad."""
-        features = {name: n for n, name in enumerate(sorted(set().union(*sequences.type_features)))}
+        features = {name: n for n, name in enumerate(_recurring_features(sequences))}
         design = np.zeros((len(sequences.type_features), len(features)), np.float32)
         for row, names in zip(design, sequences.type_features):
-            row[[features[name] for name in names]] = 1
+            row[[features[name] for name in names if name in features]] = 1
         followers = np.setdiff1d(np.arange(len(labels)), sequences.bounds)
         seen_moves = np.zeros((n_labels, n_labels))
         np.add.at(seen_moves, (labels[followers - 1], labels[followers]), 1)
@@ -107,8 +117,19 @@ class Crf:
                 values -= slope / np.sqrt(square)
         return cls(features, weights, transitions.astype(np.float32))
 
-    def decode(self, sequences: Sequences) -> np.ndarray:
-        """The most probable label of each token. Features that training did not show are ignored."""
+    def decode(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
+        """The labels of the most probable paths, and each token's probability of any label but 0.
+
+        That is worked out only where the path has such a label, and is 0 in all other sequences. Features that
+        training did not show are ignored.
+        """
         known = [[self.features[name] for name in names if name in self.features] for names in sequences.type_features]
         type_scores = np.add.reduceat(self.weights[np.concatenate(known)], offsets_of(list(map(len, known)))[:-1])
-        return viterbi(_emissions(type_scores, sequences.neighbours), self.transitions, sequences.bounds)
+        emissions, bounds = _emissions(type_scores, sequences.neighbours), sequences.bounds
+        labels, certainty = viterbi(emissions, self.transitions, bounds), np.zeros(len(emissions))
+        marked = np.unique(np.searchsorted(bounds, np.flatnonzero(labels), "right") - 1)
+        lengths = np.diff(bounds)[marked]
+        tokens = ranges(bounds[marked], lengths)
+        chances, _ = expectations(emissions[tokens].astype(np.float64), self.transitions, offsets_of(lengths))
+        certainty[tokens] = 1 - chances[:, 0]
+        return labels, certainty

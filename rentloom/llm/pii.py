@@ -43,20 +43,26 @@ def _character_places(texts: pa.Array, words: Words, chosen: np.ndarray) -> tupl
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained field. Label 0 is plain text; kind ``k`` has the label 2k + 1 for its first word and 2k + 2 after."""
+    """A trained field. Label 0 is plain text; kind ``k`` has the label 2k + 1 for its first word and 2k + 2 after.
+
+    A labelled stretch counts only if the field gives one of its words a probability of ``min_confidence`` or more.
+    """
 
     kinds: tuple[str, ...]
     field: Crf
+    min_confidence: float = 0.9
 
     def _tagged(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """(text, kind, start, end) of each stretch of words that the field labels."""
         words = Words.of(texts)
         lines = lines_of(texts, words)
-        labels = self.field.decode(lines)
+        labels, certainty = self.field.decode(lines)
         kinds = (labels - 1) // 2
         continues = np.append((labels % 2 == 0) & (kinds == np.roll(kinds, 1)), False)
         continues[lines.bounds] = False
         firsts, lasts = np.flatnonzero((labels > 0) & ~continues[:-1]), np.flatnonzero((labels > 0) & ~continues[1:])
+        is_sure = np.maximum.reduceat(certainty * (labels > 0), firsts) >= self.min_confidence
+        firsts, lasts = firsts[is_sure], lasts[is_sure]
         owners, starts, ends = _character_places(texts, words, np.array([firsts, lasts]))
         return zip(owners[0].tolist(), kinds[firsts].tolist(), starts[0].tolist(), ends[1].tolist())
 
@@ -101,7 +107,10 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5_000, max_row_chars: int
     word, the tagger finds only what the patterns find.
     """
     short = labelled.select(text_of("text").alias("text"), "spans").where(F.length("text") <= max_row_chars)
-    sample = short.orderBy(F.xxhash64("text", "spans")).limit(max_rows).toArrow()
+    return _fitted(short.orderBy(F.xxhash64("text", "spans")).limit(max_rows).toArrow())
+
+
+def _fitted(sample: pa.Table) -> Tagger:
     spans = [
         (owner, span)
         for owner, listed in enumerate(sample["spans"].to_pylist())
@@ -124,9 +133,10 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5_000, max_row_chars: int
 def with_personal_data(docs: DataFrame, tagger: Tagger, *, text_col: str = "text") -> DataFrame:
     """Add or replace ``pii_spans``, a list of (kind, start, end, by_pattern) in the order of kind, then start.
 
-    Every match of the fixed patterns is listed. The field adds its own spans, without the punctuation around
-    them, unless the matches already cover them. A null text is empty and has no spans. Rows are read one by one,
-    so repeated rows stay repeated and an empty table stays empty.
+    Every match of the fixed patterns is listed. The field adds the spans of which it is sure enough, without the
+    punctuation around them, unless the matches already cover them. Of equally probable labels the lowest wins, so a
+    tie goes to plain text. A null text is empty and has no spans, and a very long one is read whole. Rows are read
+    one by one, so repeated rows stay repeated and an empty table stays empty.
     """
     shared = broadcast(docs.sparkSession, tagger)
     schema = "pii_spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"

@@ -6,10 +6,11 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.functions.sql import constant_rows
-from rentloom.llm.word_shapes import CUE_WORDS
+from rentloom.llm.word_shapes import CUE_WORDS, GIVEN_NAMES
 
 # In a form, 9 is a digit, N a number up to 255, w a word, W a capitalised word, S a short one, U a word in capitals,
-# h a hexadecimal digit and k any letter or digit. Each kind has words that may precede it, and its forms.
+# G a given name, Y a year, h a hexadecimal digit and k any letter or digit. Each kind has words that may precede it,
+# and its forms.
 _PERSONAL = (
     (
         "email",
@@ -23,6 +24,7 @@ _PERSONAL = (
     ("secret", ("token =", "api_key =", "secret:", "key", "Bearer"), ("h" * 40, "h" * 32, "k" * 24, "w_" + "k" * 30)),
     ("secret", ("password:", "password ="), ("w99", "W9999", "k" * 10)),
     ("person", ("Mr.", "Mrs.", "Ms", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sra.", "name is", "Name:"), ("W", "W W")),
+    ("person", ("",), ("G W",)),
     ("address", ("", "at"), ("N W {Street}", "N W {Road}", "9999 W {Avenue}", "N W {Lane}", "N W {Boulevard}")),
 )
 _HARMLESS = (
@@ -30,6 +32,20 @@ _HARMLESS = (
     *("9999-99-99", "99/99/9999", "9999-9999", "N W", "w9", "U9", "w-w", "w's", "(w)", '"w"', "w = N", 'w = "w"'),
     *("{version} 9.", "{Version} 9.9.", "U U-U 9.9.", "{https}://w.w/w", "w.w", "@w", "w_w", "-", "|", "&"),
 )
+# Harmless text that looks like personal data: years before streets, book and order numbers, checksums and code.
+_LOOKALIKES = (
+    *("{In} Y W {Street}", "{in} Y W {Road}", "{since} Y W {Avenue}", "{After} Y W {Street}", "W {Street}", "{in} Y"),
+    *("{ISBN 978}-9-999-99999-9", "{ISBN} 9-999-99999-9", "{ISBN: 978}9999999999", "{978}-9-99-999999-9"),
+    *("{ISSN} 9999-9999", "{doi} 99.9999/w.Y.99", "{order} 9999999999", "{Invoice} 999-9999", "Y-Y", "999.999"),
+    *("{commit} " + "h" * 40, "{checksum} " + "h" * 32, "{MD5:} " + "h" * 32, "9." + "9" * 15, "9" * 10, "9" * 29),
+    *("{name} w", "{name is} w", "{name} W", "{name}. W w", "{key} w", '{key} "w"', "{token} w_w", "{key} w.w(w)"),
+    *("{call} w.w()", "{token} = w()", "{key} = w", "{password} w", "{0x}hhhhhhhh", "9.9{e}-99", "999_999_999"),
+    *("9 9 999", "N N N", "N N 9999", "9 99999", "N, N, N,", "(9, 9)", "[N, N]", "99 U 99", "9{e}999", "{0b}9999999"),
+)
+# Code is made up by joining a few of these at random.
+_CODE_WORDS = ("w", "w", "w", "w", "W", "WW", "w_w", "__w__", "U", "U_U", "9", "N")
+_CODE_JOINTS = (".", ".", ".", "(", "(", "().", "[", "=", "/", "-", ":", "::", "+", "_", "*", "('", ",")
+_CODE_FRAMES = ("%s", "%s", "%s", "%s()", "%s)", "%s,", "%s):", '"%s"', '"%s()"', "'%s'", "*%s*", "<%s>", "[%s]", "@%s")
 _PROSE = (*["w"] * 12, "w,", "w.", "w. W", "w. W", "W", "W.", "W W", "S. W", "S. W W", "S. W.", "S W", "U", "w:")
 _TRAILERS = (*[""] * 12, "!!", "###", "$$$", "%%%", "&&&", "***", " |")
 
@@ -47,6 +63,8 @@ def _filled(form: str, random: Random) -> str:
         "W": lambda: word().capitalize(),
         "S": lambda: word()[:3].capitalize(),
         "U": lambda: word().upper(),
+        "G": lambda: random.choice(GIVEN_NAMES).capitalize(),
+        "Y": lambda: str(random.randrange(1700, 2040)),
         "h": lambda: random.choice("0123456789abcdef"),
         "k": lambda: random.choice(string.ascii_letters + string.digits),
     }
@@ -55,6 +73,11 @@ def _filled(form: str, random: Random) -> str:
     return "".join(parts)
 
 
+def _code_form(random: Random) -> str:
+    parts = [random.choice(choices) for _ in range(random.randint(1, 4)) for choices in (_CODE_JOINTS, _CODE_WORDS)]
+    return random.choice(_CODE_FRAMES) % "".join(parts[1:])
+
+
 def _example(random: Random) -> tuple[str, list[dict]]:
     text, spans, trailer = "", [], random.choice(_TRAILERS)
     for _ in range(random.randint(1, 12)):
@@ -68,14 +91,16 @@ def _example(random: Random) -> tuple[str, list[dict]]:
             text += value + quote + random.choice(("", "", "", ".", ","))
         elif draw < 0.14:
             text += f"{random.choice(CUE_WORDS)} {_filled('w', random)}"
+        elif draw < 0.24:
+            text += _filled(_code_form(random), random)
         else:
-            text += _filled(random.choice(_HARMLESS if draw < 0.28 else _PROSE), random)
+            text += _filled(random.choice(_LOOKALIKES if draw < 0.31 else _HARMLESS if draw < 0.42 else _PROSE), random)
         text += f"{trailer} "
     return text.rstrip(), spans
 
 
-def starter_examples(spark: SparkSession, n_rows: int = 1500, seed: int = 0) -> DataFrame:
-    """Lines of random words, harmless numbers and personal data: ``text``, and ``spans`` of (kind, start, end)."""
+def starter_examples(spark: SparkSession, n_rows: int = 3000, seed: int = 0) -> DataFrame:
+    """Lines of random words, code, numbers and personal data: ``text``, and ``spans`` of (kind, start, end)."""
     random = Random(seed)
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     return constant_rows(spark, [_example(random) for _ in range(n_rows)], schema)

@@ -22,9 +22,17 @@ _CUES = {
     "phone": ("phone", "tel", "call", "fax"),
     "secret": ("token", "password", "secret", "key", "api_key", "bearer"),
     "other": ("card", "ip", "version"),
+    "reference": ("isbn", "issn", "doi", "order", "invoice", "commit", "checksum", "md5", "sha1"),
+    "time": ("in", "since", "until", "after", "before"),
+    # Common given names that are no ordinary words.
+    "given": tuple(
+        "ahmed andrew barbara carlos charles daniel david elizabeth emily emma george james jennifer jessica john "
+        "joseph juan julia karen laura linda lisa maria mary matthew michael mohammed patricia paul peter pierre "
+        "richard robert sarah sophie stefan susan thomas william".split()
+    ),
 }
 _CUE_KINDS = {word: kind for kind, words in _CUES.items() for word in words}
-CUE_WORDS = tuple(_CUE_KINDS)
+CUE_WORDS, GIVEN_NAMES = tuple(_CUE_KINDS), _CUES["given"]
 
 # Characters outside ASCII count as lower-case letters.
 _CLASSES = bytes.maketrans(
@@ -57,6 +65,8 @@ def shape_features(shape: str, cue: int) -> list[str]:
         f"last={shape[-1]}",
         *[f"has={mark}" for mark in sorted(_PUNCTUATION.intersection(short))],
     ]
+    if "@" in core:
+        features.append(f"dot after at={'.' in core.partition('@')[2]}")
     if n_digits:
         features.append(f"number={shape[0]}{_LETTER_RUN.sub('x', core)[:20]}" if len(short) < 8 else "mixed")
     return features

@@ -1,8 +1,10 @@
 """All names, addresses, numbers and secrets in these tests are made up."""
 
 import re
+from dataclasses import replace
 from hashlib import sha256
 from itertools import product
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
@@ -80,6 +82,41 @@ def test_plain_prose_is_left_alone(spark, tagger, sample_dir):
     assert pii.with_personal_data(docs, tagger).where("size(pii_spans) > 0").count() == 0
 
 
+# Hand-written lines, with their personal data in braces.
+WRITTEN = """\
+{John Smith} met {Maria Garcia} at the station.
+In 1929 Wall Street crashed, and by 1932 shares had lost 89% of their value.
+The second edition, ISBN 978-0-306-40615-7, has 412 pages and costs $34.50.
+Please send the parcel to Mrs. {Okafor} at {17 Linden Road} before Friday.
+You can reach our office on {(555) 010-4477} between 9:00 and 17:30.
+Write to {press@example.org} or call {555-010-8842} for an interview.
+The server at {192.0.2.44} answered after 250 ms.
+Her card, {4242 4242 4242 4242}, expires in 2031.
+The script had password = "{tr0ub4dor99}" on line 12.
+Prof. {Lindqvist} thanked {Sarah Nguyen} and {Oluwaseun Adeyemi} for their help.
+Version 3.11.4 fixed object.__getattr__(self, name) and @functools.wraps.
+The results were 12, 48, 96 and 192 for the four groups of 1,200 patients each.
+"""
+
+
+def test_hand_written_lines(spark, tagger):
+    lines = WRITTEN.splitlines()
+    rows = pii.with_personal_data(documents(spark, [re.sub("[{}]", "", line) for line in lines]), tagger).collect()
+    found = {(row.doc_id, row.text[span.start : span.end]) for row in rows for span in row.pii_spans}
+    truth = {(n, value) for n, line in enumerate(lines) for value in re.findall("{(.*?)}", line)}
+    # A name needs a title or a common given name.
+    assert found == truth - {(9, "Oluwaseun Adeyemi")}
+
+
+def test_a_technical_manual_is_left_nearly_alone(spark, tagger):
+    def n_added(confidence):
+        manual = documents(spark, list(topics.values()))
+        rows = pii.with_personal_data(manual, replace(tagger, min_confidence=confidence)).collect()
+        return sum(not span.by_pattern for row in rows for span in row.pii_spans)
+
+    assert n_added(tagger.min_confidence) < min(20, n_added(0))
+
+
 def test_redaction_of_odd_rows(spark, tagger):
     text = 'é😀 ask Dr. Ana Example, at (555) 010-0199 or ana@example.org, in 2021.\n'
     text += 'token = "0a1b2c3d4e5f6a7b8c9d0e1f2a3b4c5d" ok'
