@@ -25,6 +25,27 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row.n_chars == len(row.decoded) and row.kept == "mine" for row in rows)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [10, 10]),
+        ("near_duplicates", [0, 1, 2, 3, 4, 6, 7, 8, 9, 10, None]),
+        ("decontamination", [0, 1, 2, 3, 6, 7, 8, 9, 10, 10, None]),
+        ("personal_data", [*range(11), 10, None]),
+        ("sentencepiece", [*range(11), 10, None]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, kept_ids):
+    long_text = " ".join(prose(Random(17), 150_000, 10**5))
+    docs = documents(spark, [*ODD_TEXTS, long_text, long_text], [*range(11), 10])
+    docs = with_clashes(docs.union(spark.sql("SELECT NULL, NULL, NULL, NULL, NULL")), "kept", "label", "item_ids")
+    items = constant_rows(spark, [(1, "two three"), (None, None)], "item_id long, text string")
+    result = dict(corpus_pipeline.STAGES)[name](spark, materialize(docs), data_folder(tmp_path, benchmark=items))
+    rows = result.orderBy(result.doc_id.asc_nulls_last()).select("doc_id", "kept").collect()
+    assert list(map(tuple, rows)) == [(doc_id, "mine") for doc_id in kept_ids]
+    assert name == "sentencepiece" or result.columns == docs.columns
+
+
 def test_an_empty_corpus_passes_all_stages(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
 
