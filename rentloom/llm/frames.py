@@ -2,13 +2,13 @@
 
 import uuid
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.sql import column
 from rentloom.operators.joins import sieve
+from rentloom.session import session_settings
 from rentloom.storage.scratch import is_small, materialize
 
 ROW = "row"
@@ -54,11 +54,7 @@ def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
 
 def store_step(rows: DataFrame) -> DataFrame:
     """``materialize`` for a step that sends long texts to Python or shuffles about as much as the corpus holds."""
-    settings = rows.sparkSession.conf
-    with ExitStack() as undo:
-        for key, value in _STEP_SETTINGS.items():
-            undo.callback(settings.set, key, settings.get(key))
-            settings.set(key, value)
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 
