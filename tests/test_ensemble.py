@@ -51,7 +51,7 @@ def test_every_method_predicts_every_labelled_listing_better_than_the_mean(predi
 
 def test_a_second_run_fits_only_the_missing_model(spark, run, folder, predictions):
     def tree_files():
-        return {model.name: set(model.glob("trees/data/*.parquet")) for model in folder.glob("models/*_fold*")}
+        return {model.name: set(model.glob("trees/*.parquet")) for model in folder.glob("models/*_fold*")}
 
     before = tree_files()
     run(ensemble.ensemble_evaluation_job)
