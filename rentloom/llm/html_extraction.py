@@ -5,18 +5,20 @@ of its two labels and becomes its terminal capacity. Blocks that follow each oth
 tree, pay for differing labels. The maximum flow finds the labelling of least total cost.
 """
 
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache, partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rentloom.causal.newton import minimise
 from rentloom.llm.batches import Columns, chunk_udf, chunks, map_batches
 from rentloom.llm.frames import text_of, with_fields
 from rentloom.llm.html_blocks import Element, Page
-from rentloom.llm.html_features import WEIGHTS, block_features
+from rentloom.llm.html_examples import starter_pages
+from rentloom.llm.html_features import FEATURES, block_features
 from rentloom.llm.min_cut import source_side
 
 # What differing labels cost, in log odds: for successive blocks, and on top for blocks that are near in the tree.
@@ -45,9 +47,9 @@ def _smoothness_edges(page: Page) -> Iterator[tuple[int, int, int]]:
         last_child[block.element.parent] = number
 
 
-def main_text(html: str, weights: Mapping[str, float] = WEIGHTS) -> str:
-    """The content blocks of one page, joined by blank lines."""
-    page = Page(html)
+def main_text(html: str, weights: Mapping[str, float] | None = None) -> str:
+    """The content blocks of one page, joined by blank lines. The weights default to ``starter_weights``."""
+    page, weights = Page(html), weights or starter_weights()
     odds = [sum(weights[name] * value for name, value in features.items()) for features in block_features(page)]
     is_content = source_side([round(_STEPS * value) for value in odds], _smoothness_edges(page))
     return "\n\n".join(block.text for block, chosen in zip(page.blocks, is_content) if chosen)
@@ -57,30 +59,56 @@ def _main_texts(pages: pa.Array, weights: Mapping[str, float]) -> Columns:
     return {"text": [main_text(html, weights) for html in pages.to_pylist()]}
 
 
-def with_main_text(pages: DataFrame, weights: Mapping[str, float] = WEIGHTS, *, html_col: str = "html") -> DataFrame:
+def with_main_text(
+    pages: DataFrame, weights: Mapping[str, float] | None = None, *, html_col: str = "html"
+) -> DataFrame:
     """Add or replace ``text``: the article without menus, headers, footers, sidebars, adverts, forms and comments.
 
     Character references are decoded, white space within a block becomes one space, and the blocks are joined in
     page order by two line feeds. A null page, or one without content, gives an empty text. Broken or cut-off
-    markup is read as far as it goes. Repeated rows stay repeated, and an empty table stays empty.
+    markup is read as far as it goes, and a very long page to its end. Of equally cheap labellings, that with the
+    fewest content blocks is taken. Repeated rows stay repeated, and an empty table stays empty.
     """
-    extract = chunk_udf(lambda: partial(_main_texts, weights=dict(weights)), "text string")
+    chosen = dict(weights or starter_weights())
+    extract = chunk_udf(lambda: partial(_main_texts, weights=chosen), "text string")
     return with_fields(pages, extract(text_of(html_col)))
 
 
-def fit_weights(labelled: DataFrame, penalty: float = 0.001) -> dict[str, float]:
-    """Learn the classifier from pages with ``html`` and their true main ``text``, by logistic regression in Spark."""
+def _examples(labelled: Iterable[tuple[str, str]]) -> Columns:
+    """For pairs of HTML and main text: each block's ``features``, and whether it ``is_content``."""
+    features, labels = [], []
+    for html, text in labelled:
+        page, content = Page(html), set(text.split("\n\n"))
+        features += [[float(values[name]) for name in FEATURES] for values in block_features(page)]
+        labels += [block.text in content for block in page.blocks]
+    return {"features": features, "is_content": labels}
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in chunks(batches):
-            features, labels = [], []
-            for html, text in zip(chunk["html"].to_pylist(), chunk["text"].to_pylist()):
-                page, content = Page(html), set(text.split("\n\n"))
-                features += [[float(values[name]) for name in WEIGHTS] for values in block_features(page)]
-                labels += [float(block.text in content) for block in page.blocks]
-            yield {"features": features, "label": labels}
+
+def _fitted(examples: Columns, penalty: float) -> dict[str, float]:
+    features, labels = np.reshape(examples["features"], (-1, len(FEATURES))), np.array(examples["is_content"])
+    solver, sums = minimise(np.full(len(FEATURES), penalty), len(labels) + 1), None
+    try:
+        while True:
+            sums = solver.send(sums).sums(features, labels, np.ones(len(labels)))
+    except StopIteration as end:
+        return dict(zip(FEATURES, end.value.tolist()))
+
+
+@cache
+def starter_weights() -> Mapping[str, float]:
+    """The classifier as learnt from the made-up ``starter_pages``."""
+    return _fitted(_examples(starter_pages()), penalty=1.0)
+
+
+def fit_weights(labelled: DataFrame, penalty: float = 1.0, max_blocks: int = 200_000) -> dict[str, float]:
+    """Learn the classifier from pages with ``html`` and their true main ``text``, by ridge logistic regression.
+
+    Spark describes the blocks of all pages. The fit runs on a sample of at most ``max_blocks``, drawn by hash.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (_examples(zip(chunk["html"].to_pylist(), chunk["text"].to_pylist())) for chunk in chunks(batches))
 
     pages = labelled.select(text_of("html").alias("html"), text_of("text").alias("text"))
-    blocks = map_batches(pages, examples, "features array<double>, label double")
-    model = LogisticRegression(regParam=penalty).fit(blocks.withColumn("features", array_to_vector("features")))
-    return {**dict(zip(WEIGHTS, model.coefficients.toArray().tolist())), "bias": model.intercept}
+    blocks = map_batches(pages, describe, "features array<double>, is_content boolean")
+    return _fitted(blocks.orderBy(F.xxhash64("features")).limit(max_blocks).toArrow().to_pydict(), penalty)

@@ -1,28 +1,42 @@
-"""What the classifier knows of a block: its text, and what the elements around it say of themselves."""
+"""What the classifier knows of a block: its text, its place on the page, and what the elements around it say.
+
+Names are only evidence. The article is first located by where the text is, and a name such as "sidebar" counts the
+less against a block the more of the article's text carries it too.
+"""
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 from rentloom.llm.html_blocks import Block, Element, Page
 
-# Log odds of being content that each feature adds. They are set by hand; ``fit_weights`` learns them from pages.
-WEIGHTS = {
-    "bias": -3.0,
-    "in_furniture": -15.0,
-    "in_article": 4.0,
-    "outside_articles": -4.0,
-    "in_densest": 3.0,
-    "named_content": 1.0,
-    "link_share": -4.0,
-    "container_link_share": -5.0,
-    "log_length": 0.4,
-    "ends_sentence": 0.5,
-    "is_paragraph": 1.0,
-    "is_top_heading": 3.0,
-    "heading_in_title": 4.0,
-}
+FEATURES = (
+    "bias",
+    "link_share",
+    "container_link_share",
+    "log_length",
+    "ends_sentence",
+    "is_paragraph",
+    "is_top_heading",
+    "is_headline",
+    "heading_in_title",
+    "in_body",
+    "in_story",
+    "before_story",
+    "in_article",
+    "outside_articles",
+    "in_furniture_tag",
+    "is_header_label",
+    "named_furniture",
+    "named_comments",
+    "named_wrapper",
+    "named_content",
+    "in_record",
+    "under_comments_heading",
+    "is_lone_notice",
+)
 
 # Tags, and words in class names, ids and roles, of what surrounds an article, of readers' comments and of content.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
@@ -34,13 +48,19 @@ _FURNITURE_NAMES = frozenset(
 )
 _COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply respond responses".split())
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
-_COMMENTS_HEADING = re.compile(
-    r"[\W\d]*((readers?'? )?(comments?|replies|responses)|leave a (comment|reply)"
-    r"|kommentare|commentaires|comentarios)[\W\d]*",
+# Words in the short headings of readers' comments, in notices, and by which a site speaks to its readers.
+_COMMENTS_CUE = re.compile(
+    r"\b(comments?|repl(y|ies)|responses|readers|your (reactions|say|thoughts)|kommentare|commentaires|comentarios)\b",
     re.IGNORECASE,
 )
-# Text counts this many times towards the densest container if that lies beside or under the page's top heading.
-_HEADED_WEIGHT = 3
+_NOTICE_CUE = re.compile(r"\b(cookies|consent|privacy|subscribe|newsletter|advertisement)\b", re.IGNORECASE)
+_ADDRESS_CUE = re.compile(r"\b(we|our|you|your|this (web)?site)\b", re.IGNORECASE)
+_NOTICE_CHARS = 400
+# A block of fewer characters than this that is no sentence is a label, such as a byline or a date.
+_LABEL_CHARS = 40
+# In looking for the article, text counts so many times if it stands beside or under a top heading, if a name speaks
+# against it, and if something stronger does.
+_HEADED_WEIGHT, _NAMED_WEIGHT, _UNLIKELY_WEIGHT = 4, 0.3, 0.05
 _LANDMARKS = frozenset({"article", "main"})
 _PARAGRAPH_TAGS = frozenset({"p", "pre", "blockquote"})
 _HEADING_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
@@ -82,8 +102,27 @@ def _headings(page: Page) -> list[Block]:
     return [block for block in page.blocks if block.element.tag in _HEADING_TAGS]
 
 
-def _comments_headings(page: Page) -> set[Element]:
-    return {block.element for block in _headings(page) if _COMMENTS_HEADING.fullmatch(block.text)}
+def _ends_sentence(block: Block) -> bool:
+    return block.text[-1] in ".!?。！？"
+
+
+def _is_label(block: Block) -> bool:
+    return len(block.text) < _LABEL_CHARS and not _ends_sentence(block)
+
+
+def _reads_like_notice(block: Block) -> bool:
+    has_cue = len(block.text) < _NOTICE_CHARS and _NOTICE_CUE.search(block.text)
+    return bool(has_cue and (_is_label(block) or _ADDRESS_CUE.search(block.text)))
+
+
+def _summed(page: Page, amounts: Iterable[float]) -> Counter[Element]:
+    """For each element, the sum of an amount over the blocks within it."""
+    sums: Counter[Element] = Counter()
+    for block, amount in zip(page.blocks, amounts):
+        sums[block.inner] += amount
+    for element in reversed(page.elements):
+        sums[element.parent] += sums[element]
+    return sums
 
 
 def _misleadingly_named(page: Page) -> set[Element]:
@@ -97,93 +136,175 @@ def _misleadingly_named(page: Page) -> set[Element]:
     return exempt
 
 
-def _furniture(page: Page, unlinked: Counter[Element]) -> set[Element]:
-    """The elements that declare themselves no part of the article, except wrappers that hold the article too."""
-    articles, headlines = _tagged(page, "article"), _tagged(page, "h1")
-    around_headline = _around(page, headlines)
-    around_article, headed_articles = _around(page, articles) | around_headline, articles & around_headline
-    comment_sections = {heading.parent for heading in _comments_headings(page)} - around_headline
-    exempt = _misleadingly_named(page)
-    if len(headed_articles) == 1 and headlines <= _within(page, headed_articles):
-        exempt |= _around(page, headed_articles)
-
-    def is_furniture(element: Element) -> bool:
-        has_most = 2 * unlinked[element] > unlinked[page.elements[0]]
-        if element.tag in _FURNITURE_TAGS or element in comment_sections and not _is_landmark(element):
-            return True
-        if element in exempt:
-            return False
-        if element.names & _COMMENT_NAMES:
-            return not (has_most and element.tag == "article" and element.names & _CONTENT_NAMES)
-        is_marked = element.tag == "form" or bool(element.names & _FURNITURE_NAMES)
-        return is_marked and not (has_most and element in around_article)
-
-    around_main = _around(page, _tagged(page, "#document", "body", "main"))
-    return {element for element in page.elements if element not in around_main and is_furniture(element)}
-
-
-def _under_comments_heading(page: Page) -> Iterator[bool]:
-    """For each block, whether it follows a heading such as "3 comments", up to the next heading of that rank."""
-    headings = _comments_headings(page) - _tagged(page, "h1")
-    reach, current = _within(page, {heading.parent for heading in headings}), None
-    for element in (block.element for block in page.blocks):
-        if current and (element not in reach or element.tag in _HEADING_TAGS and element.tag <= current.tag):
-            current = None
-        current = current or (element if element in headings else None)
-        yield current is not None
+def _records(page: Page, n_blocks: Counter[Element]) -> set[Element]:
+    """Siblings of one kind that each begin with a label and go on with a sentence, as readers' comments do."""
+    kinds: defaultdict[tuple, set[Element]] = defaultdict(set)
+    for label, text in pairwise(page.blocks):
+        record = text.element.parent
+        if _is_label(label) and label.element.tag not in ("h1", "h2", "h3") and not _is_label(text):
+            if record in (label.element, label.element.parent) and record and n_blocks[record] <= 4:
+                kinds[record.parent, record.tag].add(record)
+    return set().union(*[alike for (_, tag), alike in kinds.items() if len(alike) > 1 and tag not in ("dl", "tr")])
+
+
+def _under_comments_heading(page: Page) -> list[bool]:
+    """For each block, whether it follows a heading such as "3 comments" that opens the last section of its parent."""
+    last_ranks: dict[Element, str] = {}
+    closing = set()
+    for block in reversed(_headings(page)):
+        heading, later = block.element, last_ranks.get(block.element.parent, "h7")
+        if "h1" < heading.tag < later and len(block.text) < _LABEL_CHARS and _COMMENTS_CUE.search(block.text):
+            closing.add(heading)
+        else:
+            last_ranks[heading.parent] = min(heading.tag, later)
+    opened, inside = set(), set()
+    for element in page.elements if closing else ():
+        if element in closing:
+            opened.add(element.parent)
+        if element.parent in opened or element.parent in inside:
+            inside.add(element)
+    return [block.inner in inside for block in page.blocks]
+
+
+class _Layout:
+    """Where a page's article most likely is.
+
+    The ``body`` is the container with the most credible text. The ``story`` also takes in its ``headline``.
+    """
+
+    def __init__(self, page: Page):
+        self.page, self.n_blocks = page, _summed(page, [1] * len(page.blocks))
+        landmarks = set(filter(_is_landmark, page.elements))
+        self.named_content = _within(page, {element for element in page.elements if element.names & _CONTENT_NAMES})
+        # A header within the content belongs to the article, and only the page's own is furniture.
+        near_content = _within(page, landmarks) | self.named_content
+        telling = set(page.elements) - _misleadingly_named(page)
+        headers = {element for element in telling if "header" in (element.tag, *element.names)}
+        furniture = _tagged(page, *_FURNITURE_TAGS) - (headers & near_content)
+        self.in_furniture = _within(page, furniture)
+        self.headers, self.in_record = headers, _within(page, _records(page, self.n_blocks))
+        self.is_comment = _under_comments_heading(page)
+        self.named: defaultdict[str, set[Element]] = defaultdict(set)
+        for element in telling:
+            for word in (element.names & (_FURNITURE_NAMES | _COMMENT_NAMES)) | ({element.tag} & {"form"}):
+                self.named[word].add(element)
+
+        marked, unlikely = set().union(*self.named.values()), self.in_furniture | self.in_record
+        credit: dict[Element | None, float] = {None: 1.0}
+        for element in page.elements:
+            credit[element] = max(credit[element.parent] * (_NAMED_WEIGHT if element in marked else 1), 1e-3)
+        self.in_landmark = _within(page, {element for element in landmarks - unlikely if credit[element] == 1})
+        self.sizes = [
+            len(block.text)
+            * (1 - block.link_share)
+            * credit[block.inner]
+            * (_UNLIKELY_WEIGHT if block.inner in unlikely or is_comment else 1)
+            * (_UNLIKELY_WEIGHT if self.in_landmark and block.inner not in self.in_landmark else 1)
+            for block, is_comment in zip(page.blocks, self.is_comment)
+        ]
+        self._locate(unlikely)
+
+    def _locate(self, unlikely: set[Element]) -> None:
+        page = self.page
+        titles = [
+            (number, block)
+            for number, block in enumerate(page.blocks)
+            if block.element.tag in ("h1", "h2") and block.inner not in unlikely and not self.is_comment[number]
+        ]
+        top = min((block.element.tag for _, block in titles if not block.link_share), default="h2")
+        headed = {self._frame(block.element) for _, block in titles if block.element.tag <= top}
+        density: Counter[Element] = Counter()
+        for block, size in zip(page.blocks, self.sizes):
+            container = _container(block.element)
+            density[container] += size
+            density[self._frame(container)] += size / 2 * (self._frame(container) is not container)
+        for container in density:
+            density[container] *= _HEADED_WEIGHT if container in headed or self._frame(container) in headed else 1
+        body = max(density, key=density.get, default=page.elements[0])
+        self.in_body = _within(page, {body})
+        first = next((number for number, block in enumerate(page.blocks) if block.inner in self.in_body), 0)
+
+        own = [number for number, block in enumerate(page.blocks) if block.element.parent is body]
+        self.last_sentence = max((number for number in own if _ends_sentence(page.blocks[number])), default=first)
+
+        def merit(title: tuple[int, Block]) -> tuple:
+            number, block = title
+            return page.title.startswith(block.text), -abs(number - first)
+
+        def adjoins(number: int) -> bool:
+            between = page.blocks[min(number + 1, first) : max(number, first)]
+            return all(block.link_share < 0.5 or number > first for block in between)
+
+        near = [title for title in titles if abs(title[0] - first) <= 3 and adjoins(title[0])]
+        place, self.headline = max(near, key=merit, default=(first, None))
+        self.first = place if place < first or self.headline and self.headline.element.tag == "h1" else first
+        self.around_body = _around(page, {body}) - {None}
+        shared = self.around_body & _around(page, {self.headline.element}) if self.headline else {body}
+        self.in_story = _within(page, {max(shared, key=lambda element: element.depth)})
+        articles = sorted(filter(_is_landmark, self.around_body), key=lambda element: element.depth)
+        self.in_article = _within(page, set(articles[-1:]))
+
+    def _frame(self, element: Element) -> Element:
+        """The nearest enclosing element, a few levels up at most, that holds more than this one and is no header."""
+        frame = element
+        for _ in range(4):
+            if frame.parent and (self.n_blocks[frame] <= self.n_blocks[element] or self._is_own_header(frame)):
+                frame = frame.parent
+        return frame
+
+    def _is_own_header(self, element: Element) -> bool:
+        return element in self.headers and self.n_blocks[element] <= 3
+
+    def name_evidence(self, words: Iterable[str]) -> list[float]:
+        """For each block, from 0 to 1: the share of the story's text that does not carry its most telling word.
+
+        The names of elements that enclose the body or the headline are no evidence.
+        """
+        blocks = self.page.blocks
+        sizes = [size * (block.inner in self.in_story) for block, size in zip(blocks, self.sizes)]
+        exempt = self.around_body | (_around(self.page, {self.headline.inner}) if self.headline else set())
+        evidence = [0.0] * len(blocks)
+        for word in self.named.keys() & words:
+            reach = _within(self.page, self.named[word] - exempt)
+            carriers = [number for number, block in enumerate(blocks) if block.inner in reach]
+            share = sum(sizes[number] for number in carriers) / (sum(sizes) or 1)
+            for number in carriers:
+                evidence[number] = max(evidence[number], 1 - share)
+        return evidence
 
 
 def block_features(page: Page) -> Iterator[dict[str, float]]:
-    """The features named in ``WEIGHTS``, for each block of a page."""
-    chars, unlinked = Counter(), Counter()
-    for block in page.blocks:
-        chars[block.inner] += len(block.text)
-        unlinked[block.inner] += len(block.text) * (1 - block.link_share)
-    for element in reversed(page.elements):
-        chars[element.parent] += chars[element]
-        unlinked[element.parent] += unlinked[element]
-
-    marked = _furniture(page, unlinked)
-    furniture = _within(page, marked)
-    in_landmark = _within(page, set(filter(_is_landmark, page.elements)) - furniture)
-    named_content = _within(page, {element for element in page.elements if element.names & _CONTENT_NAMES})
-    candidates = [block for block in page.blocks if block.inner not in furniture]
-    density: Counter[Element] = Counter()
-    for block in [block for block in candidates if block.inner in in_landmark] or candidates:
-        container, size = _container(block.element), len(block.text) * (1 - block.link_share)
-        density[container] += size
-        density[container.parent or container] += size / 2
-    headed = {block.element.parent for block in candidates if block.element.tag == "h1"}
-    for container in density:
-        density[container] *= _HEADED_WEIGHT if container in headed or container.parent in headed else 1
-    densest = article = max(density, key=density.get, default=None)
-    while article and not _is_landmark(article):
-        article = article.parent
-    in_densest, in_article = _within(page, {densest} - {None}), _within(page, {article} - {None})
-    # An article's own header is furniture, but for its headings. It lies within the article, or has the page's title.
-    headers = {element for element in marked if "header" in (element.tag, *element.names)}
-    own_headers = headers & in_article
-    if not headed:
-        titles = {block.element for block in _headings(page) if page.title.startswith(block.text)}
-        near_content = in_landmark | named_content
-        own_headers |= {element for element in headers & _around(page, titles) if element.parent in near_content}
-    furniture_for_headings = _within(page, marked - own_headers) if own_headers else furniture
-
-    for block, is_comment in zip(page.blocks, _under_comments_heading(page)):
-        tag, container = block.element.tag, _container(block.element)
-        is_furniture = block.inner in (furniture_for_headings if tag in _HEADING_TAGS else furniture)
+    """The ``FEATURES`` of each block of a page."""
+    layout = _Layout(page)
+    chars = _summed(page, (len(block.text) for block in page.blocks))
+    linked = _summed(page, (len(block.text) * block.link_share for block in page.blocks))
+    wrapped = _within(page, set().union(*layout.named.values()) & layout.around_body)
+    evidence = layout.name_evidence(_FURNITURE_NAMES | {"form"}), layout.name_evidence(_COMMENT_NAMES)
+    for number, (block, named_furniture, named_comments) in enumerate(zip(page.blocks, *evidence)):
+        tag, container, inner = block.element.tag, _container(block.element), block.inner
+        is_apart = container not in layout.around_body
         yield {
             "bias": 1.0,
-            "in_furniture": is_furniture or is_comment,
-            "in_article": block.inner in in_article,
-            "outside_articles": bool(in_landmark) and block.inner not in in_landmark,
-            "in_densest": block.inner in in_densest,
-            "named_content": block.inner in named_content,
             "link_share": block.link_share,
-            "container_link_share": 1 - unlinked[container] / chars[container],
+            "container_link_share": linked[container] / chars[container],
             "log_length": math.log1p(min(len(block.text) / 6, 100)),
-            "ends_sentence": block.text[-1] in ".!?。！？",
+            "ends_sentence": _ends_sentence(block),
             "is_paragraph": tag in _PARAGRAPH_TAGS,
             "is_top_heading": tag == "h1",
+            "is_headline": block is layout.headline,
             "heading_in_title": tag in _HEADING_TAGS and page.title.startswith(block.text),
+            "in_body": inner in layout.in_body,
+            "in_story": inner in layout.in_story,
+            "before_story": number < layout.first,
+            "in_article": inner in layout.in_article,
+            "outside_articles": bool(layout.in_landmark) and inner not in layout.in_landmark,
+            "in_furniture_tag": inner in layout.in_furniture,
+            "is_header_label": is_apart and container in layout.headers and tag not in _HEADING_TAGS and _is_label(block),
+            "named_furniture": named_furniture,
+            "named_comments": named_comments > 0,
+            "named_wrapper": inner in wrapped,
+            "named_content": inner in layout.named_content,
+            "in_record": inner in layout.in_record and not layout.first <= number <= layout.last_sentence,
+            "under_comments_heading": layout.is_comment[number] and number > layout.first,
+            "is_lone_notice": is_apart and layout.n_blocks[container] <= 2 and _reads_like_notice(block),
         }

@@ -9,8 +9,9 @@ import pytest
 
 from rentloom.functions.sql import constant_rows
 from rentloom.llm import html_extraction, queries
+from rentloom.llm.html_examples import starter_pages
 from rentloom.llm.html_extraction import main_text
-from rentloom.llm.html_features import WEIGHTS
+from rentloom.llm.html_features import FEATURES
 from rentloom.llm.min_cut import source_side
 from tests.llm.corpus import with_clashes
 
@@ -51,6 +52,14 @@ MISLEADING_LAYOUTS = {
     "named header": f"<title>Flood | Site</title><header><h1>Site</h1></header><div class=post>"
     f"<div class=entry-header><h1>Flood</h1></div><div class=entry-content>{BODY}</div></div>",
     "role": f"<div role=main><h1>Flood</h1>{BODY}</div><div><p>{OTHER * 15}</div>",
+    "shareable body": f"<article><h1>Flood</h1><div class='entry-content share-enabled'>{BODY}</div></article>",
+    "body in a widget": f"<article><h1>Flood</h1><div class=elementor-widget-container>{BODY}</div></article>",
+    "layout class": f"<nav>{LINKS}</nav><div class='layout sidebar-right'><div><h2>Flood</h2>{BODY}</div>"
+    f"<div class=sidebar><p>{OTHER}</div></div>",
+    "page-wide form": f"<form><div>{LINKS}</div><div><h2>Flood</h2>{BODY}</div></form>",
+    "neutral notice": f"<div><h1>Flood</h1>{BODY}<div class=bar><p>We use cookies to improve your experience.</div>",
+    "readers": f"<article><h1>Flood</h1>{BODY}<h2>What readers say</h2><div><p>{OTHER}</div><div><p>{OTHER}</div>",
+    "bylines": f"<article><h1>Flood</h1>{BODY}<div><b>Ana</b><p>{OTHER}</div><div><b>Bo</b><p>{OTHER}</div>",
 }
 
 
@@ -59,6 +68,27 @@ def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(layout):
     assert main_text(MISLEADING_LAYOUTS[layout]) == TEXT
 
 
+def test_a_lead_in_the_header_and_paragraphs_in_widgets_belong_to_the_article():
+    lead = f"<article><header><h1>Flood</h1><p>{OTHER}</p></header>{BODY}</article>"
+    assert main_text(lead) == TEXT.replace("Flood", f"Flood\n\n{OTHER}")
+    widgets = f"<nav>{LINKS}</nav><div><h1>Flood</h1>" + f"<div class=widget><div><p>{LONG}</div></div>" * 4
+    assert main_text(widgets) == "Flood" + f"\n\n{LONG}" * 4
+
+
+def test_most_held_out_pages_with_scrambled_names_give_exactly_their_article():
+    def scrambled(page):
+        return re.sub("class='([^']*)'", lambda name: f"class='{name[1][::-1]}'", page)
+
+    assert sum(main_text(scrambled(page)) == text for page, text in starter_pages(1000, seed=99)) > 850
+
+
+def test_a_paragraph_that_is_all_link_stays_only_through_the_edges(monkeypatch):
+    page = f"<div class=xq><h1>Flood</h1><p>{LONG}<p><a href=/r>Read what the council reported.</a><p>{LONG}</div>"
+    assert "council" in main_text(page)
+    monkeypatch.setattr(html_extraction, "_smoothness_edges", lambda page: [])
+    assert "council" not in main_text(page)
+
+
 def test_anchors_code_and_table_rows_may_be_named_like_furniture():
     page = (
         f"<article><h1>Flood</h1><h2 id=related-work>Related work</h2><p>{LONG}"
@@ -84,7 +114,7 @@ def test_the_cut_is_the_cheapest_labelling():
 
 
 def test_neighbours_outvote_a_doubtful_block():
-    weights = {**dict.fromkeys(WEIGHTS, 0), "bias": -1, "ends_sentence": 5}
+    weights = {**dict.fromkeys(FEATURES, 0), "bias": -1, "ends_sentence": 5}
     assert main_text("<p>One.<p>two<p>Three.", weights) == "One.\n\ntwo\n\nThree."
     assert main_text("<p>two", weights) == ""
 
