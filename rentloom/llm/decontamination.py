@@ -153,7 +153,8 @@ def with_contamination(
 
     A null text has no words, so it neither hits nor is hit. An item with a null id hits but is not listed.
     Repeated documents are judged alike, and repeated items count once. An empty benchmark hits nothing. ``docs``
-    is read once or twice per ``PART_BYTES`` of benchmark text, so it should be a stored table.
+    is read once or twice per ``PART_BYTES`` of benchmark text, so it should be a stored table. Very long texts and
+    items are read whole, and a share exactly at the limit contaminates.
     """
     return restore(_judged(docs, benchmark, rule, text_col), *RESULTS)
 

@@ -6,6 +6,7 @@ all shards. Scoring shuffles nothing while every worker can map the finished tab
 measured size stay divided among the tasks, and the lookups travel to them; the scores are the same either way.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, replace
@@ -24,6 +25,8 @@ from rentloom.llm.packed import gather
 from rentloom.storage import files
 from rentloom.storage.scratch import scratch_folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
 # One shard holds the n-grams of about so much text. Smaller corpora get smaller shards, to occupy all cores.
 SHARD_TEXT_BYTES = 7 << 20
 MIN_SHARD_TEXT_BYTES = 1 << 19
@@ -43,11 +46,13 @@ _BLOCKS = "kind string, n int, shard int, block binary"
 
 def discounts_from(tally: Sequence[int]) -> tuple[float, ...]:
     """The three discounts of an order, from how many n-grams have the counts 1 to 4. Scant data get fixed ones."""
-    if not all(tally):
-        return _FALLBACK_DISCOUNTS
-    scale = tally[0] / (tally[0] + 2 * tally[1])
-    discounts = tuple(count - (count + 1) * scale * tally[count] / tally[count - 1] for count in (1, 2, 3))
-    return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
+    if all(tally):
+        scale = tally[0] / (tally[0] + 2 * tally[1])
+        discounts = tuple(count - (count + 1) * scale * tally[count] / tally[count - 1] for count in (1, 2, 3))
+        if min(discounts) > 0:
+            return discounts
+    log.warning("the n-gram counts %s give no usable discounts, so %s are used", list(tally), _FALLBACK_DISCOUNTS)
+    return _FALLBACK_DISCOUNTS
 
 
 def _new_folder(spark: SparkSession, model_dir: str | None) -> str:
@@ -162,8 +167,9 @@ def with_perplexity(
     """Add ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``, replacing columns of these names.
 
     ``score`` is the text's log10 probability, and ``base_score`` that under a unigram model with 0.1 added to every
-    count. Unknown words are all one token. A null text is empty and has only its end token. Repeated rows get
-    equal scores, and an empty table stays empty. Texts that the model learnt from score far better than others.
+    count. Unknown words are all one token. A null text is empty and has only its end token, and a very long one is
+    scored whole. Repeated rows get equal scores, and an empty table stays empty. Texts that the model learnt from
+    score far better than others.
 
     No executor gets the whole model if it takes more than ``max_mapped_bytes``. That costs shuffles of the texts
     and of their n-grams, and gives the same scores.

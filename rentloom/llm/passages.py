@@ -83,8 +83,8 @@ def with_repeated_passages(
 
     A null text is empty. Ids are whole numbers; a row without one is left whole and is no source of repeats. Rows
     with the same id and text are one document and get the same result. Different texts under one id are different
-    documents, in the order of their hashes. An empty table stays empty. ``docs`` is read several times, so it
-    should be a stored table.
+    documents, in the order of their hashes. A very long text is searched whole, and an empty table stays empty.
+    ``docs`` is read several times, so it should be a stored table.
     """
     text, doc_id = text_of(text_col), column(id_col).cast("long")
     texts = docs.select(text.alias("text"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash")).dropna()

@@ -178,8 +178,8 @@ def with_pieces(docs: DataFrame, tokenizer: Tokenizer, *, text_col: str = "text"
     Piece ``n`` stands for the bytes from ``starts[n]`` to ``ends[n]`` of the text in UTF-8. Where one source
     character gives several pieces, the last has its bytes and the others none; so have the begin and end ids.
 
-    A null text is empty and has only those two ids. Rows are encoded one by one, so repeated rows stay repeated
-    and an empty table stays empty. The new columns replace any of the same name.
+    A null text is empty and has only those two ids, and a very long one is encoded whole. Rows are encoded one by
+    one, so repeated rows stay repeated and an empty table stays empty. The new columns replace any of the same name.
     """
     return with_fields(docs, tokenizer.encode(text_of(text_col)))
 

@@ -27,7 +27,8 @@ def with_shards(
     those you need. The result does not depend on the partitioning of the input.
 
     Null is a source like any other. Repeated rows, and rows with a null or repeated id, each get a slot of
-    their own. An empty table stays empty. The two new columns replace any of the same name.
+    their own, and equal fractions go to the earlier source. A very long text is one row like any other. An empty
+    table stays empty. The two new columns replace any of the same name.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

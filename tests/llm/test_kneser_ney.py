@@ -64,9 +64,10 @@ def test_the_textbook_model_is_a_distribution():
         assert sum(plain.probability((*context, word)) for word in [*plain.followers[()], "new"]) == pytest.approx(1)
 
 
-def test_discounts_by_hand():
+def test_discounts_by_hand(caplog):
     assert kneser_ney.discounts_from([100, 50, 20, 10]) == pytest.approx((0.5, 1.4, 2.0))
     assert kneser_ney.discounts_from([5, 0, 1, 1]) == kneser_ney.discounts_from([9, 1, 50, 1]) == (0.5, 1.0, 1.5)
+    assert caplog.text.count("no usable discounts") == 2
 
 
 def test_a_stored_model_prefers_held_out_text_to_its_shuffle(spark, tmp_path):
