@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes a session, the documents that its predecessor kept and the data folder. All but the last return
-the columns of the documents. Odd rows are treated as the stage's operator describes.
+the columns of the documents. In every stage a very long text is read whole, an empty table stays empty, and extra
+columns are carried unchanged unless the last stage has a result of that name.
 """
 
 import argparse
@@ -30,27 +31,39 @@ log = logging.getLogger(__name__)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, very short, repetitive or unlike their language."""
+    """Drop texts that are null, very short, repetitive or unlike their language. Repeated rows fare alike."""
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep the one with the smallest id."""
+    """Of exact copies, near copies and repeated rows, keep the one with the smallest id.
+
+    Among rows with that id, the first by text stays. Null and empty texts, and rows without an id, copy nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
+    """Drop documents of which a twentieth or more is benchmark text. Null and empty texts stay.
+
+    Repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count ``n_chars`` anew. A null text stays null."""
+    """Replace personal data by placeholders, and count ``n_chars`` anew. A null text stays null.
+
+    Repeated rows stay repeated, and overlapping spans take the placeholder of the first.
+    """
     return redact(docs, train_tagger(starter_examples(spark))).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with digests of them and of their decoding. A null text is empty."""
+    """Replace each text by its token ids, with digests of them and of their decoding. A null text is empty.
+
+    Repeated rows stay repeated.
+    """
     return with_round_trip(docs, Tokenizer(spark)).drop("text")
 
 
