@@ -10,6 +10,7 @@ from random import Random
 _NEUTRAL_NAMES = ("", "", "box", "row", "col", "inner", "wrap", "module")
 _CONTENT_NAMES = ("content", "post", "entry-content", "story", "article-body", "text")
 _MISLEADING_NAMES = ("sidebar-left", "layout sidebar", "social-on", "widget-area", "page header-fixed", "comments-open")
+_INSERT_NAMES = ("ad", "advert", "promo", "sponsored", "related", "share", "newsletter", "comment")
 _NOTICES = (
     "This site stores cookies on your device.",
     "By browsing further you accept our privacy policy and give your consent.",
@@ -90,7 +91,7 @@ class _PageMaker:
         if draw < 0.26:
             return f"<p><a href=/>{self.kept(self.words(2, 9))}</a></p><p>{self.kept(self.sentences())}</p>"
         if draw < 0.32:
-            name = self.random.choice(("ad", "advert", "promo", "sponsored", "related", "share", "newsletter", "comment"))
+            name = self.random.choice(_INSERT_NAMES)
             return f"<div class={name}>{f'<h3>{self.words(1, 3)}</h3>' * self.chance(0.3)}<p>{self.sentences(2)}</div>"
         if draw < 0.35:
             return self.notice()

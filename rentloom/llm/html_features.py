@@ -283,6 +283,7 @@ def block_features(page: Page) -> Iterator[dict[str, float]]:
     for number, (block, named_furniture, named_comments) in enumerate(zip(page.blocks, *evidence)):
         tag, container, inner = block.element.tag, _container(block.element), block.inner
         is_apart = container not in layout.around_body
+        in_header = is_apart and container in layout.headers
         yield {
             "bias": 1.0,
             "link_share": block.link_share,
@@ -299,7 +300,7 @@ def block_features(page: Page) -> Iterator[dict[str, float]]:
             "in_article": inner in layout.in_article,
             "outside_articles": bool(layout.in_landmark) and inner not in layout.in_landmark,
             "in_furniture_tag": inner in layout.in_furniture,
-            "is_header_label": is_apart and container in layout.headers and tag not in _HEADING_TAGS and _is_label(block),
+            "is_header_label": in_header and tag not in _HEADING_TAGS and _is_label(block),
             "named_furniture": named_furniture,
             "named_comments": named_comments > 0,
             "named_wrapper": inner in wrapped,
