@@ -68,7 +68,8 @@ def _reports(scored: Study, clip: tuple[float, float]) -> dict[str, DataFrame]:
     weights = weighting.weightings(scored, clip)
     differences = materialize(balance.mean_differences(balance.arm_moments(scored, weights, kinds=["mean"])))
     worst = differences.where("weighting = 'clipped'").agg(F.max("absolute_smd")).first()[0]
-    matched = matching.with_matches(scored.with_units(scored.units.select(scored.key, scored.treatment, LABEL, "score")))
+    narrow = scored.units.select(scored.key, scored.treatment, scored.outcome, "score")
+    matched = matching.with_matches(scored.with_units(narrow))
     has_both_arms = F.count("score") > 0
     raw_means = zip(ARMS, weighting.weighted_means(matched, weights["none"]))
     return {

@@ -1,4 +1,4 @@
-"""Radius searches in crowded areas. The points are made up: a dense town, a pile on one plot, and a thin countryside."""
+"""Radius searches in crowded areas. The points are made up: a dense town, a pile on one plot, and open country."""
 
 import numpy as np
 import pyarrow as pa

@@ -89,7 +89,8 @@ def joined_records(scanner, chunks):
 @settings(deadline=None)
 @given(strategies.data(), strategies.dictionaries(KEYS, VALUES), strategies.lists(VALUES, min_size=1, max_size=4))
 def test_any_collection_in_any_chunks_gives_what_the_json_reader_does(data, others, features):
-    members = data.draw(strategies.permutations([*{**others, "features": features, "type": "FeatureCollection"}.items()]))
+    collection = {**others, "features": features, "type": "FeatureCollection"}
+    members = data.draw(strategies.permutations(list(collection.items())))
     chunks = random_chunks(data, json.dumps(dict(members), ensure_ascii=False).encode(), "[")
     scanner = scanners.MemberScanner(in_string=False, depth=0, under_features=False)
     assert list(map(json.loads, joined_records(scanner, chunks))) == features and scanner.is_collection
