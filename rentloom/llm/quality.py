@@ -141,10 +141,26 @@ def _too_far(distance: str, limit: float, n_bins: Column, n_draws: Column) -> Co
     return F.coalesce(F.pow(distance, 2) - chance > limit**2, F.lit(False))
 
 
+def _window_hashes(shorter: Column, width: int = 1) -> Column:
+    """From the hashes of the windows of some width at each word, those of ``REPEAT_WINDOW``. The last few are null.
+
+    Joining two shorter windows at a time is much cheaper than looking up every word of every window in a lambda.
+    """
+    if not (shift := min(width, REPEAT_WINDOW - width)):
+        return shorter
+
+    def joined(windows: Column) -> Column:
+        later = F.slice(windows, shift + 1, F.size(windows))
+        return F.zip_with(windows, later, lambda first, second: F.shiftleft(first, width).bitwiseXOR(second))
+
+    # As the only element of an array, the shorter windows are computed once although they are used three times.
+    return _window_hashes(F.transform(F.array(shorter), joined)[0], width + shift)
+
+
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``. Sorting their 64-bit hashes brings equal windows together, if there are any."""
-    starts = F.when(F.col("n_words") >= REPEAT_WINDOW, F.sequence(F.lit(0), F.size("words") - REPEAT_WINDOW))
-    windows = F.transform(starts, lambda start: F.xxhash64(*[F.get("words", start + n) for n in range(REPEAT_WINDOW)]))
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    windows = F.slice(_window_hashes(hashes), 1, F.greatest(F.size("words") - REPEAT_WINDOW + 1, F.lit(0)))
     placed = F.transform("windows", lambda window, start: F.struct(window.alias("window"), start.alias("start")))
     in_order = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(placed))
 
@@ -166,9 +182,9 @@ def _between_spaces(text: Column) -> Column:
     return F.concat(F.lit(" "), text, F.lit(" "))
 
 
-def _is_common(word: Column) -> Column:
+def _may_be_common(word: Column) -> Column:
     """Inside a lambda, searching one string is several times faster than searching an array of them."""
-    return (F.octet_length(word) <= F.col("longest_common")) & F.col("common_listing").contains(_between_spaces(word))
+    return (F.octet_length(word) <= F.col("longest_common")) & F.col("common_listing").contains(word)
 
 
 def _times_used(word: Column) -> Column:
@@ -189,7 +205,7 @@ def _judged(
         rows,
         words=words_of(F.col("text")),
         lines=lines,
-        common_listing=_between_spaces(F.concat_ws(" ", "common_words")),
+        common_listing=F.concat_ws(" ", "common_words"),
         longest_common=F.array_max(F.transform("common_words", lambda word: F.octet_length(word))),
     )
     rows = computed_once(
@@ -197,7 +213,7 @@ def _judged(
         n_words=F.size("words").cast("long"),
         word_chars=(F.col("n_chars") - F.col("n_blanks")).cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        common=_between_spaces(F.concat_ws("  ", F.filter("words", _is_common))),
+        common=_between_spaces(F.concat_ws("  ", F.filter("words", _may_be_common))),
     )
 
     n_words, n_chars = F.col("n_words"), F.col("n_chars")
