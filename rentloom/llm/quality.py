@@ -1,6 +1,6 @@
 """Quality rules: counts of symbols and repetition, and the distance of a text from what is usual in its language.
 
-Everything here is a Spark expression on one row, apart from the two aggregations that learn the references.
+Everything here is a Spark expression on one row, apart from the aggregations that learn the references.
 """
 
 import math
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from rentloom.functions.sql import column
 from rentloom.llm.frames import computed_once, restore, set_aside, text_of
 from rentloom.llm.separators import BLANKS, words_of
-from rentloom.operators.joins import attach, join_null_safe
-from rentloom.storage.scratch import materialize
+from rentloom.operators.joins import attach, join_null_safe, sieve
+from rentloom.storage.scratch import materialize, measured
 
 # The character classes: upper case, digits, sentence punctuation, and after these symbols, blanks and other letters.
 _MINOR_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:!?'"()\-¿¡…、。，！？\p{Pi}\p{Pf}\p{Pd}]""")
@@ -24,6 +24,11 @@ _COUNTED_SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
 # Class shares are rounded to this many steps, which bounds the memory of their exact median.
 _SHARE_STEPS = 1000
+# A language's words are hashed into so many buckets. For each common word that is wanted, so many of the fullest
+# are opened first. Both steer only the speed.
+WORD_BUCKETS, BUCKETS_PER_COMMON_WORD = 4096, 6
+# What one use of a word counts in a text that does not repeat itself.
+_FULL_WEIGHT = 1000
 
 RESULTS = (
     "n_words",
@@ -77,6 +82,54 @@ def _with_class_counts(rows: DataFrame) -> DataFrame:
     return computed_once(rows, class_counts=F.concat("minor", F.array(symbols, "n_blanks", letters)))
 
 
+def _in_buckets(split: DataFrame, *kept: str | Column) -> DataFrame:
+    """One row per use of a word, with its ``lang`` and ``bucket``."""
+    uses = split.select("lang", *kept, F.explode("words").alias("word"))
+    return uses.withColumn("bucket", F.pmod(F.hash("word"), WORD_BUCKETS))
+
+
+def _counts_in(texts: DataFrame, opened: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The weighted ``count`` of each ``word`` in the opened buckets. All others together are the word null."""
+    split = computed_once(computed_once(texts, words=words_of(F.col("text"))), distinct_words=F.array_distinct("words"))
+    # Ordinary text has over twice the square root of its words as distinct ones, and weighs in full.
+    variety = f"ceil({_FULL_WEIGHT // 4} * pow(size(distinct_words), 2) / greatest(size(words), 1))"
+    weighed = computed_once(split, weight=F.expr(f"least({variety}, {_FULL_WEIGHT})"))
+    uses = _in_buckets(weighed, "weight", F.spark_partition_id().alias("task"))
+    marks = measured(opened.selectExpr("lang", "bucket", "true AS is_open"))
+    marked = attach(uses, marks, ["lang", "bucket"], spread_by=["task"], key_sizes=buckets)
+    by_word = marked.groupBy("lang", F.expr("if(is_open, word, NULL) AS word"))
+    return materialize(by_word.agg(F.sum("weight").alias("count")))
+
+
+def _most_frequent(counts: DataFrame, n_common: int) -> DataFrame:
+    """Each language's first words by ``rank``. Spark trims every task's words before it brings a language together."""
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    return counts.where("word IS NOT NULL").withColumn("rank", rank).where(F.col("rank") <= n_common)
+
+
+def _common_words(texts: DataFrame, n_common: int) -> DataFrame:
+    """Per ``lang``: its most frequent words with their exact counts as ``common``, and the count of all, ``n_words``.
+
+    The whole vocabulary is never shuffled. The uses of a bucket bound the count of every word in it, so the fullest
+    buckets are counted first, and any other only if its bound reaches the last of the common words found there.
+    """
+    uses = _in_buckets(computed_once(texts, words=words_of(F.col("text"))))
+    sizes = uses.groupBy("lang", "bucket").agg(F.count("*").alias("n_rows"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n_rows"), "bucket"))
+    buckets = materialize(sizes.withColumn("is_full", place <= BUCKETS_PER_COMMON_WORD * n_common))
+    counts = _counts_in(texts, buckets.where("is_full"), buckets)
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("n_words"))
+
+    last = _most_frequent(counts, n_common).where(F.col("rank") == n_common)
+    closed = join_null_safe(buckets.where("NOT is_full"), last, ["lang"], "left")
+    doubtful = closed.where(f"n_rows * {_FULL_WEIGHT} >= coalesce(count, 0)")
+    if not doubtful.isEmpty():
+        concerned, _ = sieve(texts, doubtful, ["lang"])
+        counts = counts.union(_counts_in(concerned, doubtful, buckets))
+    listed = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common")
+    return join_null_safe(_most_frequent(counts, n_common).groupBy("lang").agg(listed), totals, ["lang"])
+
+
 def language_references(
     docs: DataFrame, rules: QualityRules = QualityRules(), *, text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
@@ -101,20 +154,7 @@ def language_references(
     mixed = [F.col("n_docs") * F.col("steps")[n] + rules.pooled_weight * (step or 0) for n, step in enumerate(pooled)]
     classes = medians.select("lang", F.array(*[step / sum(mixed) for step in mixed]).alias("class_shares"))
 
-    split = computed_once(computed_once(texts, words=words_of(F.col("text"))), distinct_words=F.array_distinct("words"))
-    # In thousandths. Ordinary text has over twice the square root of its words as distinct ones, and weighs in full.
-    weight = F.expr("least(ceil(250 * pow(size(distinct_words), 2) / greatest(size(words), 1)), 1000)")
-    used = computed_once(split, weight=weight).select("lang", "weight", F.explode("words").alias("word"))
-    counts = materialize(used.groupBy("lang", "word").agg(F.sum("weight").alias("count")))
-    # Spark trims every task's words to the first few before it brings a language together.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = (
-        counts.withColumn("rank", rank)
-        .where(F.col("rank") <= rules.common_words)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
-    )
-    words = join_null_safe(common, counts.groupBy("lang").agg(F.sum("count").alias("n_words")), ["lang"])
+    words = _common_words(texts, rules.common_words)
     histogram = _with_others(F.col("common.count"), F.col("n_words"))
     shares = F.transform(histogram, lambda count: count / F.col("n_words"))
     words = words.select("lang", F.col("common.word").alias("common_words"), shares.alias("word_shares"))

@@ -85,3 +85,16 @@ def test_references_equal_plain_python(spark):
         assert class_shares == pytest.approx(mixed / mixed.sum())
         assert common_words == sorted(counts, key=lambda word: (-counts[word], word))[:20]
         assert word_shares[:20] == pytest.approx([counts[word] / counts.total() for word in common_words])
+
+
+def test_a_common_word_is_found_although_fuller_buckets_hide_it(spark, either_path):
+    # Forty words are each used far more often than the two common ones, but only in texts that weigh next to nothing.
+    texts = [("en", f"spam{n} " * 300) for n in range(40)] + [("en", f"the of the own{n} word{n}") for n in range(5)]
+    texts += [(None, " ".join(f"tie{n:03}" for n in range(200))), ("xx", "alone " * 50)]
+    rows = constant_rows(spark, texts, "lang string, text string")
+    found = quality.language_references(rows, quality.QualityRules(common_words=2)).collect()
+    assert {row.lang: (row.common_words, row.word_shares) for row in found} == {
+        "en": (["the", "of"], pytest.approx([8 / 32, 4 / 32, 20 / 32])),
+        None: (["tie000", "tie001"], pytest.approx([0.005, 0.005, 0.99])),
+        "xx": (["alone"], [1, 0]),
+    }
