@@ -2,7 +2,8 @@
 
 1. Equal sets are reduced to one. Linked sets must share one of their rarest shingles, their prefix.
 2. Every prefix shingle names one of its documents as pivot. Two linked sets therefore have a pivot in common,
-   and their sizes lie in the same band or in neighbouring ones. A pivot and a band make a cell.
+   and their sizes lie in the same band or in neighbouring ones. A pivot and a band make a cell. A set stays out of
+   the cell of a common shingle if too little of it follows that shingle for any link.
 3. Cells are cut into tiles of bounded size. In a tile, the bit count of two signatures bounds their overlap from
    above. Only texts that pass are fetched, and their sorted shingle arrays are intersected.
 
@@ -10,6 +11,7 @@ No step lists the pairs of a cell. A large family of near copies is first linked
 scouts; only members left outside its main component are then compared with all the others.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -40,15 +42,17 @@ from rentloom.llm.jaccard_tiles import (
 from rentloom.operators.joins import attach
 from rentloom.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # At most so many shingles, 12 bytes each, are broadcast as common. They steer only the speed, never the result.
 COMMON_SHINGLES = 1_000_000
 # A shingle is noticed as common if it recurs among this many that a task reads in a row.
 COUNTED_TOGETHER = 2_000_000
 # A tile has one or two blocks of a cell. A block has about so many documents, and fewer if they are long.
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 4096
 BLOCK_SHINGLES = 1_000_000
-# The first tiles of a cell are this many times smaller than a block.
-_SCOUTING_TILES_PER_BLOCK = 4
+# The first tiles of a cell are this many times smaller than a block, and have at most about so many documents.
+_SCOUTING_TILES_PER_BLOCK, _SCOUTING_DOCUMENTS = 4, 128
 _DOCUMENTS_PER_SCOUT = 8
 # About so many rare prefix shingles are sorted together.
 SHARD_POSTINGS = 500_000
@@ -116,17 +120,7 @@ class _Join:
         )
         rare = map_groups(blocks, "shard", shared_postings, "pivot long, id long, size long, leads boolean")
 
-        # A common shingle may be in the prefix of a third of all documents, so these are aggregated and salted.
-        common = sets.select("*", F.posexplode("common")).selectExpr(
-            "col AS shingle", "id", "size", "if(n_rare + pos < n_needed, n_rare + pos < n_leading, NULL) AS leads"
-        )
-        pivots = common.groupBy("shingle").agg(
-            F.expr("min(if(leads, id, NULL)) AS pivot"), F.count("*").alias("n_rows")
-        )
-        pivots = materialize(pivots.where("n_rows > 1"))
-        common = attach(common, pivots, ["shingle"], how="inner", spread_by=["id"], key_sizes=pivots)
-
-        shared = rare.union(common.select(rare.columns)).groupBy("pivot", "id", "size")
+        shared = rare.unionByName(self._common_postings(sets)).groupBy("pivot", "id", "size")
         may_lack = F.expr(f"size * {100 - self.similarity.percent} div 100")
         enough = F.least(F.expr(f"{SPARE_SHINGLES + 1} + size div {SHINGLES_PER_SPARE}"), F.col("size") - may_lack)
         return (
@@ -135,6 +129,30 @@ class _Join:
             .dropna(subset=["pivot", "leads"])
         )
 
+    def _common_postings(self, sets: DataFrame) -> DataFrame:
+        """Rows of (pivot, id, size, leads) for the common prefix shingles, of which the frequent ones are salted.
+
+        Two sets share nothing that comes before their first shared shingle. ``leads`` is null where the rest of a
+        set is too short for a link even with the smallest and earliest of the sets that lead with that shingle.
+        """
+        postings = (
+            sets.select("*", F.posexplode("common"))
+            .withColumn("place", F.expr("n_rare + pos"))
+            .withColumn("leads", F.expr("if(place < n_needed, place < n_leading, NULL)"))
+            .selectExpr("col AS shingle", "id", "size", "place", "leads")
+        )
+        leaders = {"pivot": "id", "least_size": "size", "least_place": "place"}
+        pivots = postings.groupBy("shingle").agg(
+            *[F.expr(f"min(if(leads, {value}, NULL)) AS {name}") for name, value in leaders.items()],
+            F.count("*").alias("n_rows"),
+        )
+        pivots = materialize(pivots.where("n_rows > 1"))
+        overlap = F.col("size") - F.col("place")
+        size_sum = F.col("size") + F.greatest("least_size", overlap + F.col("least_place"))
+        return attach(postings, pivots, ["shingle"], how="inner", spread_by=["id"], key_sizes=pivots).select(
+            "pivot", "id", "size", F.when(self.similarity.reached(overlap, size_sum), F.col("leads")).alias("leads")
+        )
+
     def _cell_members(self, sets: DataFrame) -> DataFrame:
         """Rows of (cell, id, leads, capacity, n_rows). A set is also a guest in the band below its own."""
         largest_size = F.pow(F.lit(100 / self.similarity.percent + 1e-6), F.col("cell_band") + 2)
@@ -158,7 +176,10 @@ class _Join:
 
     def compare(self, tiles: DataFrame, verify: Callable[..., Iterator[Columns]], schema: str) -> DataFrame:
         """Screen the tiles by their bitmaps alone, then fetch the texts of the rows that pass and verify them."""
-        signed = join_few(self.sets, materialize(tiles), ["id"], "inner").select("bitmap", "size", *TILE_COLUMNS)
+        tiles = materialize(tiles)
+        if log.isEnabledFor(logging.INFO):
+            log.info("screening %d signatures in tiles", tiles.count())
+        signed = join_few(self.sets, tiles, ["id"], "inner").select("bitmap", "size", *TILE_COLUMNS)
         tile_schema = "tile long, id long, leads boolean, side long, label long"
         passed = store_step(map_groups(signed, "tile", partial(screen, similarity=self.similarity), tile_schema))
         fetched = join_few(self.texts, passed, ["id"], "inner").select("text", *TILE_COLUMNS)
@@ -176,7 +197,7 @@ class _Join:
 
 
 def _n_scouting_tiles() -> Column:
-    return F.ceil(_SCOUTING_TILES_PER_BLOCK * F.col("n_rows") / F.col("capacity"))
+    return F.expr(f"ceil(n_rows / least(capacity / {_SCOUTING_TILES_PER_BLOCK}, {_SCOUTING_DOCUMENTS}))")
 
 
 def _scouting_tiles(members: DataFrame) -> DataFrame:

@@ -126,18 +126,20 @@ def _candidates(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each leading row with the rows of its tile, no smaller than it, that neither size nor bit count rules out.
 
-    Rows of the same side or label are not compared. The caller may unite labels on the way.
+    A pair is given once, and rows of the same side or label are not compared. The caller may unite labels on the way.
     """
     leads, sides = tiles["leads"].to_numpy(zero_copy_only=False), tiles["side"].to_numpy()
     for first, end in pairwise(run_bounds(tiles["tile"].to_numpy()).tolist()):
         tile = slice(first, end)
         width = min(map(len, bitmaps[tile]))
         folded = np.array([np.bitwise_xor.reduce(bits.reshape(-1, width)) for bits in bitmaps[tile]])
-        for row in first + np.flatnonzero(leads[tile]):
-            in_range = (sizes[tile] >= sizes[row]) & similarity.reached(sizes[row], sizes[tile] + sizes[row])
+        leading, waiting = first + np.flatnonzero(leads[tile]), np.ones(end - first, bool)
+        for row in leading[np.argsort(sizes[leading], kind="stable")]:
+            waiting[row - first] = False
+            in_range = waiting & (sizes[tile] >= sizes[row]) & (sizes[tile] <= 100 * sizes[row] // similarity.percent)
             others = np.flatnonzero(in_range & (sides[tile] != sides[row]) & (labels[tile] != labels[row]))
             size_sums = sizes[first + others] + sizes[row]
-            differing = np.bitwise_count(folded[others] ^ folded[row - first]).sum(axis=1, dtype=np.int64)
+            differing = np.bitwise_count(folded.take(others, axis=0) ^ folded[row - first]).sum(axis=1, dtype=np.int64)
             if len(others := others[similarity.reached((size_sums - differing) // 2, size_sums)]):
                 yield row, first + others
 

@@ -1,3 +1,4 @@
+import logging
 from itertools import combinations
 from random import Random
 
@@ -63,6 +64,17 @@ def test_pairs_equal_brute_force(spark, families, similarity, monkeypatch):
     assert sorted(map(tuple, links.collect())) == distinct
 
 
+def test_templated_pages_enter_few_tiles_and_lose_no_link(spark, caplog):
+    random = Random(4)
+    template = prose(random, 200)
+    texts = [" ".join(edited(random, template, 4)) for _ in range(600)]
+    expected = smallest_reachable(range(len(texts)), all_pairs(texts, Similarity()))
+    with caplog.at_level(logging.INFO, jaccard.log.name):
+        rows = jaccard.similar_groups(documents(spark, texts)).collect()
+    assert {row.doc_id: row.component_id for row in rows} == expected and len(set(expected.values())) < len(texts)
+    assert sum(record.args[0] for record in caplog.records if record.name == jaccard.log.name) < 6 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     # Four of five shingles are exactly the threshold; three of four are below it.
     rows = [(7, "a b c d e f g h i"), (3, "A b c d e f g h"), (3, "A b c d e f g h"), (9, "a b c d e f g")]
