@@ -1,25 +1,31 @@
 """Finding benchmark items in a corpus. The items travel to the documents, in parts of bounded size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.llm.arrays import merge_spans, ranges
 from rentloom.llm.batches import Columns, broadcast, chunk_udf, flat_fields, lists_by_owner, span_lists
 from rentloom.llm.frames import ROW, restore, set_aside, text_of
+from rentloom.llm.hash_arrays import distribute, map_object, qualified, write_object
 from rentloom.llm.separators import BLANKS_AND_PUNCTUATION
 from rentloom.llm.words import Words
 from rentloom.llm.wu_manber import PatternTable
 from rentloom.operators.joins import attach, sieve
-from rentloom.storage.scratch import materialize
+from rentloom.storage.scratch import materialize, scratch_folder
 
-# So much benchmark text, and at most one item more, is broadcast at a time. More text takes more passes.
+# So much benchmark text, and at most one item more, makes one index. That takes about twenty times the room.
 PART_BYTES = 4 << 20
+# The corpus is read once for so many indexes, and each executor needs the disk space for at most so many bytes.
+PARTS_PER_PASS, MAX_INDEX_BYTES = 64, 64 << 30
 
 RESULTS = ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
 _SPANS = "array<struct<start: long, end: long>>"
@@ -39,7 +45,7 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, window_words: int):
         words = Words.of(items["text"].combine_chunks(), BLANKS_AND_PUNCTUATION, lower=True)
         self.item_ids = items["item_id"].combine_chunks()
-        self.numbers = {word: number for number, word in enumerate(words.distinct())}
+        self.vocabulary = words.vocabulary
         self.tables = []
         lengths = np.minimum(words.counts(), window_words)
         for length in np.unique(lengths[lengths > 0]):
@@ -54,12 +60,10 @@ class _ItemIndex:
                 (PatternTable.of(patterns), np.searchsorted(pattern, np.arange(len(patterns) + 1)), item)
             )
 
-    def search(self, chunk: pa.StructArray) -> Columns:
-        """Search a chunk of (text, spans found so far), and give all spans and the items found now."""
-        words = Words.of(chunk.field("text"), BLANKS_AND_PUNCTUATION, lower=True)
-        numbered = np.array([self.numbers.get(word, -1) for word in words.distinct()], np.int32)[words.codes]
-        spans, sightings = [flat_fields(chunk.field("hit_spans"))], [np.zeros(0, np.int64)]
-        n_items = max(len(self.item_ids), 1)
+    def occurrences(self, words: Words) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray, pa.Array]:
+        """The spans of the windows in some texts, as (text, start, end), and the text and id of each item found."""
+        numbered = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy()[words.codes]
+        spans, sightings, n_items = [], [np.zeros(0, np.int64)], max(len(self.item_ids), 1)
         for table, item_bounds, items in self.tables:
             n_patterns, length = table.patterns.shape
             starts, patterns = table.search(numbered)
@@ -70,55 +74,90 @@ class _ItemIndex:
             texts, patterns = np.divmod(np.unique(texts * n_patterns + patterns), n_patterns)
             counts = item_bounds[patterns + 1] - item_bounds[patterns]
             sightings.append(np.repeat(texts, counts) * n_items + items[ranges(item_bounds[patterns], counts)])
-        owners, starts, ends = merge_spans(*map(np.concatenate, zip(*spans)))
         texts, items = np.divmod(np.unique(np.concatenate(sightings)), n_items)
-        return {
-            "n_words": words.counts(),
-            "n_hit": np.bincount(owners, ends - starts, len(chunk)).astype(np.int64),
-            "hit_spans": span_lists(owners, starts, ends, len(chunk)),
-            "item_ids": lists_by_owner(self.item_ids.take(items), texts, len(chunk)),
-        }
+        return spans, texts, self.item_ids.take(items)
 
 
-def _parts(benchmark: DataFrame) -> list[DataFrame]:
-    """The benchmark in parts that are measured to be small enough for a broadcast. There is at least one."""
+def _search(indexes: Sequence[_ItemIndex], chunk: pa.StructArray) -> Columns:
+    """Cut a chunk of (text, spans found so far) into words once, and give all spans and the items found now."""
+    words = Words.of(chunk.field("text"), BLANKS_AND_PUNCTUATION, lower=True)
+    spans, texts, item_ids = zip(*(index.occurrences(words) for index in indexes))
+    owners, starts, ends = merge_spans(*map(np.concatenate, zip(flat_fields(chunk.field("hit_spans")), *chain(*spans))))
+    order = np.argsort(texts := np.concatenate(texts))
+    return {
+        "n_words": words.counts(),
+        "n_hit": np.bincount(owners, ends - starts, len(chunk)).astype(np.int64),
+        "hit_spans": span_lists(owners, starts, ends, len(chunk)),
+        "item_ids": lists_by_owner(pa.concat_arrays(item_ids).take(order), texts[order], len(chunk)),
+    }
+
+
+class _Pass(NamedTuple):
+    """The items that one reading of the corpus looks for. Each has one of the ``parts`` as its ``part``."""
+
+    items: DataFrame
+    parts: range
+
+
+def _passes(benchmark: DataFrame) -> list[_Pass]:
+    """The benchmark in parts that are measured to be small enough for one task, by pass. There is at least one."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text")).distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     total, longest = (value or 0 for value in items.agg(F.sum(size), F.max(size)).first())
     n_parts = total // PART_BYTES + 1
 
-    def part() -> Column:
-        return F.pmod(F.xxhash64("item_id", "text"), n_parts)
+    def dealt() -> DataFrame:
+        return items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), n_parts))
 
     while n_parts > 1:
-        sizes = items.groupBy(part()).agg(F.sum(size).alias("size"))
+        sizes = dealt().groupBy("part").agg(F.sum(size).alias("size"))
         if sizes.where(F.col("size") > PART_BYTES + longest).isEmpty():
             break
         n_parts += n_parts // 4 + 1
-    return [items.where(part() == number) for number in range(n_parts)]
+    groups = [range(n_parts)[first : first + PARTS_PER_PASS] for first in range(0, n_parts, PARTS_PER_PASS)]
+    return [_Pass(dealt().where(F.col("part").between(parts[0], parts[-1])), parts) for parts in groups]
+
+
+def _indexes(sought: _Pass, window_words: int) -> Callable[[], list[_ItemIndex]]:
+    """How a task gets the indexes of a pass. A single one is broadcast. Several are built by tasks, and mapped."""
+    spark = sought.items.sparkSession
+    if len(sought.parts) == 1 or sought.items.isEmpty():
+        return broadcast(spark, [_ItemIndex(sought.items.toArrow(), window_words)])
+    folder = qualified(spark, scratch_folder(spark))
+
+    def store(items: pa.Table) -> pa.Table:
+        write_object(folder, name := f"items-{items['part'][0]}", _ItemIndex(items, window_words))
+        return pa.table({"name": [name]})
+
+    parts = sought.items.repartition(len(sought.parts), "part").groupBy("part")
+    names = sorted(row.name for row in parts.applyInArrow(store, "name string").collect())
+    if not distribute(spark, [folder], MAX_INDEX_BYTES):
+        raise ValueError(f"windows of {window_words} words make an index of over {MAX_INDEX_BYTES} bytes")
+    return lambda: [map_object(folder, name) for name in names]
 
 
-def _searched_for(rows: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
-    index = broadcast(rows.sparkSession, _ItemIndex(items.toArrow(), window_words))
-    search = chunk_udf(lambda: index().search, f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>")
+def _searched_for(rows: DataFrame, sought: _Pass, window_words: int) -> DataFrame:
+    indexes = _indexes(sought, window_words)
+    fields = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>"
+    search = chunk_udf(lambda: partial(_search, indexes()), fields)
     item_ids = F.sort_array(F.array_compact(F.array_union("item_ids", "found.item_ids")))
     return rows.withColumn("found", search(F.struct("text", "hit_spans"))).select(
         ROW, "text", "found.n_words", "found.n_hit", "found.hit_spans", item_ids.alias("item_ids")
     )
 
 
-def _with_hits_of(rows: DataFrame, parts: Sequence[DataFrame], window_words: int) -> DataFrame:
-    """Fill in ``hit_spans`` and ``item_ids`` for several parts, with one of them in memory at a time.
+def _with_hits_of(rows: DataFrame, passes: Sequence[_Pass], window_words: int) -> DataFrame:
+    """Fill in ``hit_spans`` and ``item_ids`` for several passes, with the indexes of one in use at a time.
 
     A pass stores only its hits, once per distinct text, and only texts that may have a hit are joined with them.
     """
     digest, lists = F.unhex(F.sha2("text", 256)).alias("digest"), ("hit_spans", "item_ids")
-    passes = [
-        materialize(_searched_for(rows, items, window_words).where("n_hit > 0").groupBy(digest, *lists).count())
-        for items in parts
+    found = [
+        materialize(_searched_for(rows, sought, window_words).where("n_hit > 0").groupBy(digest, *lists).count())
+        for sought in passes
     ]
     hits = materialize(
-        reduce(DataFrame.unionByName, passes)
+        reduce(DataFrame.unionByName, found)
         .groupBy("digest")
         .agg(*[F.flatten(F.collect_list(name)).alias(name) for name in lists], F.max("count").alias("n_rows"))
     )
@@ -134,7 +173,7 @@ def _judged(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, text
     rows = set_aside(
         docs, text=text_of(text_col), hit_spans=nothing.cast(_SPANS), item_ids=nothing.cast("array<string>")
     )
-    *earlier, last = _parts(benchmark)
+    *earlier, last = _passes(benchmark)
     if earlier:
         rows = _with_hits_of(rows, earlier, rule.window_words)
     rows = _searched_for(rows, last, rule.window_words)
@@ -153,8 +192,9 @@ def with_contamination(
 
     A null text has no words, so it neither hits nor is hit. An item with a null id hits but is not listed.
     Repeated documents are judged alike, and repeated items count once. An empty benchmark hits nothing. ``docs``
-    is read once or twice per ``PART_BYTES`` of benchmark text, so it should be a stored table. Very long texts and
-    items are read whole, and a share exactly at the limit contaminates.
+    is read once for a benchmark of up to ``PARTS_PER_PASS`` parts. A larger one takes more passes, and ``docs``
+    should then be a stored table. Very long texts and items are read whole, and a share exactly at the limit
+    contaminates.
     """
     return restore(_judged(docs, benchmark, rule, text_col), *RESULTS)
 

@@ -4,23 +4,26 @@ A shard is a file of equally long little-endian arrays, of which the first holds
 system reads only the pages that searches touch, and all workers of a machine share them.
 """
 
+import pickle
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyarrow import fs
-from pyspark import SparkFiles
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import SparkSession
 
-from rentloom.llm.arrays import run_bounds
+from rentloom.llm.arrays import offsets_of, run_bounds
 from rentloom.storage.files import locate
 
 # Every mapped file holds a descriptor. Beyond so many, a shard is mapped only for the time of a search.
 OPEN_SHARDS = 768
+# The arrays of a stored object start at multiples of so many bytes.
+_ALIGNMENT = 64
 
 
 class Table(NamedTuple):
@@ -71,14 +74,32 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), mounted) if mounted else fs.FileSystem.from_uri(folder)
 
 
-def write_shard(table: Table, shard: int, arrays: Sequence[np.ndarray]) -> None:
-    """Sort the arrays by the first and store them. A task that runs twice leaves the same whole file."""
-    file_system, path = _file_system(table.folder)
-    unfinished, order = f"{path}/_{uuid.uuid4().hex}", np.argsort(arrays[0])
+def _write_whole(folder: str, name: str, pieces: Iterable) -> None:
+    """The file gets its name only once it is complete, so a task that runs twice leaves one whole file."""
+    file_system, path = _file_system(folder)
+    unfinished = f"{path}/_{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished) as stream:
-        for values, kind in zip(arrays, table.types, strict=True):
-            stream.write(values[order].astype(kind, copy=False))
-    file_system.move(unfinished, f"{path}/{table.name}-{shard}")
+        for piece in pieces:
+            stream.write(piece)
+    file_system.move(unfinished, f"{path}/{name}")
+
+
+def write_shard(table: Table, shard: int, arrays: Sequence[np.ndarray]) -> None:
+    """Sort the arrays by the first and store them."""
+    order = np.argsort(arrays[0])
+    pieces = (values[order].astype(kind, copy=False) for values, kind in zip(arrays, table.types, strict=True))
+    _write_whole(table.folder, f"{table.name}-{shard}", pieces)
+
+
+def write_object(folder: str, name: str, value: Any) -> None:
+    """Store an object for ``map_object``: its numpy and Arrow arrays in one file, and the rest of it in another."""
+    buffers: list[pickle.PickleBuffer] = []
+    shell = cloudpickle.dumps(value, protocol=5, buffer_callback=buffers.append)
+    arrays = [buffer.raw() for buffer in buffers]
+    padded = (piece for array in arrays for piece in (array, bytes(-len(array) % _ALIGNMENT)))
+    # An empty file cannot be mapped.
+    _write_whole(folder, f"{name}.arrays", [*padded, bytes(_ALIGNMENT)])
+    _write_whole(folder, name, [pickle.dumps((shell, [len(array) for array in arrays]))])
 
 
 def _map_shard(folder: str, name: str) -> np.ndarray:
@@ -88,6 +109,13 @@ def _map_shard(folder: str, name: str) -> np.ndarray:
     return np.asarray(np.memmap(path / name, mode="r")) if (path / name).exists() else np.zeros(0, np.uint8)
 
 
+def map_object(folder: str, name: str) -> Any:
+    """An object from a distributed folder. Its arrays are not copied, so all workers of a machine share them."""
+    shell, sizes = pickle.loads(_map_shard(folder, name))
+    content, starts = _map_shard(folder, f"{name}.arrays"), offsets_of([size + -size % _ALIGNMENT for size in sizes])
+    return pickle.loads(shell, buffers=[content[start : start + size] for start, size in zip(starts, sizes)])
+
+
 def fetch_shard(folder: str, name: str) -> np.ndarray:
     """The bytes of a shard whose folder was not distributed: mapped if the folder is mounted, else downloaded."""
     if _mounted_path(folder):

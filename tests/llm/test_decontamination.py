@@ -45,7 +45,9 @@ def test_the_rule_at_its_borders(spark):
     assert decontamination.drop_contaminated(docs, benchmark(spark, [])).count() == len(texts)
 
 
-def test_a_benchmark_in_several_parts_gives_the_same_result_and_stores_no_text(spark, either_path, monkeypatch):
+@pytest.fixture(scope="module")
+def overlapping(spark):
+    """Documents and items that overlap each other, and the result with all items in one index."""
     random = Random(11)
     source = prose(random, 200)
     items = benchmark(spark, [(n or None, " ".join(source[10 * n : 10 * n + 25])) for n in range(16)])
@@ -53,10 +55,27 @@ def test_a_benchmark_in_several_parts_gives_the_same_result_and_stores_no_text(s
     docs = with_clashes(documents(spark, [*texts, *[texts[1]] * 30, *ODD_TEXTS]), "digest", "task", "count")
     at_once = sorted(decontamination.with_contamination(docs, items).collect())
     assert tuple(at_once[0].hit_spans[0]) == (9, 69)
+    return docs, items, at_once
 
+
+def test_several_parts_are_searched_in_one_reading_of_the_texts(overlapping, monkeypatch):
+    docs, items, at_once = overlapping
+    monkeypatch.setattr(decontamination, "PART_BYTES", 300)
+    monkeypatch.setattr(decontamination, "materialize", store := Mock())
+    found = decontamination.with_contamination(docs, items)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1 and not store.called
+    assert sorted(found.collect()) == at_once
+
+
+@pytest.mark.parametrize(("part_bytes", "parts_per_pass"), [(1000, 1), (500, 2)])
+def test_several_passes_give_the_same_result_and_store_no_text(
+    overlapping, either_path, part_bytes, parts_per_pass, monkeypatch
+):
+    docs, items, at_once = overlapping
     store = Mock(wraps=decontamination.materialize)
     monkeypatch.setattr(decontamination, "materialize", store)
-    monkeypatch.setattr(decontamination, "PART_BYTES", 1000)
+    monkeypatch.setattr(decontamination, "PARTS_PER_PASS", parts_per_pass)
+    monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
     assert sorted(decontamination.with_contamination(docs, items).collect()) == at_once
     assert store.call_count > 2
     assert all({"text", "row"}.isdisjoint(call.args[0].columns) for call in store.call_args_list)
