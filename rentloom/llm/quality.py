@@ -17,7 +17,7 @@ from rentloom.storage.scratch import materialize, measured
 
 # The character classes: upper case, digits, sentence punctuation, and after these symbols, blanks and other letters.
 _MINOR_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:!?'"()\-¿¡…、。，！？\p{Pi}\p{Pf}\p{Pd}]""")
-_BLANKS_AND_OTHER_LETTERS = r"[\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]"
+_OTHER_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 _N_CLASSES = len(_MINOR_CLASSES) + 3
 _COUNTED_SYMBOLS = "[#*$%&|<>]"
 
@@ -68,14 +68,16 @@ def _total(values: Column) -> Column:
 
 
 def _with_class_counts(rows: DataFrame) -> DataFrame:
-    """Add ``class_counts``. A simple pattern removes the bulk of the text; most classes are counted in the ``rest``."""
+    """Add ``class_counts``. Two patterns remove blanks and letters; the other classes are counted in ``marked``."""
     rows = computed_once(rows, rest=F.regexp_replace("text", "[ a-z]+", ""))
+    rows = computed_once(rows, no_letters=F.regexp_replace("rest", f"{_OTHER_LETTERS}+", "")).drop("rest")
+    rows = computed_once(rows, marked=F.regexp_replace("no_letters", f"{BLANKS}+", ""))
     n_spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
     rows = computed_once(
         rows,
-        minor=F.array(*[_count_of("rest", characters) for characters in _MINOR_CLASSES]),
-        n_blanks=n_spaces + _count_of("rest", BLANKS),
-        n_marked=F.length(F.regexp_replace("rest", f"{_BLANKS_AND_OTHER_LETTERS}+", "")),
+        minor=F.array(*[_count_of("marked", characters) for characters in _MINOR_CLASSES]),
+        n_blanks=n_spaces + F.octet_length("no_letters") - F.octet_length("marked"),
+        n_marked=F.length("marked"),
     )
     symbols = F.col("n_marked") - _total(F.col("minor")).cast("int")
     letters = F.col("n_chars") - F.col("n_marked") - F.col("n_blanks")
@@ -88,12 +90,23 @@ def _in_buckets(split: DataFrame, *kept: str | Column) -> DataFrame:
     return uses.withColumn("bucket", F.pmod(F.hash("word"), WORD_BUCKETS))
 
 
+def _weight(words: Column) -> Column:
+    """What each use of a word counts. Ordinary text has over twice the square root of its words as distinct ones.
+
+    Such a text weighs in full. Its first words mostly prove that already, which spares a look at all of them.
+    """
+    n_words = F.greatest(F.size(words), F.lit(1))
+
+    def proven_by(seen: Column) -> Column:
+        return F.ceil(_FULL_WEIGHT // 4 * F.pow(F.size(F.array_distinct(seen)), 2) / n_words)
+
+    is_full = proven_by(F.slice(words, 1, F.ceil(3 * F.sqrt(n_words)).cast("int"))) >= _FULL_WEIGHT
+    return F.when(is_full, _FULL_WEIGHT).otherwise(F.least(proven_by(words), F.lit(_FULL_WEIGHT)))
+
+
 def _counts_in(texts: DataFrame, opened: DataFrame, buckets: DataFrame) -> DataFrame:
     """The weighted ``count`` of each ``word`` in the opened buckets. All others together are the word null."""
-    split = computed_once(computed_once(texts, words=words_of(F.col("text"))), distinct_words=F.array_distinct("words"))
-    # Ordinary text has over twice the square root of its words as distinct ones, and weighs in full.
-    variety = f"ceil({_FULL_WEIGHT // 4} * pow(size(distinct_words), 2) / greatest(size(words), 1))"
-    weighed = computed_once(split, weight=F.expr(f"least({variety}, {_FULL_WEIGHT})"))
+    weighed = computed_once(computed_once(texts, words=words_of(F.col("text"))), weight=_weight(F.col("words")))
     uses = _in_buckets(weighed, "weight", F.spark_partition_id().alias("task"))
     marks = measured(opened.selectExpr("lang", "bucket", "true AS is_open"))
     marked = attach(uses, marks, ["lang", "bucket"], spread_by=["task"], key_sizes=buckets)
@@ -201,7 +214,8 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``. Sorting their 64-bit hashes brings equal windows together, if there are any."""
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     windows = F.slice(_window_hashes(hashes), 1, F.greatest(F.size("words") - REPEAT_WINDOW + 1, F.lit(0)))
-    placed = F.transform("windows", lambda window, start: F.struct(window.alias("window"), start.alias("start")))
+    # A lambda here would make Spark interpret the whole step, the sort included, instead of compiling it.
+    placed = F.arrays_zip(F.col("windows").alias("window"), F.sequence(F.lit(1), F.size("windows")).alias("start"))
     in_order = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(placed))
 
     def has_twin(entry: Column, n: Column) -> Column:
@@ -263,7 +277,7 @@ def _judged(
     has_reference = F.col("class_shares").isNotNull()
     rows = computed_once(
         computed_once(rows, word_counts=word_counts),
-        n_symbols=_count_of("rest", _COUNTED_SYMBOLS).cast("long"),
+        n_symbols=_count_of("marked", _COUNTED_SYMBOLS).cast("long"),
         char_distance=F.when(has_reference & (n_chars >= rules.min_histogram_chars), char_distance),
         word_distance=F.when(has_reference & (n_words >= rules.min_histogram_words), word_distance),
     )
