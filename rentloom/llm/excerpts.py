@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentloom.llm.arrays import run_bounds
 from rentloom.llm.batches import Columns, chunk_udf, chunks, map_batches, map_cogroups
 from rentloom.llm.frames import store_step
-from rentloom.llm.hash_arrays import Lookup, MappedTables, Table, Tables, fetch_shard
+from rentloom.llm.hash_arrays import FetchedTables, HeldTables, Lookup, Table, Tables
 from rentloom.llm.packed import gather, scatter, summed
 
 # A batch has about so much text. A longer text is never cut; it makes its batch larger.
@@ -28,19 +28,16 @@ _ADDRESS = 3
 _QUESTIONS = "block binary, shard_group long, batch long"
 
 
-class _Excerpt(Tables):
+class _Excerpt(HeldTables):
     """The rows that were found for one batch."""
 
     def __init__(self, catalog: Sequence[Table], blocks: pa.ChunkedArray):
+        super().__init__()
         rows = gather(blocks) if len(blocks) else np.zeros((_ADDRESS, 0), np.uint64)
         rows = rows.take(np.lexsort(rows[:_ADDRESS][::-1]), axis=1)
-        self.parts = {
-            (catalog[rows[0, first]], int(rows[1, first])): rows[2:, first:end]
-            for first, end in pairwise(run_bounds(*rows[:2]).tolist())
-        }
-
-    def arrays(self, table: Table, shard: int) -> Sequence[np.ndarray]:
-        return self.parts.get((table, shard), ())[: len(table.types)]
+        for first, end in pairwise(run_bounds(*rows[:2]).tolist()):
+            table = catalog[rows[0, first]]
+            self.held[table, int(rows[1, first])] = rows[2 : 2 + len(table.types), first:end]
 
 
 def _questions(catalog: Sequence[Table], n_groups: int, batch: int, lookups: Iterable[Lookup]) -> Columns:
@@ -121,7 +118,7 @@ def fetch_excerpts(
         held: dict[int, Tables] = {}
         for group, rows in _runs(chunks(received), "shard_group"):
             if group not in held:
-                held = {group: MappedTables(fetch_shard)}
+                held = {group: FetchedTables()}
             yield _answers(catalog, held[group], rows)
 
     if earlier is None:

@@ -1,18 +1,21 @@
 """Lookup tables too large to broadcast: shards of sorted hashes that workers map into memory.
 
-A shard is a file of equally long little-endian arrays, of which the first holds the sorted keys. The operating
-system reads only the pages that searches touch, and all workers of a machine share them.
+A shard consists of equally long little-endian arrays, of which the first holds the sorted keys. Neighbouring shards
+share a file, which ends in an index: for each shard its number of rows, and the byte at which each array starts. The
+operating system reads only the pages that searches touch, and all workers of a machine share them.
 """
 
 import pickle
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 from pathlib import Path
 from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import SparkSession
@@ -20,9 +23,7 @@ from pyspark.sql import SparkSession
 from rentloom.llm.arrays import offsets_of, run_bounds
 from rentloom.storage.files import locate
 
-# Every mapped file holds a descriptor. Beyond so many, a shard is mapped only for the time of a search.
-OPEN_SHARDS = 768
-# The arrays of a stored object start at multiples of so many bytes.
+# Stored arrays start at multiples of so many bytes.
 _ALIGNMENT = 64
 
 
@@ -32,10 +33,22 @@ class Table(NamedTuple):
     folder: str
     name: str
     types: tuple[str, ...]
+    shards_per_file: int = 1
+
+    @property
+    def index_bytes(self) -> int:
+        """The size of the index at the end of each file."""
+        return 8 * self.shards_per_file * (1 + len(self.types))
+
+    def file_of(self, shard: int) -> str:
+        """The name of the file that holds a shard. Where none of its shards has rows, there is no such file."""
+        return f"{self.name}-{shard // self.shards_per_file}"
 
 
 # A table, and the shard and the key of each row to be found in it.
 Lookup = tuple[Table, np.ndarray, np.ndarray]
+# Stores one shard of a table, given its keys in any order and each of its values.
+WriteShard = Callable[[Table, int, Sequence[np.ndarray]], None]
 
 
 def _mounted_path(folder: str) -> str | None:
@@ -74,21 +87,46 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), mounted) if mounted else fs.FileSystem.from_uri(folder)
 
 
-def _write_whole(folder: str, name: str, pieces: Iterable) -> None:
+@contextmanager
+def _whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """The file gets its name only once it is complete, so a task that runs twice leaves one whole file."""
     file_system, path = _file_system(folder)
     unfinished = f"{path}/_{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished) as stream:
-        for piece in pieces:
-            stream.write(piece)
+        yield stream
     file_system.move(unfinished, f"{path}/{name}")
 
 
-def write_shard(table: Table, shard: int, arrays: Sequence[np.ndarray]) -> None:
-    """Sort the arrays by the first and store them."""
-    order = np.argsort(arrays[0])
-    pieces = (values[order].astype(kind, copy=False) for values, kind in zip(arrays, table.types, strict=True))
-    _write_whole(table.folder, f"{table.name}-{shard}", pieces)
+def _append(stream: pa.NativeFile, array: np.ndarray | memoryview) -> int:
+    """Write an array with its padding, and tell where it starts."""
+    start = stream.tell()
+    stream.write(array)
+    stream.write(bytes(-array.nbytes % _ALIGNMENT))
+    return start
+
+
+@contextmanager
+def shard_writer() -> Iterator[WriteShard]:
+    """Write shards one at a time, holding none in memory. All shards of a file must be written within one block."""
+    streams: dict[tuple[str, str], tuple[pa.NativeFile, np.ndarray]] = {}
+
+    def write(table: Table, shard: int, arrays: Sequence[np.ndarray]) -> None:
+        if (file := (table.folder, table.file_of(shard))) not in streams:
+            streams[file] = unfinished.enter_context(_whole_file(*file)), np.zeros(table.index_bytes, np.uint8)
+        stream, index = streams[file]
+        order = np.argsort(arrays[0])
+        typed = (values[order].astype(kind, copy=False) for values, kind in zip(arrays, table.types, strict=True))
+        _index(table, index)[shard % table.shards_per_file] = len(order), *(_append(stream, array) for array in typed)
+
+    with ExitStack() as unfinished:
+        yield write
+        for stream, index in streams.values():
+            stream.write(index)
+
+
+def _index(table: Table, content: np.ndarray) -> np.ndarray:
+    """The index at the end of a file's bytes, with one row per shard."""
+    return content[-table.index_bytes :].view("<i8").reshape(table.shards_per_file, -1)
 
 
 def write_object(folder: str, name: str, value: Any) -> None:
@@ -96,38 +134,49 @@ def write_object(folder: str, name: str, value: Any) -> None:
     buffers: list[pickle.PickleBuffer] = []
     shell = cloudpickle.dumps(value, protocol=5, buffer_callback=buffers.append)
     arrays = [buffer.raw() for buffer in buffers]
-    padded = (piece for array in arrays for piece in (array, bytes(-len(array) % _ALIGNMENT)))
-    # An empty file cannot be mapped.
-    _write_whole(folder, f"{name}.arrays", [*padded, bytes(_ALIGNMENT)])
-    _write_whole(folder, name, [pickle.dumps((shell, [len(array) for array in arrays]))])
+    with _whole_file(folder, f"{name}.arrays") as stream:
+        for array in arrays:
+            _append(stream, array)
+        # An empty file cannot be mapped.
+        stream.write(bytes(_ALIGNMENT))
+    with _whole_file(folder, name) as stream:
+        stream.write(pickle.dumps((shell, [len(array) for array in arrays])))
 
 
-def _map_shard(folder: str, name: str) -> np.ndarray:
+def _map_file(folder: str, name: str) -> np.ndarray:
+    """A file's bytes; none if it is absent. The mapping holds no descriptor, so thousands of them may be kept."""
     path = Path(_mounted_path(folder) or SparkFiles.get(folder.rpartition("/")[2]))
     if not path.is_dir():
         raise FileNotFoundError(f"this executor cannot see the folder {folder}")
-    return np.asarray(np.memmap(path / name, mode="r")) if (path / name).exists() else np.zeros(0, np.uint8)
+    if not (path / name).exists():
+        return np.zeros(0, np.uint8)
+    with pa.memory_map(str(path / name)) as file:
+        return np.frombuffer(file.read_buffer(), np.uint8)
 
 
 def map_object(folder: str, name: str) -> Any:
     """An object from a distributed folder. Its arrays are not copied, so all workers of a machine share them."""
-    shell, sizes = pickle.loads(_map_shard(folder, name))
-    content, starts = _map_shard(folder, f"{name}.arrays"), offsets_of([size + -size % _ALIGNMENT for size in sizes])
+    shell, sizes = pickle.loads(_map_file(folder, name))
+    content, starts = _map_file(folder, f"{name}.arrays"), offsets_of([size + -size % _ALIGNMENT for size in sizes])
     return pickle.loads(shell, buffers=[content[start : start + size] for start, size in zip(starts, sizes)])
 
 
-def fetch_shard(folder: str, name: str) -> np.ndarray:
-    """The bytes of a shard whose folder was not distributed: mapped if the folder is mounted, else downloaded."""
-    if _mounted_path(folder):
-        return _map_shard(folder, name)
-    file_system, path = _file_system(folder)
-    parent, file = file_system.get_file_info([path, f"{path}/{name}"])
+def _fetch_shard(table: Table, shard: int) -> list[np.ndarray]:
+    """Read the arrays of one shard, and nothing else of its file."""
+    file_system, path = _file_system(table.folder)
+    parent, file = file_system.get_file_info([path, f"{path}/{table.file_of(shard)}"])
     if parent.type != fs.FileType.Directory:
-        raise FileNotFoundError(f"this executor cannot see the folder {folder}")
+        raise FileNotFoundError(f"this executor cannot see the folder {table.folder}")
     if not file.is_file:
-        return np.zeros(0, np.uint8)
+        return []
     with file_system.open_input_file(file.path) as stream:
-        return np.frombuffer(stream.read_buffer(), np.uint8)
+
+        def read(kind: str, start: int, length: int) -> np.ndarray:
+            return np.frombuffer(stream.read_at(length * np.dtype(kind).itemsize, start), kind)
+
+        index = _index(table, read("u1", file.size - table.index_bytes, table.index_bytes))
+        n_rows, *starts = index[shard % table.shards_per_file].tolist()
+        return [read(kind, start, n_rows) for kind, start in zip(table.types, starts)] if n_rows else []
 
 
 def _search_order(shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -142,12 +191,35 @@ def _search_order(shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (placed & (1 << place_bits) - 1).view(np.int64)
 
 
+def _bisect(stored: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where in its own sorted stretch each key lies, if it is there. All keys halve their stretches together."""
+    places, lengths = starts.copy(), lengths.copy()
+    for _ in range(int(lengths.max()).bit_length()):
+        halves = lengths >> 1
+        places += halves * (stored.take(places + halves) <= keys)
+        lengths -= halves
+    return places - starts
+
+
+def _search_shard(arrays: Sequence[np.ndarray], keys: np.ndarray) -> list[np.ndarray]:
+    if not len(arrays) or not len(arrays[0]):
+        return []
+    stored, *values = arrays
+    places = stored.searchsorted(keys)
+    is_stored = stored.take(places, mode="clip") == keys
+    return [array.take(places, mode="clip") * is_stored for array in values]
+
+
 class Tables(ABC):
     """What a task can look up."""
 
+    def shards_per_search(self, table: Table) -> int:
+        """How many neighbouring shards one ``search`` covers."""
+        return 1
+
     @abstractmethod
-    def arrays(self, table: Table, shard: int) -> Sequence[np.ndarray]:
-        """A shard's sorted keys, followed by each of its values; nothing if it has no rows."""
+    def search(self, table: Table, shards: np.ndarray, keys: np.ndarray) -> Sequence[np.ndarray]:
+        """Each of the values of some keys, with zeros for absent keys; nothing if their shards have no rows."""
 
     def find(self, table: Table, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The values stored for each key, or zeros if it is absent."""
@@ -157,33 +229,54 @@ class Tables(ABC):
         runs = run_bounds(shards, keys)
         shards, keys = shards[runs[:-1]], keys[runs[:-1]]
         found = np.zeros((len(table.types) - 1, len(keys)), np.uint64)
-        for first, end in pairwise(run_bounds(shards).tolist()):
-            if len(arrays := self.arrays(table, int(shards[first]))):
-                stored, *values = arrays
-                places = stored.searchsorted(keys[first:end])
-                is_stored = stored.take(places, mode="clip") == keys[first:end]
-                for array, result in zip(values, found):
-                    result[first:end] = array.take(places, mode="clip") * is_stored
+        for first, end in pairwise(run_bounds(shards // self.shards_per_search(table)).tolist()):
+            for values, result in zip(self.search(table, shards[first:end], keys[first:end]), found):
+                result[first:end] = values
         run_of = np.empty(len(order), np.int64)
         run_of[order] = np.repeat(np.arange(len(keys)), np.diff(runs))
         return found.take(run_of, axis=1)
 
 
+class HeldTables(Tables):
+    """Shards that lie in the task's own memory, each as its sorted keys followed by each of its values."""
+
+    def __init__(self) -> None:
+        self.held: dict[tuple[Table, int], Sequence[np.ndarray]] = {}
+
+    def search(self, table: Table, shards: np.ndarray, keys: np.ndarray) -> Sequence[np.ndarray]:
+        return _search_shard(self.held.get((table, int(shards[0])), ()), keys)
+
+
+class FetchedTables(HeldTables):
+    """Tables in folders that were not distributed. A shard is read when it is first needed."""
+
+    def search(self, table: Table, shards: np.ndarray, keys: np.ndarray) -> Sequence[np.ndarray]:
+        if (address := (table, int(shards[0]))) not in self.held:
+            self.held[address] = _fetch_shard(*address)
+        return super().search(table, shards, keys)
+
+
 class MappedTables(Tables):
-    """The shards that one task has opened, by default in distributed folders. A shard without rows has no file."""
-
-    def __init__(self, open_shard: Callable[[str, str], np.ndarray] = _map_shard):
-        self.open_shard = open_shard
-        self.opened: dict[tuple[Table, int], Sequence[np.ndarray]] = {}
-
-    def arrays(self, table: Table, shard: int) -> Sequence[np.ndarray]:
-        if (table, shard) in self.opened:
-            return self.opened[table, shard]
-        content = self.open_shard(table.folder, f"{table.name}-{shard}")
-        ends_in_row = np.cumsum([np.dtype(kind).itemsize for kind in table.types])
-        n_rows = len(content) // ends_in_row[-1]
-        parts = np.split(content, n_rows * ends_in_row[:-1]) if n_rows else []
-        arrays = [part.view(kind) for part, kind in zip(parts, table.types)]
-        if len(self.opened) < OPEN_SHARDS:
-            self.opened[table, shard] = arrays
-        return arrays
+    """Tables in distributed folders. A task maps each file once, and searches all its shards together."""
+
+    def __init__(self) -> None:
+        self.mapped: dict[tuple[str, str], np.ndarray] = {}
+
+    def shards_per_search(self, table: Table) -> int:
+        return table.shards_per_file
+
+    def search(self, table: Table, shards: np.ndarray, keys: np.ndarray) -> Sequence[np.ndarray]:
+        if (file := (table.folder, table.file_of(int(shards[0])))) not in self.mapped:
+            self.mapped[file] = _map_file(*file)
+        if not len(content := self.mapped[file]):
+            return []
+        index, views = _index(table, content), [content.view(kind) for kind in table.types]
+        if shards[0] == shards[-1]:
+            n_rows, *starts = index[shards[0] % table.shards_per_file].tolist()
+            return _search_shard([view[start // view.itemsize :][:n_rows] for view, start in zip(views, starts)], keys)
+        n_rows, *starts = index[shards % table.shards_per_file].T
+        starts = [start // view.itemsize for view, start in zip(views, starts)]
+        places = _bisect(views[0], starts[0], n_rows, keys)
+        stored, *values = (view.take(start + places) for view, start in zip(views, starts))
+        is_stored = (stored == keys) & (n_rows > 0)
+        return [array * is_stored for array in values]

@@ -4,13 +4,19 @@ Spark counts the words, then the longest n-grams, and derives each lower order f
 shuffle. Tasks add up their counts before every shuffle, and the n-grams of a frequent context are spread over
 all shards. Scoring shuffles nothing while every worker can map the finished tables into memory. Tables beyond a
 measured size stay divided among the tasks, and the lookups travel to them; the scores are the same either way.
+
+A shard is what a task adds up in memory, so their number grows with the corpus. Counts dealt straight to all shards
+would travel in ever smaller blocks and end in ever more files. They go to ranges of shards instead, and the task that
+receives a range divides it and writes one file per table.
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, replace
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +36,8 @@ log = logging.getLogger(__name__)
 # One shard holds the n-grams of about so much text. Smaller corpora get smaller shards, to occupy all cores.
 SHARD_TEXT_BYTES = 7 << 20
 MIN_SHARD_TEXT_BYTES = 1 << 19
+# Counts are dealt to at most so many ranges of shards at a time, and at most so many shards share a file.
+FAN_OUT = 256
 # A word is frequent if it alone could fill more than this part of a shard.
 FREQUENT_SHARE = 1 / 8
 # Searches are made in sorted order, so larger chunks touch each page of the tables less often.
@@ -63,6 +71,26 @@ def _new_folder(spark: SparkSession, model_dir: str | None) -> str:
     return qualified(spark, model_dir)
 
 
+def range_widths(n_shards: int) -> list[int]:
+    """The shards per range in each shuffle. One shuffle serves ``FAN_OUT`` ** 2 shards, and two ``FAN_OUT`` ** 3."""
+    widths = [min(math.ceil(n_shards / FAN_OUT), FAN_OUT)]
+    while widths[0] * FAN_OUT < n_shards:
+        widths.insert(0, widths[0] * FAN_OUT)
+    return widths
+
+
+def _store_shards(blocks: DataFrame, layout: Layout, schema: str) -> DataFrame:
+    """Bring the blocks to the tasks that write their files. Returns what ``Layout.store`` passes on."""
+    address = ["kind", "n", "shard"]
+    for width, narrower in pairwise([*layout.widths, 1]):
+        # A range that is shuffled again need not meet in one task, so it is shared among as many as it has files.
+        lanes = [F.pmod(F.xxhash64("block"), F.lit(n_files))] if (n_files := width // layout.widths[-1]) > 1 else []
+        blocks = blocks.repartition(*address, *lanes).sortWithinPartitions(address)
+        if width > 1:
+            blocks = map_batches(blocks, partial(layout.deal_on, width=narrower), _BLOCKS)
+    return map_batches(blocks.sortWithinPartitions(address), layout.store, schema)
+
+
 def train(
     docs: DataFrame,
     order: int = 3,
@@ -87,14 +115,12 @@ def train(
     n_shards = max(n_bytes // SHARD_TEXT_BYTES + 1, for_all_cores)
     folder = _new_folder(spark, model_dir)
     # Spark tells distributed folders apart by their last name only.
-    layout = Layout(f"{folder}/{uuid.uuid4().hex}", order, n_shards, n_shards // 4 + 1)
+    layout = Layout(f"{folder}/{uuid.uuid4().hex}", order, n_shards, n_shards // 4 + 1, range_widths(n_shards))
     make_folder(spark, layout.words_folder)
     make_folder(spark, layout.grams_folder)
 
-    word_counts = map_batches(texts, layout.count_words, "shard int, block binary")
-    spectrum = word_counts.groupBy("shard").applyInArrow(
-        lambda group: layout.store_words(group), "shard int, count long, n_words long"
-    )
+    word_counts = map_batches(texts, layout.count_words, _BLOCKS)
+    spectrum = _store_shards(word_counts, layout, "shard int, count long, n_words long")
     n_words, n_distinct, n_frequent = _vocabulary_totals(spectrum, n_shards)
     layout = replace(layout, frequent_ids=FIRST_WORD + layout.word_shards * n_frequent)
 
@@ -118,9 +144,7 @@ def _count_orders(texts: DataFrame, layout: Layout, max_mapped_bytes: int) -> di
             batched, layout.catalog, words, lambda rows, tables: layout.count_grams([rows], tables), _BLOCKS
         )
     for _ in range(layout.order + 1):
-        blocks = store_step(
-            blocks.groupBy("kind", "n", "shard").applyInArrow(lambda group: layout.reduce(group), _BLOCKS)
-        )
+        blocks = store_step(_store_shards(blocks, layout, _BLOCKS))
     # All that is left now is one block with four numbers per order.
     last_block = blocks.select("block").toArrow()["block"]
     return {n: tally for n, *tally in gather(last_block).T.tolist()} if len(last_block) else {}
@@ -141,6 +165,8 @@ def load(spark: SparkSession, model_dir: str) -> LanguageModel:
     folder = qualified(spark, model_dir)
     if (stored := files.read_json(spark, f"{folder}/{MANIFEST}")) is None:
         raise FileNotFoundError(f"{model_dir} holds no finished model")
+    if "widths" not in stored["layout"]:
+        raise ValueError(f"the files of the model in {model_dir} have no index; train it again")
     layout = Layout(**stored.pop("layout"))
     layout = replace(layout, stem=f"{folder}/{layout.stem.rpartition('/')[2]}")
     return LanguageModel(layout, **stored)

@@ -13,13 +13,15 @@ is the first discount. They need no row, and their n-grams store the context's t
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from rentloom.llm.arrays import mix, pooled, row_hashes, run_bounds
 from rentloom.llm.batches import Columns, chunks
-from rentloom.llm.hash_arrays import Lookup, Table, Tables, write_shard
+from rentloom.llm.hash_arrays import Lookup, Table, Tables, WriteShard, shard_writer
 from rentloom.llm.packed import gather, scatter, summed
 from rentloom.llm.words import Words
 
@@ -27,32 +29,48 @@ START, END, UNKNOWN, FIRST_WORD = range(4)
 # A task adds up so many n-grams before it passes them on.
 POOLED_GRAMS = 800_000
 UNIGRAM_PRIOR = 0.1
-TALLY = "tally"
+# What the rows of a block are. Those of n-grams start with their n ids, and all others with a single key.
+WORDS, GRAMS, CONTEXTS, TALLY = "words", "grams", "contexts", "tally"
 
 _CHECK_BITS, _NUMBER_BITS = 0xFFC0, 0x3F
 _SEE_WIDE = _NUMBER_BITS
-_BLOCKS = pa.schema({"kind": pa.string(), "n": pa.int32(), "shard": pa.int32(), "block": pa.binary()})
 
 
-def _number_tables(folder: str, n: int) -> tuple[Table, Table]:
-    return Table(folder, f"grams{n}", ("<u4", "<u2")), Table(folder, f"wide{n}", ("<u8", "<u8"))
+class _Block(NamedTuple):
+    """Packed rows on their way to the shards from ``shard`` on."""
 
+    kind: str
+    n: int
+    shard: int
+    block: pa.Scalar
 
-def _write_numbers(folder: str, n: int, shard: int, hashes: np.ndarray, numbers: np.ndarray) -> None:
+
+def _received(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
+    for batch in batches:
+        yield from map(_Block, *(batch[name].to_pylist() for name in ("kind", "n", "shard")), batch["block"])
+
+
+def _totals(kind: str, n: int, rows: np.ndarray) -> np.ndarray:
+    return summed(rows, n if kind == GRAMS else 1)
+
+
+def _write_numbers(
+    write_shard: WriteShard, pair: tuple[Table, Table], shard: int, hashes: np.ndarray, numbers: np.ndarray
+) -> None:
     order = np.argsort(hashes)
     hashes, numbers = hashes[order], numbers[order]
     keys = (hashes >> 32).astype(np.uint32)
     n_sharing = np.diff(run_bounds(keys))
     is_wide = np.repeat(n_sharing > 1, n_sharing) | (numbers >= _SEE_WIDE)
     entries = np.where(is_wide, _SEE_WIDE, hashes & _CHECK_BITS | numbers)
-    narrow_table, wide_table = _number_tables(folder, n)
+    narrow_table, wide_table = pair
     write_shard(narrow_table, shard, [keys, entries])
     if is_wide.any():
         write_shard(wide_table, shard, [hashes[is_wide], numbers[is_wide]])
 
 
-def _find_numbers(tables: Tables, folder: str, n: int, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    narrow_table, wide_table = _number_tables(folder, n)
+def _find_numbers(tables: Tables, pair: tuple[Table, Table], shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    narrow_table, wide_table = pair
     (entries,) = tables.find(narrow_table, shards, hashes >> 32)
     numbers = np.where((entries ^ hashes) & _CHECK_BITS, 0, entries & _NUMBER_BITS)
     wide = np.flatnonzero(entries == _SEE_WIDE)
@@ -60,19 +78,19 @@ def _find_numbers(tables: Tables, folder: str, n: int, shards: np.ndarray, hashe
     return numbers
 
 
-def _blocks(kind: str, n: int, columns: np.ndarray, shards: np.ndarray) -> Columns:
-    dealt = scatter(columns, shards)
-    return {"kind": [kind] * len(dealt["shard"]), "n": [n] * len(dealt["shard"]), **dealt}
-
-
 @dataclass(frozen=True)
 class Layout:
-    """Where a model's tables lie and how they are sharded. Ids below ``frequent_ids`` may form very large contexts."""
+    """Where a model's tables lie and how they are sharded. Ids below ``frequent_ids`` may form very large contexts.
+
+    Counts reach their shards in one shuffle per entry of ``widths``, which tells how many neighbouring shards share
+    a block in that shuffle. Those that share a block in the last one also share their files.
+    """
 
     stem: str
     order: int
     n_shards: int
     word_shards: int
+    widths: Sequence[int]
     frequent_ids: int = FIRST_WORD
 
     @property
@@ -88,18 +106,23 @@ class Layout:
     @property
     def words_table(self) -> Table:
         """The table of the vocabulary."""
-        return Table(self.words_folder, "words", ("<u8",) * 3)
+        return Table(self.words_folder, "words", ("<u8",) * 3, self.widths[-1])
 
     def contexts_table(self, n: int) -> Table:
         """The table of the contexts of n-grams."""
-        return Table(self.grams_folder, f"contexts{n}", ("<u8",) * 5)
+        return Table(self.grams_folder, f"contexts{n}", ("<u8",) * 5, self.widths[-1])
+
+    def number_tables(self, n: int) -> tuple[Table, Table]:
+        """The narrow and the wide table of n-grams."""
+        narrow = Table(self.grams_folder, f"grams{n}", ("<u4", "<u2"), self.widths[-1])
+        return narrow, narrow._replace(name=f"wide{n}", types=("<u8", "<u8"))
 
     @property
     def catalog(self) -> list[Table]:
         """All tables of the model."""
         tables = [self.words_table]
         for n in range(1, self.order + 1):
-            tables += [self.contexts_table(n), *_number_tables(self.grams_folder, n)]
+            tables += [self.contexts_table(n), *self.number_tables(n)]
         return tables
 
     def shards_of(self, n: int) -> int:
@@ -128,7 +151,7 @@ class Layout:
         grams = self.tokens(texts, tables)[0]
         for n in range(1, self.order + 1):
             context, own, shards, _ = self.locate(grams[-n:])
-            narrow_table, wide_table = _number_tables(self.grams_folder, n)
+            narrow_table, wide_table = self.number_tables(n)
             yield self.contexts_table(n), context % self.shards_of(n), context
             yield narrow_table, shards, own >> 32
             yield wide_table, shards, own
@@ -147,6 +170,19 @@ class Layout:
             grams[place, firsts] = START
         return grams, np.insert(counts[words.codes], words.bounds[1:], 0), firsts
 
+    def _dealt(self, kind: str, n: int, rows: np.ndarray, width: int | None = None) -> Columns:
+        """Add up equal rows and deal them into one block per ``width`` shards, by default for the first shuffle."""
+        rows, width = _totals(kind, n, rows), width or self.widths[0]
+        shards = self.locate(rows[:n])[2] if kind == GRAMS else rows[0] % (1 if kind == TALLY else self.shards_of(n))
+        dealt = scatter(rows, shards // width * width)
+        return {"kind": [kind] * len(dealt["shard"]), "n": [n] * len(dealt["shard"]), **dealt}
+
+    def deal_on(self, batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Columns]:
+        """Pool the ordered blocks for each range of shards, and deal their rows to narrower ranges."""
+        for (kind, n, _), blocks in groupby(_received(batches), lambda block: block[:3]):
+            for rows in pooled((gather([block.block]) for block in blocks), POOLED_GRAMS):
+                yield self._dealt(kind, n, rows, width)
+
     def count_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Blocks of (hash, count) for the words of some texts."""
 
@@ -155,56 +191,54 @@ class Layout:
             return np.array([words.vocabulary_hashes(), np.bincount(words.codes).astype(np.uint64)])
 
         for pool in pooled(map(counted, chunks(batches)), 2 * POOLED_GRAMS):
-            counts = summed(pool, 1)
-            yield scatter(counts, counts[0] % self.word_shards)
+            yield self._dealt(WORDS, 1, pool)
 
-    def store_words(self, group: pa.Table) -> pa.Table:
+    def _store_words(self, write_shard: WriteShard, shard: int, hashes: np.ndarray, counts: np.ndarray) -> Columns:
         """Write one shard of the vocabulary. Returns how many of its words have each count."""
-        shard = group["shard"][0].as_py()
-        hashes, counts = summed(gather(group["block"]), 1)
         ids = np.empty(len(hashes), np.uint64)
         ids[np.argsort(counts, kind="stable")[::-1]] = FIRST_WORD + shard + self.word_shards * np.arange(len(ids))
         write_shard(self.words_table, shard, [hashes, ids, counts])
         distinct, n_words = np.unique(counts.astype(np.int64), return_counts=True)
-        return pa.table({"shard": np.full(len(distinct), shard, np.int32), "count": distinct, "n_words": n_words})
+        return {"shard": np.full(len(distinct), shard, np.int32), "count": distinct, "n_words": n_words}
 
     def count_grams(self, batches: Iterable[pa.RecordBatch], tables: Tables) -> Iterator[Columns]:
         """Blocks of (ids, count) for the longest n-grams of some texts."""
         for grams in pooled((self.tokens(chunk["text"], tables)[0] for chunk in chunks(batches)), POOLED_GRAMS):
-            counts = summed(np.vstack([grams, np.ones_like(grams[0])]), self.order)
-            yield _blocks("grams", self.order, counts, self.locate(counts[:-1])[2])
+            yield self._dealt(GRAMS, self.order, np.vstack([grams, np.ones_like(grams[0])]))
 
-    def _store_grams(self, n: int, shard: int, rows: np.ndarray) -> Iterator[Columns]:
+    def _store_grams(self, write_shard: WriteShard, n: int, shard: int, rows: np.ndarray) -> Iterator[Columns]:
         """Write one shard of n-grams. Passes on their contexts, their tally and the counts of the next lower order."""
         rows = rows.take(np.argsort(row_hashes(rows[: n - 1], rows.shape[1])), axis=1)
         counts, (context, own, _, is_spread) = rows[-1], self.locate(rows[:-1])
         bounds = run_bounds(context)
         totals = np.repeat(np.add.reduceat(counts, bounds[:-1]), np.diff(bounds))
         listed = is_spread | (totals != np.repeat(np.diff(bounds), np.diff(bounds)))
-        _write_numbers(self.grams_folder, n, shard, own, np.where(listed, counts, totals))
+        _write_numbers(write_shard, self.number_tables(n), shard, own, np.where(listed, counts, totals))
 
         tally = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=5)[1:5]
-        yield _blocks(TALLY, 0, np.array([n, *tally], np.uint64)[:, None], np.zeros(1, np.uint64))
+        yield self._dealt(TALLY, 0, np.array([n, *tally], np.uint64)[:, None])
         counts = counts[listed]
-        contexts = summed(np.array([context[listed], counts, counts == 1, counts == 2, counts > 2], np.uint64), 1)
-        yield _blocks("contexts", n, contexts, contexts[0] % self.shards_of(n))
+        contexts = np.array([context[listed], counts, counts == 1, counts == 2, counts > 2], np.uint64)
+        yield self._dealt(CONTEXTS, n, contexts)
         if n > 1:
             rows[-1] = 1
-            continuations = summed(rows[1:], n - 1)
-            yield _blocks("grams", n - 1, continuations, self.locate(continuations[:-1])[2])
-
-    def reduce(self, group: pa.Table) -> pa.Table:
-        """Add up the blocks of one (kind, n, shard), store what is finished and return the blocks that follow."""
-        kind, n, shard = (group[name][0].as_py() for name in ("kind", "n", "shard"))
-        following = []
-        if kind == "grams":
-            following = self._store_grams(n, shard, summed(gather(group["block"]), n))
-        elif kind == "contexts":
-            write_shard(self.contexts_table(n), shard, summed(gather(group["block"]), 1))
-        else:
-            tallies = summed(gather(group["block"]), 1)
-            following = [_blocks(TALLY, 0, tallies, np.zeros_like(tallies[0]))]
-        return pa.concat_tables([_BLOCKS.empty_table(), *[pa.table(blocks, _BLOCKS) for blocks in following]])
+            yield self._dealt(GRAMS, n - 1, rows[1:])
+
+    def store(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        """Add up the ordered blocks of one shard after another, append each to its files and yield what follows."""
+        files = groupby(_received(batches), lambda block: (block.kind, block.n, block.shard // self.widths[-1]))
+        for (kind, n, _), in_file in files:
+            with shard_writer() as write_shard:
+                for shard, blocks in groupby(in_file, lambda block: block.shard):
+                    rows = _totals(kind, n, gather(block.block for block in blocks))
+                    if kind == WORDS:
+                        yield self._store_words(write_shard, shard, *rows)
+                    elif kind == GRAMS:
+                        yield from self._store_grams(write_shard, n, shard, rows)
+                    elif kind == CONTEXTS:
+                        write_shard(self.contexts_table(n), shard, rows)
+                    else:
+                        yield self._dealt(TALLY, 0, rows)
 
 
 @dataclass(frozen=True)
@@ -219,13 +253,13 @@ class LanguageModel:
 
     def probabilities(self, grams: np.ndarray, tables: Tables) -> np.ndarray:
         """The probability of each token of running text after those before it, interpolated over all orders."""
-        folder, probability = self.layout.grams_folder, np.full(grams.shape[1], 1 / (self.n_distinct + 1))
+        probability = np.full(grams.shape[1], 1 / (self.n_distinct + 1))
         # A context is known if it is the start of a text, or was found as an n-gram at the token before.
         places = np.arange(grams.shape[1])
         for n, discounts in enumerate(self.discounts if self.n_tokens else (), 1):
             context, own, shards, _ = self.layout.locate(grams[-n:].take(places, axis=1))
             total, *followers = tables.find(self.layout.contexts_table(n), context % self.layout.shards_of(n), context)
-            value = _find_numbers(tables, folder, n, shards, own)
+            value = _find_numbers(tables, self.layout.number_tables(n), shards, own)
             is_plain = total == 0
             count, total = np.where(is_plain, value > 0, value), np.where(is_plain, np.maximum(value, 1), total)
             discounted = count - np.array([0, *discounts])[np.minimum(count, 3).astype(np.int64)]

@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -58,6 +59,31 @@ def test_scores_equal_the_textbook_model_over_many_shards(spark, order, monkeypa
     assert [row.score for row in rows] == pytest.approx([plain.score(text) for text in texts], rel=1e-9)
 
 
+@pytest.mark.parametrize(("fan_out", "n_shuffles"), [(6, 1), (3, 2)])
+def test_shards_that_share_blocks_and_files_give_the_same_scores(spark, fan_out, n_shuffles, monkeypatch, tmp_path):
+    monkeypatch.setattr(kneser_ney, "SHARD_TEXT_BYTES", 12_000)
+    monkeypatch.setattr(kneser_ney, "FAN_OUT", fan_out)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    training = [*corpus(6, 200), *ODD_TEXTS]
+    texts = [*training[150:], *corpus(7, 30), "never seen words the of"]
+    kneser_ney.train(documents(session, training), model_dir=str(tmp_path))
+    model, expected = kneser_ney.load(spark, str(tmp_path)), list(map(PlainModel(training, 3).score, texts))
+    assert len(model.layout.widths) == n_shuffles and model.layout.widths[-1] > 1
+    assert len(list(tmp_path.glob("*/grams3-*"))) == math.ceil(model.layout.n_shards / model.layout.widths[-1])
+    for limit in (kneser_ney.MAX_MAPPED_BYTES, 100):
+        rows = sorted(kneser_ney.with_perplexity(documents(spark, texts), model, max_mapped_bytes=limit).collect())
+        assert [row.score for row in rows] == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("n_shards", [1, 256, 257, 7_000, 65_536, 65_537, 15_000_000])
+def test_no_step_deals_to_more_ranges_than_the_fan_out(n_shards):
+    widths = kneser_ney.range_widths(n_shards)
+    assert len(widths) == (1 if n_shards <= kneser_ney.FAN_OUT**2 else 2)
+    assert all(wider / narrower <= kneser_ney.FAN_OUT for wider, narrower in pairwise([n_shards, *widths, 1]))
+
+
 def test_the_textbook_model_is_a_distribution():
     plain = PlainModel(corpus(6, 200), 3)
     for context in (("the", "of"), (" start", " start"), ("bo", "the"), ("new", "new")):
@@ -126,7 +152,9 @@ def test_batches_that_find_nothing_are_scored_as_with_the_whole_model(spark):
 def test_large_numbers_and_shared_keys_are_stored_exactly(tmp_path):
     folder, stored = f"file:{tmp_path}", {1 << 32: 62, 2 << 32: 63, 3 << 32: 2**40, 4 << 32: 1, 4 << 32 | 1: 2}
     absent = [1 << 32 | 64, 2 << 32 | 1, 4 << 32 | 2, 5 << 32]
-    ngram_tables._write_numbers(folder, 3, 0, *np.array(list(stored.items()), np.uint64).T)
+    pair = hash_arrays.Table(folder, "narrow", ("<u4", "<u2")), hash_arrays.Table(folder, "wide", ("<u8", "<u8"))
+    with hash_arrays.shard_writer() as write_shard:
+        ngram_tables._write_numbers(write_shard, pair, 0, *np.array(list(stored.items()), np.uint64).T)
     hashes = np.array([*stored, *absent], np.uint64)
-    found = ngram_tables._find_numbers(hash_arrays.MappedTables(), folder, 3, np.zeros_like(hashes), hashes)
+    found = ngram_tables._find_numbers(hash_arrays.MappedTables(), pair, np.zeros_like(hashes), hashes)
     assert found.tolist() == [*stored.values(), 0, 0, 0, 0]
