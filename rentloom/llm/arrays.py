@@ -28,6 +28,24 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of whole numbers from 0 up. Sorting them with their place in the low bits is far faster."""
+    if (keys[:-1] <= keys[1:]).all():
+        return np.arange(len(keys))
+    place_bits = len(keys).bit_length()
+    n_dropped = max(int(keys.max()).bit_length() + place_bits - 64, 0)
+    placed = keys.astype(np.uint64, copy=False) >> n_dropped
+    placed <<= place_bits
+    placed |= np.arange(len(keys), dtype=np.uint64)
+    placed.sort()
+    placed &= (1 << place_bits) - 1
+    order = placed.view(np.int64)
+    # Keys that differ only in the dropped bits may be out of order. A merge sort mends those few in linear time.
+    if n_dropped and ((ordered := keys[order])[:-1] > ordered[1:]).any():
+        return order[np.argsort(ordered, kind="stable")]
+    return order
+
+
 def pooled(arrays: Iterable[np.ndarray], length: int) -> Iterator[np.ndarray]:
     """Join successive arrays along their last axis until they are at least so long."""
     pool, pool_length = [], 0

@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import SparkSession
 
-from rentloom.llm.arrays import offsets_of, run_bounds
+from rentloom.llm.arrays import offsets_of, run_bounds, sort_order
 from rentloom.storage.files import locate
 
 # Stored arrays start at multiples of so many bytes.
@@ -114,7 +114,7 @@ def shard_writer() -> Iterator[WriteShard]:
         if (file := (table.folder, table.file_of(shard))) not in streams:
             streams[file] = unfinished.enter_context(_whole_file(*file)), np.zeros(table.index_bytes, np.uint8)
         stream, index = streams[file]
-        order = np.argsort(arrays[0])
+        order = sort_order(arrays[0])
         typed = (values[order].astype(kind, copy=False) for values, kind in zip(arrays, table.types, strict=True))
         _index(table, index)[shard % table.shards_per_file] = len(order), *(_append(stream, array) for array in typed)
 

@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from rentloom.llm.arrays import mix, pooled, row_hashes, run_bounds
+from rentloom.llm.arrays import mix, pooled, row_hashes, run_bounds, sort_order
 from rentloom.llm.batches import Columns, chunks
 from rentloom.llm.hash_arrays import Lookup, Table, Tables, WriteShard, shard_writer
 from rentloom.llm.packed import gather, scatter, summed
@@ -57,7 +57,7 @@ def _totals(kind: str, n: int, rows: np.ndarray) -> np.ndarray:
 def _write_numbers(
     write_shard: WriteShard, pair: tuple[Table, Table], shard: int, hashes: np.ndarray, numbers: np.ndarray
 ) -> None:
-    order = np.argsort(hashes)
+    order = sort_order(hashes)
     hashes, numbers = hashes[order], numbers[order]
     keys = (hashes >> 32).astype(np.uint32)
     n_sharing = np.diff(run_bounds(keys))
@@ -208,7 +208,7 @@ class Layout:
 
     def _store_grams(self, write_shard: WriteShard, n: int, shard: int, rows: np.ndarray) -> Iterator[Columns]:
         """Write one shard of n-grams. Passes on their contexts, their tally and the counts of the next lower order."""
-        rows = rows.take(np.argsort(row_hashes(rows[: n - 1], rows.shape[1])), axis=1)
+        rows = rows.take(sort_order(row_hashes(rows[: n - 1], rows.shape[1])), axis=1)
         counts, (context, own, _, is_spread) = rows[-1], self.locate(rows[:-1])
         bounds = run_bounds(context)
         totals = np.repeat(np.add.reduceat(counts, bounds[:-1]), np.diff(bounds))

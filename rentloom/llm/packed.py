@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from rentloom.llm.arrays import row_hashes, run_bounds
+from rentloom.llm.arrays import row_hashes, run_bounds, sort_order
 
 
 def _pack(columns: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
@@ -30,7 +30,7 @@ def _unpack(block: bytes) -> np.ndarray:
 
 def scatter(columns: np.ndarray, shards: np.ndarray) -> dict[str, list]:
     """Deal rows, given as a matrix of unsigned 64-bit columns, into one ``block`` per ``shard``."""
-    order = np.argsort(shards << 32 | np.minimum(columns[0], 0xFFFFFFFF))
+    order = sort_order(shards << 32 | np.minimum(columns[0], 0xFFFFFFFF))
     columns, shards = columns.take(order, axis=1), shards[order]
     bounds, compressor = run_bounds(shards), zstandard.ZstdCompressor(level=1)
     return {
@@ -46,7 +46,7 @@ def gather(blocks: Iterable[pa.Scalar]) -> np.ndarray:
 
 def summed(columns: np.ndarray, n_keys: int) -> np.ndarray:
     """One row per distinct value of the first ``n_keys`` columns, with the sums of the other columns."""
-    columns = columns.take(np.argsort(row_hashes(columns[:n_keys], columns.shape[1])), axis=1)
+    columns = columns.take(sort_order(row_hashes(columns[:n_keys], columns.shape[1])), axis=1)
     firsts = run_bounds(*columns[:n_keys])[:-1]
     result = columns.take(firsts, axis=1)
     result[n_keys:] = np.add.reduceat(columns[n_keys:], firsts, axis=1)
