@@ -1,25 +1,68 @@
 """How alike the arms are in each covariate, before and after matching or weighting."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentloom.causal.matching import appearances
 from rentloom.causal.study import ARMS, Study
-from rentloom.functions import moments
 from rentloom.functions.numeric import without_noise
-from rentloom.functions.sql import column, constant_rows, quoted, text_literal
+from rentloom.functions.sql import column, combinations, quoted, text_literal
 from rentloom.operators.wide import over_all_cores
 
 IMBALANCE_THRESHOLD = 0.1
 
+# In terms of the sums over an arm of the weights, and of the weighted values, deviations and squared deviations.
+_CENTRED = "greatest(squares - try_divide(deviations * deviations, weights), 0)"
 _STATISTICS = {
-    "mean": moments.weighted_mean,
-    "variance": moments.repeated_variance,
-    "spread": moments.spread_about_plain_mean,
-    "centred_spread": moments.spread_about_weighted_mean,
+    "mean": "try_divide(total, weights)",
+    "variance": f"try_divide({_CENTRED}, weights) * try_divide(weights, weights - 1)",
+    "spread": "try_divide(squares, weights)",
+    "centred_spread": f"try_divide({_CENTRED}, weights)",
 }
+_BATCH_SUMS = (
+    "arm long, number long, place long, n long, centre double, lowest double, highest double, "
+    "weights double, total double, deviations double, squares double"
+)
+
+
+def _batch_sums(study: Study, weights: Sequence[Column]) -> DataFrame:
+    """Weighted sums per batch, arm, weight ``number`` and covariate ``place``, about the batch's mean ``centre``."""
+    n_weights = len(weights)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arms, *columns = (values.to_numpy() for values in batch.columns)
+            for arm in np.unique(arms):
+                chosen = np.flatnonzero(arms == arm)
+                w, x = np.split(np.stack([values.take(chosen) for values in columns]), [n_weights])
+                centre = x.mean(axis=1)
+                deviations = x.T - centre
+                number, place = np.indices((n_weights, len(x)))
+                sums = {
+                    "arm": arm,
+                    "number": number,
+                    "place": place,
+                    "n": len(chosen),
+                    "centre": centre,
+                    "lowest": x.min(axis=1),
+                    "highest": x.max(axis=1),
+                    "weights": w.sum(axis=1, keepdims=True),
+                    "total": w @ x.T,
+                    "deviations": w @ deviations,
+                    "squares": w @ deviations**2,
+                }
+                yield pa.record_batch({name: np.broadcast_to(own, place.shape).ravel() for name, own in sums.items()})
+
+    values = over_all_cores(study.units, study.key).where(column(study.treatment).isin(0, 1)).select(
+        column(study.treatment).cast("long").alias("arm"),
+        *[F.coalesce(weight.cast("double"), F.lit(0.0)).alias(f"w{n}") for n, weight in enumerate(weights)],
+        *[F.expr(f"double({quoted(name)}) AS x{n}") for n, name in enumerate(study.covariates)],
+    )
+    return values.mapInArrow(summarise, _BATCH_SUMS)
 
 
 def arm_moments(study: Study, weights: Mapping[str, Column], kinds: Sequence[str] = tuple(_STATISTICS)) -> DataFrame:
@@ -30,30 +73,30 @@ def arm_moments(study: Study, weights: Mapping[str, Column], kinds: Sequence[str
     deviation from the unweighted mean, ``spread``, and from the weighted one, ``centred_spread``; and the
     ``unweighted_variance``. Of the first four, only the given ``kinds`` are computed.
     """
-    numbers = ", ".join(f"double({quoted(name)})" for name in study.covariates)
-    values = over_all_cores(study.units, study.key).select(
-        column(study.treatment).cast("int").alias("arm"),
-        *[weight.cast("double").alias(f"weight_{name}") for name, weight in weights.items()],
-        F.expr(f"array({numbers}) AS numbers"),
-    ).select("*", F.posexplode("numbers").alias("place", "value"))
-    # A row outside both arms keeps every covariate in the result of a study without units.
-    every_place = constant_rows(study.units.sparkSession, [(n,) for n in range(len(study.covariates))], "place int")
-    value = F.col("value")
-    per_weighting = [
-        F.struct(
-            F.lit(name).alias("weighting"),
-            *[_STATISTICS[kind](value, F.col(f"weight_{name}")).alias(kind) for kind in kinds],
-        )
-        for name in weights
-    ]
-    unweighted = F.var_samp(value) * moments.varies(value).cast("int")
-    per_arm = (
-        values.drop("numbers")
-        .unionByName(every_place, allowMissingColumns=True)
-        .groupBy("place", "arm")
-        .agg(unweighted.alias("unweighted_variance"), F.array(*per_weighting).alias("rows"))
-        .select("place", "arm", "unweighted_variance", F.inline("rows"))
+    keys = ["place", "arm", "number"]
+    mean = F.try_divide(*[F.sum(term).over(Window.partitionBy(keys)) for term in (F.expr("n * centre"), "n")])
+    parts = _batch_sums(study, [F.lit(1), *weights.values()]).withColumn("shift", F.col("centre") - mean)
+    # Constant values get a spread of exactly 0 rather than rounding noise.
+    sums = parts.groupBy(keys).agg(
+        F.sum("weights").alias("weights"),
+        F.sum("total").alias("total"),
+        F.expr("sum(deviations + shift * weights) AS deviations"),
+        F.expr(
+            "if(min(lowest) < max(highest), greatest(sum(squares + shift * (2 * deviations + shift * weights)), 0), 0)"
+        ).alias("squares"),
+    )
+    # The unweighted sums, numbered 0, serve every weighting.
+    names = f"array({', '.join(map(text_literal, weights))})"
+    per_arm = sums.selectExpr(
+        "place",
+        "arm",
+        f"explode(if(number = 0, {names}, slice({names}, int(number), 1))) AS weighting",
+        f"if(number = 0, try_divide({_CENTRED}, weights - 1), NULL) AS unweighted_variance",
+        *[f"if(number > 0, {_STATISTICS[kind]}, NULL) AS {kind}" for kind in kinds],
     )
+    # Rows outside both arms keep every covariate in the result of a study without units.
+    every_place = combinations(study.units.sparkSession, place=range(len(study.covariates)), weighting=list(weights))
+    per_arm = per_arm.unionByName(every_place, allowMissingColumns=True)
     covariate = F.expr(f"array({', '.join(map(text_literal, study.covariates))})[place] AS covariate")
     side_by_side = [
         F.expr(f"max(if(arm = {number}, {kind}, NULL)) AS {kind}_{arm}")

@@ -45,7 +45,9 @@ class Request(NamedTuple):
         if self.direction is not None:
             return (curvature * (x @ self.direction)) @ x
         loss = weight @ np.where(treated, surprise_if_treated, surprise_if_not)
-        blocks = [((x[:, own].T * curvature) @ x[:, own]).ravel() for own in _blocks(len(self.beta))]
+        # Of a matrix times its own transpose, only one half has to be computed.
+        root = x * np.sqrt(curvature)[:, None]
+        blocks = [(root[:, own].T @ root[:, own]).ravel() for own in _blocks(len(self.beta))]
         return np.concatenate([[loss], (weight * np.where(treated, -q, p)) @ x, *blocks])
 
 

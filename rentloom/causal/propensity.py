@@ -16,47 +16,79 @@ from rentloom.operators.wide import over_all_cores
 
 # A sum in SQL nests as deeply as it has terms, so a long one is bracketed into parts of this many.
 _TERMS_PER_BRACKET = 64
+# A task works on about so many values at a time, so that they stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 18
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """One row per batch of ``n`` rows of doubles, with each column's ``total``, ``lowest`` and ``highest`` value.
+
+    Columns that hold only 0 and 1 in the batch are kept as the bits ``flags``, and the others as ``numbers``.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.stack([column.to_numpy() for column in batch.columns])
+            is_flag = ((values == 0) | (values == 1)).all(axis=1)
+            content = {"is_flag": is_flag, "flags": np.packbits((values == 1)[is_flag]), "numbers": values[~is_flag]}
+            summary = {"n": len(batch), "total": values.sum(1), "lowest": values.min(1), "highest": values.max(1)}
+            yield pa.RecordBatch.from_pylist([summary | {name: own.tobytes() for name, own in content.items()}])
+
+    summary = "n long, total array<double>, lowest array<double>, highest array<double>"
+    return rows.mapInArrow(pack, f"{summary}, is_flag binary, flags binary, numbers binary")
 
 
 @dataclass(frozen=True)
 class _Units:
-    """Rows of some treatments followed by the covariates, which the fit sees as (value - centre) / scale."""
+    """Blocks of some treatments followed by the covariates, which the fit sees as (value - centre) / scale."""
 
-    rows: DataFrame
+    blocks: DataFrame
     n: int
     n_treated: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, n_treatments: int) -> "_Units":
-        treatments, covariates = rows.columns[:n_treatments], rows.columns[n_treatments:]
-        n, *statistics = rows.selectExpr(
-            "count(*)",
-            f"array({', '.join(f'count_if({name} = 1)' for name in treatments)})",
-            f"array({', '.join(f'avg({name})' for name in covariates)})",
-            f"array({', '.join(f'greatest(max({name}) - min({name}), 1)' for name in covariates)})",
-        ).first()
-        return cls(rows, n, *map(np.array, statistics))
+    def of(cls, blocks: DataFrame, n_treatments: int) -> "_Units":
+        statistics = (
+            blocks.select("n", F.posexplode(F.arrays_zip("total", "lowest", "highest")).alias("place", "own"))
+            .groupBy("place")
+            .agg(F.sum("n"), F.sum("own.total"), F.expr("greatest(max(own.highest) - min(own.lowest), 1)"))
+        )
+        _, n, totals, scale = (column.to_numpy() for column in statistics.toArrow().sort_by("place").columns)
+        centre = totals / n
+        return cls(blocks, int(n.max(initial=0)), totals[:n_treatments], centre[n_treatments:], scale[n_treatments:])
 
     def answers(self, requests: Mapping[int, Request], balanced: bool) -> dict[int, np.ndarray]:
         """The sums for the request of each treatment, from one pass."""
-        centre, scale, n_treatments = self.centre, self.scale, len(self.n_treated)
+        centre, scale, n_treatments = self.centre[:, None], self.scale[:, None], len(self.n_treated)
+        rows_at_once = max(256, _VALUES_AT_ONCE // (len(centre) + 1))
         arm_sizes = np.column_stack([self.n - self.n_treated, self.n_treated])
         arm_weights = {number: self.n / (2 * arm_sizes[number]) if balanced else np.ones(2) for number in requests}
 
+        def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for block in (block for batch in batches for block in batch.to_pylist()):
+                n, is_flag = block["n"], np.frombuffer(block["is_flag"], bool)
+                flags = np.unpackbits(np.frombuffer(block["flags"], np.uint8), count=n * is_flag.sum()).reshape(-1, n)
+                numbers = np.frombuffer(block["numbers"]).reshape(-1, n)
+                for first in range(0, n, rows_at_once):
+                    own = slice(first, min(first + rows_at_once, n))
+                    values = np.empty((len(is_flag), own.stop - first))
+                    values[is_flag], values[~is_flag] = flags[:, own], numbers[:, own]
+                    yield values
+
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: dict[int, np.ndarray] = {}
-            for batch in batches:
-                values = np.column_stack([column.to_numpy() for column in batch.columns])
-                x = np.column_stack([np.ones(len(values)), (values[:, n_treatments:] - centre) / scale])
+            for values in slices(batches):
+                x = np.vstack([np.ones(values.shape[1]), (values[n_treatments:] - centre) / scale]).T
                 for number, request in requests.items():
-                    treated = values[:, number].astype(int)
+                    treated = values[number].astype(int)
                     sums[number] = sums.get(number, 0) + request.sums(x, treated, arm_weights[number][treated])
             for number, own in sums.items():
                 yield pa.record_batch({"number": np.full(len(own), number), "place": np.arange(len(own)), "value": own})
 
-        parts = self.rows.mapInArrow(partial_sums, "number long, place long, value double")
+        content = self.blocks.select("n", "is_flag", "flags", "numbers")
+        parts = content.mapInArrow(partial_sums, "number long, place long, value double")
         totals = parts.groupBy("number", "place").sum("value").toArrow().sort_by("place")
         numbers, _, values = (column.to_numpy() for column in totals.columns)
         return {number: values[numbers == number] for number in requests}
@@ -87,12 +119,13 @@ def propensities(study: Study, treatments: Sequence[str], balanced: bool = True,
     arms weigh the same in total, so the scores are those of equally large arms. The models share their passes.
     """
     columns = [f"double({quoted(name)})" for name in (*treatments, *study.covariates)]
-    rows = over_all_cores(study.units, study.key).selectExpr([f"{c} AS x{n}" for n, c in enumerate(columns)]).persist()
+    rows = over_all_cores(study.units, study.key).selectExpr([f"{c} AS x{n}" for n, c in enumerate(columns)])
+    blocks = _in_blocks(rows).persist()
     try:
-        units = _Units.of(rows, len(treatments))
+        units = _Units.of(blocks, len(treatments))
         fitted = units.fit(balanced, penalty)
     finally:
-        rows.unpersist()
+        blocks.unpersist()
 
     def score(beta: np.ndarray | None) -> Column:
         if beta is None:
