@@ -45,6 +45,13 @@ def _with_totals(rows: DataFrame, key: str, *aggregates: str, having: str = "tru
     return attach(rows, groups.drop("n_rows"), [key], how="inner", spread_by=["id"], key_sizes=groups)
 
 
+def _with_document(members: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the columns of at most one row per ``id``. A document is joined once, however many buckets it is in."""
+    places = F.collect_list(F.struct(members.drop("id").columns)).alias("places")
+    documents = members.groupBy("id").agg(places).join(facts, "id", "left")
+    return documents.select(*facts.columns, F.inline("places"))
+
+
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """Rows of (bucket, id, size, label) for buckets of several sets, with their ``n_rows`` and least id, ``anchor``.
 
@@ -153,7 +160,7 @@ class _Linker:
         # The count for an id with several rows says nothing about any one of them.
         own = store_step(rows.join(own, "id", "left").selectExpr("id", "if(count = 1, coalesce(n, 0), 0) AS n_own"))
         limits = ("min(size) AS least_size", "min(n_own) AS least_own", "count(n_own) < count(*) AS has_outsider")
-        bounded = _with_totals(self.members.join(own, "id", "left"), "bucket", *limits)
+        bounded = _with_totals(_with_document(self.members, own), "bucket", *limits)
         overlap = F.col("size") - F.col("n_own")
         size_sum = F.col("size") + F.greatest("least_size", overlap + F.col("least_own"))
         hopeful = bounded.where(F.col("has_outsider") | self.similarity.reached(overlap, size_sum))
@@ -172,7 +179,7 @@ class _Linker:
             self.members, n_before = store_step(small.unionByName(divided.drop("is_divided"))), n_delegates
 
     def _relabelled(self, members: DataFrame) -> DataFrame:
-        return members.drop("label").join(self.labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        return _with_document(members.drop("label"), self.labels).withColumn("label", F.coalesce("label", "id"))
 
 
 def near_duplicate_groups(

@@ -70,6 +70,21 @@ def test_templated_pages_are_compared_about_once_each(spark, monkeypatch, caplog
     assert sum(record.args[0] for record in caplog.records if "in tiles" in record.msg) < 1.2 * len(family)
 
 
+def test_a_near_copy_is_looked_up_once_however_many_buckets_it_shares(spark, monkeypatch):
+    random, frame = Random(10), type(spark.range(0))
+    template, sizes, join = prose(random, 200), [], frame.join
+
+    def watched(left, right, on=None, how=None):
+        if isinstance(on, str) and (on, how) == ("id", "left"):
+            sizes.append(left.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frame, "join", watched)
+    texts = [" ".join(edited(random, template, 1)) for _ in range(200)]
+    assert minhash.near_duplicate_groups(documents(spark, texts)).where("kept").count() == 1
+    assert len(sizes) > 2 and max(sizes) == len(texts)
+
+
 def test_deduplication_keeps_the_first_of_each_group_with_its_columns(spark):
     text = " ".join(prose(Random(9), 100))
     docs = with_clashes(documents(spark, [f"{text} more", None, text.upper(), None, text]), "kept")
