@@ -35,7 +35,7 @@ def _batch_sums(study: Study, weights: Sequence[Column]) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arms, *columns = (values.to_numpy() for values in batch.columns)
+            arms, *columns = (values.to_numpy() for values in batch.column(0).flatten())
             for arm in np.unique(arms):
                 chosen = np.flatnonzero(arms == arm)
                 w, x = np.split(np.stack([values.take(chosen) for values in columns]), [n_weights])
@@ -57,12 +57,14 @@ def _batch_sums(study: Study, weights: Sequence[Column]) -> DataFrame:
                 }
                 yield pa.record_batch({name: np.broadcast_to(own, place.shape).ravel() for name, own in sums.items()})
 
-    values = over_all_cores(study.units, study.key).where(column(study.treatment).isin(0, 1)).select(
+    # As separate columns, each renamed covariate would double the constraints that Spark derives from a filter on all.
+    values = F.struct(
         column(study.treatment).cast("long").alias("arm"),
         *[F.coalesce(weight.cast("double"), F.lit(0.0)).alias(f"w{n}") for n, weight in enumerate(weights)],
         *[F.expr(f"double({quoted(name)}) AS x{n}") for n, name in enumerate(study.covariates)],
     )
-    return values.mapInArrow(summarise, _BATCH_SUMS)
+    units = over_all_cores(study.units, study.key).where(column(study.treatment).isin(0, 1))
+    return units.select(values.alias("values")).mapInArrow(summarise, _BATCH_SUMS)
 
 
 def arm_moments(study: Study, weights: Mapping[str, Column], kinds: Sequence[str] = tuple(_STATISTICS)) -> DataFrame:
